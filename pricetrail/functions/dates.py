@@ -14,6 +14,10 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def date_array(dates: Iterable[date]) -> Column:
+    return F.lit([day.isoformat() for day in dates]).cast("array<date>")
+
+
 def shift_date(day: date, days: int) -> date:
     """``day`` moved by ``days``, stopping at the ends of the calendar."""
     return day + timedelta(days=max((date.min - day).days, min(days, (date.max - day).days)))
@@ -48,6 +52,10 @@ def distinct_dates(rows: DataFrame, column: str = "search_date") -> list[date]:
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
+def earliest_date(rows: DataFrame, column: str = "search_date") -> date | None:
+    return rows.agg(F.min(column)).first()[0]
+
+
 def latest_date(rows: DataFrame, column: str = "search_date") -> date | None:
     return rows.agg(F.max(column)).first()[0]
 

@@ -3,9 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricetrail.functions.logic import holds
+
 # Accented letters count as word characters for \b and \w, and only a line feed ends a line.
 _FLAGS = "(?Ud)"
 
+# A keyword without these characters is plain text, or a choice of plain texts separated by bars.
+_SPECIAL = r"[\\^$.?*+()\[\]{}]"
+
 # Back references, quoting and special groups may change their meaning inside a larger pattern.
 _NOT_MERGEABLE = r"\\[1-9kQ]|\(\?"
 
@@ -20,16 +25,20 @@ def valid_keywords(keywords: Column) -> Column:
     return F.filter(F.array_distinct(F.coalesce(keywords, F.array())), is_valid_pattern)
 
 
-def merge_keywords(valid: Column) -> Column:
-    """Patterns that match where any of the valid keywords does; nearly always just one.
+def compile_exclusions(valid: Column) -> Column:
+    """Valid keywords as plain ``texts`` and ``patterns`` that together match just what they do.
 
-    Spark keeps the last pattern it compiled, so one alternation per entry is compiled once for a
-    run of that entry's listings, where a list would be compiled again for every title.
+    Most keywords are plain words, for which a substring search is many times faster. The others
+    become one alternation, as Spark keeps only the last pattern it compiled.
     """
-    mergeable = F.filter(valid, lambda keyword: ~keyword.rlike(_NOT_MERGEABLE))
+    plain = F.filter(valid, lambda keyword: ~keyword.rlike(_SPECIAL))
+    separate = F.filter(valid, lambda keyword: keyword.rlike(_NOT_MERGEABLE))
+    mergeable = F.sort_array(F.array_except(valid, F.concat(plain, separate)))
     alternation = F.concat(F.lit("(?:"), F.array_join(mergeable, ")|(?:"), F.lit(")"))
-    others = F.array_except(valid, mergeable)
-    return F.when(F.size(mergeable) > 0, F.array_append(others, alternation)).otherwise(others)
+    return F.struct(
+        F.flatten(F.transform(plain, lambda keyword: F.split(keyword, r"\|"))).alias("texts"),
+        F.when(F.size(mergeable) > 0, F.array_append(separate, alternation)).otherwise(separate).alias("patterns"),
+    )
 
 
 def matches(text: Column, pattern: Column) -> Column:
@@ -37,6 +46,12 @@ def matches(text: Column, pattern: Column) -> Column:
     return F.regexp_instr(text, F.concat(F.lit(_FLAGS), pattern)) > 0
 
 
-def matches_any(text: Column, patterns: Column) -> Column:
-    """Whether any of the valid patterns matches anywhere in ``text``; never null."""
-    return F.coalesce(F.exists(patterns, lambda pattern: matches(text, pattern)), F.lit(False))
+def is_excluded(title: Column, exclusions: Column) -> Column:
+    """Whether any of the compiled exclusions matches anywhere in the lower-cased title; never null."""
+
+    def is_hit(text: Column) -> Column:
+        by_text = F.exists(exclusions["texts"], lambda plain: text.contains(plain))
+        return by_text | F.exists(exclusions["patterns"], lambda pattern: matches(text, pattern))
+
+    # As the element of an array, the title is lower-cased once rather than once per keyword.
+    return holds(F.exists(F.array(F.lower(title)), is_hit))

@@ -1,4 +1,4 @@
-"""Helpers for tests and orderings that may meet nulls."""
+"""Helpers for conditions and orderings."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,14 @@ def holds(test: Column) -> Column:
     return F.coalesce(test, F.lit(False))
 
 
+def computed_once(costly: Column) -> Column:
+    """``costly`` as a column of its own that later filters read rather than compute again.
+
+    Spark copies an expression into every filter that uses it, but moves no filter past a generator.
+    """
+    return F.explode(F.array(costly))
+
+
 def nulls_last(*names: str) -> list[Column]:
     """Struct fields that make ``min(struct(...))`` order by ``names`` with nulls after values."""
     return [

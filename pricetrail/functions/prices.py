@@ -43,4 +43,5 @@ def fixed_point(value: Column, decimals: int) -> Column:
 
     Rounding to six decimals first keeps noise in the last bits of an average from deciding a half.
     """
-    return F.when(value == float("inf"), "inf").otherwise(F.format_string(f"%.{decimals}f", F.round(value, 6)))
+    rounded = F.round(F.round(value, 6), decimals)
+    return F.when(value == float("inf"), "inf").otherwise(F.format_string(f"%.{decimals}f", rounded))

@@ -17,19 +17,19 @@ HTTP_OK = 200
 PAGE = [*SEARCH, "page_offset"]
 
 
-def parse_for_extraction(pages: DataFrame) -> DataFrame:
-    """Parse every body once into the shared folder. Only unreadable pages keep their body.
+def parse_listings(pages: DataFrame, keep_body: Column | None = None) -> DataFrame:
+    """Each page with its flat ``listings``. By default only unreadable pages keep their body.
 
-    Choosing among retries and trimming then read a few narrow columns of that table, and no body
-    is ever shuffled.
+    The result is meant to be written once. Choosing among retries and trimming then read a few
+    narrow columns of that table, and no body is parsed twice or shuffled.
     """
+
     def listing(result: Column, position: Column) -> Column:
         return F.struct(*listing_columns(result), F.col("page_offset"), position.alias("result_pos"))
 
-    parsed = parse_pages(pages, LISTING_FIELDS).withColumns(
-        {"body": F.when(~F.col("readable"), F.col("body")), "listings": F.transform("results", listing)}
-    )
-    return materialise(parsed.select(*SEARCH_PAGES.names, "readable", "primary_results", "listings"), "parsed-pages")
+    body = F.when(~F.col("readable") if keep_body is None else keep_body, F.col("body"))
+    parsed = parse_pages(pages, LISTING_FIELDS).withColumns({"body": body, "listings": F.transform("results", listing)})
+    return parsed.select(*SEARCH_PAGES.names, "readable", "primary_results", "listings")
 
 
 def unreadable_pages(parsed: DataFrame) -> DataFrame:
@@ -138,5 +138,9 @@ def page_results(pages: DataFrame, *result_fields: str) -> DataFrame:
     results = parse_pages(pages, result_fields).select(
         *page_columns, "primary_results", F.posexplode("results").alias("result_pos", "result")
     )
-    rank = F.col("page_offset").cast("long") + F.col("result_pos")
-    return results.withColumn("is_primary", rank < F.col("primary_results"))
+    return results.withColumn("is_primary", is_primary())
+
+
+def is_primary() -> Column:
+    """Whether a result is among those that hold all search words; null if its page doesn't say."""
+    return F.col("page_offset").cast("long") + F.col("result_pos") < F.col("primary_results")

@@ -7,11 +7,12 @@ A test that meets a null drops nothing; only an unknown condition counts against
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.keywords import matches_any, merge_keywords, valid_keywords
+from pricetrail.functions.keywords import compile_exclusions, is_excluded, valid_keywords
 from pricetrail.functions.logic import holds
 from pricetrail.functions.prices import is_outlier
 from pricetrail.operators.groups import with_group_median
 from pricetrail.schemas import ENTRY_LABELS, FILTERED_LISTINGS, LISTING, SEARCH
+from pricetrail.session import spread
 from pricetrail.sources.snapshots import flatten_snapshots
 
 # Below this price, free shipping is paid for by the seller and so hides in the price.
@@ -26,7 +27,7 @@ def is_new() -> Column:
 
 def has_excluded_keyword() -> Column:
     """Needs the ``exclusions`` that `with_exclusions` adds."""
-    return matches_any(F.lower("title"), F.col("exclusions"))
+    return is_excluded(F.col("title"), F.col("exclusions"))
 
 
 def is_cheap_with_free_shipping(limit: float | Column) -> Column:
@@ -40,12 +41,12 @@ def is_interest_free() -> Column:
 def with_exclusions(entries: DataFrame) -> DataFrame:
     """Swap each entry's ``keywords`` for ready ``exclusions``, checked once rather than per listing."""
     checked = entries.withColumn("keywords", valid_keywords(F.col("keywords")))
-    return checked.withColumn("exclusions", merge_keywords(F.col("keywords"))).drop("keywords")
+    return checked.withColumn("exclusions", compile_exclusions(F.col("keywords"))).drop("keywords")
 
 
 def attach_entries(listings: DataFrame, entries: DataFrame) -> DataFrame:
     """The listings of configured searches, with their entry's labels and exclusions."""
-    return listings.join(with_exclusions(entries.select("item_id", "keywords", *ENTRY_LABELS)), "item_id")
+    return spread(listings).join(with_exclusions(entries.select("item_id", "keywords", *ENTRY_LABELS)), "item_id")
 
 
 def apply_row_filters(labelled: DataFrame, free_shipping_limit: float = FREE_SHIPPING_LIMIT) -> DataFrame:
@@ -62,7 +63,8 @@ def mark_outliers(candidates: DataFrame, found: DataFrame, price: str = "price")
     holds the searches' rows before filtering and tells cheaply which searches are very large.
     """
     measured = with_group_median(candidates, SEARCH, price, "price_median", found, price_stddev=F.stddev_samp(price))
-    return measured.withColumn("is_outlier", holds(is_outlier(F.col(price), F.col("price_median"), F.col("price_stddev"))))
+    outlier = is_outlier(F.col(price), F.col("price_median"), F.col("price_stddev"))
+    return measured.withColumn("is_outlier", holds(outlier))
 
 
 def filter_listings(

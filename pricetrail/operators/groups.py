@@ -2,19 +2,22 @@
 
 Spark's ``median`` keeps all distinct values of a group in one task, and a window sends all its rows
 to one. That is the fastest way for ordinary groups, so each function here first looks for groups
-above `group_limit` and takes a distributed route, with the same result, only if there are any.
+above `group_limit` and gives only those a distributed route, with the same result. Keys must not
+be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricetrail.functions.prices import sorted_median
 from pricetrail.session import materialise
 
 GROUP_LIMIT_SETTING = "spark.pricetrail.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 500_000
+DEFAULT_GROUP_LIMIT = 250_000
 
+_MOST_LISTED_GROUPS = 10_000
 _HISTOGRAM_CELLS = 4096
 
 
@@ -23,12 +26,28 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
-    """The keys of the groups with more than ``limit`` rows, or None if there is no such group."""
-    limit = limit or group_limit(rows.sparkSession)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    oversized = materialise(sizes.where(F.col("_rows") > limit), "oversized")
-    return None if oversized.isEmpty() else oversized.select(*keys)
+def in_oversized_group(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
+    """A test that holds for the rows of every group above ``limit``, or None if there is no such group.
+
+    Groups are counted by a hash of their keys, which is all that is shuffled. The test may also
+    hold for ordinary groups, and holds for all if the oversized ones are too many to list.
+    """
+    group = F.xxhash64(*keys)
+    sizes = rows.groupBy(group.alias("group")).count()
+    oversized = sizes.where(F.col("count") > (limit or group_limit(rows.sparkSession)))
+    listed = [row.group for row in oversized.orderBy("group").take(_MOST_LISTED_GROUPS + 1)]
+    if not listed:
+        return None
+    return group.isin(listed) if len(listed) <= _MOST_LISTED_GROUPS else F.lit(True)
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate on its own keys, in a way that lets Spark split a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. It would reuse the
+    aggregate's partitioning instead, so that side, the small one, is moved once more.
+    """
+    return rows.join(totals.hint("rebalance"), list(keys), how)
 
 
 def aggregate_with_median(
@@ -44,10 +63,21 @@ def aggregate_with_median(
 
     ``weight`` names a column that says how many rows a row stands for. ``superset`` is a frame
     that is cheaper to scan and has at least as many rows per group, such as the input of a costly
-    filter; it is used only to look for oversized groups.
+    filter. It serves only to look for oversized groups, by those of the keys that it has.
     """
-    oversized = oversized_groups(rows if superset is None else superset, keys)
-    return _aggregate(rows, keys, value, name, aggregates, weight, oversized)
+    oversized = _probe(rows, keys, superset)
+    ordinary = F.col(value) if oversized is None else F.when(~oversized, F.col(value))
+    if weight:
+        median = F.percentile(ordinary, 0.5, F.col(weight))
+    else:
+        median = sorted_median(F.sort_array(F.collect_list(ordinary)))
+    totals = rows.groupBy(*keys).agg(median.alias(name), *aggregates)
+    if oversized is None:
+        return totals
+
+    heavy = materialise(rows.where(oversized).select(*keys, value, *filter(None, [weight])), "heavy-groups")
+    medians = _distributed_median(heavy, keys, value, "_median", weight=weight)
+    return totals.join(medians, list(keys), "left").withColumn(name, F.coalesce(name, "_median")).drop("_median")
 
 
 def with_group_median(
@@ -62,72 +92,91 @@ def with_group_median(
 
     Ordinary groups take one window. Oversized ones are aggregated and joined back instead.
     """
-    oversized = oversized_groups(rows if superset is None else superset, keys)
+    oversized = _probe(rows, keys, superset)
     group = Window.partitionBy(*keys)
     windowed = {column: total.over(group) for column, total in {name: F.median(value), **aggregates}.items()}
     if oversized is None:
         return rows.withColumns(windowed)
 
-    heavy = materialise(rows.join(oversized, list(keys), "left_semi"), "heavy-groups")
+    heavy = materialise(rows.where(oversized), "heavy-groups")
     others = [total.alias(column) for column, total in aggregates.items()]
-    totals = materialise(_aggregate(heavy, keys, value, name, others, None, oversized), "heavy-totals")
-    ordinary = rows.join(oversized, list(keys), "left_anti").withColumns(windowed)
-    return ordinary.unionByName(heavy.join(totals, list(keys)))
+    totals = materialise(_distributed_median(heavy, keys, value, name, *others), "heavy-totals")
+    return rows.where(~oversized).withColumns(windowed).unionByName(heavy.join(totals, list(keys)))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], position: str, size: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], position: str, size: str, weight: str | None = None
+) -> DataFrame:
     """Add ``position``, counting from 1 in ascending ``order`` within a group, and the group's ``size``.
 
-    With an oversized group the rows are sorted across partitions instead, and a row's position is
-    its place in its partition plus the group's rows in the partitions before. Keys must not be null.
+    A row with a ``weight`` takes up that many positions and gets the last. With an oversized group
+    the rows are cut into sorted slices, and each slice is numbered on from the slices before it.
     """
+    step = F.col(weight) if weight else F.lit(1)
     group = Window.partitionBy(*keys)
-    if oversized_groups(rows, keys) is None:
-        numbers = {position: F.row_number().over(group.orderBy(*order)).cast("long"), size: F.count("*").over(group)}
-        return rows.withColumns(numbers)
+    if in_oversized_group(rows, keys) is None:
+        so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({position: F.sum(step).over(so_far), size: F.sum(step).over(group)})
 
     # Ids drawn from a written table come out the same when a task is retried. They spread equal rows.
-    spread = materialise(rows, "unnumbered").withColumn("_copy", F.monotonically_increasing_id())
-    sort_key = [*keys, *order, "_copy"]
-    ordered = spread.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    ordered = materialise(ordered.withColumns(places), "ordered")
-
-    slices = ordered.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-    rows_before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
-    shifts = slices.select(
-        *keys, "_slice", (rows_before + 1 - F.col("_first")).alias("_shift"), F.sum("_rows").over(group).alias(size)
-    )
-    return ordered.join(shifts, [*keys, "_slice"]).select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias(position), size
+    copies = materialise(rows, "unnumbered").withColumn("_copy", F.monotonically_increasing_id())
+    sliced = copies.repartitionByRange(*keys, *order, "_copy").withColumn("_slice", F.spark_partition_id())
+    sliced = materialise(sliced.drop("_copy"), "sliced")
+    sizes = sliced.groupBy(*keys, "_slice").agg(F.sum(step).alias("_rows"))
+    before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
+    starts = sizes.select(*keys, "_slice", before.alias("_before"), F.sum("_rows").over(group).alias(size))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.join(starts, [*keys, "_slice"]).select(
+        *rows.columns, (F.col("_before") + F.sum(step).over(in_slice)).alias(position), size
     )
 
 
-def _aggregate(
-    rows: DataFrame,
+def by_group_size(
+    values: DataFrame,
     keys: Sequence[str],
-    value: str,
-    name: str,
-    aggregates: Sequence[Column],
-    weight: str | None,
-    oversized: DataFrame | None,
+    superset: DataFrame,
+    in_tasks: Callable[[DataFrame], DataFrame],
+    across_tasks: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Run an algorithm that has one form for groups that fit into a task and one for those that don't.
+
+    Both forms get their ``values`` with the number of ``rows`` that each stands for. Oversized
+    groups are first reduced to their distinct values, which is often enough to make them fit.
+    """
+    ordinary = values.withColumn("rows", F.lit(1).cast("long"))
+    oversized = in_oversized_group(superset, keys)
+    if oversized is None:
+        return in_tasks(ordinary)
+
+    reduced = materialise(values.where(oversized).groupBy(values.columns).agg(F.count("*").alias("rows")), "reduced")
+    still_oversized = in_oversized_group(reduced, keys)
+    if still_oversized is None:
+        return in_tasks(ordinary.where(~oversized).unionByName(reduced))
+    fitting = ordinary.where(~oversized).unionByName(reduced.where(~still_oversized))
+    return in_tasks(fitting).unionByName(across_tasks(reduced.where(still_oversized)))
+
+
+def _probe(rows: DataFrame, keys: Sequence[str], superset: DataFrame | None) -> Column | None:
+    scanned = rows if superset is None else superset
+    return in_oversized_group(scanned, [key for key in keys if key in scanned.columns])
+
+
+def _distributed_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, *aggregates: Column, weight: str | None = None
 ) -> DataFrame:
-    """Group and aggregate, feeding the median of an oversized group only values near its middle.
+    """Like `aggregate_with_median` for groups of any size. It scans ``rows`` a few times and shuffles none.
 
     Clamping values into a range that holds both middle ones leaves the median as it is, and leaves
     only the values inside that range to be told apart.
     """
-    frequency = F.col(weight) if weight else F.lit(1)
-    middle = F.col(value)
-    if oversized is not None:
-        heavy = rows.join(oversized, list(keys), "left_semi").where(middle.isNotNull())
-        counts = heavy.groupBy(*keys, middle.alias("_value")).agg(F.sum(frequency).alias("_rows"))
-        rows = rows.join(_middle_ranges(materialise(counts, "value-counts"), keys), list(keys), "left")
-        middle = F.when(middle < F.col("_low"), F.col("_low")).when(middle > F.col("_high"), F.col("_high")).otherwise(middle)
-    return rows.groupBy(*keys).agg(F.percentile(middle, 0.5, frequency).alias(name), *aggregates)
+    number, frequency = F.col(value), F.col(weight) if weight else F.lit(1)
+    values = rows.where(number.isNotNull()).select(*keys, number.alias("_value"), frequency.alias("_rows"))
+    clamped = F.when(number.isNotNull(), F.greatest("_low", F.least("_high", number)))
+    ranged = rows.join(_middle_ranges(values, keys), list(keys), "left")
+    return ranged.groupBy(*keys).agg(F.percentile(clamped, 0.5, frequency).alias(name), *aggregates)
 
 
-def _middle_ranges(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _middle_ranges(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group a range ``_low`` to ``_high`` that holds its middle values and few others.
 
     Each pass draws a histogram of the range and keeps the cells that hold the middle ranks. The
@@ -145,18 +194,21 @@ def _middle_ranges(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     holds_a_middle_rank = (2 * through >= total) & (2 * (through - rows) <= total)
     # With the middle ranks in two cells, these are the two middle values themselves.
     inner_ends = [F.min("_max"), F.max("_min")]
-    is_crowded = (F.count("*") == 1) & (F.sum(rows) > group_limit(counts.sparkSession)) & (F.min("_min") < F.max("_max"))
+    is_one_full_cell = (F.count("*") == 1) & (F.sum(rows) > group_limit(values.sparkSession))
 
-    ranges = materialise(counts.groupBy(*keys).agg(F.min(value).alias("_low"), F.max(value).alias("_high")), "ranges")
+    ranges = values.groupBy(*keys).agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
+    ranges = materialise(ranges, "ranges")
     while True:
         histogram = (
-            counts.join(ranges, list(keys))
+            values.join(ranges, list(keys))
             .groupBy(*keys, cell.alias("_cell"))
             .agg(F.sum(rows).alias("_rows"), F.min(value).alias("_min"), F.max(value).alias("_max"))
             .withColumns({"_through": F.sum(rows).over(group.orderBy("_cell")), "_total": F.sum(rows).over(group)})
         )
         narrowed = histogram.where(holds_a_middle_rank).groupBy(*keys).agg(
-            F.least(*inner_ends).alias("_low"), F.greatest(*inner_ends).alias("_high"), is_crowded.alias("_crowded")
+            F.least(*inner_ends).alias("_low"),
+            F.greatest(*inner_ends).alias("_high"),
+            (is_one_full_cell & (F.min("_min") < F.max("_max"))).alias("_crowded"),
         )
         ranges = materialise(narrowed, "ranges")
         if ranges.where("_crowded").isEmpty():

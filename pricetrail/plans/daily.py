@@ -13,6 +13,7 @@ from pricetrail.functions.dates import distinct_dates, within_dates
 from pricetrail.operators.filters import FREE_SHIPPING_LIMIT
 from pricetrail.plans.steps import STEPS, Run
 from pricetrail.plans.workspace import Workspace
+from pricetrail.session import temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +84,8 @@ def run_steps(run: Run, steps: Collection[str], run_id: str | None = None, retry
     done = marks.names() if marks else []
     due = [name for name in _in_order(steps) if run.dates and name not in done]
     for name in due:
-        _attempt(name, lambda: STEPS[name](run), retry)
+        with temporary_results(run.workspace.spark):
+            _attempt(name, lambda: STEPS[name](run), retry)
         if marks:
             (marks / name).write_text("")
     return due

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.functions.dates import date_literal, on_dates
+from pricetrail.functions.dates import date_literal, distinct_dates, on_dates
+from pricetrail.operators.figures import daily_figures
 from pricetrail.operators.validation import bad_rows, good_rows
 from pricetrail.plans.workspace import Workspace
 from pricetrail.schemas import STAGED_LISTINGS
@@ -49,6 +50,13 @@ def load_dates(
     return report
 
 
+def load_missing_figures(workspace: Workspace, listings: DataFrame, load_date: date) -> LoadReport:
+    """Catch the figures table up with the listings. A date that would be refused isn't even computed."""
+    dates = distinct_dates(listings)
+    missing = listings.where(on_dates(split_new_dates(workspace.figures, dates).accepted))
+    return load_dates(workspace, workspace.figures, daily_figures(missing), dates, load_date)
+
+
 def load_batches(workspace: Workspace, batches: DataFrame, load_date: date) -> LoadReport:
     """Load staged batches in ascending id, refusing a whole batch if any of its dates is taken.
 

@@ -45,7 +45,7 @@ class Run:
 
 def extract(run: Run) -> None:
     """Turn the landed pages into raw snapshots, and set the unreadable ones aside."""
-    parsed = extraction.parse_for_extraction(run.need("pages").where(on_dates(run.dates)))
+    parsed = materialise(extraction.parse_listings(run.need("pages").where(on_dates(run.dates))), "parsed-pages")
     run.workspace.unreadable_pages.replace(extraction.unreadable_pages(parsed), run.dates)
     snapshots = extraction.extract_snapshots(parsed, run.need("entries"))
     run.workspace.snapshots.replace(snapshots, run.dates, keep_empty=True)
@@ -79,7 +79,7 @@ def load_listings(run: Run) -> None:
 
 def analyse(run: Run) -> None:
     """Compute the figures from the listing table, which after a refused load holds the earlier rows."""
-    run.workspace.figure_batches.replace(daily_figures(run.workspace.listings.read(run.dates)), run.dates)
+    write_figures(run.workspace, run.workspace.listings.read(run.dates), run.dates)
 
 
 def load_figures(run: Run) -> None:
@@ -101,6 +101,13 @@ def write_messages(run: Run) -> None:
     run.workspace.messages.write(blocks, run.dates)
 
 
+def write_figures(workspace: Workspace, listings: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
+    """Hand the figures of ``dates``, by default all of the listings', over to the load and return them."""
+    chosen = listings if dates is None else listings.where(on_dates(dates))
+    workspace.figure_batches.replace(daily_figures(chosen), dates or ())
+    return workspace.figure_batches.read(dates)
+
+
 def write_alerts(workspace: Workspace, figures: DataFrame, rules: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Replace the alert file of each date, also if it comes out empty, and return the saved alerts."""
     workspace.report_rows("skipped_rules", skipped_rules(rules))

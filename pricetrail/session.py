@@ -1,20 +1,33 @@
-"""Session settings and the shared folder that holds intermediate results."""
+"""Session settings, the shared folder for intermediate results, and helpers for running jobs."""
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetrail.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
-def create_session(app_name: str = "pricetrail", master: str | None = None) -> SparkSession:
+def create_session(app_name: str = "pricetrail", master: str | None = None, **settings: str) -> SparkSession:
     """Start or join a session; without ``master`` the one given to spark-submit applies."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-    )
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Noting the Python call site of every column expression takes longer than a small job runs.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A daily run generates more classes than the default cache holds, and would compile them again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
+    builder = SparkSession.builder.appName(app_name).config(map=defaults | settings)
     if master:
         builder = builder.master(master)
     return apply_job_settings(builder.getOrCreate())
@@ -32,9 +45,12 @@ def apply_job_settings(spark: SparkSession) -> SparkSession:
         # Split a hot join partition even if an aggregate on the same key follows the join.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # The default starts one task per folder just to list a partitioned table.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            max(16, spark.sparkContext.defaultParallelism)
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(8, spark.sparkContext.defaultParallelism)),
+        # Streaming state has a record per offer, more than the executors' heaps can hold.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
@@ -60,13 +76,46 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/pricetrail-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, label: str = "step") -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return the written table.
+def materialise(rows: DataFrame, label: str = "step", reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and return the written table, as read by ``reader``.
 
     The copy outlives any executor and cuts the lineage. Unlike a checkpointed RDD it is columnar
     and has a true size, which Spark uses to choose the joins that read it.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    if (made := _temporary_folders.get()) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that `materialise` has made in it, and no others."""
+    made: list[str] = []
+    outer = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for path in made:
+            Location(spark, path).remove()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few splits to keep the cores busy, ahead of costly per-row work.
+
+    Large inputs come back unchanged. So do streams, whose splits are known only batch by batch.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent actions together, so that one's last tasks don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -4,11 +4,12 @@ A path is one file, or a folder of such files that are read in name order. Ids a
 to every entry or to none, in which case an entry's id is its position.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pricetrail.operators.groups import number_rows
 from pricetrail.schemas import ALERT_CONFIG, SEARCH_CONFIG
 
 # Columns whose key in the files is shorter than their name in the tables.
@@ -22,6 +23,8 @@ FILE_KEYS = {
 
 ENTRIES_PER_FILE = 20_000
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def read_search_config(spark: SparkSession, path: str) -> DataFrame:
     """The search list, with each entry's ``file_pos`` counting from 0."""
@@ -49,14 +52,14 @@ def _read_entries(spark: SparkSession, path: str, schema: StructType) -> DataFra
     A file that is no JSON array at all is an error: going on would silently watch nothing.
     """
     file = F.col("_metadata.file_path")
-    texts = F.from_json(F.ltrim("value", F.lit("﻿")), "array<string>")
+    texts = F.from_json(F.ltrim("value", F.lit(_BYTE_ORDER_MARK)), "array<string>")
     not_an_array = F.raise_error(F.concat(F.lit("not a JSON array: "), file))
-    entries = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        file.alias("file"), F.posexplode(F.coalesce(texts, not_an_array)).alias("index", "text")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        file.alias("file"), F.coalesce(texts, not_an_array).alias("texts")
     )
     in_file = StructType([StructField(FILE_KEYS.get(field.name, field.name), field.dataType) for field in schema])
-    parsed = number_rows(entries, [], ["file", "index"], "position", "entries").select(
-        (F.col("position") - 1).alias("file_pos"), F.from_json("text", in_file).alias("entry")
+    parsed = files.select(_entries_before(files).alias("before"), F.posexplode("texts").alias("index", "text")).select(
+        (F.col("before") + F.col("index")).alias("file_pos"), F.from_json("text", in_file).alias("entry")
     )
     id_column, *others = schema.names
     return parsed.select(
@@ -66,13 +69,22 @@ def _read_entries(spark: SparkSession, path: str, schema: StructType) -> DataFra
     )
 
 
+def _entries_before(files: DataFrame) -> Column:
+    """The number of entries in the files that come before a row's ``file``. It takes one count per file."""
+    if len(files.inputFiles()) < 2:
+        return F.lit(0).cast("long")
+    sizes = dict(sorted(files.select("file", F.size("texts")).collect()))
+    starts = list(accumulate(sizes.values(), initial=0))[:-1]
+    return F.map_from_arrays(F.lit(list(sizes)), F.lit(starts))[F.col("file")].cast("long")
+
+
 def _write_entries(entries: DataFrame, path: str, schema: StructType, entries_per_file: int) -> None:
     entry = F.to_json(F.struct(*(F.col(name).alias(FILE_KEYS.get(name, name)) for name in schema.names)))
-    part = F.format_string("%08d", F.floor((F.col("position") - 1) / entries_per_file))
-    lines = F.sort_array(F.collect_list(F.struct("position", entry.alias("text"))))["text"]
+    # Row ids ascend with the sort and, as entry ids are unique, are the same when a task is retried.
+    placed = entries.orderBy(schema.names[0]).select(F.monotonically_increasing_id().alias("place"), entry.alias("text"))
+    lines = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
     (
-        number_rows(entries, [], schema.names[:1], "position", "entries")
-        .groupBy(part.alias("part"))
+        placed.groupBy(F.format_string("%019d", F.expr(f"place div {entries_per_file}")).alias("part"))
         .agg(F.concat(F.lit("[\n  "), F.array_join(lines, ",\n  "), F.lit("\n]")).alias("value"))
         .write.partitionBy("part")
         .text(path)

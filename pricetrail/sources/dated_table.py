@@ -95,7 +95,7 @@ class DatedTable:
     ) -> None:
         """Within ``dates``, swap the rows whose keys are in ``stale`` for ``rows``.
 
-        The columns of ``stale`` are the key. ``dates`` must include every date of ``rows``.
+        The columns of ``stale`` are the key. ``dates`` must include every stored date that ``rows`` has.
         """
         kept = self.read(dates).join(stale, stale.columns, "left_anti")
         self.replace(kept.unionByName(rows.select(self.schema.names)), dates, once=once)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder. It can be made, listed and renamed; nothing here deletes."""
+    """A file or folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -44,6 +44,10 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete a folder. Only for scratch folders that this run has made itself."""
+        self._files.delete(self._path, True)
+
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file; fails if it exists."""
         stream = self._files.create(self._path, False)

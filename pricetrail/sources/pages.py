@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from pricetrail.functions.logic import computed_once
 from pricetrail.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
+from pricetrail.session import spread
 
 # The fields of one search result, as the marketplace names them.
 RESULT = record(
@@ -48,8 +50,7 @@ def parse_pages(pages: DataFrame, result_fields: Sequence[str] = ("id",)) -> Dat
     def field(path: str) -> Column:
         return F.when(readable, F.col(f"parsed.response.{path}"))
 
-    # Filters don't pass through a generator, so none of them gets its own copy of the parse.
-    return pages.withColumn("parsed", F.explode(F.array(parsed))).select(
+    return spread(pages).withColumn("parsed", computed_once(parsed)).select(
         *pages.columns,
         readable.alias("readable"),
         field("site_id").alias("site_id"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pricetrail.operators.groups import oversized_groups
+from pricetrail.operators.groups import in_oversized_group
 from pricetrail.schemas import DATE, INT, LISTING, SEARCH, SEARCH_CONFIG, extended
 from pricetrail.session import materialise
 from pricetrail.sources.dated_table import DatedTable
@@ -27,15 +27,13 @@ def snapshot_table(spark: SparkSession, path: str) -> DatedTable:
 def nest_listings(listings: DataFrame, entries: DataFrame, per_record: int = LISTINGS_PER_RECORD) -> DataFrame:
     """Snapshot records of flat listings. Listings of an unknown entry are left out."""
     rows = listings.select(*SEARCH, *LISTING.names)
-    large = oversized_groups(rows, SEARCH, per_record)
-    if large is None:
-        pieces = rows.withColumn("piece", F.lit(-1))
-    else:
+    pieces = rows.withColumn("piece", F.lit(-1))
+    is_large = in_oversized_group(rows, SEARCH, per_record)
+    if is_large is not None:
         # Row ids of a written table are the same on a retry, and they split even identical rows.
-        split = materialise(rows.join(large, SEARCH, "left_semi").hint("rebalance", *SEARCH).sortWithinPartitions(*SEARCH))
-        pieces = split.withColumn("piece", F.expr(f"monotonically_increasing_id() div {per_record}")).unionByName(
-            rows.join(large, SEARCH, "left_anti").withColumn("piece", F.lit(-1))
-        )
+        large = materialise(rows.where(is_large).sortWithinPartitions(*SEARCH), "large-searches")
+        split = large.withColumn("piece", F.expr(f"monotonically_increasing_id() div {per_record}"))
+        pieces = pieces.where(~is_large).unionByName(split)
     unplaced = [F.lit(None).cast("int").alias(name) for name in ("page_offset", "result_pos")]
     nested = pieces.groupBy(*SEARCH, "piece").agg(F.collect_list(F.struct(*LISTING.names, *unplaced)).alias("listings"))
     return nested.join(entries, "item_id").select(SNAPSHOT.names)
