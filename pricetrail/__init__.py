@@ -1,3 +1,10 @@
 """Price histories of marketplace listings, built and watched with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few numpy helpers travel with their tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

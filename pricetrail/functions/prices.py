@@ -31,6 +31,11 @@ def metric_value(metric: Column, prefix: str = "price_") -> Column:
     return F.coalesce(*(F.when(metric == name, F.col(prefix + name).cast("double")) for name in METRICS))
 
 
+def clamp(value: Column, limit: float) -> Column:
+    """``value`` held between ``-limit`` and ``limit``; null stays null."""
+    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+
+
 def sorted_median(values: Column) -> Column:
     """The median of a sorted array; null if it is empty."""
     size = F.size(values)

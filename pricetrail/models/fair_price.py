@@ -1,26 +1,30 @@
 """What an offer should cost: its entry's price level, times the effects of its title, condition and terms.
 
-The effects are shared by all entries and fitted with a Huber loss, so that placeholder prices such
-as 1 or 9999999 hardly pull on them.
+The effects are shared by all entries and fitted by ridge regression on log prices. Placeholder
+prices such as 1 or 9999999 say nothing about them and get no weight.
 """
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import date_literal
+from pricetrail.functions.prices import clamp
 from pricetrail.functions.text import fold, words
-from pricetrail.models.features import neighbouring_words, score, token, train_and_save
+from pricetrail.models.features import neighbouring_words, token, with_features
 from pricetrail.operators.groups import aggregate_with_median, join_totals, with_group_median
 from pricetrail.session import materialise
 
 OFFER = ["item_id", "listing_id"]
 EVIDENCE = ["title", "item_condition", "installments_rate", "shipping_free", "seller_id"]
 
-# No title, however long, moves a log price further than this from its entry's level.
-_LARGEST_EFFECT = 5.0
+# A log price further than this from its entry's level, a factor of 33, is a placeholder.
+_LARGEST_EFFECT = 3.5
+
+# A token seen on about this many offers is given half of its apparent effect.
+_SHRINKAGE_OFFERS = 4.0
 
 
 def train(listings: DataFrame, cutoff: date | None, path: str) -> None:
@@ -29,15 +33,15 @@ def train(listings: DataFrame, cutoff: date | None, path: str) -> None:
     examples = _with_tokens(with_group_median(offers, ["item_id"], "log_price", "usual", listings))
     examples = examples.select("item_id", "tokens", "log_price", (F.col("log_price") - F.col("usual")).alias("label"))
     examples = materialise(examples, "priced-offers")
-    learner = LinearRegression(loss="huber", regParam=0.001, standardization=False, maxIter=40, tol=1e-4)
+    plausible = examples.where(F.abs("label") < _LARGEST_EFFECT).select("tokens", "label")
     # One neutral example lets a model be fitted even before there is any history.
-    neutral = listings.sparkSession.range(1, numPartitions=1).select(
-        F.array().cast("array<string>").alias("tokens"), F.lit(0.0).alias("label")
-    )
-    train_and_save(examples.select(neutral.columns).unionByName(neutral), learner, f"{path}/effects")
+    neutral = listings.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<string>"), F.lit(0.0))
+    penalty = _SHRINKAGE_OFFERS / (examples.count() + 1)
+    learner = LinearRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
+    learner.fit(with_features(plausible.union(neutral))).save(f"{path}/effects")
 
     # With the effects taken out, bundles and accessories speak for their entry's level too.
-    plain = score(examples, f"{path}/effects").withColumn("plain", F.col("log_price") - F.col("prediction"))
+    plain = _with_effect(examples, path).withColumn("plain", F.col("log_price") - F.col("effect"))
     aggregate_with_median(plain, ["item_id"], "plain", "level", superset=examples).write.parquet(f"{path}/levels")
 
 
@@ -60,11 +64,10 @@ def new_offers(listings: DataFrame, cutoff: date | None) -> DataFrame:
 def predict(offers: DataFrame, path: str) -> DataFrame:
     """The ``fair_price`` of the offers whose entry the saved model knows."""
     levels = offers.sparkSession.read.schema("item_id long, level double").parquet(f"{path}/levels")
-    effect = F.greatest(F.least("prediction", F.lit(_LARGEST_EFFECT)), F.lit(-_LARGEST_EFFECT))
     return (
-        score(_with_tokens(offers), f"{path}/effects")
+        _with_effect(_with_tokens(offers), path)
         .join(levels, "item_id")
-        .select(*OFFER, "first_seen", "price", F.exp(F.col("level") + effect).alias("fair_price"))
+        .select(*OFFER, "first_seen", "price", F.exp(F.col("level") + F.col("effect")).alias("fair_price"))
     )
 
 
@@ -86,6 +89,11 @@ def _known(listings: DataFrame, cutoff: date | None) -> DataFrame:
     return _priced(listings).where(F.col("search_date") <= date_literal(cutoff))
 
 
+def _with_effect(offers: DataFrame, path: str) -> DataFrame:
+    scored = LinearRegressionModel.load(f"{path}/effects").transform(with_features(offers))
+    return scored.withColumn("effect", clamp(F.col("prediction"), _LARGEST_EFFECT))
+
+
 def _with_tokens(offers: DataFrame) -> DataFrame:
     title_words = F.col("words")
     facts = F.array(

@@ -1,6 +1,5 @@
-"""Evidence as lists of text tokens, and the MLlib plumbing that the learned jobs share."""
+"""Evidence as lists of text tokens, from which the learned jobs make their feature vectors."""
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +15,9 @@ def token(name: str, value: Column) -> Column:
 
 def neighbouring_words(words: Column) -> Column:
     """Each word with the next, which tells "lote de 6" from "lote de 2" and "funda para" from "con funda"."""
-    return F.transform(words, lambda word, place: F.concat_ws(" ", word, F.coalesce(F.get(words, place + 1), F.lit(""))))
+    return F.transform(words, lambda word, place: F.concat_ws(" ", word, F.get(words, place + 1)))
 
 
-def train_and_save(examples: DataFrame, learner: Estimator, path: str) -> None:
-    """Fit ``learner`` on the hashed ``tokens`` of the examples and save the model in the new folder ``path``."""
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
-    Pipeline(stages=[hashing, learner]).fit(examples).save(path)
-
-
-def score(rows: DataFrame, path: str) -> DataFrame:
-    """Apply the model saved at ``path`` to rows with ``tokens``."""
-    return PipelineModel.load(path).transform(rows)
+def with_features(rows: DataFrame) -> DataFrame:
+    """Rows with their ``tokens`` hashed into ``features``."""
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True).transform(rows)

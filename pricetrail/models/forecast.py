@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import calendar_window, date_literal
-from pricetrail.functions.prices import sorted_median
+from pricetrail.functions.prices import clamp, sorted_median
 from pricetrail.operators.figures import daily_median
 from pricetrail.schemas import PRODUCT
 from pricetrail.session import materialise
@@ -128,5 +128,4 @@ def _best_method(replay: DataFrame) -> tuple[Method, list[tuple[float, float]]]:
 
 def _quantiles(log_change: Column, shares: float | list[float]) -> Column:
     """Quantiles on a fixed grid of 40,001 steps: bounded in memory, and the same in any row order."""
-    on_grid = F.round(F.greatest(F.least(log_change, F.lit(2.0)), F.lit(-2.0)), 4)
-    return F.percentile(F.when(log_change.isNotNull(), on_grid), shares)
+    return F.percentile(F.round(clamp(log_change, 2), 4), shares)

@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import date_literal
+from pricetrail.functions.prices import clamp
 from pricetrail.functions.text import distinct_words, fold, words
-from pricetrail.models.features import score, token, train_and_save
+from pricetrail.models.features import token, with_features
 from pricetrail.operators.groups import with_group_median
 
 KINDS = ("single", "bundle", "accessory", "unrelated")
@@ -28,8 +29,7 @@ def describe_results(listings: DataFrame, entries: DataFrame) -> DataFrame:
     wanted = entries.select("item_id", distinct_words(fold(F.col("search_terms"))).alias("wanted"))
     title_words, search_words = F.col("words"), F.coalesce("wanted", F.array())
     found_share = F.try_divide(F.size(F.array_intersect(search_words, title_words)), F.size(search_words))
-    log_ratio = F.col("level") - F.col("usual_level")
-    price_step = F.when(log_ratio.isNotNull(), F.round(4 * F.greatest(F.least(log_ratio, F.lit(3)), F.lit(-3))))
+    price_step = F.round(4 * clamp(F.col("level") - F.col("usual_level"), 3))
     facts = F.array(
         token("price", price_step),
         token("price_band", F.round(price_step / 4)),
@@ -61,12 +61,12 @@ def train(results: DataFrame, reviews: DataFrame, cutoff: date | None, path: str
     )
     examples = results.join(verdicts, RESULT).select(prior.columns).unionByName(prior)
     learner = LogisticRegression(weightCol="weight", regParam=0.001, standardization=False, maxIter=30, tol=1e-4)
-    train_and_save(examples, learner, path)
+    learner.fit(with_features(examples)).save(path)
 
 
 def predict(results: DataFrame, path: str) -> DataFrame:
     """Each result's most likely kind under the saved model, and its probability."""
-    return score(results, path).select(
+    return LogisticRegressionModel.load(path).transform(with_features(results)).select(
         *RESULT,
         F.lit(list(KINDS))[F.col("prediction").cast("int")].alias("predicted_kind"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),

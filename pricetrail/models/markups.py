@@ -3,13 +3,13 @@
 The log price of a seller for a product is modelled as the product's level plus the seller's markup,
 with a ridge penalty on the markups. The best level is always the mean of what the markups leave,
 so only the markups are unknown. Their linear system is solved by conjugate gradients, with one row
-per seller as the vectors and two joins as the matrix; only a few sums are collected.
+per seller as the vectors and a join as the matrix; only a few sums are collected.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pricetrail.operators.groups import join_totals
+from pricetrail.operators.groups import in_oversized_group, with_group_totals
 from pricetrail.schemas import PRODUCT
 from pricetrail.session import materialise
 
@@ -21,24 +21,30 @@ def seller_markups(listings: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     """Per seller its number of ``products`` and its ``markup``; 1.05 means 5% dearer than others."""
     observed = listings.where(F.col("price") > 0).groupBy(*PRODUCT, "seller_id").agg(F.avg(F.log("price")).alias("y"))
     observed = materialise(observed, "seller-prices")
+    oversized = in_oversized_group(observed, PRODUCT)
+    sellers = materialise(_starting_point(observed, oversized), "markups")
     residual, direction, effect, scale = map(F.col, ("residual", "direction", "effect", "scale"))
+    result = ["seller_id", "products", F.exp("log_markup").alias("markup")]
+    if sellers.isEmpty():
+        return sellers.select(result)
 
-    sellers = materialise(_starting_point(observed), "markups")
+    measures = [
+        F.max(F.abs(residual)).alias("worst"),
+        F.sum(direction * effect).alias("curvature"),
+        F.sum(residual * residual / scale).alias("norm"),
+        F.sum(residual * effect / scale).alias("overlap"),
+        F.sum(effect * effect / scale).alias("effect_norm"),
+    ]
     while True:
-        sellers = materialise(_with_effect(sellers, observed), "markups")
-        sums = sellers.agg(
-            F.max(F.abs(residual)).alias("worst"),
-            F.sum(direction * effect).alias("curvature"),
-            F.sum(residual * residual / scale).alias("rr"),
-            F.sum(residual * effect / scale).alias("re"),
-            F.sum(effect * effect / scale).alias("ee"),
-        ).first()
-        if sums.worst is None or sums.worst <= tolerance:
-            return sellers.select("seller_id", "products", F.exp("log_markup").alias("markup"))
+        observation = Observation()
+        sellers = materialise(_with_effect(sellers, observed, oversized).observe(observation, *measures), "markups")
+        sums = observation.get
+        if sums["worst"] <= tolerance:
+            return sellers.select(result)
 
         # The next residual's norm follows from these sums, which saves a second pass per step.
-        step = sums.rr / sums.curvature
-        carry = max(0.0, 1 - (2 * step * sums.re - step**2 * sums.ee) / sums.rr)
+        step = sums["norm"] / sums["curvature"]
+        carry = max(0.0, 1 - (2 * step * sums["overlap"] - step**2 * sums["effect_norm"]) / sums["norm"])
         next_residual = residual - step * effect
         sellers = sellers.withColumns(
             {
@@ -49,11 +55,10 @@ def seller_markups(listings: DataFrame, tolerance: float = TOLERANCE) -> DataFra
         )
 
 
-def _starting_point(observed: DataFrame) -> DataFrame:
+def _starting_point(observed: DataFrame, oversized: Column | None) -> DataFrame:
     """No markups yet. ``scale`` is the system's diagonal, which evens out chains and small sellers."""
-    levels = observed.groupBy(*PRODUCT).agg(F.avg("y").alias("level"), F.count("*").alias("sellers"))
     return (
-        join_totals(observed, levels, PRODUCT)
+        with_group_totals(observed, PRODUCT, oversized, level=F.avg("y"), sellers=F.count("*"))
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("products"),
@@ -64,9 +69,14 @@ def _starting_point(observed: DataFrame) -> DataFrame:
     )
 
 
-def _with_effect(sellers: DataFrame, observed: DataFrame) -> DataFrame:
+def _with_effect(sellers: DataFrame, observed: DataFrame, oversized: Column | None) -> DataFrame:
     """``effect``: by how much the residuals fall if the markups move by ``direction``."""
-    shifts = observed.join(sellers, "seller_id").groupBy(*PRODUCT).agg(F.avg("direction").alias("shift"))
-    absorbed = join_totals(observed, shifts, PRODUCT).groupBy("seller_id").agg(F.sum("shift").alias("absorbed"))
-    effect = (F.col("products") + 1) * F.col("direction") - F.col("absorbed")
-    return sellers.join(absorbed, "seller_id").withColumn("effect", effect).drop("absorbed")
+    moved = observed.join(sellers.select("seller_id", "direction"), "seller_id")
+    shifts = with_group_totals(moved, PRODUCT, oversized, shift=F.avg("direction")).select("seller_id", "shift")
+    state = ("products", "scale", "residual", "log_markup", "direction")
+    return (
+        sellers.unionByName(shifts, allowMissingColumns=True)
+        .groupBy("seller_id")
+        .agg(*(F.max(name).alias(name) for name in state), F.sum("shift").alias("absorbed"))
+        .select("seller_id", *state, ((F.col("products") + 1) * F.col("direction") - F.col("absorbed")).alias("effect"))
+    )

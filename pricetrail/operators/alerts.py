@@ -29,7 +29,8 @@ def evaluate_rules(
     earliest = start and shift_date(start, -longest_period(rules))
     judged = figures.where(within_dates(start, end))
     history = daily_totals(figures.where(within_dates(earliest, end)))
-    series = history.join(covering_rules(judged, usable_rules(rules)), PRODUCT).select(
+    # Both sides grow with the products. Shuffling the history here also serves the window, before rules multiply it.
+    series = history.join(covering_rules(judged, usable_rules(rules)).hint("merge"), PRODUCT).select(
         *PRODUCT_DAY, *RULE_TERMS, "figure_rows", metric_value(F.col("alert_type"), "total_").alias("total")
     )
     if start is not None:

@@ -1,5 +1,9 @@
 """Connected components, by the alternating star steps of Kiveris et al. (2014)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +17,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The roots themselves get no row. Long chains shrink by a factor in each pass, the edges never
     become more, and no step gathers the neighbours of a node.
     """
-    edges = materialise(_downward(edges, "node", "other").distinct(), "edges")
-    while not _are_stars(edges):
-        edges = materialise(_small_star(_large_star(edges)).distinct(), "edges")
-    return edges.withColumnRenamed("other", "root")
+    edges = _downward(edges, "node", "other")
+    while True:
+        batches = edges.distinct().sortWithinPartitions("other")
+        edges = materialise(batches.mapInArrow(_contract_batches, edges.schema), "edges")
+        if _are_stars(edges):
+            return edges.withColumnRenamed("other", "root")
+        edges = _small_star(materialise(_large_star(edges), "edges"))
+
+
+def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn what is connected within one batch of edges into a star, which saves passes over all of them."""
+    for batch in batches:
+        nodes, ends = np.unique([column.to_numpy() for column in batch.columns], return_inverse=True)
+        ends, root = ends.reshape(2, -1), np.arange(nodes.size)
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        is_leaf = nodes != nodes[root]
+        yield pa.record_batch([nodes[is_leaf], nodes[root][is_leaf]], batch.schema)
 
 
 def _downward(edges: DataFrame, one: str, another: str) -> DataFrame:

@@ -50,6 +50,16 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: st
     return rows.join(totals.hint("rebalance"), list(keys), how)
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], oversized: Column | None, **totals: Column) -> DataFrame:
+    """Every row with aggregates of its group: by a window, or by a join for the ``oversized`` groups."""
+    windowed = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
+    if oversized is None:
+        return rows.withColumns(windowed)
+    heavy = rows.where(oversized)
+    summed = heavy.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return rows.where(~oversized).withColumns(windowed).unionByName(join_totals(heavy, summed, keys))
+
+
 def aggregate_with_median(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import distinct_dates
 from pricetrail.functions.logic import nulls_last
 from pricetrail.schemas import DATE, DOUBLE, TEXT, extended, record
-from pricetrail.session import materialise, temporary_results
 from pricetrail.sources.dated_table import DatedTable
 
 CURRENT_LISTINGS = record(
@@ -25,7 +24,7 @@ class CurrentListings:
     """One row per listing, laid out by the month in which it was last seen.
 
     Every column is a minimum or a maximum, so batches may come in any order and more than once.
-    A merge rewrites only the months in which a row changes; listings that are long gone stay put.
+    A merge rewrites only the batch's months and those that hold its listings; older ones stay put.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,12 +36,10 @@ class CurrentListings:
         if not self.table.dates():
             self.table.append(incoming)
             return
-        with temporary_results(self.table.spark):
-            stored = self.table.read().join(incoming, "listing_id", "left_semi")
-            changed = materialise(_combine(stored.unionByName(incoming)).subtract(stored), "changed-listings")
-            outdated = self.table.read().join(changed, "listing_id", "left_semi")
-            if months := distinct_dates(changed.unionByName(outdated), "month"):
-                self.table.upsert(changed, changed.select("listing_id"), months)
+        known = self.table.read().join(incoming, "listing_id", "left_semi")
+        arrived = batch.select(F.trunc("search_date", "month").alias("month"))
+        months = distinct_dates(known.select("month").union(arrived), "month")
+        self.table.replace(_combine(self.table.read(months).unionByName(incoming)), months)
 
     def read(self) -> DataFrame:
         return self.table.read().select(CURRENT_LISTINGS.names)

@@ -19,7 +19,7 @@ from pricetrail.operators.rules import longest_period, skipped_rules
 from pricetrail.operators.validation import good_rows
 from pricetrail.plans import loading
 from pricetrail.plans.workspace import Workspace
-from pricetrail.session import materialise
+from pricetrail.session import concurrently, materialise
 
 
 @dataclass(frozen=True)
@@ -46,9 +46,12 @@ class Run:
 def extract(run: Run) -> None:
     """Turn the landed pages into raw snapshots, and set the unreadable ones aside."""
     parsed = materialise(extraction.parse_listings(run.need("pages").where(on_dates(run.dates))), "parsed-pages")
-    run.workspace.unreadable_pages.replace(extraction.unreadable_pages(parsed), run.dates)
-    snapshots = extraction.extract_snapshots(parsed, run.need("entries"))
-    run.workspace.snapshots.replace(snapshots, run.dates, keep_empty=True)
+    workspace, snapshots = run.workspace, extraction.extract_snapshots(parsed, run.need("entries"))
+    concurrently(
+        workspace.spark,
+        lambda: workspace.unreadable_pages.replace(extraction.unreadable_pages(parsed), run.dates),
+        lambda: workspace.snapshots.replace(snapshots, run.dates, keep_empty=True),
+    )
 
 
 def filter_listings(run: Run) -> None:
@@ -73,8 +76,11 @@ def load_listings(run: Run) -> None:
     """Append the survivors of the dates that the listing table lacks, quarantining bad rows."""
     workspace = run.workspace
     survivors = workspace.filtered.read(run.dates)
-    loading.quarantine(workspace, survivors.withColumn("batch_id", F.lit(None).cast("long")))
-    loading.load_dates(workspace, workspace.listings, good_rows(survivors), run.dates, run.load_date)
+    concurrently(
+        workspace.spark,
+        lambda: loading.quarantine(workspace, survivors.withColumn("batch_id", F.lit(None).cast("long"))),
+        lambda: loading.load_dates(workspace, workspace.listings, good_rows(survivors), run.dates, run.load_date),
+    )
 
 
 def analyse(run: Run) -> None:

@@ -44,6 +44,8 @@ def apply_job_settings(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # Split a hot join partition even if an aggregate on the same key follows the join.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A few rows can still mean many files to write, or long windows. This affects small shuffles only.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
         # The default starts one task per folder just to list a partitioned table.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(8, spark.sparkContext.defaultParallelism)),
         # Streaming state has a record per offer, more than the executors' heaps can hold.
