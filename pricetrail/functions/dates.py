@@ -15,7 +15,7 @@ def date_literal(day: date | None) -> Column:
 
 
 def date_array(dates: Iterable[date]) -> Column:
-    return F.lit([day.isoformat() for day in dates]).cast("array<date>")
+    return F.expr(f"array({_date_list(dates)})").cast("array<date>")
 
 
 def shift_date(day: date, days: int) -> date:
@@ -23,13 +23,9 @@ def shift_date(day: date, days: int) -> date:
     return day + timedelta(days=max((date.min - day).days, min(days, (date.max - day).days)))
 
 
-def dates_between(start: date, end: date) -> list[date]:
-    """Every calendar day from ``start`` through ``end``."""
-    return [start + timedelta(days=offset) for offset in range((end - start).days + 1)]
-
-
-def on_dates(dates: Iterable[date], column: str = "search_date") -> Column:
-    return F.col(column).isin(list(dates))
+def on_dates(dates: Iterable[date]) -> Column:
+    listed = _date_list(dates)
+    return F.expr(f"search_date IN ({listed})") if listed else F.lit(False)
 
 
 def within_dates(start: date | None, end: date | None, column: str = "search_date") -> Column:
@@ -81,3 +77,7 @@ def period_window(keys: Iterable[str], period: str, include_today: bool) -> Wind
     position = F.floor(day / days) * _PERIOD_STRIDE + F.pmod(day, days)
     window = Window.partitionBy(*keys, period).orderBy(position)
     return window.rangeBetween(-_PERIOD_STRIDE, 0 if include_today else -1)
+
+
+def _date_list(dates: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in dates)

@@ -1,7 +1,5 @@
 """Words, folded text and folder names."""
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,14 +19,11 @@ def distinct_words(text: Column, pattern: str = LETTERS_AND_DIGITS) -> Column:
 def fold(text: Column) -> Column:
     """The text in lower case and without accents, whether they were composed or not.
 
-    Spark has no Unicode normalisation, so that one step runs on Arrow batches.
+    Spark has no function for canonical decomposition, but ships ICU. Plain ASCII needs none.
     """
-
-    @F.arrow_udf("string")
-    def decompose(texts: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(texts, form="NFD")
-
-    return F.regexp_replace(decompose(F.lower(text)), r"\p{M}+", "")
+    lowered = F.lower(text)
+    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), lowered, F.lit(False))
+    return F.when(F.octet_length(text) > F.length(text), F.regexp_replace(decomposed, r"\p{M}+", "")).otherwise(lowered)
 
 
 def encode_spaces(search_terms: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import date_literal, period_window, shift_date, within_dates
+from pricetrail.functions.logic import holds
 from pricetrail.functions.prices import exceeds, fixed_point, metric_value, variation
 from pricetrail.operators.figures import daily_totals
 from pricetrail.operators.groups import number_rows
@@ -26,32 +27,20 @@ def evaluate_rules(
     the day itself; gaps shrink it and never extend it. Without ``include_today`` the day is left out
     of its own average. A row stored twice counts twice and alerts twice.
     """
-    earliest = start and shift_date(start, -longest_period(rules))
-    judged = figures.where(within_dates(start, end))
-    history = daily_totals(figures.where(within_dates(earliest, end)))
-    # Both sides grow with the products. Shuffling the history here also serves the window, before rules multiply it.
-    series = history.join(covering_rules(judged, usable_rules(rules)).hint("merge"), PRODUCT).select(
-        *PRODUCT_DAY, *RULE_TERMS, "figure_rows", metric_value(F.col("alert_type"), "total_").alias("total")
-    )
-    if start is not None:
-        series = series.where(F.datediff(date_literal(start), "search_date") <= F.col("alert_period"))
-    if start is not None and start == end:
-        baselines = _baselines_of_one_day(series, start, include_today)
-    else:
-        baselines = _baselines_of_every_day(series, include_today).where(within_dates(start, end))
-
-    # Most days have one row, whose value is the day's total. Of those, only alerts go on to the join.
     threshold = F.col("alert_threshold")
+    # Most days have one row, whose value is the day's total. Of those, only alerts go on to the join.
     may_alert = (F.col("figure_rows") > 1) | exceeds(variation(F.col("old_value"), F.col("total")), threshold)
-    return (
-        baselines.where(may_alert)
-        .join(judged, PRODUCT_DAY)
-        .withColumn("new_value", metric_value(F.col("alert_type")))
-        .withColumn("variation", variation(F.col("old_value"), F.col("new_value")))
-        .where(exceeds(F.col("variation"), threshold))
-        .withColumn("category_and_name", F.concat("product_category", F.lit(" "), "product_name"))
-        .select(ALERTS.names)
-    )
+    baselines = _baselines(figures, rules, start, end, include_today).where(may_alert)
+    return _compare(figures.where(within_dates(start, end)), baselines).where(exceeds(F.col("variation"), threshold))
+
+
+def rule_variations(figures: DataFrame, rules: DataFrame, day: date | None) -> DataFrame:
+    """Every comparison that the usable rules make on ``day``, with whether it ``fires``.
+
+    It answers why a product raised no alert, and shows the rules that came close.
+    """
+    compared = _compare(figures.where(within_dates(day, day)), _baselines(figures, rules, day, day, include_today=True))
+    return compared.withColumn("fires", holds(exceeds(F.col("variation"), F.col("alert_threshold"))))
 
 
 def digest_blocks(alerts: DataFrame) -> DataFrame:
@@ -77,6 +66,34 @@ def digest_blocks(alerts: DataFrame) -> DataFrame:
     )
 
 
+def _compare(figures: DataFrame, baselines: DataFrame) -> DataFrame:
+    return (
+        baselines.join(figures, PRODUCT_DAY)
+        .withColumn("new_value", metric_value(F.col("alert_type")))
+        .withColumn("variation", variation(F.col("old_value"), F.col("new_value")))
+        .withColumn("category_and_name", F.concat("product_category", F.lit(" "), "product_name"))
+        .select(ALERTS.names)
+    )
+
+
+def _baselines(
+    figures: DataFrame, rules: DataFrame, start: date | None, end: date | None, include_today: bool
+) -> DataFrame:
+    """Per rule, covered product and date the ``old_value``, with the ``total`` of that date's ``figure_rows``."""
+    earliest = start and shift_date(start, -longest_period(rules))
+    history = daily_totals(figures.where(within_dates(earliest, end)))
+    covering = covering_rules(figures.where(within_dates(start, end)), usable_rules(rules))
+    # Both sides grow with the products. Shuffling the history here also serves the window, before rules multiply it.
+    series = history.join(covering.hint("merge"), PRODUCT).select(
+        *PRODUCT_DAY, *RULE_TERMS, "figure_rows", metric_value(F.col("alert_type"), "total_").alias("total")
+    )
+    if start is not None:
+        series = series.where(F.datediff(date_literal(start), "search_date") <= F.col("alert_period"))
+    if start is not None and start == end:
+        return _baselines_of_one_day(series, start, include_today)
+    return _baselines_of_every_day(series, include_today).where(within_dates(start, end))
+
+
 def _baselines_of_every_day(series: DataFrame, include_today: bool) -> DataFrame:
     window = period_window([*PRODUCT, "rule_id", "alert_type"], "alert_period", include_today)
     return series.withColumn("old_value", F.sum("total").over(window) / F.sum("figure_rows").over(window))

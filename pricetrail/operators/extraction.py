@@ -65,7 +65,8 @@ def extract_snapshots(parsed: DataFrame, entries: DataFrame) -> DataFrame:
 def latest_fetches(pages: DataFrame, *columns: str) -> DataFrame:
     """Per search and offset the ``columns`` of the last fetch, and the number of ``fetches``."""
     last = F.max(F.struct("fetched_at", "page_id", *columns))
-    return pages.groupBy(*PAGE).agg(last.alias("last"), F.count("*").alias("fetches")).select(*PAGE, "last.*", "fetches")
+    latest = pages.groupBy(*PAGE).agg(last.alias("last"), F.count("*").alias("fetches"))
+    return latest.select(*PAGE, "last.*", "fetches")
 
 
 def last_planned_offset(primary_results: Column) -> Column:
@@ -76,13 +77,27 @@ def last_planned_offset(primary_results: Column) -> Column:
 def request_plan(pages: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per request that a configured search needs, judging by its first page."""
     first_pages = latest_fetches(parse_pages(pages.where(F.col("page_offset") == 0)), "primary_results")
-    offsets = F.sequence(F.lit(0), last_planned_offset(F.col("primary_results")).cast("int"), F.lit(PAGE_LIMIT))
-    return first_pages.join(entries, "item_id").select(
-        *SEARCH,
-        F.explode(offsets).alias("page_offset"),
-        F.lit(PAGE_LIMIT).alias("page_limit"),
-        F.col("primary_results").cast("int"),
-        encode_spaces(F.col("search_terms")).alias("encoded_terms"),
+    return _requests(first_pages, entries)
+
+
+def refetch_plan(pages: DataFrame, entries: DataFrame) -> DataFrame:
+    """The requests to send again while there is time: planned pages that are ``missing`` or have ``failed``.
+
+    It covers the configured searches of which anything has landed; ``fetches`` counts the tries so far.
+    """
+    latest = _judged_pages(pages)
+    first_count = F.max(F.when(F.col("page_offset") == 0, F.col("primary_results")))
+    planned = _requests(latest.groupBy(*SEARCH).agg(first_count.alias("primary_results")), entries)
+    return (
+        planned.join(latest.drop("primary_results"), PAGE, "left")
+        .where(~holds(F.col("good")))
+        .select(
+            *PAGE,
+            "page_limit",
+            "encoded_terms",
+            F.when(F.col("fetches").isNull(), "missing").otherwise("failed").alias("reason"),
+            F.coalesce("fetches", F.lit(0)).alias("fetches"),
+        )
     )
 
 
@@ -103,8 +118,7 @@ def page_metadata(pages: DataFrame) -> DataFrame:
 
 def fetch_completeness(pages: DataFrame) -> DataFrame:
     """Per search, how many of its planned pages are good, failed or never landed."""
-    is_good = holds(F.col("http_status") == HTTP_OK) & F.col("results").isNotNull()
-    latest = materialise(latest_fetches(parse_pages(pages).withColumn("good", is_good), "good", "primary_results"))
+    latest = _judged_pages(pages)
     plans = latest.where(F.col("page_offset") == 0).select(*SEARCH, F.col("primary_results").alias("expected"))
     last_offset = last_planned_offset(F.col("expected"))
     is_planned = F.col("page_offset").between(0, last_offset) & (F.col("page_offset") % PAGE_LIMIT == 0)
@@ -144,3 +158,21 @@ def page_results(pages: DataFrame, *result_fields: str) -> DataFrame:
 def is_primary() -> Column:
     """Whether a result is among those that hold all search words; null if its page doesn't say."""
     return F.col("page_offset").cast("long") + F.col("result_pos") < F.col("primary_results")
+
+
+def _judged_pages(pages: DataFrame) -> DataFrame:
+    """The last fetch of each page. It is ``good`` with status 200 and a result list, even an empty one."""
+    is_good = holds(F.col("http_status") == HTTP_OK) & F.col("results").isNotNull()
+    latest = latest_fetches(parse_pages(pages).withColumn("good", is_good), "good", "primary_results")
+    return materialise(latest, "judged-pages")
+
+
+def _requests(searches: DataFrame, entries: DataFrame) -> DataFrame:
+    offsets = F.sequence(F.lit(0), last_planned_offset(F.col("primary_results")).cast("int"), F.lit(PAGE_LIMIT))
+    return searches.join(entries, "item_id").select(
+        *SEARCH,
+        F.explode(offsets).alias("page_offset"),
+        F.lit(PAGE_LIMIT).alias("page_limit"),
+        F.col("primary_results").cast("int"),
+        encode_spaces(F.col("search_terms")).alias("encoded_terms"),
+    )

@@ -20,6 +20,9 @@ DEFAULT_GROUP_LIMIT = 250_000
 _MOST_LISTED_GROUPS = 10_000
 _HISTOGRAM_CELLS = 4096
 
+# A value with its count takes a fraction of the room of a row, so a task can hold this many times more.
+_VALUES_PER_ROW = 8
+
 
 def group_limit(spark: SparkSession) -> int:
     """The most rows of one group that a single task may be given."""
@@ -159,7 +162,7 @@ def by_group_size(
         return in_tasks(ordinary)
 
     reduced = materialise(values.where(oversized).groupBy(values.columns).agg(F.count("*").alias("rows")), "reduced")
-    still_oversized = in_oversized_group(reduced, keys)
+    still_oversized = in_oversized_group(reduced, keys, _VALUES_PER_ROW * group_limit(values.sparkSession))
     if still_oversized is None:
         return in_tasks(ordinary.where(~oversized).unionByName(reduced))
     fitting = ordinary.where(~oversized).unionByName(reduced.where(~still_oversized))

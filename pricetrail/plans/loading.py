@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import date_literal, distinct_dates, on_dates
 from pricetrail.operators.figures import daily_figures
+from pricetrail.operators.load_guard import batch_of_date, claim_dates, load_decisions, summarise_batches
 from pricetrail.operators.validation import bad_rows, good_rows
 from pricetrail.plans.workspace import Workspace
 from pricetrail.schemas import STAGED_LISTINGS
+from pricetrail.session import concurrently, materialise
 from pricetrail.sources.dated_table import DatedTable
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The batches, by id or by date, that a load let through and those that it refused."""
+    """The dates that a load let through and those that it refused."""
 
-    accepted: list
-    refused: list
+    accepted: list[date]
+    refused: list[date]
 
 
 def write_staged_batches(batches: DataFrame, path: str) -> None:
@@ -40,12 +42,12 @@ def split_new_dates(table: DatedTable, dates: Iterable[date]) -> LoadReport:
 
 
 def load_dates(
-    workspace: Workspace, table: DatedTable, rows: DataFrame, dates: Iterable[date], load_date: date
+    workspace: Workspace, table: DatedTable, rows: DataFrame, dates: Iterable[date], *, clustered: bool = False
 ) -> LoadReport:
     """Append the rows of those ``dates`` that ``table`` lacks; report the others as refused."""
     report = split_new_dates(table, dates)
     if report.accepted:
-        table.append(_stamped(rows.where(on_dates(report.accepted)), load_date))
+        table.append(rows.where(on_dates(report.accepted)), clustered=clustered)
     workspace.report("loads", table=table.root.path, **asdict(report))
     return report
 
@@ -54,27 +56,26 @@ def load_missing_figures(workspace: Workspace, listings: DataFrame, load_date: d
     """Catch the figures table up with the listings. A date that would be refused isn't even computed."""
     dates = distinct_dates(listings)
     missing = listings.where(on_dates(split_new_dates(workspace.figures, dates).accepted))
-    return load_dates(workspace, workspace.figures, daily_figures(missing), dates, load_date)
+    return load_dates(workspace, workspace.figures, stamped(daily_figures(missing), load_date), dates)
 
 
-def load_batches(workspace: Workspace, batches: DataFrame, load_date: date) -> LoadReport:
+def load_batches(workspace: Workspace, batches: DataFrame, load_date: date) -> DataFrame:
     """Load staged batches in ascending id, refusing a whole batch if any of its dates is taken.
 
     Deciding needs only each batch's dates, so the accepted batches are written together, in one
-    pass and one commit. Bad rows go to the quarantine and take no part in the decision.
+    pass and one commit. Bad rows go to the quarantine. Returns, and reports, each batch's decision.
     """
-    good = _quarantine_bad_rows(workspace, batches)
-    taken, report = set(workspace.listings.dates()), LoadReport([], [])
-    for batch_id, dates in sorted(good.groupBy("batch_id").agg(F.collect_set("search_date")).collect()):
-        if taken.isdisjoint(dates):
-            taken.update(dates)
-            report.accepted.append(batch_id)
-        else:
-            report.refused.append(batch_id)
-    if report.accepted:
-        workspace.listings.append(_stamped(good.where(F.col("batch_id").isin(report.accepted)), load_date))
-    workspace.report("loads", table=workspace.listings.root.path, **asdict(report))
-    return report
+    spark, held = workspace.spark, workspace.listings.dates()
+    summaries, _ = concurrently(
+        spark, lambda: materialise(summarise_batches(batches), "batches"), lambda: quarantine(workspace, batches)
+    )
+    claims = claim_dates(summaries, held)
+    if claims:
+        accepted = good_rows(batches).where(F.col("batch_id").isin(set(claims.values())))
+        workspace.listings.append(stamped(accepted, load_date))
+    decisions = load_decisions(summaries, held, claims)
+    workspace.report_rows("batch_loads", decisions)
+    return decisions
 
 
 def replace_dates(workspace: Workspace, batches: DataFrame, load_date: date) -> dict[date, int]:
@@ -82,27 +83,30 @@ def replace_dates(workspace: Workspace, batches: DataFrame, load_date: date) ->
 
     Returns the batch chosen for each date. Other dates are neither read nor written.
     """
-    good = _quarantine_bad_rows(workspace, batches)
-    newest = dict(good.groupBy("search_date").agg(F.max("batch_id")).collect())
+    good = good_rows(batches)
+    newest, _ = concurrently(
+        workspace.spark,
+        lambda: dict(good.groupBy("search_date").agg(F.max("batch_id")).collect()),
+        lambda: quarantine(workspace, batches),
+    )
     if newest:
-        batch_of_date = F.create_map(*(item for day in newest for item in (date_literal(day), F.lit(newest[day]))))
-        chosen = good.where(F.col("batch_id") == batch_of_date[F.col("search_date")])
-        workspace.listings.replace(_stamped(chosen, load_date))
+        chosen = good.where(F.col("batch_id") == batch_of_date(newest, F.col("search_date")))
+        workspace.listings.replace(stamped(chosen, load_date))
     workspace.report("replacements", batches={str(day): newest[day] for day in sorted(newest)})
     return newest
 
 
-def quarantine(workspace: Workspace, batches: DataFrame) -> None:
-    """Keep the rows that break the table definition. Offering a batch again doesn't double them."""
-    rejected = bad_rows(batches).select(workspace.quarantine.schema.names)
-    known = workspace.quarantine.read()
-    workspace.quarantine.append(rejected.exceptAll(known) if workspace.quarantine.dates() else rejected)
+def quarantine(workspace: Workspace, batches: DataFrame, dates: Iterable[date] | None = None) -> None:
+    """Keep the rows that break the table definition. Offering a batch again doesn't double them.
 
-
-def _quarantine_bad_rows(workspace: Workspace, batches: DataFrame) -> DataFrame:
-    quarantine(workspace, batches)
-    return good_rows(batches)
+    Naming the batches' ``dates`` spares reading the rest of the quarantine.
+    """
+    table = workspace.quarantine
+    rejected = bad_rows(batches).select(table.schema.names)
+    known = table.dates() if dates is None else split_new_dates(table, dates).refused
+    table.append(rejected.exceptAll(table.read(known)) if known else rejected)
 
 
-def _stamped(rows: DataFrame, load_date: date) -> DataFrame:
+def stamped(rows: DataFrame, load_date: date) -> DataFrame:
+    """The rows with the day on which they enter the warehouse."""
     return rows.withColumn("load_date", date_literal(load_date))

@@ -21,6 +21,9 @@ from pricetrail.plans import loading
 from pricetrail.plans.workspace import Workspace
 from pricetrail.session import concurrently, materialise
 
+# Up to this many dates, a file per task and date costs less than shuffling the rows to their dates.
+_FEW_DATES = 7
+
 
 @dataclass(frozen=True)
 class Run:
@@ -47,10 +50,11 @@ def extract(run: Run) -> None:
     """Turn the landed pages into raw snapshots, and set the unreadable ones aside."""
     parsed = materialise(extraction.parse_listings(run.need("pages").where(on_dates(run.dates))), "parsed-pages")
     workspace, snapshots = run.workspace, extraction.extract_snapshots(parsed, run.need("entries"))
+    has_few_dates = len(run.dates) <= _FEW_DATES
     concurrently(
         workspace.spark,
         lambda: workspace.unreadable_pages.replace(extraction.unreadable_pages(parsed), run.dates),
-        lambda: workspace.snapshots.replace(snapshots, run.dates, keep_empty=True),
+        lambda: workspace.snapshots.replace(snapshots, run.dates, keep_empty=True, clustered=has_few_dates),
     )
 
 
@@ -69,17 +73,18 @@ def filter_listings(run: Run) -> None:
 
 def export_products(run: Run) -> None:
     """Write the survivors once more, in a folder for each product."""
-    run.workspace.product_export.write(run.workspace.filtered.read(run.dates), run.dates)
+    run.workspace.product_export.write(run.workspace.filtered.read(run.dates), run.dates, clustered=True)
 
 
 def load_listings(run: Run) -> None:
     """Append the survivors of the dates that the listing table lacks, quarantining bad rows."""
     workspace = run.workspace
-    survivors = workspace.filtered.read(run.dates)
+    survivors = workspace.filtered.read(run.dates).withColumn("batch_id", F.lit(None).cast("long"))
+    loadable = loading.stamped(good_rows(survivors), run.load_date)
     concurrently(
         workspace.spark,
-        lambda: loading.quarantine(workspace, survivors.withColumn("batch_id", F.lit(None).cast("long"))),
-        lambda: loading.load_dates(workspace, workspace.listings, good_rows(survivors), run.dates, run.load_date),
+        lambda: loading.quarantine(workspace, survivors, run.dates),
+        lambda: loading.load_dates(workspace, workspace.listings, loadable, run.dates, clustered=True),
     )
 
 
@@ -91,7 +96,8 @@ def analyse(run: Run) -> None:
 def load_figures(run: Run) -> None:
     """Append the figures of the dates that the figures table lacks."""
     workspace = run.workspace
-    loading.load_dates(workspace, workspace.figures, workspace.figure_batches.read(run.dates), run.dates, run.load_date)
+    figures = loading.stamped(workspace.figure_batches.read(run.dates), run.load_date)
+    loading.load_dates(workspace, workspace.figures, figures, run.dates, clustered=True)
 
 
 def raise_alerts(run: Run) -> None:

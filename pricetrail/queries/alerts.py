@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.analytics import alert_tuning
-from pricetrail.functions.dates import distinct_dates
-from pricetrail.operators.alerts import digest_blocks, evaluate_rules
+from pricetrail.functions.dates import distinct_dates, latest_date
+from pricetrail.operators import alerts
 from pricetrail.plans.steps import write_alerts
 from pricetrail.plans.workspace import Workspace
 from pricetrail.session import materialise
@@ -25,20 +25,26 @@ def backfill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the message of every date with alerts; returns their numbered blocks."""
-    alerts = materialise(evaluate_rules(*_figures_and_rules(spark, data_dir)), "alerts")
-    blocks = materialise(digest_blocks(alerts), "digest")
+    raised = materialise(alerts.evaluate_rules(*_figures_and_rules(spark, data_dir)), "alerts")
+    blocks = materialise(alerts.digest_blocks(raised), "digest")
     Workspace.scratch(spark, "messages").messages.write(blocks)
     return blocks
 
 
 def alerts_prior_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of all dates when each day is compared only with the days before it."""
-    return evaluate_rules(*_figures_and_rules(spark, data_dir), include_today=False)
+    return alerts.evaluate_rules(*_figures_and_rules(spark, data_dir), include_today=False)
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of one rule and product on consecutive days, merged into episodes."""
-    return alert_tuning.alert_episodes(evaluate_rules(*_figures_and_rules(spark, data_dir)))
+    return alert_tuning.alert_episodes(alerts.evaluate_rules(*_figures_and_rules(spark, data_dir)))
+
+
+def rule_variations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every comparison that the rules make on the latest date, also those that raise no alert."""
+    figures, rules = _figures_and_rules(spark, data_dir)
+    return alerts.rule_variations(figures, rules, latest_date(figures))
 
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

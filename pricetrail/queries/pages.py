@@ -11,6 +11,11 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.request_plan(*read_tables(spark, data_dir, "search_pages", "search_config"))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page requests to send again, because their page never landed or its last fetch failed."""
+    return extraction.refetch_plan(*read_tables(spark, data_dir, "search_pages", "search_config"))
+
+
 def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response with its site, query and paging figures, and whether it is readable."""
     return extraction.page_metadata(read_table(spark, data_dir, "search_pages"))

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from pricetrail.plans.daily import Retry
 from pricetrail.plans.workspace import Workspace
 from pricetrail.session import concurrently
 from pricetrail.sources.inputs import read_table
@@ -12,6 +13,9 @@ from pricetrail.sources.inputs import read_table
 # Trial runs stamp new rows with a fixed load date, so that their results can be repeated.
 LOAD_DATE = date(2024, 7, 1)
 
+# Someone is waiting for a trial run, so a failed step is tried again at once.
+RETRY = Retry(delay_seconds=0)
+
 
 def workspace_with_copies(spark: SparkSession, data_dir: str, *names: str) -> Workspace:
     """A new workspace whose named warehouse tables start as those of the data folder."""

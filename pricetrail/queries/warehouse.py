@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.analytics import warehouse
-from pricetrail.operators.validation import check_table_definition
+from pricetrail.functions.dates import distinct_dates
+from pricetrail.operators import load_guard
+from pricetrail.operators.validation import bad_rows, check_table_definition
 from pricetrail.plans import loading
 from pricetrail.plans.current_listings import CurrentListings
 from pricetrail.queries.trial import LOAD_DATE, workspace_with_copies
-from pricetrail.session import concurrently, scratch_folder
+from pricetrail.session import concurrently, materialise, scratch_folder
 from pricetrail.sources.inputs import read_table, read_tables
 
 
@@ -24,6 +26,18 @@ def load_staged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.listings.read()
 
 
+def load_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the load: whether each staged batch would be accepted, or which date stands in its way."""
+    staged, stored = read_tables(spark, data_dir, "staged_listings", "products_filtered")
+    summaries, held = materialise(load_guard.summarise_batches(staged), "batches"), distinct_dates(stored)
+    return load_guard.load_decisions(summaries, held, load_guard.claim_dates(summaries, held))
+
+
+def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows that a load would quarantine, each with every rule of the table that it breaks."""
+    return bad_rows(read_table(spark, data_dir, "staged_listings"))
+
+
 def load_price_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the figures of the stored listings for the dates that have none; returns the figures table."""
     workspace = workspace_with_copies(spark, data_dir, "price_analysis")

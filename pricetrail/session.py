@@ -14,6 +14,31 @@ from pricetrail.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+JOB_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join partition even if an aggregate on the same key follows the join.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listings compress so well that a partition of this size already holds a million of them.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # A few rows can still mean many files to write, or long windows. This affects small shuffles only.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    # Streaming state has a record per offer, more than the executors' heaps can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On one machine a stage is a single wave of tasks, which smaller ones even out, and no job lists folders faster.
+ONE_MACHINE_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8MB",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
 _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
 
 
@@ -39,34 +64,25 @@ def apply_job_settings(spark: SparkSession) -> SparkSession:
     No result depends on them. No job forces a broadcast: Spark broadcasts a side whose measured
     size is under its threshold, and otherwise splits the hot partitions of the shuffle join.
     """
-    settings = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        # Split a hot join partition even if an aggregate on the same key follows the join.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # A few rows can still mean many files to write, or long windows. This affects small shuffles only.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
-        # The default starts one task per folder just to list a partitioned table.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(8, spark.sparkContext.defaultParallelism)),
-        # Streaming state has a record per offer, more than the executors' heaps can hold.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    settings = JOB_SETTINGS | (ONE_MACHINE_SETTINGS if runs_on_one_machine(spark) else {})
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pricetrail-"))
     return context.getCheckpointDir()

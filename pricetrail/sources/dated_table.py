@@ -68,13 +68,23 @@ class DatedTable:
         reader = reader.options(basePath=self.root.path, mode="FAILFAST")
         return reader.load([folder.path for folder in folders]).select(self.schema.names)
 
-    def append(self, rows: DataFrame, once: str | None = None) -> None:
-        """Add rows, creating the table if need be. A write named ``once`` is never applied twice."""
+    def append(self, rows: DataFrame, *, once: str | None = None, clustered: bool = False) -> None:
+        """Add rows, creating the table if need be. A write named ``once`` is never applied twice.
+
+        Rows are shuffled to keep the files few, unless they are ``clustered``: their tasks already
+        hold few folders each, as when they come straight from another table by date.
+        """
         if not self.has_applied(once):
-            self._commit(self._stage(rows), [], once)
+            self._commit(self._stage(rows, clustered), [], once)
 
     def replace(
-        self, rows: DataFrame, dates: Iterable[date] = (), keep_empty: bool = False, once: str | None = None
+        self,
+        rows: DataFrame,
+        dates: Iterable[date] = (),
+        *,
+        keep_empty: bool = False,
+        once: str | None = None,
+        clustered: bool = False,
     ) -> None:
         """Make ``rows`` the whole content of their dates and of ``dates``; leave all others alone.
 
@@ -83,16 +93,14 @@ class DatedTable:
         """
         if self.has_applied(once):
             return
-        write = self._stage(rows)
+        write = self._stage(rows, clustered)
         written, asked_for = set(self._dates_in(write / "new")), set(dates)
         if keep_empty:
             for day in asked_for - written:
                 (write / "new" / self._folder_name(day) / f"part-00000.{self.file_format}").write_text("")
         self._commit(write, sorted((written | asked_for).intersection(self.dates())), once)
 
-    def upsert(
-        self, rows: DataFrame, stale: DataFrame, dates: Sequence[date], once: str | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, stale: DataFrame, dates: Sequence[date], *, once: str | None = None) -> None:
         """Within ``dates``, swap the rows whose keys are in ``stale`` for ``rows``.
 
         The columns of ``stale`` are the key. ``dates`` must include every stored date that ``rows`` has.
@@ -104,14 +112,12 @@ class DatedTable:
         self._finish_pending_writes()
         return name is not None and (self.root / "_applied" / name).exists()
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring the rows of a folder together. Spark splits a large folder over as many files as it needs."""
-        return rows.hint("rebalance", *self.folder_columns).sortWithinPartitions(*self.folder_columns, *self.sort_by)
-
-    def _stage(self, rows: DataFrame) -> Location:
+    def _stage(self, rows: DataFrame, clustered: bool) -> Location:
+        # Rebalancing brings the rows of a folder together, and splits a large folder over many tasks.
+        placed = rows if clustered else rows.hint("rebalance", *self.folder_columns)
+        ordered = placed.sortWithinPartitions(*self.folder_columns, *self.sort_by).select(self.schema.names)
         write = self.root / "_writes" / uuid.uuid4().hex
-        writer = self.arrange(rows).select(self.schema.names).write.format(self.file_format)
-        writer.partitionBy(*self.folder_columns).save((write / "new").path)
+        ordered.write.format(self.file_format).partitionBy(*self.folder_columns).save((write / "new").path)
         return write
 
     def _commit(self, write: Location, replaced: Sequence[date], name: str | None) -> None:

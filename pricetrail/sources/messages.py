@@ -12,21 +12,19 @@ from pricetrail.sources.dated_table import DatedTable
 BLOCKS_PER_FILE = 200_000
 
 
-class MessageFolder(DatedTable):
+class MessageFolder:
     """One folder per date with alerts, holding the subject line and then the blocks in order.
 
     A message is one file, unless it is so long that it continues in further files, in name order.
     """
 
     def __init__(self, spark: SparkSession, path: str, blocks_per_file: int = BLOCKS_PER_FILE):
-        super().__init__(spark, path, record(value=TEXT, search_date=DATE), "text")
+        self.table = DatedTable(spark, path, record(value=TEXT, search_date=DATE), "text", sort_by=["block_no"])
         self.blocks_per_file = blocks_per_file
 
     def write(self, blocks: DataFrame, dates: Iterable[date] = ()) -> None:
         """Replace the messages of the blocks' dates, and withdraw those of other ``dates``."""
         heading = F.when(F.col("block_no") == 1, F.concat(F.lit("Subject: "), "subject", F.lit("\n\n")))
-        self.replace(blocks.withColumn("value", F.concat_ws("", heading, "block_text")), dates)
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
+        lines = blocks.select("search_date", "block_no", F.concat_ws("", heading, "block_text").alias("value"))
         part = F.floor((F.col("block_no") - 1) / self.blocks_per_file)
-        return rows.repartitionByRange("search_date", part).sortWithinPartitions("search_date", "block_no")
+        self.table.replace(lines.repartitionByRange("search_date", part), dates, clustered=True)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.text import folder_name
-from pricetrail.schemas import FILTERED_LISTINGS, LOADABLE_LISTINGS, PRODUCT, TEXT, extended
+from pricetrail.operators.groups import in_oversized_group
+from pricetrail.schemas import FILTERED_LISTINGS, LOADABLE_LISTINGS, PRODUCT, PRODUCT_DAY, TEXT, extended
 from pricetrail.sources.dated_table import DatedTable
 
 
@@ -22,10 +23,14 @@ class ProductExport:
         schema = extended(LOADABLE_LISTINGS, category=TEXT, name=TEXT)
         self.table = DatedTable(spark, path, schema, "json", subfolders=["category", "name"])
 
-    def write(self, listings: DataFrame, dates: Iterable[date] = ()) -> None:
-        """Replace the folders of the listings' dates and of ``dates``."""
+    def write(self, listings: DataFrame, dates: Iterable[date] = (), *, clustered: bool = False) -> None:
+        """Replace the folders of the listings' dates and of ``dates``.
+
+        Listings that are ``clustered`` by product, as those of `FilteredFiles` are, need no shuffle.
+        """
+        placed = listings if clustered else _deal_out_products(listings.select(LOADABLE_LISTINGS.names))
         folders = {"category": folder_name(F.col("product_category")), "name": folder_name(F.col("product_name"))}
-        self.table.replace(listings.withColumns(folders), dates)
+        self.table.replace(placed.withColumns(folders), dates, clustered=True)
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         return self.table.read(dates).select(LOADABLE_LISTINGS.names)
@@ -38,17 +43,17 @@ class ProductExport:
 
 
 class FilteredFiles:
-    """The hand-over from the filter to the load: per date, folders of a few hundred products each.
+    """The hand-over from the filter to the load: per date, folders of about a hundred products each.
 
     A folder per product would make millions of tiny files a day. Here reading one product still
     touches one folder, whose size stays the same as the search list grows.
     """
 
-    PRODUCTS_PER_BUCKET = 256
+    PRODUCTS_PER_BUCKET = 128
 
     def __init__(self, spark: SparkSession, path: str):
         schema = extended(FILTERED_LISTINGS, bucket=TEXT)
-        self.table = DatedTable(spark, path, schema, "json", subfolders=["bucket"])
+        self.table = DatedTable(spark, path, schema, "json", subfolders=["bucket"], sort_by=PRODUCT)
 
     def write(self, listings: DataFrame, products: int, dates: Iterable[date] = ()) -> None:
         """Replace the files of the listings' dates and of ``dates``; ``products`` sizes the buckets."""
@@ -69,6 +74,18 @@ class FilteredFiles:
         return self.table.read_folders(folders).where(is_product).select(FILTERED_LISTINGS.names)
 
 
+def _deal_out_products(listings: DataFrame) -> DataFrame:
+    """Give every task about as many products, and leave the rows of a very large one where they are.
+
+    The time goes into making folders rather than into bytes, so Spark must not merge small tasks.
+    """
+    tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    oversized = in_oversized_group(listings, PRODUCT_DAY)
+    if oversized is None:
+        return listings.repartition(tasks, *PRODUCT_DAY)
+    return listings.where(~oversized).repartition(tasks, *PRODUCT_DAY).unionByName(listings.where(oversized))
+
+
 def _bucket(buckets: int, category: Column, name: Column) -> Column:
     return F.concat(F.pmod(F.xxhash64(category, name), buckets).cast("string"), F.lit(f"-of-{buckets}"))
 

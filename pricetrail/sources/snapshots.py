@@ -4,12 +4,14 @@ A snapshot carries the entry's keywords and labels, so a past day can be filtere
 was configured then. A large search takes several records, which keeps every record small.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pricetrail.operators.groups import in_oversized_group
-from pricetrail.schemas import DATE, INT, LISTING, SEARCH, SEARCH_CONFIG, extended
+from pricetrail.schemas import BOOLEAN, DATE, DOUBLE, INT, LISTING, SEARCH, SEARCH_CONFIG, TEXT, extended, record
 from pricetrail.session import materialise
 from pricetrail.sources.dated_table import DatedTable
 
@@ -19,6 +21,15 @@ SNAPSHOT = extended(SEARCH_CONFIG, search_date=DATE, listings=ArrayType(SNAPSHOT
 
 LISTINGS_PER_RECORD = 5_000
 
+# A day file's name, and the keys of its entries and their listings, the latter in the order of `LISTING`.
+DAY_FILE_NAME = "????-??-??-raw_data.json"
+DAY_FILE_LISTING = record(
+    id=TEXT, title=TEXT, condition=TEXT, price=DOUBLE, installments_rate=DOUBLE, seller_id=TEXT, shipping_free=BOOLEAN
+)
+DAY_FILE_ENTRY = record(
+    search_terms=TEXT, keywords=ArrayType(TEXT), category=TEXT, name=TEXT, data=ArrayType(DAY_FILE_LISTING)
+)
+
 
 def snapshot_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, SNAPSHOT, "json", sort_by=["item_id"])
@@ -34,11 +45,42 @@ def nest_listings(listings: DataFrame, entries: DataFrame, per_record: int = LIS
         large = materialise(rows.where(is_large).sortWithinPartitions(*SEARCH), "large-searches")
         split = large.withColumn("piece", F.expr(f"monotonically_increasing_id() div {per_record}"))
         pieces = pieces.where(~is_large).unionByName(split)
-    unplaced = [F.lit(None).cast("int").alias(name) for name in ("page_offset", "result_pos")]
-    nested = pieces.groupBy(*SEARCH, "piece").agg(F.collect_list(F.struct(*LISTING.names, *unplaced)).alias("listings"))
+    listing = _unplaced(map(F.col, LISTING.names))
+    nested = pieces.groupBy(*SEARCH, "piece").agg(F.collect_list(listing).alias("listings"))
     return nested.join(entries, "item_id").select(SNAPSHOT.names)
 
 
+def read_day_files(spark: SparkSession, path: str, per_record: int = LISTINGS_PER_RECORD) -> DataFrame:
+    """Snapshot records from an archive that keeps each day as one JSON array of entries with their ``data``.
+
+    Such a file carries no ids, so an entry's id is its position. A damaged file is an error.
+    """
+    day = F.substring("_metadata.file_name", 1, 10).cast("date").alias("search_date")
+    entries = F.from_json("value", ArrayType(DAY_FILE_ENTRY), {"mode": "FAILFAST"})
+    piece = F.slice("entry.data", F.col("start"), per_record)
+    return (
+        spark.read.text(path, wholetext=True, pathGlobFilter=DAY_FILE_NAME)
+        .select(day, F.posexplode(entries).alias("position", "entry"))
+        .where(F.size("entry.data") > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("entry.data"), F.lit(per_record))))
+        .select(
+            F.col("position").cast("long").alias("item_id"),
+            "entry.search_terms",
+            "entry.keywords",
+            F.col("entry.category").alias("product_category"),
+            F.col("entry.name").alias("product_name"),
+            "search_date",
+            F.transform(piece, lambda found: _unplaced(found[key] for key in DAY_FILE_LISTING.names)).alias("listings"),
+        )
+    )
+
+
 def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per listing, with all other columns of its record."""
     return snapshots.select(*(name for name in snapshots.columns if name != "listings"), F.inline("listings"))
+
+
+def _unplaced(values: Iterable[Column]) -> Column:
+    """A snapshot listing with the given values of `LISTING` and no place in the results."""
+    unknown = (F.lit(None).cast("int").alias(name) for name in ("page_offset", "result_pos"))
+    return F.struct(*(value.alias(name) for value, name in zip(values, LISTING.names)), *unknown)
