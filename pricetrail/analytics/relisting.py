@@ -72,7 +72,9 @@ def _offers(listings: DataFrame) -> DataFrame:
     )
     offers = materialise(offers, "offers")
     # The calendar bounds these two sets.
-    dates = offers.groupBy(*_STALL).agg(F.collect_set("first_date").alias("starts"), F.collect_set("last_date").alias("ends"))
+    dates = offers.groupBy(*_STALL).agg(
+        F.collect_set("first_date").alias("starts"), F.collect_set("last_date").alias("ends")
+    )
 
     def follows(start: Column, end: Column) -> Column:
         return F.datediff(start, end).between(1, MAX_PAUSE_DAYS)
@@ -81,7 +83,8 @@ def _offers(listings: DataFrame) -> DataFrame:
         "may_precede": F.exists("starts", lambda start: follows(start, F.col("last_date"))),
         "may_follow": F.exists("ends", lambda end: follows(F.col("first_date"), end)),
     }
-    return join_totals(offers, dates, _STALL).withColumns(roles).where("may_precede OR may_follow").drop("starts", "ends")
+    cast_in_roles = join_totals(offers, dates, _STALL).withColumns(roles)
+    return cast_in_roles.where("may_precede OR may_follow").drop("starts", "ends")
 
 
 def _with_words_rarest_first(offers: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ def seller_price_position(listings: DataFrame) -> DataFrame:
     contested = (
         with_group_median(bids, PRODUCT_DAY, "price", "median", listings, sellers=F.count("*"), lowest=F.min(price))
         .where(F.col("sellers") > 1)
-        .select("seller_id", *PRODUCT, (price / F.col("median")).alias("ratio"), (price == F.col("lowest")).alias("won"))
+        .withColumns({"ratio": price / F.col("median"), "won": price == F.col("lowest")})
+        .select("seller_id", *PRODUCT, "ratio", "won")
     )
     contested = materialise(contested, "contested-markets")
     positions = aggregate_with_median(

@@ -97,7 +97,7 @@ def repeated_listing_effect(listings: DataFrame) -> DataFrame:
         F.avg("price").alias("distinct_mean"),
         superset=listings,
     )
-    as_stored = aggregate_with_median(listings, PRODUCT_DAY, "price", "price_median", F.avg("price").alias("price_mean"))
+    as_stored = daily_figures(listings)
     return (
         without_repeats.where(F.col("listing_rows") > F.col("listings"))
         .join(as_stored, PRODUCT_DAY)

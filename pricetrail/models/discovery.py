@@ -76,7 +76,8 @@ def _offers(listings: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("search_date", "price", "title", "seller_id")).alias("last"))
         .select("item_id", "listing_id", "last.*")
     )
-    searched = entries.select("item_id", F.coalesce(distinct_words(fold(F.col("search_terms"))), F.array()).alias("own"))
+    search_words = F.coalesce(distinct_words(fold(F.col("search_terms"))), F.array())
+    searched = entries.select("item_id", search_words.alias("own"))
     side = F.when(price > usual * PRICE_FACTOR, 1).when(price < usual / PRICE_FACTOR, -1).otherwise(0)
     return (
         with_group_median(latest, ["item_id"], "price", "usual_price", listings)

@@ -101,7 +101,8 @@ def removed_listings(
 def filter_funnel(listings: DataFrame, entries: DataFrame, removed: DataFrame) -> DataFrame:
     """Per configured search: the rows found, those ``removed`` for each reason, and those kept."""
     found = listings.groupBy(*SEARCH).agg(F.count("*").alias("found_rows")).join(entries, "item_id", "left_semi")
-    losses = removed.groupBy(*SEARCH).agg(*(F.count_if(F.col("reason") == name).alias(name) for name in REMOVAL_REASONS))
+    counts = (F.count_if(F.col("reason") == name).alias(name) for name in REMOVAL_REASONS)
+    losses = removed.groupBy(*SEARCH).agg(*counts)
     kept = F.col("found_rows") - sum(map(F.col, REMOVAL_REASONS))
     funnel = found.join(losses, SEARCH, "left").fillna(0, list(REMOVAL_REASONS))
     return funnel.select(*SEARCH, "found_rows", *REMOVAL_REASONS, kept.alias("kept_rows"))

@@ -114,6 +114,10 @@ def check_alert_config(rules: DataFrame) -> DataFrame:
     )
 
 
+def is_flagged_rule() -> Column:
+    return F.col("verdict") != "ok"
+
+
 def _mark_repeats(rows: DataFrame, id_column: str, columns: Sequence[str]) -> DataFrame:
     """``is_repeat``: a row with a smaller id is equal in ``columns``, null equalling null."""
     originals = rows.groupBy(*columns).agg(F.min(id_column).alias(id_column))

@@ -1,9 +1,8 @@
 """Checks to run after a configuration file was edited. A bad entry is reported and stops nothing."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pricetrail.operators.validation import check_alert_config, check_search_config, is_flagged_entry
+from pricetrail.operators.validation import check_alert_config, check_search_config, is_flagged_entry, is_flagged_rule
 from pricetrail.plans.workspace import Workspace
 from pricetrail.sources.config_files import read_alert_config, read_search_config
 
@@ -18,5 +17,5 @@ def check_search_file(workspace: Workspace, path: str) -> DataFrame:
 def check_rule_file(workspace: Workspace, path: str) -> DataFrame:
     """Every alert rule with its verdict and scope. Those that are not ok are also kept as a report."""
     checked = check_alert_config(read_alert_config(workspace.spark, path))
-    workspace.report_rows("flagged_rules", checked.where(F.col("verdict") != "ok"))
+    workspace.report_rows("flagged_rules", checked.where(is_flagged_rule()))
     return checked

@@ -5,7 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.queries import alerts, daily, files, filters, history, markets, models, pages, searches, streams, warehouse
+from pricetrail.queries import (
+    alerts,
+    daily,
+    files,
+    filters,
+    history,
+    markets,
+    models,
+    pages,
+    searches,
+    streams,
+    warehouse,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

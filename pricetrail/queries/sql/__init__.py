@@ -11,3 +11,7 @@ def statement(name: str) -> str:
     """The statement in ``<name>.sql``, with those that it builds on filled in."""
     template = Template((files(__package__) / f"{name}.sql").read_text(encoding="utf-8"))
     return template.substitute({part: statement(part) for part in template.get_identifiers()})
+
+
+def has_statement(name: str) -> bool:
+    return (files(__package__) / f"{name}.sql").is_file()

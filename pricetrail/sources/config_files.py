@@ -81,7 +81,8 @@ def _entries_before(files: DataFrame) -> Column:
 def _write_entries(entries: DataFrame, path: str, schema: StructType, entries_per_file: int) -> None:
     entry = F.to_json(F.struct(*(F.col(name).alias(FILE_KEYS.get(name, name)) for name in schema.names)))
     # Row ids ascend with the sort and, as entry ids are unique, are the same when a task is retried.
-    placed = entries.orderBy(schema.names[0]).select(F.monotonically_increasing_id().alias("place"), entry.alias("text"))
+    in_order = entries.orderBy(schema.names[0])
+    placed = in_order.select(F.monotonically_increasing_id().alias("place"), entry.alias("text"))
     lines = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
     (
         placed.groupBy(F.format_string("%019d", F.expr(f"place div {entries_per_file}")).alias("part"))

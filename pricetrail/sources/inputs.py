@@ -21,8 +21,13 @@ TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    schema = TABLES[name]
-    return apply_job_settings(spark).read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(schema.names)
+    return read_files(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+
+
+def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+    """The rows at ``path``. Nothing is inferred, and a record that doesn't fit the schema is an error."""
+    reader = apply_job_settings(spark).read.format(file_format).schema(schema)
+    return reader.load(path, mode="FAILFAST").select(schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -23,7 +23,9 @@ from pricetrail.schemas import (
 from pricetrail.sources.dated_table import DatedTable
 from pricetrail.streaming.job import TableJob
 
-PRICE_COUNTS = record(search_date=DATE, product_category=TEXT, product_name=TEXT, price=DOUBLE, rows=LONG, load_date=DATE)
+PRICE_COUNTS = record(
+    search_date=DATE, product_category=TEXT, product_name=TEXT, price=DOUBLE, rows=LONG, load_date=DATE
+)
 
 
 class DailyPrices(TableJob):
@@ -39,7 +41,8 @@ class DailyPrices(TableJob):
         self.figures = DatedTable(spark, f"{folder}/figures", extended(DAILY_FIGURES, last_load_date=DATE))
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*PRODUCT_DAY, "price").agg(F.count("*").alias("rows"), F.max("load_date").alias("load_date"))
+        prices = batch.groupBy(*PRODUCT_DAY, "price")
+        return prices.agg(F.count("*").alias("rows"), F.max("load_date").alias("load_date"))
 
     def merge(self, batch: DataFrame, name: str) -> None:
         self.prices.append(batch, once=name)
@@ -81,7 +84,8 @@ class LiveAlerts(TableJob):
         revised = [day for day in self.figures.dates() if any(0 <= (day - new).days <= self.reach for new in arrived)]
         products = batch.select(*PRODUCT).distinct()
         history = self.figures.read(self.figures.dates(shift_date(revised[0], -self.reach), revised[-1]))
-        alerts = evaluate_rules(join_totals(history, products, PRODUCT, "left_semi"), self.rules, revised[0], revised[-1])
+        touched = join_totals(history, products, PRODUCT, "left_semi")
+        alerts = evaluate_rules(touched, self.rules, revised[0], revised[-1])
         self.alerts.upsert(alerts.where(on_dates(revised)), products, revised, once=name)
 
     def read(self) -> DataFrame:

@@ -6,7 +6,19 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import distinct_dates
 from pricetrail.functions.logic import holds
 from pricetrail.operators.extraction import HTTP_OK, is_primary, parse_listings
-from pricetrail.schemas import BOOLEAN, DATE, DOUBLE, INT, LISTING, LONG, SEARCH_PAGES, TEXT, TIMESTAMP, extended, record
+from pricetrail.schemas import (
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    INT,
+    LISTING,
+    LONG,
+    SEARCH_PAGES,
+    TEXT,
+    TIMESTAMP,
+    extended,
+    record,
+)
 from pricetrail.session import concurrently
 from pricetrail.sources.dated_table import DatedTable
 from pricetrail.sources.pages import parse_pages, result_count

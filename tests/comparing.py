@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -28,7 +28,7 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the statement ``name``."""
     expected = connect(data_dir).sql(statement(name))
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} != {expected.columns} {types}"
+    assert result.dtypes == list(zip(expected.columns, types))
     assert_same_rows(result, expected.fetchall())
 
 
@@ -40,13 +40,20 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
 
 
+def column(rows: DataFrame, name: str) -> list:
+    """The values of one column in ascending order, nulls first."""
+    return sorted((row[0] for row in rows.select(name).collect()), key=lambda value: (value is not None, value))
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
+    def plain(value: object) -> object:
+        return value.astimezone(UTC) if isinstance(value, datetime) else value
+
     def order(value: object) -> tuple:
         return value is None, float(f"{value:.10g}") if isinstance(value, float) else value
 
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    plain = (tuple(value.astimezone(timezone.utc) if isinstance(value, datetime) else value for value in row) for row in rows)
-    return sorted(plain, key=lambda row: tuple(map(order, row)))
+    return sorted((tuple(map(plain, row)) for row in rows), key=lambda row: tuple(map(order, row)))
 
 
 def _close(one: object, other: object, tolerance: float) -> bool:
