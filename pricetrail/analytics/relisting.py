@@ -48,17 +48,18 @@ def relisted_offers(listings: DataFrame) -> DataFrame:
     shelves = withdrawn.groupBy(*_SHELF_ROW).agg(F.min("old").alias("old"), F.count("*").alias("offers"))
     shelves = materialise(shelves.withColumn("slices", F.ceil(F.col("offers") / _OFFERS_PER_SLICE)), "shelves")
 
+    # Spark's size estimates miss how signatures multiply the offers, so these joins must not broadcast.
     most_shared = F.least("reach", "old_reach")
     visits = (
         signed.where("may_follow")
         .withColumn("last_date", F.explode(_days_before("first_date")))
-        .join(shelves, _SHELF)
+        .join(shelves.hint("merge"), _SHELF)
         .where(_is_similar(most_shared, F.col("size") + F.col("old_size")))
     )
     by_sample = materialise(_best_matches(visits), "sample-matches")
 
     # A long shelf is cut into slices, so that no task has to compare all of it.
-    sliced = withdrawn.join(shelves.where("offers > 1").drop("old", "offers"), _SHELF_ROW)
+    sliced = withdrawn.join(shelves.where("offers > 1").drop("old", "offers").hint("merge"), _SHELF_ROW)
     sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("old.listing_id"), "slices")).drop("slices")
     unsettled = visits.where("offers > 1").drop("old").join(by_sample, _OFFER, "left_anti")
     rest = unsettled.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))

@@ -1,11 +1,14 @@
 """Checks on what the stages hold: which days are where, and whether figures and listings agree."""
 
+from datetime import date
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import distinct_dates, on_dates
+from pricetrail.functions.logic import holds
 from pricetrail.operators.figures import daily_figures, daily_totals
 from pricetrail.operators.groups import aggregate_with_median
 from pricetrail.schemas import METRICS, PRODUCT_DAY
@@ -81,6 +84,12 @@ def reconcile_figures(listings: DataFrame, figures: DataFrame) -> DataFrame:
     )
 
 
+def dates_out_of_step(listings: DataFrame, figures: DataFrame) -> list[date]:
+    """The dates with listings on which the figures of any product are missing, surplus, doubled or wrong."""
+    agrees = holds(reduce(and_, (F.col(f"{name}_ok") for name in METRICS)))
+    return distinct_dates(reconcile_figures(listings, figures).where(~agrees))
+
+
 def repeated_listing_effect(listings: DataFrame) -> DataFrame:
     """For each product and day with a repeated listing: its figures as stored, and with each listing once."""
     once = listings.groupBy(*PRODUCT_DAY, "listing_id").agg(

@@ -48,6 +48,7 @@ OPTIONS = {
     "--steps": {"nargs": "+", "choices": list(STEPS)[1:], "default": daily.BACKFILL_STEPS},
     "--free-shipping-limit": {"type": float, "default": FREE_SHIPPING_LIMIT, "help": "default: %(default)s"},
     "--run-id": {"help": "a run started again under the same id skips its finished steps"},
+    "--no-export": {"action": "store_true", "help": "write no folder per product"},
     "--retries": {"type": int, "default": daily.Retry.times, "help": "further tries of a failed step"},
     "--retry-delay": {"type": float, "default": daily.Retry.delay_seconds, "help": "seconds between tries"},
     "--batches": {"help": "staged batches as JSON Lines, in folders named batch_id=<id>"},
@@ -78,6 +79,7 @@ def run_day(options: argparse.Namespace) -> None:
         free_shipping_limit=options.free_shipping_limit,
         run_id=options.run_id,
         retry=daily.Retry(options.retries, options.retry_delay),
+        export=not options.no_export,
     )
 
 
@@ -107,6 +109,14 @@ def load_batches(options: argparse.Namespace) -> None:
         load(workspace, batches, options.load_date or date.today())
 
 
+def repair_figures(options: argparse.Namespace) -> None:
+    """Compute the figures anew for the dates on which they disagree with the stored listings."""
+    workspace = _workspace(options)
+    listings = workspace.listings.read(workspace.listings.dates(options.start, options.end))
+    with temporary_results(workspace.spark):
+        loading.repair_figures(workspace, listings, options.load_date or date.today())
+
+
 def import_history(options: argparse.Namespace) -> None:
     """Bring earlier tables or daily files into a workspace."""
     workspace = _workspace(options)
@@ -161,12 +171,16 @@ _RUN_OPTIONS = ["--format", "--load-date", "--free-shipping-limit", "--retries",
 
 # Each subcommand with its required and its further options.
 COMMANDS = {
-    run_day: (["--workspace", "--date", "--pages", "--searches", "--rules"], ["--run-id", *_RUN_OPTIONS]),
+    run_day: (
+        ["--workspace", "--date", "--pages", "--searches", "--rules"],
+        ["--run-id", "--no-export", *_RUN_OPTIONS],
+    ),
     backfill: (
         ["--workspace"],
         ["--start", "--end", "--steps", "--rules", "--raw-listings", "--searches", *_RUN_OPTIONS],
     ),
     load_batches: (["--workspace", "--batches"], ["--replace", "--load-date"]),
+    repair_figures: (["--workspace"], ["--start", "--end", "--load-date"]),
     import_history: (["--workspace"], ["--listings", "--figures", "--day-files"]),
     check_config: (["--workspace", "--searches", "--rules"], []),
     stream: (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def holds(test: Column) -> Column:
-    """``test`` with null read as false, so that its negation keeps the rows it can't judge."""
+    """``test`` with null read as false, so that its negation keeps the rows it can't decide."""
     return F.coalesce(test, F.lit(False))
 
 

@@ -2,8 +2,8 @@
 
 A title word marks a product of its own in one of two ways. It is a *name*, such as a brand or model
 code, if its offers gather in few searches, where colours and sales talk are spread over all. Or it
-sets a *price*: nearly all of the search's offers with it are far dearer, or far cheaper, than usual.
-Each offer goes to its strongest marker, and an offer without any stays with the search as it is.
+sets a price: nearly all of the search's offers with it are far *dearer*, or far *cheaper*, than usual.
+Each offer goes to its strongest marker, and the *rest* stay with the search as it is.
 """
 
 from pyspark.sql import DataFrame
@@ -14,8 +14,9 @@ from pricetrail.operators.filters import is_new
 from pricetrail.operators.groups import aggregate_with_median, join_totals, with_group_median
 from pricetrail.session import materialise
 
-# A marker must be used by this many sellers, and by at most this share of a search's offers.
+# A marker must be used by this many sellers, and by a share of a search's offers in this range.
 MIN_SELLERS = 3
+MIN_SHARE = 0.001
 MAX_SHARE = 0.7
 
 # Two offers with a name meet in one search at least this many times as often as chance would have it.
@@ -25,83 +26,115 @@ NAME_CONCENTRATION = 2.0
 PRICE_AGREEMENT = 0.8
 PRICE_FACTOR = 1.5
 
+# Words as an exclusion keyword sees them.
+_WORD = r"(?U)\w+"
+
+_OFFER = ["item_id", "listing_id"]
+_MARKER = ["item_id", "marker"]
+_NO_MARKER = ""
+
 
 def discover_products(listings: DataFrame, entries: DataFrame) -> DataFrame:
     """For each entry that mixes products, one row per product; their ``offers`` add up to the entry's.
 
-    ``basis`` is ``name`` or ``price`` for a marked product and ``rest`` for what stays.
+    A proposed entry adds the marker to the search terms, and has a keyword that keeps out the offers
+    of its siblings. ``basis`` says why the product stands apart.
     """
-    offers = materialise(_offers(listings, entries), "worded-offers")
-    words = offers.select("item_id", "listing_id", "seller_id", "side", F.explode("words").alias("marker"))
-    strongest = F.max(F.struct("sets_price", "uses", F.length("marker"), "marker"))
-    marked = join_totals(words, _markers(words, offers), ["item_id", "marker"])
-    marks = marked.groupBy("item_id", "listing_id").agg(strongest.alias("mark"))
-    basis = F.when(F.col("mark.sets_price"), "price").when(F.col("mark").isNotNull(), "name").otherwise("rest")
-    members = offers.join(marks, ["item_id", "listing_id"], "left").select(
-        "item_id", F.coalesce("mark.marker", F.lit("")).alias("marker"), basis.alias("basis"), "title", "price"
-    )
+    offers = materialise(_offers(listings, entries), "offers")
+    words = materialise(_added_words(offers, entries), "offer-words")
+    marked = materialise(join_totals(words, _markers(words, offers), _MARKER), "marked-offers")
+    marks = marked.groupBy(*_OFFER).agg(F.max(F.struct("strength", "marker", "basis", "spelling")).alias("mark"))
+    members = offers.join(marks, _OFFER, "left").select("item_id", "mark.marker", "mark.basis", "title", "price")
     products = aggregate_with_median(
-        members,
-        ["item_id", "marker", "basis"],
+        members.fillna({"marker": _NO_MARKER, "basis": "rest"}),
+        [*_MARKER, "basis"],
         "price",
         "price_median",
         F.count("*").alias("offers"),
         F.min(F.struct(F.length("title"), "title"))["title"].alias("example_title"),
         superset=offers,
     )
-    products = materialise(products, "products")
-    mixed = products.groupBy("item_id").agg(F.sum("offers").alias("all_offers"), F.count("*").alias("products"))
-    marker = F.nullif("marker", F.lit(""))
-    return join_totals(products, mixed.where("products > 1").join(entries, "item_id"), ["item_id"]).select(
-        "item_id",
-        marker.alias("marker"),
-        "basis",
-        F.concat_ws(" ", "search_terms", marker).alias("proposed_terms"),
-        "product_category",
-        F.concat_ws(" ", "product_name", marker).alias("proposed_name"),
-        "offers",
-        (F.col("offers") / F.col("all_offers")).alias("offer_share"),
-        "price_median",
-        "example_title",
+    searches = offers.groupBy("item_id").agg(F.count("*").alias("all_offers")).join(entries, "item_id")
+    marker = F.nullif("marker", F.lit(_NO_MARKER))
+    return (
+        products.join(_keywords(marked, marks), _MARKER, "left")
+        .join(searches, "item_id")
+        .where(F.col("offers") < F.col("all_offers"))
+        .select(
+            "item_id",
+            marker.alias("marker"),
+            "basis",
+            F.concat_ws(" ", "search_terms", marker).alias("proposed_terms"),
+            "proposed_keyword",
+            "product_category",
+            F.concat_ws(" ", "product_name", marker).alias("proposed_name"),
+            "offers",
+            (F.col("offers") / F.col("all_offers")).alias("offer_share"),
+            "price_median",
+            "example_title",
+        )
     )
 
 
 def _offers(listings: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each new offer as last seen, with the ``words`` it adds to its search and the ``side`` its price is on."""
+    """Each new offer of a configured search as last seen, with the ``side`` of the usual price that it is on."""
     price, usual = F.col("price"), F.col("usual_price")
     latest = (
         listings.where(is_new() & (price > 0))
         .dropna(subset=["listing_id", "title"])
-        .groupBy("item_id", "listing_id")
+        .groupBy(*_OFFER)
         .agg(F.max(F.struct("search_date", "price", "title", "seller_id")).alias("last"))
-        .select("item_id", "listing_id", "last.*")
+        .select(*_OFFER, "last.*")
+        .join(entries, "item_id", "left_semi")
     )
-    search_words = F.coalesce(distinct_words(fold(F.col("search_terms"))), F.array())
-    searched = entries.select("item_id", search_words.alias("own"))
     side = F.when(price > usual * PRICE_FACTOR, 1).when(price < usual / PRICE_FACTOR, -1).otherwise(0)
+    measured = with_group_median(latest, ["item_id"], "price", "usual_price", listings)
+    return measured.select(*_OFFER, "seller_id", "title", "price", side.alias("side"))
+
+
+def _added_words(offers: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per word that a title adds to its search, as ``spelling`` and, without accents, as ``marker``."""
+    search_words = F.coalesce(distinct_words(fold(F.col("search_terms")), _WORD), F.array())
     return (
-        with_group_median(latest, ["item_id"], "price", "usual_price", listings)
-        .withColumn("words", distinct_words(fold(F.col("title"))))
-        .join(searched, "item_id")
-        .withColumns({"words": F.array_except("words", "own"), "side": side})
-        .select("item_id", "listing_id", "seller_id", "title", "price", "side", "words")
+        offers.join(entries.select("item_id", search_words.alias("searched")), "item_id")
+        .withColumn("spelling", F.explode(distinct_words(F.col("title"), _WORD)))
+        .withColumn("marker", fold(F.col("spelling")))
+        .where((F.col("marker") != _NO_MARKER) & ~F.array_contains("searched", F.col("marker")))
+        .select(*_OFFER, "seller_id", "side", "spelling", "marker")
     )
 
 
 def _markers(words: DataFrame, offers: DataFrame) -> DataFrame:
-    """Per entry the words that mark a product, with their ``uses`` and whether each ``sets_price``."""
-    uses, size = F.col("uses").cast("double"), F.col("offers")
-    counts = words.groupBy("item_id", "marker").agg(
+    """Per entry the words that mark a product, with their ``basis`` and ``strength``."""
+    uses, size, lean = F.col("uses").cast("double"), F.col("offers"), F.col("lean")
+    counts = words.groupBy(*_MARKER).agg(
         F.count("*").alias("uses"), F.count_distinct("seller_id").alias("sellers"), F.avg("side").alias("lean")
     )
-    counts = materialise(join_totals(counts, offers.groupBy("item_id").agg(F.count("*").alias("offers")), ["item_id"]))
+    sizes = offers.groupBy("item_id").agg(F.count("*").alias("offers"))
+    counts = materialise(join_totals(counts, sizes, ["item_id"]), "word-counts")
     met = F.sum(uses * (uses - 1) / F.greatest(size - 1, F.lit(1)))
     by_chance = F.sum(uses) * (F.sum(uses) - 1) / max(offers.count() - 1, 1)
     names = counts.groupBy("marker").agg((met >= NAME_CONCENTRATION * by_chance).alias("is_name"))
-    frequent = counts.where((F.col("sellers") >= MIN_SELLERS) & (uses <= MAX_SHARE * size))
+
+    sets_price = F.abs(lean) >= PRICE_AGREEMENT
+    basis = F.when(sets_price, F.when(lean > 0, "dearer").otherwise("cheaper")).when(F.col("is_name"), "name")
+    # Of words that set a price together, as in "cover for" or "pack of 6", the longest says most.
+    strength = F.struct(F.when(sets_price, F.length("marker")), uses, F.length("marker"))
+    frequent = counts.where((F.col("sellers") >= MIN_SELLERS) & (uses / size).between(MIN_SHARE, MAX_SHARE))
+    markers = join_totals(frequent, names, ["marker"])
+    return markers.select(*_MARKER, basis.alias("basis"), strength.alias("strength")).dropna(subset="basis")
+
+
+def _keywords(marked: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per product, a keyword for the stronger markers that its search terms would bring in as well.
+
+    `MIN_SHARE` bounds the markers of an entry, however many offers it has.
+    """
+    also_found_by = marked.select(*_OFFER, F.explode(F.array("marker", F.lit(_NO_MARKER))).alias("marker"))
+    spellings = F.array_join(F.sort_array(F.collect_set("mark.spelling")), "|")
     return (
-        join_totals(frequent, names, ["marker"])
-        .withColumn("sets_price", F.abs("lean") >= PRICE_AGREEMENT)
-        .where("is_name OR sets_price")
-        .select("item_id", "marker", "uses", "sets_price")
+        also_found_by.join(marks, _OFFER)
+        .where(F.col("marker") != F.col("mark.marker"))
+        .groupBy(*_MARKER)
+        .agg(F.concat(F.lit(r"\b("), spellings, F.lit(r")\b")).alias("proposed_keyword"))
     )

@@ -10,7 +10,7 @@ from pricetrail.functions.logic import holds
 from pricetrail.functions.prices import exceeds, fixed_point, metric_value, variation
 from pricetrail.operators.figures import daily_totals
 from pricetrail.operators.groups import number_rows
-from pricetrail.operators.rules import RULE_TERMS, covering_rules, longest_period, usable_rules
+from pricetrail.operators.rules import RULE_TERMS, attach_rules, longest_period, usable_rules
 from pricetrail.schemas import ALERTS, PRODUCT, PRODUCT_DAY
 
 
@@ -82,9 +82,7 @@ def _baselines(
     """Per rule, covered product and date the ``old_value``, with the ``total`` of that date's ``figure_rows``."""
     earliest = start and shift_date(start, -longest_period(rules))
     history = daily_totals(figures.where(within_dates(earliest, end)))
-    covering = covering_rules(figures.where(within_dates(start, end)), usable_rules(rules))
-    # Both sides grow with the products. Shuffling the history here also serves the window, before rules multiply it.
-    series = history.join(covering.hint("merge"), PRODUCT).select(
+    series = attach_rules(history, figures.where(within_dates(start, end)), usable_rules(rules)).select(
         *PRODUCT_DAY, *RULE_TERMS, "figure_rows", metric_value(F.col("alert_type"), "total_").alias("total")
     )
     if start is not None:

@@ -1,6 +1,6 @@
 """The filters that remove listings which would distort a product's price.
 
-Four tests judge each listing alone. The fifth drops price outliers among what is left of a search.
+Four tests look at each listing alone. The fifth drops price outliers among what is left of a search.
 A test that meets a null drops nothing; only an unknown condition counts against a listing.
 """
 
@@ -12,7 +12,7 @@ from pricetrail.functions.logic import holds
 from pricetrail.functions.prices import is_outlier
 from pricetrail.operators.groups import with_group_median
 from pricetrail.schemas import ENTRY_LABELS, FILTERED_LISTINGS, LISTING, SEARCH
-from pricetrail.session import spread
+from pricetrail.session import materialise, spread
 from pricetrail.sources.snapshots import flatten_snapshots
 
 # Below this price, free shipping is paid for by the seller and so hides in the price.
@@ -71,12 +71,17 @@ def filter_listings(
     listings: DataFrame, entries: DataFrame, free_shipping_limit: float = FREE_SHIPPING_LIMIT
 ) -> DataFrame:
     """The flat listings that pass all five filters, labelled with their product."""
-    return _survivors(attach_entries(listings, entries), listings, free_shipping_limit)
+    return _without_outliers(_candidates(attach_entries(listings, entries), free_shipping_limit), listings)
 
 
 def filter_snapshots(snapshots: DataFrame, free_shipping_limit: float = FREE_SHIPPING_LIMIT) -> DataFrame:
-    """The same for snapshot records, which bring their own entry and so need no join."""
-    return _survivors(flatten_snapshots(with_exclusions(snapshots)), flatten_snapshots(snapshots), free_shipping_limit)
+    """The same for snapshot records, which bring their own entry and so need no join.
+
+    What passes the per-listing tests is saved, as that costs less than parsing the snapshots again.
+    """
+    labelled = flatten_snapshots(with_exclusions(snapshots))
+    candidates = materialise(_candidates(labelled, free_shipping_limit), "candidates")
+    return _without_outliers(candidates, candidates)
 
 
 def removed_listings(
@@ -131,6 +136,9 @@ def outlier_bounds(
     )
 
 
-def _survivors(labelled: DataFrame, found: DataFrame, free_shipping_limit: float) -> DataFrame:
-    candidates = apply_row_filters(labelled, free_shipping_limit).select(FILTERED_LISTINGS.names)
+def _candidates(labelled: DataFrame, free_shipping_limit: float) -> DataFrame:
+    return apply_row_filters(labelled, free_shipping_limit).select(FILTERED_LISTINGS.names)
+
+
+def _without_outliers(candidates: DataFrame, found: DataFrame) -> DataFrame:
     return mark_outliers(candidates, found).where(~F.col("is_outlier")).select(FILTERED_LISTINGS.names)

@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.operators.groups import group_limit, in_oversized_group
 from pricetrail.schemas import ALERT_CONFIG, METRICS, PRODUCT
 
 # Stands for any category or any name in a rule. It is compared exactly: "ALL" is an ordinary text.
@@ -16,6 +17,9 @@ SCOPE = ["scope_category", "scope_name"]
 
 _WILDCARD_SPREAD = 256
 
+# Each rule brings a copy of its product's history, which is taken to be about this long.
+_DAYS_PER_RULE = 250
+
 
 def rule_fault() -> Column:
     """The first reason why a rule can't be evaluated; null for a usable one."""
@@ -70,3 +74,19 @@ def covering_rules(products: DataFrame, rules: DataFrame) -> DataFrame:
         .join(scoped(rules).withColumn("salt", F.explode(rule_salts)), [*SCOPE, "salt"])
         .select(*PRODUCT, *RULE_TERMS)
     )
+
+
+def attach_rules(history: DataFrame, products: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``history`` of each of ``products``, once for every rule that covers it.
+
+    Both sides grow with the products, so they are merged. That shuffles the history before the rules
+    multiply it, and later windows need no other shuffle. If a scope has too many rules for one task,
+    the rules are dealt into lots by their ids, and each lot gets a copy of the history.
+    """
+    covering = covering_rules(products, rules)
+    per_lot = max(1, group_limit(rules.sparkSession) // _DAYS_PER_RULE)
+    if in_oversized_group(rules, PRODUCT, per_lot) is None:
+        return history.join(covering.hint("merge"), PRODUCT)
+    dealt = covering.withColumn("lot", F.expr(f"rule_id div {per_lot}"))
+    copies = history.join(dealt.select(*PRODUCT, "lot").distinct(), PRODUCT)
+    return copies.join(dealt.hint("merge"), [*PRODUCT, "lot"]).drop("lot")

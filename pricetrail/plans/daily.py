@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -38,14 +38,15 @@ def run_day(
     free_shipping_limit: float = FREE_SHIPPING_LIMIT,
     run_id: str | None = None,
     retry: Retry = Retry(),
+    export: bool = True,
 ) -> DataFrame:
     """Take one date from its landed pages to its alert message, and return its alerts.
 
     Running a date again changes neither warehouse table. Under the same ``run_id`` it also skips
-    the steps that were finished.
+    the steps that were finished. No step reads the ``export``, which makes a folder per product.
     """
     run = Run(workspace, [run_date], load_date or date.today(), free_shipping_limit, pages, entries, rules)
-    run_steps(run, STEPS, run_id, retry)
+    run_steps(run, [name for name in STEPS if export or name != "export"], run_id, retry)
     return workspace.alerts.read(run.dates)
 
 
@@ -84,17 +85,18 @@ def run_steps(run: Run, steps: Collection[str], run_id: str | None = None, retry
     done = marks.names() if marks else []
     due = [name for name in _in_order(steps) if run.dates and name not in done]
     for name in due:
+        log.info("step %s, %s to %s", name, min(run.dates), max(run.dates))
         with temporary_results(run.workspace.spark):
-            _attempt(name, lambda: STEPS[name](run), retry)
+            _attempt(name, run, retry)
         if marks:
             (marks / name).write_text("")
     return due
 
 
-def _attempt(name: str, step: Callable[[], None], retry: Retry) -> None:
+def _attempt(name: str, run: Run, retry: Retry) -> None:
     for retries_left in range(retry.times, -1, -1):
         try:
-            step()
+            STEPS[name](run)
             return
         except (AnalysisException, ValueError):
             # A wrong column or a missing input would fail in the same way again.

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.analytics.warehouse import dates_out_of_step
 from pricetrail.functions.dates import date_literal, distinct_dates, on_dates
 from pricetrail.operators.figures import daily_figures
 from pricetrail.operators.load_guard import batch_of_date, claim_dates, load_decisions, summarise_batches
@@ -96,6 +97,18 @@ def replace_dates(workspace: Workspace, batches: DataFrame, load_date: date) ->
     return newest
 
 
+def repair_figures(workspace: Workspace, listings: DataFrame, load_date: date) -> list[date]:
+    """Compute the figures anew for the dates on which they disagree with the listings, and return those dates.
+
+    This is the way to bring the figures along after `replace_dates`, as a load would refuse them.
+    """
+    dates = dates_out_of_step(listings, workspace.figures.read())
+    if dates:
+        workspace.figures.replace(stamped(daily_figures(listings.where(on_dates(dates))), load_date), dates)
+    workspace.report("repairs", dates=dates)
+    return dates
+
+
 def quarantine(workspace: Workspace, batches: DataFrame, dates: Iterable[date] | None = None) -> None:
     """Keep the rows that break the table definition. Offering a batch again doesn't double them.
 

@@ -122,10 +122,13 @@ def write_figures(workspace: Workspace, listings: DataFrame, dates: Sequence[dat
 
 def write_alerts(workspace: Workspace, figures: DataFrame, rules: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Replace the alert file of each date, also if it comes out empty, and return the saved alerts."""
-    workspace.report_rows("skipped_rules", skipped_rules(rules))
-    if dates:
-        alerts = evaluate_rules(figures, rules, min(dates), max(dates))
-        workspace.alerts.replace(alerts.where(on_dates(dates)), dates, keep_empty=True)
+
+    def save_alerts() -> None:
+        if dates:
+            alerts = evaluate_rules(figures, rules, min(dates), max(dates))
+            workspace.alerts.replace(alerts.where(on_dates(dates)), dates, keep_empty=True)
+
+    concurrently(workspace.spark, save_alerts, lambda: workspace.report_rows("skipped_rules", skipped_rules(rules)))
     return workspace.alerts.read(dates)
 
 

@@ -1,7 +1,5 @@
 """The daily job, whole and step by step, run on copies of the warehouse tables."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -52,6 +52,13 @@ def replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.listings.read()
 
 
+def repair_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the figures of the dates on which they disagree with the stored listings; returns the figures table."""
+    workspace = workspace_with_copies(spark, data_dir, "price_analysis")
+    loading.repair_figures(workspace, read_table(spark, data_dir, "products_filtered"), LOAD_DATE)
+    return workspace.figures.read()
+
+
 def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's latest state: built from the stored listings, with the staged batches merged in one by one."""
     stored, staged = read_tables(spark, data_dir, "products_filtered", "staged_listings")

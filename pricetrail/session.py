@@ -9,6 +9,7 @@ from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetrail.sources.files import Location
 
@@ -22,6 +23,8 @@ JOB_SETTINGS = {
     # Listings compress so well that a partition of this size already holds a million of them.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # Weigh a table by its size in memory rather than on disk when deciding whether to broadcast it.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # A few rows can still mean many files to write, or long windows. This affects small shuffles only.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # Streaming state has a record per offer, more than the executors' heaps can hold.
@@ -126,10 +129,13 @@ def spread(scan: DataFrame) -> DataFrame:
 
     Large inputs come back unchanged. So do streams, whose splits are known only batch by batch.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+    if scan.isStreaming:
         return scan
-    return scan.repartition(cores)
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if cores / 2 < splits <= 2 * cores and len(scan.inputFiles()) <= cores / 2:
+        # A Parquet file is read by whole row groups, so most splits of a few files may be empty.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if splits > cores / 2 else scan.repartition(cores)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

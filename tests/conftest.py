@@ -38,9 +38,14 @@ def frames(spark: SparkSession) -> Frames:
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> Path:
-    """The folder that holds the sample tables in three sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def small_sample() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_sample() -> str:
+    """Enough rows to measure the accuracy of the learned jobs."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
 @pytest.fixture(scope="session")
@@ -53,9 +58,9 @@ def no_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample tables", "odd tables"])
-def data_dir(request: pytest.FixtureRequest, sample_data: Path, odd_data: str) -> str:
-    return odd_data if request.param == "odd tables" else str(sample_data / "sf0.01")
+@pytest.fixture(params=["small_sample", "odd_data"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

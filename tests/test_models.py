@@ -1,10 +1,14 @@
 """The learned jobs: accuracy on held-out data, no leaks from it, and an answer for every odd row."""
 
 import math
+import re
+import unicodedata
+from collections import Counter
 from datetime import timedelta
 from random import Random
 from statistics import fmean, median
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.models import categories, discovery, fair_price, forecast, listing_kind
@@ -27,10 +31,9 @@ def changed_where(rows, condition, name, value):
     return rows.withColumn(name, F.when(condition, value).otherwise(F.col(name)))
 
 
-def test_listing_kinds_halve_the_errors_of_always_saying_single(spark, sample_data):
-    data_dir = str(sample_data / "sf0.1")
-    predicted = {row[:2]: row.predicted_kind for row in models.listing_kind_model(spark, data_dir).collect()}
-    rows = table_rows(data_dir, "listing_reviews")
+def test_listing_kinds_halve_the_errors_of_always_saying_single(spark, large_sample):
+    predicted = {row[:2]: row.predicted_kind for row in models.listing_kind_model(spark, large_sample).collect()}
+    rows = table_rows(large_sample, "listing_reviews")
     reviews = [((row.item_id, row.listing_id), row.reviewed_on, row.verdict) for row in rows]
     cutoff = week_before_last(reviewed_on for _, reviewed_on, _ in reviews)
     unseen = predicted.keys() - {offer for offer, reviewed_on, _ in reviews if reviewed_on <= cutoff}
@@ -54,16 +57,15 @@ def test_listing_kinds_cover_every_result_and_ignore_later_verdicts(spark, odd_d
     assert_same_rows(predictions("altered", altered), found)
 
 
-def test_fair_prices_beat_the_median_of_the_search(spark, sample_data):
-    data_dir = str(sample_data / "sf0.1")
-    priced = priced_offers(table_rows(data_dir, "raw_listings"))
+def test_fair_prices_beat_the_median_of_the_search(spark, large_sample):
+    priced = priced_offers(table_rows(large_sample, "raw_listings"))
     cutoff = week_before_last(row.search_date for row in priced)
     earlier = (row for row in priced if row.search_date <= cutoff)
     known = grouped(earlier, lambda row: row.item_id, lambda row: row.price)
     sightings = grouped(priced, lambda row: (row.item_id, row.listing_id), lambda row: (row.search_date, row.price))
     new = [(*offer, *min(seen)) for offer, seen in sightings.items() if min(seen)[0] > cutoff and offer[0] in known]
 
-    found = models.fair_price_model(spark, data_dir).collect()
+    found = models.fair_price_model(spark, large_sample).collect()
     assert_same_rows([row[:4] for row in found], new)
     usual = {item_id: median(prices) for item_id, prices in known.items()}
     baseline = log_error((usual[row.item_id], row.price) for row in found)
@@ -84,15 +86,14 @@ def test_fair_prices_are_positive_and_ignore_later_prices(spark, odd_data, tmp_p
     assert_same_rows(predictions("altered", altered), found)
 
 
-def test_forecasts_beat_the_last_price_and_their_intervals_hold(spark, sample_data):
-    data_dir = str(sample_data / "sf0.1")
-    figures = table_rows(data_dir, "price_analysis")
+def test_forecasts_beat_the_last_price_and_their_intervals_hold(spark, large_sample):
+    figures = table_rows(large_sample, "price_analysis")
     cutoff = week_before_last(row.search_date for row in figures)
     priced = (row for row in figures if row.price_median > 0)
     medians = grouped(priced, lambda row: (*product(row), row.search_date), lambda row: row.price_median)
     last = {key[:2]: fmean(medians[key]) for key in sorted(medians) if 0 <= (cutoff - key[2]).days < 14}
 
-    found = models.price_forecast(spark, data_dir).collect()
+    found = models.price_forecast(spark, large_sample).collect()
     week = [(*key, cutoff + timedelta(days=horizon), horizon) for key in last for horizon in range(1, 8)]
     assert_same_rows([row[:4] for row in found], week)
     tests = [(row, fmean(medians[row[:3]])) for row in found if row[:3] in medians]
@@ -109,8 +110,8 @@ def test_forecasts_lie_in_their_interval_and_ignore_later_rows(spark, odd_data):
     assert_same_rows(forecast.forecast_prices(altered, cutoff), found)
 
 
-def test_suggested_categories_mostly_agree_with_the_configured_ones(spark, sample_data):
-    found = models.category_suggestions(spark, str(sample_data / "sf0.1")).collect()
+def test_suggested_categories_mostly_agree_with_the_configured_ones(spark, large_sample):
+    found = models.category_suggestions(spark, large_sample).collect()
     agreements = [row.suggested_category == row.product_category for row in found if row.product_category is not None]
     assert len(agreements) >= 500 and fmean(agreements) >= 0.85
 
@@ -153,10 +154,29 @@ def test_a_broad_search_is_split_by_brand_and_price_but_not_by_colour(frames):
     assert_same_rows(found.select("proposed_terms", "offers"), expected)
 
 
-def test_discovered_products_share_out_all_offers_of_their_search(spark, data_dir):
-    new = (row for row in priced_offers(table_rows(data_dir, "raw_listings")) if row.item_condition == "new")
-    offers = grouped((row for row in new if row.title is not None), lambda row: row.item_id)
-    found = models.discover_products(spark, data_dir).collect()
-    for item_id, products in grouped(found, lambda row: row.item_id).items():
-        assert len({row.proposed_terms for row in products}) == len(products) > 1
-        assert sum(row.offers for row in products) == len({row.listing_id for row in offers[item_id]})
+def test_the_proposed_entries_find_every_offer_of_their_search_once(spark, small_sample):
+    def finds(proposal, title):
+        plain = "".join(part for part in unicodedata.normalize("NFD", title) if not unicodedata.combining(part))
+        is_excluded = proposal.proposed_keyword and re.search(proposal.proposed_keyword, title)
+        return proposal.marker in (None, *re.findall(r"\w+", plain)) and not is_excluded
+
+    new = (row for row in priced_offers(table_rows(small_sample, "raw_listings")) if row.item_condition == "new")
+    sightings = grouped((row for row in new if row.title is not None), lambda row: (row.item_id, row.listing_id))
+    proposals = grouped(models.discover_products(spark, small_sample).collect(), lambda row: row.item_id)
+    assert max(map(len, proposals.values())) > 10
+
+    found = Counter()
+    for (item_id, _), rows in sightings.items():
+        if item_id in proposals:
+            title = max((row.search_date, row.price, row.title) for row in rows)[2].lower()
+            (finder,) = (proposal for proposal in proposals[item_id] if finds(proposal, title))
+            found[finder] += 1
+    assert found == {proposal: proposal.offers for siblings in proposals.values() for proposal in siblings}
+
+
+def test_discovery_copes_with_odd_rows(spark, frames, odd_data):
+    listings, entries = read_tables(spark, odd_data, "raw_listings", "search_config")
+    spares = (raw(listing_id=f"S{number}", title="Tapón", price=5.0, seller_id=str(number)) for number in range(4))
+    found = discovery.discover_products(listings.union(frames.raw(*spares)), entries).where("item_id = 1").collect()
+    assert ("cheaper", "steel kettle tapon", 4) in [(row.basis, row.proposed_terms, row.offers) for row in found]
+    assert sum(row.offer_share for row in found) == pytest.approx(1)

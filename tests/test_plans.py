@@ -45,8 +45,8 @@ def test_the_figures_of_a_date_read_one_partition_and_three_columns(spark, odd_d
     assert plan.count("Exchange") == 1 and "partial_" in plan
 
 
-def test_the_alerts_of_a_date_read_only_the_dates_they_need(spark, sample_data, plan_of):
-    figures, rules = read_tables(spark, str(sample_data / "sf0.01"), "price_analysis", "alert_config")
+def test_the_alerts_of_a_date_read_only_the_dates_they_need(spark, small_sample, plan_of):
+    figures, rules = read_tables(spark, small_sample, "price_analysis", "alert_config")
     plan = plan_of(evaluate_rules(figures, rules, day(170), day(170)))
     for scan in scans(plan, "price_analysis"):
         bounds = set(re.findall(r"(\w+)\(search_date,", scan))

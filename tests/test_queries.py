@@ -1,5 +1,7 @@
 """Every ready-made query against its plain statement in SQL, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pricetrail.operators.groups import GROUP_LIMIT_SETTING
@@ -12,6 +14,7 @@ STATED = [name for name in QUERIES if has_statement(name)]
 # The queries with a second route for groups that are too large for one task.
 SPLITTING = [
     "alert_digest",
+    "alerts_for_day",
     "analyse_prices",
     "attribute_prices",
     "cheapest_offers",
@@ -28,38 +31,63 @@ SPLITTING = [
     "stream_daily_prices",
 ]
 
-# Plan nodes that compare every row with every other, or hand rows to Python one by one.
-UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# Plan nodes that compare every row with every other, hand rows to Python one by one, or copy a table to every task.
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "BroadcastExchange")
+
+
+@pytest.fixture(scope="class")
+def result_of(request, spark, tables):
+    """The results of the class's selected queries. Small jobs keep few cores busy, so they run side by side."""
+    session = spark.newSession()
+    for key, value in request.cls.settings.items():
+        session.conf.set(key, value)
+    selected = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        running = {name: pool.submit(QUERIES[name], session, tables) for name in selected}
+        yield lambda name: running[name].result()
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def tables(request):
+    return request.getfixturevalue(request.cls.data)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_data, name):
-    data_dir = str(sample_data / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+class TestOnTheSampleTables:
+    data, settings = "small_sample", {}
+
+    def test_result(self, result_of, tables, name):
+        assert_matches_sql(result_of(name), name, tables)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables_without_broadcasts_in_another_time_zone(spark, odd_data, configure, capsys, name):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
-    result = QUERIES[name](spark, odd_data)
-    assert_matches_sql(result, name, odd_data)
+class TestOnOddTablesWithoutBroadcasts:
+    data = "odd_data"
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Asia/Kathmandu"}
 
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [node for node in (*UNSCALABLE_NODES, "BroadcastExchange") if node in plan] == []
+    def test_result_and_plan(self, result_of, tables, capsys, name):
+        assert_matches_sql(result_of(name), name, tables)
+        result_of(name).explain()
+        plan = capsys.readouterr().out
+        assert [node for node in UNSCALABLE_NODES if node in plan] == []
 
 
 @pytest.mark.parametrize("name", SPLITTING)
-def test_with_groups_too_large_for_a_task(spark, odd_data, configure, name):
-    configure(GROUP_LIMIT_SETTING, 3)
-    assert_matches_sql(QUERIES[name](spark, odd_data), name, odd_data)
+class TestWithGroupsTooLargeForATask:
+    data, settings = "odd_data", {GROUP_LIMIT_SETTING: "3"}
+
+    def test_result(self, result_of, tables, name):
+        assert_matches_sql(result_of(name), name, tables)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, no_data, name):
-    rows = QUERIES[name](spark, no_data).collect()
-    if name == "threshold_backtest":
-        assert [row.alerts for row in rows] == [0] * 60
-    else:
-        assert rows == []
+class TestOnEmptyTables:
+    data, settings = "no_data", {}
+
+    def test_result(self, result_of, name):
+        rows = result_of(name).collect()
+        if name == "threshold_backtest":
+            assert [row.alerts for row in rows] == [0] * 60
+        else:
+            assert rows == []

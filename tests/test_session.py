@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricetrail import session
 from pricetrail.session import SHARED_FOLDER_SETTING, materialise
@@ -45,3 +46,12 @@ def test_only_an_input_with_few_splits_is_spread(spark):
     wide = spark.range(100, numPartitions=64)
     assert session.spread(wide) is wide
     assert session.spread(wide.coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_a_file_with_one_row_group_is_spread_however_many_splits_it_has(spark, configure, tmp_path):
+    spark.range(50_000, numPartitions=1).write.parquet(str(tmp_path / "table"))
+    configure("spark.sql.files.openCostInBytes", 0)
+    scan = spark.read.parquet(str(tmp_path / "table"))
+    cores = spark.sparkContext.defaultParallelism
+    assert scan.rdd.getNumPartitions() >= cores
+    assert session.spread(scan).select(F.spark_partition_id()).distinct().count() == cores
