@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import by_date, calendar_window, date_literal, latest_date
 from pricetrail.functions.prices import exceeds, variation
-from pricetrail.operators.figures import daily_totals
+from pricetrail.operators.figures import daily_totals, with_history
 from pricetrail.operators.groups import join_totals
 from pricetrail.operators.rules import SCOPE, scoped, with_scopes
 from pricetrail.schemas import METRICS, PRODUCT, PRODUCT_DAY
@@ -32,7 +32,7 @@ def rule_coverage(rules: DataFrame, figures: DataFrame) -> DataFrame:
 
 def trailing_averages(figures: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
     """Per product, date and period the averages that an alert would compare with, the date included."""
-    return _with_averages(figures, periods).select(*PRODUCT, "search_date", F.inline("averages"))
+    return _with_averages(daily_totals(figures), periods).select(*PRODUCT, "search_date", F.inline("averages"))
 
 
 def alert_episodes(alerts: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def threshold_backtest(
     }
     counts = F.array(*(F.count_if(exceeds(F.col(f"{metric}_{period}"), limit)) for metric, period, limit in grid))
     margins = (
-        join_totals(figures, _with_averages(figures, periods), PRODUCT_DAY)
+        with_history(figures, lambda totals: _with_averages(totals, periods))
         .withColumns(changes)
         .groupingSets([PRODUCT, ["search_date"]], *PRODUCT_DAY)
         .agg(counts.alias("counts"), F.count("*").alias("rows"))
@@ -96,8 +96,8 @@ def threshold_backtest(
     return trials.join(outcomes, "trial", "left").drop("trial").fillna(0)
 
 
-def _with_averages(figures: DataFrame, periods: Sequence[int]) -> DataFrame:
-    """One row per product and date, with a list of ``averages`` in the order of ``periods``."""
+def _with_averages(totals: DataFrame, periods: Sequence[int]) -> DataFrame:
+    """The totals with a list of their product's trailing ``averages``, in the order of ``periods``."""
 
     def averages(period: int) -> Column:
         window = calendar_window(PRODUCT, -period, 0)
@@ -105,4 +105,4 @@ def _with_averages(figures: DataFrame, periods: Sequence[int]) -> DataFrame:
         means = ((F.sum(f"total_{name}").over(window) / rows).alias(f"avg_{name}") for name in METRICS)
         return F.struct(F.lit(period).alias("period_days"), rows.alias("window_rows"), *means)
 
-    return daily_totals(figures).select(*PRODUCT_DAY, F.array(*map(averages, periods)).alias("averages"))
+    return totals.withColumn("averages", F.array(*map(averages, periods)))

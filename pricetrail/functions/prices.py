@@ -48,5 +48,5 @@ def fixed_point(value: Column, decimals: int) -> Column:
 
     Rounding to six decimals first keeps noise in the last bits of an average from deciding a half.
     """
-    rounded = F.round(F.round(value, 6), decimals)
-    return F.when(value == float("inf"), "inf").otherwise(F.format_string(f"%.{decimals}f", rounded))
+    rounded = F.round(value.try_cast("decimal(38, 6)"), decimals).cast("string")
+    return F.coalesce(F.when(value == float("inf"), "inf"), rounded, F.format_string(f"%.{decimals}f", value))

@@ -2,16 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.dates import date_literal, period_window, shift_date, within_dates
+from pricetrail.functions.dates import calendar_window, date_literal, period_window, shift_date, within_dates
 from pricetrail.functions.logic import holds
 from pricetrail.functions.prices import exceeds, fixed_point, metric_value, variation
-from pricetrail.operators.figures import daily_totals
+from pricetrail.operators.figures import with_history
 from pricetrail.operators.groups import number_rows
-from pricetrail.operators.rules import RULE_TERMS, attach_rules, longest_period, usable_rules
-from pricetrail.schemas import ALERTS, PRODUCT, PRODUCT_DAY
+from pricetrail.operators.rules import attach_rules, longest_period, usable_rules
+from pricetrail.schemas import ALERTS, PRODUCT
 
 
 def evaluate_rules(
@@ -27,11 +27,7 @@ def evaluate_rules(
     the day itself; gaps shrink it and never extend it. Without ``include_today`` the day is left out
     of its own average. A row stored twice counts twice and alerts twice.
     """
-    threshold = F.col("alert_threshold")
-    # Most days have one row, whose value is the day's total. Of those, only alerts go on to the join.
-    may_alert = (F.col("figure_rows") > 1) | exceeds(variation(F.col("old_value"), F.col("total")), threshold)
-    baselines = _baselines(figures, rules, start, end, include_today).where(may_alert)
-    return _compare(figures.where(within_dates(start, end)), baselines).where(exceeds(F.col("variation"), threshold))
+    return _comparisons(figures, rules, start, end, include_today).where(_fires())
 
 
 def rule_variations(figures: DataFrame, rules: DataFrame, day: date | None) -> DataFrame:
@@ -39,8 +35,7 @@ def rule_variations(figures: DataFrame, rules: DataFrame, day: date | None) -> D
 
     It answers why a product raised no alert, and shows the rules that came close.
     """
-    compared = _compare(figures.where(within_dates(day, day)), _baselines(figures, rules, day, day, include_today=True))
-    return compared.withColumn("fires", holds(exceeds(F.col("variation"), F.col("alert_threshold"))))
+    return _comparisons(figures, rules, day, day, include_today=True).withColumn("fires", holds(_fires()))
 
 
 def digest_blocks(alerts: DataFrame) -> DataFrame:
@@ -66,48 +61,33 @@ def digest_blocks(alerts: DataFrame) -> DataFrame:
     )
 
 
-def _compare(figures: DataFrame, baselines: DataFrame) -> DataFrame:
-    return (
-        baselines.join(figures, PRODUCT_DAY)
-        .withColumn("new_value", metric_value(F.col("alert_type")))
-        .withColumn("variation", variation(F.col("old_value"), F.col("new_value")))
-        .withColumn("category_and_name", F.concat("product_category", F.lit(" "), "product_name"))
-        .select(ALERTS.names)
-    )
+def _fires() -> Column:
+    return exceeds(F.col("variation"), F.col("alert_threshold"))
 
 
-def _baselines(
+def _comparisons(
     figures: DataFrame, rules: DataFrame, start: date | None, end: date | None, include_today: bool
 ) -> DataFrame:
-    """Per rule, covered product and date the ``old_value``, with the ``total`` of that date's ``figure_rows``."""
-    earliest = start and shift_date(start, -longest_period(rules))
-    history = daily_totals(figures.where(within_dates(earliest, end)))
-    series = attach_rules(history, figures.where(within_dates(start, end)), usable_rules(rules)).select(
-        *PRODUCT_DAY, *RULE_TERMS, "figure_rows", metric_value(F.col("alert_type"), "total_").alias("total")
-    )
-    if start is not None:
-        series = series.where(F.datediff(date_literal(start), "search_date") <= F.col("alert_period"))
+    """One row per usable rule and covered figure row of the range, with its old and new value."""
+    metric, subject = F.col("alert_type"), ["rule_id", *PRODUCT]
     if start is not None and start == end:
-        return _baselines_of_one_day(series, start, include_today)
-    return _baselines_of_every_day(series, include_today).where(within_dates(start, end))
+        # Only the rule's period of one date is left, so a running total is its sum.
+        window = calendar_window(subject, Window.unboundedPreceding, 0 if include_today else -1)
+    else:
+        window = period_window(subject, "alert_period", include_today)
+
+    def add_baselines(history: DataFrame) -> DataFrame:
+        series = attach_rules(history, history.where(within_dates(start, end)), usable_rules(rules))
+        if start is not None:
+            series = series.where(F.datediff(date_literal(start), "search_date") <= F.col("alert_period"))
+        total, rows = F.sum(metric_value(metric, "total_")).over(window), F.sum("figure_rows").over(window)
+        return series.withColumn("old_value", total / rows).where(within_dates(start, end))
 
-
-def _baselines_of_every_day(series: DataFrame, include_today: bool) -> DataFrame:
-    window = period_window([*PRODUCT, "rule_id", "alert_type"], "alert_period", include_today)
-    return series.withColumn("old_value", F.sum("total").over(window) / F.sum("figure_rows").over(window))
-
-
-def _baselines_of_one_day(series: DataFrame, day: date, include_today: bool) -> DataFrame:
-    """For a single date the window is a plain aggregate over each rule's period."""
-    is_today = F.col("search_date") == date_literal(day)
-    in_average = F.lit(True) if include_today else ~is_today
-    total, rows = F.col("total"), F.col("figure_rows")
+    earliest = start and shift_date(start, -longest_period(rules))
     return (
-        series.groupBy(*PRODUCT, *RULE_TERMS)
-        .agg(
-            (F.sum(F.when(in_average, total)) / F.sum(F.when(in_average, rows))).alias("old_value"),
-            F.max(F.when(is_today, total)).alias("total"),
-            F.max(F.when(is_today, rows)).alias("figure_rows"),
-        )
-        .withColumn("search_date", date_literal(day))
+        with_history(figures.where(within_dates(earliest, end)), add_baselines)
+        .withColumn("new_value", metric_value(metric))
+        .withColumn("variation", variation(F.col("old_value"), F.col("new_value")))
+        .withColumn("category_and_name", F.concat("product_category", F.lit(" "), "product_name"))
+        .select(ALERTS.names)
     )

@@ -1,9 +1,11 @@
 """The four daily figures of a product: count, mean, median and lowest price."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.groups import aggregate_with_median
+from pricetrail.operators.groups import aggregate_with_median, in_oversized_group
 from pricetrail.schemas import DAILY_FIGURES, METRICS, PRODUCT, PRODUCT_DAY
 
 
@@ -32,6 +34,21 @@ def daily_totals(figures: DataFrame) -> DataFrame:
     )
 
 
+def with_history(figures: DataFrame, add_windows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The figure rows with the columns that ``add_windows`` derives from the totals of their product.
+
+    Ordinarily each row is a total of its own, and one shuffle by product is enough. A product with too
+    many rows for a task is reduced to its `daily_totals` first, and its rows are joined back afterwards.
+    """
+    as_totals = {"figure_rows": F.lit(1), **{f"total_{name}": F.col(f"price_{name}") for name in METRICS}}
+    oversized = in_oversized_group(figures, PRODUCT)
+    if oversized is None:
+        return add_windows(figures.withColumns(as_totals))
+    heavy = figures.where(oversized)
+    joined_back = add_windows(daily_totals(heavy)).hint("rebalance").join(heavy, PRODUCT_DAY)
+    return add_windows(figures.where(~oversized).withColumns(as_totals)).unionByName(joined_back)
+
+
 def daily_median(figures: DataFrame) -> DataFrame:
     """Per product and date the ``day_value``: its median price, averaged if it was stored twice."""
     low, high = F.min("price_median"), F.max("price_median")

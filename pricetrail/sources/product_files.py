@@ -43,13 +43,14 @@ class ProductExport:
 
 
 class FilteredFiles:
-    """The hand-over from the filter to the load: per date, folders of about a hundred products each.
+    """The hand-over from the filter to the load: per date, buckets of products in product order.
 
     A folder per product would make millions of tiny files a day. Here reading one product still
-    touches one folder, whose size stays the same as the search list grows.
+    touches a single folder, which stops growing at the size of about one input split.
     """
 
-    PRODUCTS_PER_BUCKET = 128
+    FEWEST_BUCKETS = 8
+    PRODUCTS_PER_BUCKET = 32_768
 
     def __init__(self, spark: SparkSession, path: str):
         schema = extended(FILTERED_LISTINGS, bucket=TEXT)
@@ -57,7 +58,7 @@ class FilteredFiles:
 
     def write(self, listings: DataFrame, products: int, dates: Iterable[date] = ()) -> None:
         """Replace the files of the listings' dates and of ``dates``; ``products`` sizes the buckets."""
-        buckets = max(1, math.ceil(products / self.PRODUCTS_PER_BUCKET))
+        buckets = max(self.FEWEST_BUCKETS, math.ceil(products / self.PRODUCTS_PER_BUCKET))
         self.table.replace(listings.withColumn("bucket", _bucket(buckets, *map(F.col, PRODUCT))), dates)
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:

@@ -45,11 +45,12 @@ class DailyPrices(TableJob):
         return prices.agg(F.count("*").alias("rows"), F.max("load_date").alias("load_date"))
 
     def merge(self, batch: DataFrame, name: str) -> None:
-        self.prices.append(batch, once=name)
         dates, touched = distinct_dates(batch), batch.select(*PRODUCT_DAY).distinct()
+        has_only_new_dates = set(dates).isdisjoint(self.prices.dates())
+        self.prices.append(batch, once=name)
         received = self.prices.read(dates)
         figures = aggregate_with_median(
-            join_totals(received, touched, PRODUCT_DAY, "left_semi"),
+            received if has_only_new_dates else join_totals(received, touched, PRODUCT_DAY, "left_semi"),
             PRODUCT_DAY,
             "price",
             "price_median",
@@ -80,11 +81,12 @@ class LiveAlerts(TableJob):
         arrived = distinct_dates(batch)
         if not arrived:
             return
+        is_late = bool(self.figures.dates(arrived[0]))
         self.figures.append(batch, once=name)
         revised = [day for day in self.figures.dates() if any(0 <= (day - new).days <= self.reach for new in arrived)]
         products = batch.select(*PRODUCT).distinct()
         history = self.figures.read(self.figures.dates(shift_date(revised[0], -self.reach), revised[-1]))
-        touched = join_totals(history, products, PRODUCT, "left_semi")
+        touched = join_totals(history, products, PRODUCT, "left_semi") if is_late else history
         alerts = evaluate_rules(touched, self.rules, revised[0], revised[-1])
         self.alerts.upsert(alerts.where(on_dates(revised)), products, revised, once=name)
 

@@ -33,7 +33,7 @@ def test_words_are_runs_of_letters_with_or_without_digits(spark):
 
 def test_numbers_are_written_plainly_and_rounded_half_up(frames):
     texts = {2.675: "2.68", 1.0049999999: "1.01", 1.004: "1.00", 12.0: "12.00"}
-    texts |= {1e15: "1000000000000000.00", math.inf: "inf"}
+    texts |= {1e15: "1000000000000000.00", 1e40: f"1{'0' * 40}.00", -0.001: "0.00", math.inf: "inf"}
     found = frames.tuples("value double", [(value,) for value in texts]).select("value", fixed_point(F.col("value"), 2))
     assert_same_rows(found, texts.items())
 

@@ -51,7 +51,13 @@ def test_the_alerts_of_a_date_read_only_the_dates_they_need(spark, small_sample,
     for scan in scans(plan, "price_analysis"):
         bounds = set(re.findall(r"(\w+)\(search_date,", scan))
         assert bounds in ({"EqualTo"}, {"GreaterThanOrEqual", "LessThanOrEqual"})
-    assert "Window" not in plan and "NestedLoop" not in plan
+    assert set(re.findall(r"RangeFrame, ([^,]+),", plan)) == {"unboundedpreceding$()"} and "NestedLoop" not in plan
+
+
+def test_the_alerts_of_all_dates_read_the_prices_once(spark, small_sample, plan_of):
+    plan = plan_of(evaluate_rules(*read_tables(spark, small_sample, "price_analysis", "alert_config")))
+    assert sum("price_mean" in scan for scan in scans(plan, "price_analysis")) == 1
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
 
 
 def test_no_task_gets_a_search_that_holds_a_third_of_all_rows(spark, frames, configure, tmp_path):

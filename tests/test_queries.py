@@ -15,6 +15,7 @@ STATED = [name for name in QUERIES if has_statement(name)]
 SPLITTING = [
     "alert_digest",
     "alerts_for_day",
+    "alerts_prior_days",
     "analyse_prices",
     "attribute_prices",
     "cheapest_offers",
@@ -29,6 +30,7 @@ SPLITTING = [
     "repeated_listing_effect",
     "seller_price_position",
     "stream_daily_prices",
+    "threshold_backtest",
 ]
 
 # Plan nodes that compare every row with every other, hand rows to Python one by one, or copy a table to every task.

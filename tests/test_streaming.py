@@ -109,3 +109,15 @@ def test_seeing_an_offer_again_writes_nothing(spark, tmp_path):
     files = data_files(feed.new_job().sightings.root)
     assert column(feed.deliver(raw(), raw(search_date=day(1))), "first_seen") == [day(0)]
     assert data_files(feed.new_job().sightings.root) == files
+
+
+@pytest.mark.parametrize("name", ["stream_daily_prices", "stream_alerts"])
+def test_whole_dates_arriving_in_order(spark, odd_data, tmp_path, name):
+    job_type, table, *fixed = JOBS[name]
+    feed = Feed(spark, tmp_path, job_type, table, *(read_table(spark, odd_data, other) for other in fixed))
+    rows = [row.asDict() for row in table_rows(odd_data, table)]
+    feed.deliver(*(row for row in rows if row["search_date"] < day(8)))
+    result = feed.deliver(*(row for row in rows if row["search_date"] >= day(8)))
+
+    expected = connect(odd_data).sql(statement(name))
+    assert_same_rows(result.select(expected.columns), expected.fetchall())
