@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators.groups import aggregate_with_median, in_oversized_group
 from pricetrail.schemas import DAILY_FIGURES, METRICS, PRODUCT, PRODUCT_DAY
+from pricetrail.session import materialise
 
 
 def daily_figures(listings: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def with_history(figures: DataFrame, add_windows: Callable[[DataFrame], DataFram
     if oversized is None:
         return add_windows(figures.withColumns(as_totals))
     heavy = figures.where(oversized)
-    joined_back = add_windows(daily_totals(heavy)).hint("rebalance").join(heavy, PRODUCT_DAY)
+    joined_back = heavy.join(materialise(add_windows(daily_totals(heavy)), "heavy-totals"), PRODUCT_DAY)
     return add_windows(figures.where(~oversized).withColumns(as_totals)).unionByName(joined_back)
 
 

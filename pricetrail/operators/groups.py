@@ -18,7 +18,7 @@ GROUP_LIMIT_SETTING = "spark.pricetrail.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 250_000
 
 _MOST_LISTED_GROUPS = 10_000
-_HISTOGRAM_CELLS = 4096
+_HISTOGRAM_CELLS = 1024
 
 # A value with its count takes a fraction of the room of a row, so a task can hold this many times more.
 _VALUES_PER_ROW = 8
@@ -192,37 +192,39 @@ def _distributed_median(
 def _middle_ranges(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group a range ``_low`` to ``_high`` that holds its middle values and few others.
 
-    Each pass draws a histogram of the range and keeps the cells that hold the middle ranks. The
-    range's two ends always fall into different cells, so it shrinks with every pass.
+    The first histogram has logarithmic cells, which suit prices of any size. While a middle cell is
+    crowded it is cut into even cells. Its two ends never share one, so it shrinks with every pass.
     """
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    cell = (
+    logarithmic_cell = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _HISTOGRAM_CELLS)
+    even_cell = (
         F.when(value < low, -1)
         .when(value > high, _HISTOGRAM_CELLS + 1)
         .when(value == high, _HISTOGRAM_CELLS)
         .otherwise(F.floor((value - low) / (high - low) * _HISTOGRAM_CELLS))
     )
-    group = Window.partitionBy(*keys)
-    rows, through, total = F.col("_rows"), F.col("_through"), F.col("_total")
-    holds_a_middle_rank = (2 * through >= total) & (2 * (through - rows) <= total)
+    ranges = materialise(_middle_cells(values, keys, logarithmic_cell), "ranges")
+    while not ranges.where("_crowded").isEmpty():
+        ranges = materialise(_middle_cells(values.join(ranges, list(keys)), keys, even_cell), "ranges")
+    return ranges.drop("_crowded")
+
+
+def _middle_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
+    """Draw each group's histogram and return the range of the one or two cells with its middle ranks."""
+    group, rows = Window.partitionBy(*keys), F.col("_rows")
+    through, total = F.sum(rows).over(group.orderBy("_cell")), F.sum(rows).over(group)
     # With the middle ranks in two cells, these are the two middle values themselves.
     inner_ends = [F.min("_max"), F.max("_min")]
     is_one_full_cell = (F.count("*") == 1) & (F.sum(rows) > group_limit(values.sparkSession))
-
-    ranges = values.groupBy(*keys).agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
-    ranges = materialise(ranges, "ranges")
-    while True:
-        histogram = (
-            values.join(ranges, list(keys))
-            .groupBy(*keys, cell.alias("_cell"))
-            .agg(F.sum(rows).alias("_rows"), F.min(value).alias("_min"), F.max(value).alias("_max"))
-            .withColumns({"_through": F.sum(rows).over(group.orderBy("_cell")), "_total": F.sum(rows).over(group)})
-        )
-        narrowed = histogram.where(holds_a_middle_rank).groupBy(*keys).agg(
+    return (
+        values.groupBy(*keys, cell.alias("_cell"))
+        .agg(F.sum(rows).alias("_rows"), F.min("_value").alias("_min"), F.max("_value").alias("_max"))
+        .withColumn("_is_middle", (2 * through >= total) & (2 * (through - rows) <= total))
+        .where("_is_middle")
+        .groupBy(*keys)
+        .agg(
             F.least(*inner_ends).alias("_low"),
             F.greatest(*inner_ends).alias("_high"),
             (is_one_full_cell & (F.min("_min") < F.max("_max"))).alias("_crowded"),
         )
-        ranges = materialise(narrowed, "ranges")
-        if ranges.where("_crowded").isEmpty():
-            return ranges.drop("_crowded")
+    )

@@ -41,6 +41,13 @@ class CurrentListings:
         months = distinct_dates(known.select("month").union(arrived), "month")
         self.table.replace(_combine(self.table.read(months).unionByName(incoming)), months)
 
+    def merge_batches(self, batches: DataFrame, most_merges: int = 8) -> None:
+        """Merge staged batches one by one. As each merge rewrites files, the end of a long backlog goes in as one."""
+        batch_id = F.col("batch_id")
+        starts = [row.batch_id for row in batches.select(batch_id).distinct().orderBy(batch_id).take(most_merges)]
+        for start in starts:
+            self.merge(batches.where(batch_id >= start if start == starts[-1] else batch_id == start))
+
     def read(self) -> DataFrame:
         return self.table.read().select(CURRENT_LISTINGS.names)
 

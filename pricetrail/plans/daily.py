@@ -70,6 +70,8 @@ def backfill(
     """
     if "extract" in steps:
         raise ValueError("a backfill never runs the extraction")
+    if "alert" in steps and rules is None:
+        raise ValueError("the alert step needs rules")
     run = Run(workspace, [], load_date or date.today(), free_shipping_limit, None, entries, rules, raw_listings)
     run = replace(run, dates=_saved_dates(run, _in_order(steps)[0], start, end))
     run_steps(run, steps, retry=retry)
@@ -79,13 +81,17 @@ def backfill(
 def run_steps(run: Run, steps: Collection[str], run_id: str | None = None, retry: Retry = Retry()) -> list[str]:
     """Run the named steps in the job's order and return those that ran.
 
-    With a ``run_id`` each finished step leaves a mark, and a restart goes on after the last one.
+    With a ``run_id`` each finished step leaves a mark, and a restart for the same dates skips it.
     """
-    marks = run.workspace.root / "runs" / run_id if run_id else None
-    done = marks.names() if marks else []
-    due = [name for name in _in_order(steps) if run.dates and name not in done]
+    due = _in_order(steps)
+    if not run.dates:
+        return []
+    span = f"{min(run.dates)}_{max(run.dates)}"
+    marks = run.workspace.root / "runs" / run_id / span if run_id else None
+    if marks:
+        due = [name for name in due if not (marks / name).exists()]
     for name in due:
-        log.info("step %s, %s to %s", name, min(run.dates), max(run.dates))
+        log.info("step %s for %s", name, span)
         with temporary_results(run.workspace.spark):
             _attempt(name, run, retry)
         if marks:

@@ -1,7 +1,6 @@
 """Loads into the warehouse tables, and checks on what they hold."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricetrail.analytics import warehouse
 from pricetrail.functions.dates import distinct_dates
@@ -64,8 +63,7 @@ def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, staged = read_tables(spark, data_dir, "products_filtered", "staged_listings")
     current = CurrentListings(spark, scratch_folder(spark, "current-listings"))
     current.merge(stored)
-    for (batch_id,) in sorted(staged.select("batch_id").distinct().collect()):
-        current.merge(staged.where(F.col("batch_id") == batch_id))
+    current.merge_batches(staged)
     return current.read()
 
 

@@ -24,6 +24,9 @@ from pyspark.sql.types import StructType
 
 from pricetrail.sources.files import Location
 
+# What Spark calls the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class DatedTable:
     """Rows of a declared schema, in folders by ``date_column`` and then by any ``subfolders``."""
@@ -118,6 +121,8 @@ class DatedTable:
         ordered = placed.sortWithinPartitions(*self.folder_columns, *self.sort_by).select(self.schema.names)
         write = self.root / "_writes" / uuid.uuid4().hex
         ordered.write.format(self.file_format).partitionBy(*self.folder_columns).save((write / "new").path)
+        if (write / "new" / f"{self.date_column}={_NULL_FOLDER}").exists():
+            raise ValueError(f"rows for {self.root.path} have no {self.date_column}")
         return write
 
     def _commit(self, write: Location, replaced: Sequence[date], name: str | None) -> None:

@@ -88,7 +88,7 @@ class LiveAlerts(TableJob):
         history = self.figures.read(self.figures.dates(shift_date(revised[0], -self.reach), revised[-1]))
         touched = join_totals(history, products, PRODUCT, "left_semi") if is_late else history
         alerts = evaluate_rules(touched, self.rules, revised[0], revised[-1])
-        self.alerts.upsert(alerts.where(on_dates(revised)), products, revised, once=name)
+        self.alerts.upsert(alerts.where(on_dates(revised)), products.hint("rebalance"), revised, once=name)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -88,6 +88,12 @@ def test_a_restart_goes_on_after_the_last_finished_step(run, monkeypatch):
     assert len(data_files(run.workspace.alerts.root)) == len(json_lines(run.workspace.alerts.root)) == 1
 
 
+def test_a_run_id_used_for_another_date_skips_nothing(run, monkeypatch):
+    monkeypatch.setitem(STEPS, "export", failing(times=0))
+    ran = [daily.run_steps(replace(run, dates=[day(number)]), ["export"], "nightly") for number in (1, 1, 2)]
+    assert ran == [["export"], [], ["export"]]
+
+
 def test_a_failed_step_is_tried_three_more_times(run, monkeypatch):
     monkeypatch.setitem(STEPS, "export", failing(times=3))
     assert daily.run_steps(run, ["export"], retry=AT_ONCE) == ["export"]
@@ -125,7 +131,7 @@ def test_a_backfill_runs_only_the_chosen_steps(frames, workspace):
     assert (workspace.figures.dates(), workspace.alerts.dates()) == ([day(3)], [])
 
 
-@pytest.mark.parametrize("steps", [["extract", "filter"], ["unknown"], []])
-def test_a_backfill_refuses_the_extraction_and_unknown_steps(workspace, steps):
+@pytest.mark.parametrize("steps", [["extract", "filter"], ["unknown"], [], ["filter", "alert"]])
+def test_a_backfill_refuses_the_extraction_unknown_steps_and_alerts_without_rules(workspace, steps):
     with pytest.raises(ValueError):
         daily.backfill(workspace, steps=steps)

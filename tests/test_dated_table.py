@@ -69,6 +69,12 @@ def test_a_failed_job_leaves_no_part_of_its_rows(frames, table):
     assert content(table) == [(0, "old"), (1, "old"), (2, "old")]
 
 
+def test_rows_without_a_date_are_an_error_that_leaves_the_table_usable(frames, table):
+    with pytest.raises(ValueError, match="no search_date"):
+        table.append(frames.stored(stored(), stored(search_date=None)))
+    assert content(table) == [(0, "old"), (1, "old"), (2, "old")]
+
+
 def test_a_task_that_dies_while_writing_doubles_nothing(frames, table):
     def die_on_the_first_try(batches):
         yield from batches

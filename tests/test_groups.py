@@ -19,6 +19,7 @@ def sample_groups():
         "all equal": [4.5] * 50,
         "two far halves": [1.0] * 20 + [1e12] * 20,
         "crowded middle": [1 + number * 1e-12 for number in range(100)] + [-1e15, 1e15],
+        "around zero": [-1e-9, -1e-300, -0.0, 0.0, 1e-300, 2e-300, 1e-9, 5.0],
         "with nulls": [None, 3.0, None, 1.0, 2.0, 8.0],
         "only nulls": [None] * 5,
         "alone": [7.0],

@@ -124,3 +124,9 @@ def test_merged_batches_may_come_in_any_order_and_twice(spark, frames, tmp_path,
             ("L2", day(0), day(0), "Steel kettle", 1.0, "007", 1.0, 1.0),
         ],
     )
+
+
+def test_a_long_backlog_of_batches_is_merged_completely(spark, frames, tmp_path):
+    current = CurrentListings(spark, str(tmp_path))
+    current.merge_batches(frames.staged(*(row for batch_id in range(30) for row in batch(batch_id, 0))), most_merges=2)
+    assert current.read().count() == 30
