@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.logic import holds
 from pricetrail.operators.filters import is_cheap_with_free_shipping, is_interest_free, is_new
-from pricetrail.operators.groups import aggregate_with_median, with_group_median
+from pricetrail.operators.medians import aggregate_with_median, with_group_median
 from pricetrail.schemas import SEARCH
 from pricetrail.session import materialise
 

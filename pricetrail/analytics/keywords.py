@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.keywords import matches, valid_keywords
 from pricetrail.functions.text import LETTERS, distinct_words
 from pricetrail.operators.filters import attach_entries, has_excluded_keyword, is_new
-from pricetrail.operators.groups import with_group_median
+from pricetrail.operators.medians import with_group_median
 from pricetrail.schemas import SEARCH
 
 # A price is odd outside these multiples of its search's median.

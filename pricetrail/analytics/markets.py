@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import by_date, week_start
-from pricetrail.operators.groups import aggregate_with_median, with_group_median
 from pricetrail.operators.listing_days import match_previous_date
+from pricetrail.operators.medians import aggregate_with_median, with_group_median
 from pricetrail.operators.rules import WILDCARD
 from pricetrail.schemas import PRODUCT, PRODUCT_DAY
 from pricetrail.session import materialise

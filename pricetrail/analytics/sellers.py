@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import week_start
-from pricetrail.operators.groups import aggregate_with_median, with_group_median
+from pricetrail.operators.medians import aggregate_with_median, with_group_median
 from pricetrail.schemas import PRODUCT, PRODUCT_DAY
 from pricetrail.session import materialise
 

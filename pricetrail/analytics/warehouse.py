@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import distinct_dates, on_dates
 from pricetrail.functions.logic import holds
 from pricetrail.operators.figures import daily_figures, daily_totals
-from pricetrail.operators.groups import aggregate_with_median
+from pricetrail.operators.medians import aggregate_with_median
 from pricetrail.schemas import METRICS, PRODUCT_DAY
 
 # Stored and recomputed figures agree if they differ by less than this.

@@ -45,7 +45,12 @@ OPTIONS = {
     "--start": {"type": date.fromisoformat, "help": "first date (default: the earliest saved)"},
     "--end": {"type": date.fromisoformat, "help": "last date (default: the latest saved)"},
     "--load-date": {"type": date.fromisoformat, "help": "date stamped on new rows (default: today)"},
-    "--steps": {"nargs": "+", "choices": list(STEPS)[1:], "default": daily.BACKFILL_STEPS},
+    "--steps": {
+        "nargs": "+",
+        "choices": [name for name in STEPS if name != "extract"],
+        "default": daily.BACKFILL_STEPS,
+        "help": "default: all but export and message",
+    },
     "--free-shipping-limit": {"type": float, "default": FREE_SHIPPING_LIMIT, "help": "default: %(default)s"},
     "--run-id": {"help": "a run started again under the same id skips its finished steps"},
     "--no-export": {"action": "store_true", "help": "write no folder per product"},

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.text import distinct_words, fold
 from pricetrail.operators.filters import is_new
-from pricetrail.operators.groups import aggregate_with_median, join_totals, with_group_median
+from pricetrail.operators.groups import join_totals
+from pricetrail.operators.medians import aggregate_with_median, with_group_median
 from pricetrail.session import materialise
 
 # A marker must be used by this many sellers, and by a share of a search's offers in this range.

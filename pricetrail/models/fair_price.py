@@ -14,7 +14,8 @@ from pricetrail.functions.dates import date_literal
 from pricetrail.functions.prices import clamp
 from pricetrail.functions.text import fold, words
 from pricetrail.models.features import neighbouring_words, token, with_features
-from pricetrail.operators.groups import aggregate_with_median, join_totals, with_group_median
+from pricetrail.operators.groups import join_totals
+from pricetrail.operators.medians import aggregate_with_median, with_group_median
 from pricetrail.session import materialise
 
 OFFER = ["item_id", "listing_id"]

@@ -11,7 +11,7 @@ from pricetrail.functions.dates import date_literal
 from pricetrail.functions.prices import clamp
 from pricetrail.functions.text import distinct_words, fold, words
 from pricetrail.models.features import token, with_features
-from pricetrail.operators.groups import with_group_median
+from pricetrail.operators.medians import with_group_median
 
 KINDS = ("single", "bundle", "accessory", "unrelated")
 RESULT = ["item_id", "listing_id"]

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.filters import is_new
-from pricetrail.operators.groups import aggregate_with_median, by_group_size
+from pricetrail.operators.groups import by_group_size
+from pricetrail.operators.medians import aggregate_with_median
 from pricetrail.session import materialise
 
 # The tiers start at a fifth of the median price, at the median, and at three times it.

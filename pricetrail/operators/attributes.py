@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.extraction import HTTP_OK, page_results
-from pricetrail.operators.groups import aggregate_with_median
+from pricetrail.operators.medians import aggregate_with_median
 from pricetrail.session import materialise
 
 

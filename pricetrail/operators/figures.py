@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.groups import aggregate_with_median, in_oversized_group
+from pricetrail.operators.groups import in_oversized_group
+from pricetrail.operators.medians import aggregate_with_median
 from pricetrail.schemas import DAILY_FIGURES, METRICS, PRODUCT, PRODUCT_DAY
 from pricetrail.session import materialise
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.keywords import compile_exclusions, is_excluded, valid_keywords
 from pricetrail.functions.logic import holds
 from pricetrail.functions.prices import is_outlier
-from pricetrail.operators.groups import with_group_median
+from pricetrail.operators.medians import with_group_median
 from pricetrail.schemas import ENTRY_LABELS, FILTERED_LISTINGS, LISTING, SEARCH
 from pricetrail.session import materialise, spread
 from pricetrail.sources.snapshots import flatten_snapshots

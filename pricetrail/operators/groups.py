@@ -1,9 +1,8 @@
-"""Exact statistics and numbering per group that hold up when one group has most of the rows.
+"""Totals, numbering and algorithms per group that hold up when one group has most of the rows.
 
-Spark's ``median`` keeps all distinct values of a group in one task, and a window sends all its rows
-to one. That is the fastest way for ordinary groups, so each function here first looks for groups
-above `group_limit` and gives only those a distributed route, with the same result. Keys must not
-be null.
+A window sends all rows of a group to one task. That is the fastest way for ordinary groups, so each
+function here first looks for groups above `group_limit` and gives only those a distributed route,
+with the same result. Keys must not be null.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,14 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.prices import sorted_median
 from pricetrail.session import materialise
 
 GROUP_LIMIT_SETTING = "spark.pricetrail.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 250_000
 
 _MOST_LISTED_GROUPS = 10_000
-_HISTOGRAM_CELLS = 1024
 
 # A value with its count takes a fraction of the room of a row, so a task can hold this many times more.
 _VALUES_PER_ROW = 8
@@ -63,60 +60,6 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], oversized: Column |
     return rows.where(~oversized).withColumns(windowed).unionByName(join_totals(heavy, summed, keys))
 
 
-def aggregate_with_median(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    name: str,
-    *aggregates: Column,
-    weight: str | None = None,
-    superset: DataFrame | None = None,
-) -> DataFrame:
-    """One row per group with the exact median of ``value`` as ``name``, and other ``aggregates``.
-
-    ``weight`` names a column that says how many rows a row stands for. ``superset`` is a frame
-    that is cheaper to scan and has at least as many rows per group, such as the input of a costly
-    filter. It serves only to look for oversized groups, by those of the keys that it has.
-    """
-    oversized = _probe(rows, keys, superset)
-    ordinary = F.col(value) if oversized is None else F.when(~oversized, F.col(value))
-    if weight:
-        median = F.percentile(ordinary, 0.5, F.col(weight))
-    else:
-        median = sorted_median(F.sort_array(F.collect_list(ordinary)))
-    totals = rows.groupBy(*keys).agg(median.alias(name), *aggregates)
-    if oversized is None:
-        return totals
-
-    heavy = materialise(rows.where(oversized).select(*keys, value, *filter(None, [weight])), "heavy-groups")
-    medians = _distributed_median(heavy, keys, value, "_median", weight=weight)
-    return totals.join(medians, list(keys), "left").withColumn(name, F.coalesce(name, "_median")).drop("_median")
-
-
-def with_group_median(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    name: str,
-    superset: DataFrame | None = None,
-    **aggregates: Column,
-) -> DataFrame:
-    """Every row with its group's exact median of ``value`` as ``name``, and other ``aggregates``.
-
-    Ordinary groups take one window. Oversized ones are aggregated and joined back instead.
-    """
-    oversized = _probe(rows, keys, superset)
-    group = Window.partitionBy(*keys)
-    windowed = {column: total.over(group) for column, total in {name: F.median(value), **aggregates}.items()}
-    if oversized is None:
-        return rows.withColumns(windowed)
-
-    heavy = materialise(rows.where(oversized), "heavy-groups")
-    others = [total.alias(column) for column, total in aggregates.items()]
-    totals = materialise(_distributed_median(heavy, keys, value, name, *others), "heavy-totals")
-    return rows.where(~oversized).withColumns(windowed).unionByName(heavy.join(totals, list(keys)))
-
-
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], position: str, size: str, weight: str | None = None
 ) -> DataFrame:
@@ -167,64 +110,3 @@ def by_group_size(
         return in_tasks(ordinary.where(~oversized).unionByName(reduced))
     fitting = ordinary.where(~oversized).unionByName(reduced.where(~still_oversized))
     return in_tasks(fitting).unionByName(across_tasks(reduced.where(still_oversized)))
-
-
-def _probe(rows: DataFrame, keys: Sequence[str], superset: DataFrame | None) -> Column | None:
-    scanned = rows if superset is None else superset
-    return in_oversized_group(scanned, [key for key in keys if key in scanned.columns])
-
-
-def _distributed_median(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, *aggregates: Column, weight: str | None = None
-) -> DataFrame:
-    """Like `aggregate_with_median` for groups of any size. It scans ``rows`` a few times and shuffles none.
-
-    Clamping values into a range that holds both middle ones leaves the median as it is, and leaves
-    only the values inside that range to be told apart.
-    """
-    number, frequency = F.col(value), F.col(weight) if weight else F.lit(1)
-    values = rows.where(number.isNotNull()).select(*keys, number.alias("_value"), frequency.alias("_rows"))
-    clamped = F.when(number.isNotNull(), F.greatest("_low", F.least("_high", number)))
-    ranged = rows.join(_middle_ranges(values, keys), list(keys), "left")
-    return ranged.groupBy(*keys).agg(F.percentile(clamped, 0.5, frequency).alias(name), *aggregates)
-
-
-def _middle_ranges(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group a range ``_low`` to ``_high`` that holds its middle values and few others.
-
-    The first histogram has logarithmic cells, which suit prices of any size. While a middle cell is
-    crowded it is cut into even cells. Its two ends never share one, so it shrinks with every pass.
-    """
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    logarithmic_cell = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _HISTOGRAM_CELLS)
-    even_cell = (
-        F.when(value < low, -1)
-        .when(value > high, _HISTOGRAM_CELLS + 1)
-        .when(value == high, _HISTOGRAM_CELLS)
-        .otherwise(F.floor((value - low) / (high - low) * _HISTOGRAM_CELLS))
-    )
-    ranges = materialise(_middle_cells(values, keys, logarithmic_cell), "ranges")
-    while not ranges.where("_crowded").isEmpty():
-        ranges = materialise(_middle_cells(values.join(ranges, list(keys)), keys, even_cell), "ranges")
-    return ranges.drop("_crowded")
-
-
-def _middle_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
-    """Draw each group's histogram and return the range of the one or two cells with its middle ranks."""
-    group, rows = Window.partitionBy(*keys), F.col("_rows")
-    through, total = F.sum(rows).over(group.orderBy("_cell")), F.sum(rows).over(group)
-    # With the middle ranks in two cells, these are the two middle values themselves.
-    inner_ends = [F.min("_max"), F.max("_min")]
-    is_one_full_cell = (F.count("*") == 1) & (F.sum(rows) > group_limit(values.sparkSession))
-    return (
-        values.groupBy(*keys, cell.alias("_cell"))
-        .agg(F.sum(rows).alias("_rows"), F.min("_value").alias("_min"), F.max("_value").alias("_max"))
-        .withColumn("_is_middle", (2 * through >= total) & (2 * (through - rows) <= total))
-        .where("_is_middle")
-        .groupBy(*keys)
-        .agg(
-            F.least(*inner_ends).alias("_low"),
-            F.greatest(*inner_ends).alias("_high"),
-            (is_one_full_cell & (F.min("_min") < F.max("_max"))).alias("_crowded"),
-        )
-    )

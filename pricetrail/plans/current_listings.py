@@ -32,14 +32,14 @@ class CurrentListings:
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new listings and update the known ones. Rows without id or price are left out."""
-        incoming = _combine(_as_states(batch.dropna(subset=["listing_id", "price"])))
+        incoming = _as_states(batch.dropna(subset=["listing_id", "price"]))
         if not self.table.dates():
-            self.table.append(incoming)
+            self.table.append(_combine(incoming))
             return
-        known = self.table.read().join(incoming, "listing_id", "left_semi")
+        known = self.table.read().join(incoming.select("listing_id").distinct(), "listing_id", "left_semi")
         arrived = batch.select(F.trunc("search_date", "month").alias("month"))
         months = distinct_dates(known.select("month").union(arrived), "month")
-        self.table.replace(_combine(self.table.read(months).unionByName(incoming)), months)
+        self.table.replace(_combine(self.table.read(months).drop("month").unionByName(incoming)), months)
 
     def merge_batches(self, batches: DataFrame, most_merges: int = 8) -> None:
         """Merge staged batches one by one. As each merge rewrites files, the end of a long backlog goes in as one."""
@@ -54,7 +54,8 @@ class CurrentListings:
 
 def _as_states(listings: DataFrame) -> DataFrame:
     day, price = F.col("search_date"), F.col("price")
-    return listings.withColumns({"first_seen": day, "last_seen": day, "lowest_price": price, "highest_price": price})
+    extremes = {"first_seen": day, "last_seen": day, "lowest_price": price, "highest_price": price}
+    return listings.withColumns(extremes).select(CURRENT_LISTINGS.names)
 
 
 def _combine(states: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail import schemas
-from pricetrail.schemas import ENTRY_LABELS, PRODUCT, TEXT, extended
+from pricetrail.schemas import PRODUCT, TEXT, extended
 from pricetrail.session import apply_job_settings, scratch_folder
 from pricetrail.sources.dated_table import DatedTable
 from pricetrail.sources.files import Location
@@ -27,7 +27,9 @@ class Workspace:
         self.root = Location(spark, root)
         path = self.root.path
 
-        self.listings = DatedTable(spark, f"{path}/products_filtered", schemas.PRODUCTS_FILTERED, sort_by=ENTRY_LABELS)
+        self.listings = DatedTable(
+            spark, f"{path}/products_filtered", schemas.PRODUCTS_FILTERED, sort_by=["search_terms"]
+        )
         self.figures = DatedTable(spark, f"{path}/price_analysis", schemas.PRICE_ANALYSIS, sort_by=PRODUCT)
 
         self.snapshots = snapshot_table(spark, f"{path}/snapshots")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import distinct_dates, on_dates, shift_date
 from pricetrail.operators.alerts import evaluate_rules
-from pricetrail.operators.groups import aggregate_with_median, join_totals
+from pricetrail.operators.groups import join_totals
+from pricetrail.operators.medians import aggregate_with_median
 from pricetrail.operators.rules import longest_period
 from pricetrail.schemas import (
     ALERTS,

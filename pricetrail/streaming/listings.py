@@ -115,7 +115,8 @@ class PriceChanges(TableJob):
         reopened = self.steps.dates(start)
         known = self.steps.read(reopened).select("listing_id", "previous_date", "previous_price").toDF(*batch.columns)
         history = by_date("listing_id")
-        steps = daily_lows(known.unionByName(batch)).select(
+        # Both have one row per listing and date, so one shuffle by listing is safe and serves the window too.
+        steps = daily_lows(known.unionByName(batch).repartition("listing_id")).select(
             "listing_id",
             F.col("search_date").alias("previous_date"),
             F.col("price").alias("previous_price"),

@@ -7,7 +7,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from pricetrail.operators import groups
+from pricetrail.operators import groups, medians
 from tests.comparing import assert_same_rows, column
 
 
@@ -38,19 +38,19 @@ def rows(frames):
 
 
 def test_median_per_group(rows, both_routes):
-    found = groups.aggregate_with_median(rows, ["key"], "value", "median", F.count("*").alias("size"))
+    found = medians.aggregate_with_median(rows, ["key"], "value", "median", F.count("*").alias("size"))
     expected = [(key, plain_median(values), len(values)) for key, values in sample_groups().items()]
     assert_same_rows(found.select("key", "median", "size"), expected, tolerance=1e-15)
 
 
 def test_weighted_median_equals_that_of_the_repeated_rows(rows, both_routes):
     counted = rows.groupBy("key", "value").agg(F.count("*").alias("copies"))
-    found = groups.aggregate_with_median(counted, ["key"], "value", "median", weight="copies")
+    found = medians.aggregate_with_median(counted, ["key"], "value", "median", weight="copies")
     assert_same_rows(found, [(key, plain_median(values)) for key, values in sample_groups().items()], tolerance=1e-15)
 
 
 def test_every_row_gets_the_median_of_its_group(rows, both_routes):
-    found = groups.with_group_median(rows, ["key"], "value", "median", size=F.count("*"))
+    found = medians.with_group_median(rows, ["key"], "value", "median", size=F.count("*"))
     expected = [
         (key, value, plain_median(values), len(values)) for key, values in sample_groups().items() for value in values
     ]

@@ -1,6 +1,8 @@
 """Every ready-made query against its plain statement in SQL, on sample, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +11,8 @@ from pricetrail.queries.catalog import QUERIES
 from pricetrail.queries.sql import has_statement
 from tests.comparing import assert_matches_sql
 
+CATALOGUE = Path(__file__).parents[1] / "docs" / "queries.md"
+
 STATED = [name for name in QUERIES if has_statement(name)]
 
 # The queries with a second route for groups that are too large for one task.
@@ -45,7 +49,7 @@ def result_of(request, spark, tables):
         session.conf.set(key, value)
     selected = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
     with ThreadPoolExecutor(4) as pool:
-        running = {name: pool.submit(QUERIES[name], session, tables) for name in selected}
+        running = {name: pool.submit(QUERIES[name], session, tables) for name in dict.fromkeys(selected)}
         yield lambda name: running[name].result()
         pool.shutdown(cancel_futures=True)
 
@@ -93,3 +97,7 @@ class TestOnEmptyTables:
             assert [row.alerts for row in rows] == [0] * 60
         else:
             assert rows == []
+
+    def test_columns_are_as_documented(self, result_of, name):
+        section = CATALOGUE.read_text(encoding="utf-8").split(f"### {name}\n")[1].split("##")[0]
+        assert result_of(name).dtypes == re.findall(r"`(\w+)` (\w+)", section.split("Returns:")[1])
