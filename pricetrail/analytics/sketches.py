@@ -14,8 +14,11 @@ QUANTILE_ACCURACY = 1000
 # 2**14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
-# With this many counters a seller's count is off by less than 0.05% of the week's rows.
-SELLER_COUNTERS = 10_000
+# With this many counters a seller's count is off by less than 0.1% of the week's rows.
+SELLER_COUNTERS = 3000
+
+# A week is a single key, so its sketches are merged in two stages, those of this many splits first.
+_SPLITS_PER_MERGE = 256
 
 
 def approx_price_quantiles(listings: DataFrame) -> DataFrame:
@@ -54,11 +57,17 @@ def approx_dominant_sellers(listings: DataFrame, min_share: float = 0.01) -> Dat
 
     The frequent-items sketch never counts too few, so no such seller is missed.
     """
-    leaders = F.call_function("approx_top_k", "seller_id", F.lit(round(2 / min_share)), F.lit(SELLER_COUNTERS))
+    sketch = F.call_function("approx_top_k_accumulate", "seller_id", F.lit(SELLER_COUNTERS))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(SELLER_COUNTERS))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(round(2 / min_share)))
     return (
         listings.dropna(subset="seller_id")
-        .groupBy(week_start())
-        .agg(leaders.alias("leaders"), F.count("*").alias("week_rows"))
+        .select(week_start(), "seller_id")
+        .withColumn("merge", F.floor(F.spark_partition_id() / _SPLITS_PER_MERGE))
+        .groupBy("week_start", "merge")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("week_start")
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("week_rows"))
         .select("week_start", F.inline("leaders").alias("seller_id", "seller_rows"), "week_rows")
         .where(F.col("seller_rows") / F.col("week_rows") >= min_share)
     )

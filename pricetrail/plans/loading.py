@@ -48,7 +48,7 @@ def load_dates(
     """Append the rows of those ``dates`` that ``table`` lacks; report the others as refused."""
     report = split_new_dates(table, dates)
     if report.accepted:
-        table.append(rows.where(on_dates(report.accepted)), clustered=clustered)
+        table.add_dates(rows.where(on_dates(report.accepted)), clustered=clustered)
     workspace.report("loads", table=table.root.path, **asdict(report))
     return report
 
@@ -73,7 +73,7 @@ def load_batches(workspace: Workspace, batches: DataFrame, load_date: date) -> D
     claims = claim_dates(summaries, held)
     if claims:
         accepted = good_rows(batches).where(F.col("batch_id").isin(set(claims.values())))
-        workspace.listings.append(stamped(accepted, load_date))
+        workspace.listings.add_dates(stamped(accepted, load_date))
     decisions = load_decisions(summaries, held, claims)
     workspace.report_rows("batch_loads", decisions)
     return decisions

@@ -25,8 +25,6 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Weigh a table by its size in memory rather than on disk when deciding whether to broadcast it.
     "spark.sql.sources.fileCompressionFactor": "5",
-    # A few rows can still mean many files to write, or long windows. This affects small shuffles only.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # Streaming state has a record per offer, more than the executors' heaps can hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,10 +32,13 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On one machine a stage is a single wave of tasks, which smaller ones even out, and no job lists folders faster.
+# Spark's defaults suit a cluster. One machine has few cores, which small tasks keep evenly busy.
 ONE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8MB",
+    # Listing a table's folders takes less time than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }

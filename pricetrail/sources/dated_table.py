@@ -15,7 +15,7 @@ used by one job at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,10 @@ from pricetrail.sources.files import Location
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+class DateTakenError(RuntimeError):
+    """A date came into the table while a load that was to bring it was running."""
+
+
 class DatedTable:
     """Rows of a declared schema, in folders by ``date_column`` and then by any ``subfolders``."""
 
@@ -40,6 +44,7 @@ class DatedTable:
         date_column: str = "search_date",
         subfolders: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.root = Location(spark, path)
@@ -48,6 +53,7 @@ class DatedTable:
         self.date_column = date_column
         self.folder_columns = [date_column, *subfolders]
         self.sort_by = list(sort_by)
+        self.write_options = write_options or {}
 
     def dates(self, start: date | None = None, end: date | None = None) -> list[date]:
         """The dates that the table holds, oldest first, found without reading any data."""
@@ -80,6 +86,13 @@ class DatedTable:
         if not self.has_applied(once):
             self._commit(self._stage(rows, clustered), [], once)
 
+    def add_dates(self, rows: DataFrame, *, clustered: bool = False) -> None:
+        """Append dates that the table lacks. If an overlapping run has brought one meanwhile, nothing is added."""
+        write = self._stage(rows, clustered)
+        if taken := set(self._dates_in(write / "new")).intersection(self.dates()):
+            raise DateTakenError(f"{self.root.path} already holds {min(taken)}")
+        self._commit(write, [], None)
+
     def replace(
         self,
         rows: DataFrame,
@@ -120,7 +133,8 @@ class DatedTable:
         placed = rows if clustered else rows.hint("rebalance", *self.folder_columns)
         ordered = placed.sortWithinPartitions(*self.folder_columns, *self.sort_by).select(self.schema.names)
         write = self.root / "_writes" / uuid.uuid4().hex
-        ordered.write.format(self.file_format).partitionBy(*self.folder_columns).save((write / "new").path)
+        writer = ordered.write.format(self.file_format).options(**self.write_options)
+        writer.partitionBy(*self.folder_columns).save((write / "new").path)
         if (write / "new" / f"{self.date_column}={_NULL_FOLDER}").exists():
             raise ValueError(f"rows for {self.root.path} have no {self.date_column}")
         return write

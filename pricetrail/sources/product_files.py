@@ -12,6 +12,9 @@ from pricetrail.operators.groups import in_oversized_group
 from pricetrail.schemas import FILTERED_LISTINGS, LOADABLE_LISTINGS, PRODUCT, PRODUCT_DAY, TEXT, extended
 from pricetrail.sources.dated_table import DatedTable
 
+# On a local or mounted disk Hadoop gives every file a hidden checksum file, which doubles an export's files.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class ProductExport:
     """One folder per date, category and name: the layout for people and tools that pick up a product.
@@ -21,7 +24,9 @@ class ProductExport:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = extended(LOADABLE_LISTINGS, category=TEXT, name=TEXT)
-        self.table = DatedTable(spark, path, schema, "json", subfolders=["category", "name"])
+        self.table = DatedTable(
+            spark, path, schema, "json", subfolders=["category", "name"], write_options=_NO_CHECKSUM_FILES
+        )
 
     def write(self, listings: DataFrame, dates: Iterable[date] = (), *, clustered: bool = False) -> None:
         """Replace the folders of the listings' dates and of ``dates``.

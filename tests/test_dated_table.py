@@ -7,7 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pricetrail.schemas import PRODUCTS_FILTERED
-from pricetrail.sources.dated_table import DatedTable
+from pricetrail.sources.dated_table import DatedTable, DateTakenError
 from pricetrail.sources.files import Location
 from tests.building import data_files, day, stored
 from tests.comparing import assert_same_rows
@@ -62,6 +62,12 @@ def test_a_named_write_is_applied_once(frames, table):
     assert content(table) == [(0, "first"), (1, "old"), (2, "old"), (3, "first")]
 
 
+def test_new_dates_are_not_added_if_any_of_them_is_there_by_now(frames, table):
+    with pytest.raises(DateTakenError, match="2024-01-03"):
+        table.add_dates(listings(frames, "new", 2, 3))
+    assert content(table) == [(0, "old"), (1, "old"), (2, "old")]
+
+
 def test_a_failed_job_leaves_no_part_of_its_rows(frames, table):
     title = F.when(F.col("search_date") == day(6), F.raise_error("lost")).otherwise("new")
     with pytest.raises(Exception, match="lost"):

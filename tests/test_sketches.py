@@ -32,7 +32,8 @@ def crowd(spark):
     seller = F.when(number < 100_000, "chain").when(number >= 297_000, "late").otherwise(number.cast("string"))
     fixed = {"item_id": 1, "search_date": day(0), "item_condition": "new", "product_category": "kitchen"}
     varying = {"listing_id": number.cast("string"), "price": number.cast("double"), "seller_id": seller}
-    return spark.range(300_000).withColumns(varying | {name: F.lit(value) for name, value in fixed.items()})
+    rows = spark.range(300_000, numPartitions=300)
+    return rows.withColumns(varying | {name: F.lit(value) for name, value in fixed.items()})
 
 
 def test_price_quantiles(spark, data_dir):
