@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.analytics import alert_tuning
+from pricetrail.analytics import alert_tuning, blind_spots
 from pricetrail.functions.dates import distinct_dates, latest_date
 from pricetrail.operators import alerts
 from pricetrail.plans.steps import write_alerts
@@ -41,6 +41,17 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_tuning.alert_episodes(alerts.evaluate_rules(*_figures_and_rules(spark, data_dir)))
 
 
+def suspect_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that may only reflect pages that failed or never landed."""
+    pages, entries = read_tables(spark, data_dir, "search_pages", "search_config")
+    return blind_spots.suspect_alerts(*_figures_and_rules(spark, data_dir), pages, entries)
+
+
+def silent_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured products that have no figures on the latest date, and so can raise no alert."""
+    return blind_spots.silent_products(*read_tables(spark, data_dir, "search_config", "price_analysis"))
+
+
 def rule_variations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comparison that the rules make on the latest date, also those that raise no alert."""
     figures, rules = _figures_and_rules(spark, data_dir)

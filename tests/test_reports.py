@@ -4,6 +4,7 @@ import math
 
 from pricetrail.analytics import (
     alert_tuning,
+    blind_spots,
     filter_effects,
     history,
     keywords,
@@ -188,6 +189,18 @@ class TestAlertsAndWarehouse:
         raised = evaluate_rules(figures, rules).groupBy("rule_id").count()
         assert_same_rows(raised, [(place, trial.alerts) for place, trial in enumerate(trials) if trial.alerts])
 
+    def test_products_without_figures_on_the_latest_date_are_silent(self, frames):
+        entries = frames.entries(*(entry(product_name=name) for name in ("kettle", "gone", "gone", "never", None)))
+        figures = frames.figures(figure(9, 1.0), figure(2, 1.0, product_name="gone"), figure(2, 1.0, product_name="x"))
+        silent = blind_spots.silent_products(entries, figures).drop("product_category")
+        assert_same_rows(silent, [("gone", 2, day(2), 7), ("never", 1, None, None)])
+
+    def test_an_alert_is_suspect_if_any_search_of_its_product_is_incomplete(self, frames):
+        figures, entries = frames.figures(*series({0: 1, 1: 2, 2: 4, 3: 8})), frames.entries(entry(), entry(item_id=2))
+        pages = frames.pages(page(search_date=day(1)), page(search_date=day(1), item_id=2), page(search_date=day(2)))
+        suspect = blind_spots.suspect_alerts(figures, frames.rules(rule()), pages, entries)
+        assert_same_rows(suspect.select("search_date", "searches", "incomplete_searches"), [(day(2), 2, 1)])
+
     def test_the_furthest_stage_decides_the_next_step(self, frames):
         def days(build, count):
             return [build(search_date=day(number)) for number in range(count)]
