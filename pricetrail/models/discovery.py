@@ -3,10 +3,11 @@
 A title word marks a product of its own in one of two ways. It is a *name*, such as a brand or model
 code, if its offers gather in few searches, where colours and sales talk are spread over all. Or it
 sets a price: nearly all of the search's offers with it are far *dearer*, or far *cheaper*, than usual.
-Each offer goes to its strongest marker, and the *rest* stay with the search as it is.
+Each offer goes to its strongest marker, and the *rest* stay with the search as it is. A marked product
+whose titles lack most of the search words is a *stray*, and needs a search of its own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.text import distinct_words, fold
@@ -20,15 +21,19 @@ MIN_SELLERS = 3
 MIN_SHARE = 0.001
 MAX_SHARE = 0.7
 
-# Two offers with a name meet in one search at least this many times as often as chance would have it.
+# Two sellers who use a name meet in one search at least this many times as often as chance would have it.
 NAME_CONCENTRATION = 2.0
 
 # A word sets a price if this share of its offers lie beyond this factor, on one side of the median.
 PRICE_AGREEMENT = 0.8
 PRICE_FACTOR = 1.5
 
-# Words as an exclusion keyword sees them.
+# A stray is searched for by the words that this share of its titles hold.
+COMMON_SHARE = 0.6
+
+# Words as an exclusion keyword sees them, and the parts into which a seller may cut a code such as "hg40".
 _WORD = r"(?U)\w+"
+_CODE_PART = r"\p{L}+|\p{Nd}+"
 
 _OFFER = ["item_id", "listing_id"]
 _MARKER = ["item_id", "marker"]
@@ -39,36 +44,32 @@ def discover_products(listings: DataFrame, entries: DataFrame) -> DataFrame:
     """For each entry that mixes products, one row per product; their ``offers`` add up to the entry's.
 
     A proposed entry adds the marker to the search terms, and has a keyword that keeps out the offers
-    of its siblings. ``basis`` says why the product stands apart.
+    of its siblings. ``basis`` says why the product stands apart. The category of a stray is unknown.
     """
     offers = materialise(_offers(listings, entries), "offers")
-    words = materialise(_added_words(offers, entries), "offer-words")
+    words = materialise(_added_words(offers), "offer-words")
     marked = materialise(join_totals(words, _markers(words, offers), _MARKER), "marked-offers")
     marks = marked.groupBy(*_OFFER).agg(F.max(F.struct("strength", "marker", "basis", "spelling")).alias("mark"))
-    members = offers.join(marks, _OFFER, "left").select("item_id", "mark.marker", "mark.basis", "title", "price")
-    products = aggregate_with_median(
-        members.fillna({"marker": _NO_MARKER, "basis": "rest"}),
-        [*_MARKER, "basis"],
-        "price",
-        "price_median",
-        F.count("*").alias("offers"),
-        F.min(F.struct(F.length("title"), "title"))["title"].alias("example_title"),
-        superset=offers,
-    )
+    products = materialise(_products(offers, marks), "products")
     searches = offers.groupBy("item_id").agg(F.count("*").alias("all_offers")).join(entries, "item_id")
-    marker = F.nullif("marker", F.lit(_NO_MARKER))
+    marker, is_stray = F.nullif("marker", F.lit(_NO_MARKER)), F.col("basis") == "stray"
+
+    def narrowed(label: str) -> Column:
+        return F.when(is_stray, F.col("common_words")).otherwise(F.concat_ws(" ", label, marker))
+
     return (
         products.join(_keywords(marked, marks), _MARKER, "left")
+        .join(_common_words(words, marks, products.where(is_stray)), _MARKER, "left")
         .join(searches, "item_id")
         .where(F.col("offers") < F.col("all_offers"))
         .select(
             "item_id",
             marker.alias("marker"),
             "basis",
-            F.concat_ws(" ", "search_terms", marker).alias("proposed_terms"),
+            narrowed("search_terms").alias("proposed_terms"),
             "proposed_keyword",
-            "product_category",
-            F.concat_ws(" ", "product_name", marker).alias("proposed_name"),
+            F.when(~is_stray, F.col("product_category")).alias("product_category"),
+            narrowed("product_name").alias("proposed_name"),
             "offers",
             (F.col("offers") / F.col("all_offers")).alias("offer_share"),
             "price_median",
@@ -78,7 +79,7 @@ def discover_products(listings: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _offers(listings: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each new offer of a configured search as last seen, with the ``side`` of the usual price that it is on."""
+    """Each new offer as last seen, with the words ``searched`` for and the ``side`` of the usual price it is on."""
     price, usual = F.col("price"), F.col("usual_price")
     latest = (
         listings.where(is_new() & (price > 0))
@@ -86,46 +87,86 @@ def _offers(listings: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy(*_OFFER)
         .agg(F.max(F.struct("search_date", "price", "title", "seller_id")).alias("last"))
         .select(*_OFFER, "last.*")
-        .join(entries, "item_id", "left_semi")
     )
-    side = F.when(price > usual * PRICE_FACTOR, 1).when(price < usual / PRICE_FACTOR, -1).otherwise(0)
-    measured = with_group_median(latest, ["item_id"], "price", "usual_price", listings)
-    return measured.select(*_OFFER, "seller_id", "title", "price", side.alias("side"))
+    terms = F.coalesce(fold(F.col("search_terms")), F.lit(""))
+    wanted = entries.select(
+        "item_id", distinct_words(terms, _WORD).alias("words"), distinct_words(terms, _CODE_PART).alias("parts")
+    )
+    lacking = F.array_except("parts", distinct_words(fold(F.col("title")), _CODE_PART))
+    return (
+        with_group_median(latest, ["item_id"], "price", "usual_price", listings)
+        .join(wanted, "item_id")
+        .select(
+            *_OFFER,
+            "seller_id",
+            "title",
+            price,
+            F.when(price > usual * PRICE_FACTOR, 1).when(price < usual / PRICE_FACTOR, -1).otherwise(0).alias("side"),
+            F.array_union("words", "parts").alias("searched"),
+            (2 * F.size(lacking) > F.size("parts")).alias("is_stray"),
+        )
+    )
 
 
-def _added_words(offers: DataFrame, entries: DataFrame) -> DataFrame:
+def _added_words(offers: DataFrame) -> DataFrame:
     """One row per word that a title adds to its search, as ``spelling`` and, without accents, as ``marker``."""
-    search_words = F.coalesce(distinct_words(fold(F.col("search_terms")), _WORD), F.array())
     return (
-        offers.join(entries.select("item_id", search_words.alias("searched")), "item_id")
-        .withColumn("spelling", F.explode(distinct_words(F.col("title"), _WORD)))
+        offers.select("*", F.posexplode(distinct_words(F.col("title"), _WORD)).alias("place", "spelling"))
         .withColumn("marker", fold(F.col("spelling")))
         .where((F.col("marker") != _NO_MARKER) & ~F.array_contains("searched", F.col("marker")))
-        .select(*_OFFER, "seller_id", "side", "spelling", "marker")
+        .select(*_OFFER, "seller_id", "side", "place", "spelling", "marker")
     )
 
 
 def _markers(words: DataFrame, offers: DataFrame) -> DataFrame:
     """Per entry the words that mark a product, with their ``basis`` and ``strength``."""
-    uses, size, lean = F.col("uses").cast("double"), F.col("offers"), F.col("lean")
+    uses, sellers, size, lean = F.col("uses"), F.col("sellers").cast("double"), F.col("offers"), F.col("lean")
     counts = words.groupBy(*_MARKER).agg(
         F.count("*").alias("uses"), F.count_distinct("seller_id").alias("sellers"), F.avg("side").alias("lean")
     )
     sizes = offers.groupBy("item_id").agg(F.count("*").alias("offers"))
     counts = materialise(join_totals(counts, sizes, ["item_id"]), "word-counts")
-    met = F.sum(uses * (uses - 1) / F.greatest(size - 1, F.lit(1)))
-    by_chance = F.sum(uses) * (F.sum(uses) - 1) / max(offers.count() - 1, 1)
+    met = F.sum(sellers * (sellers - 1) / F.greatest(size - 1, F.lit(1)))
+    by_chance = F.sum(sellers) * (F.sum(sellers) - 1) / max(offers.count() - 1, 1)
     names = counts.groupBy("marker").agg((met >= NAME_CONCENTRATION * by_chance).alias("is_name"))
 
     sets_price = F.abs(lean) >= PRICE_AGREEMENT
     basis = F.when(sets_price, F.when(lean > 0, "dearer").otherwise("cheaper")).when(F.col("is_name"), "name")
     # Of words that set a price together, as in "cover for" or "pack of 6", the longest says most.
     strength = F.struct(F.when(sets_price, F.length("marker")), uses, F.length("marker"))
-    frequent = counts.where((F.col("sellers") >= MIN_SELLERS) & (uses / size).between(MIN_SHARE, MAX_SHARE))
+    frequent = counts.where((sellers >= MIN_SELLERS) & (uses / size).between(MIN_SHARE, MAX_SHARE))
     markers = join_totals(frequent, names, ["marker"])
     return markers.select(*_MARKER, basis.alias("basis"), strength.alias("strength")).dropna(subset="basis")
 
 
+def _products(offers: DataFrame, marks: DataFrame) -> DataFrame:
+    members = offers.join(marks, _OFFER, "left").select("item_id", "mark.*", "is_stray", "title", "price")
+    is_stray = 2 * F.count_if("is_stray") > F.count("*")
+    return aggregate_with_median(
+        members.fillna({"marker": _NO_MARKER}),
+        _MARKER,
+        "price",
+        "price_median",
+        F.count("*").alias("offers"),
+        F.when(F.col("marker") == _NO_MARKER, "rest").when(is_stray, "stray").otherwise(F.max("basis")).alias("basis"),
+        F.min(F.struct(F.length("title"), "title"))["title"].alias("example_title"),
+        superset=offers,
+    )
+
+
+def _common_words(words: DataFrame, marks: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product, the words that most of its titles hold, in their usual order."""
+    uses = (
+        words.withColumnRenamed("marker", "word")
+        .join(marks.select(*_OFFER, "mark.marker"), _OFFER)
+        .groupBy(*_MARKER, "word")
+        .agg(F.count("*").alias("uses"), F.avg("place").alias("place"), F.max("spelling").alias("spelling"))
+    )
+    common = uses.join(products, _MARKER).where(F.col("uses") >= COMMON_SHARE * F.col("offers"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "spelling")))["spelling"]
+    return common.groupBy(*_MARKER).agg(F.array_join(in_order, " ").alias("common_words"))
+
+
 def _keywords(marked: DataFrame, marks: DataFrame) -> DataFrame:
     """Per product, a keyword for the stronger markers that its search terms would bring in as well.
 

@@ -69,7 +69,7 @@ def _comparisons(
     figures: DataFrame, rules: DataFrame, start: date | None, end: date | None, include_today: bool
 ) -> DataFrame:
     """One row per usable rule and covered figure row of the range, with its old and new value."""
-    metric, subject = F.col("alert_type"), ["rule_id", *PRODUCT]
+    metric, subject = F.col("alert_type"), ["rule_id", *PRODUCT, "lot"]
     if start is not None and start == end:
         # Only the rule's period of one date is left, so a running total is its sum.
         window = calendar_window(subject, Window.unboundedPreceding, 0 if include_today else -1)

@@ -63,7 +63,8 @@ def covering_rules(products: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per product and rule that covers it, found with an equi-join on the scope.
 
     A scope with any name matches a whole category or everything, so its products are spread over
-    many join keys and its rules, which are few, are copied to each of them.
+    many join keys and its rules are copied to each of them. Spark's size estimates miss those copies,
+    so the join is never a broadcast.
     """
     any_name = F.col("scope_name") == WILDCARD
     product_salt = F.when(any_name, F.pmod(F.hash(*PRODUCT), _WILDCARD_SPREAD)).otherwise(0)
@@ -71,7 +72,7 @@ def covering_rules(products: DataFrame, rules: DataFrame) -> DataFrame:
     return (
         with_scopes(products.select(*PRODUCT).distinct())
         .withColumn("salt", product_salt)
-        .join(scoped(rules).withColumn("salt", F.explode(rule_salts)), [*SCOPE, "salt"])
+        .join(scoped(rules).withColumn("salt", F.explode(rule_salts)).hint("merge"), [*SCOPE, "salt"])
         .select(*PRODUCT, *RULE_TERMS)
     )
 
@@ -80,13 +81,12 @@ def attach_rules(history: DataFrame, products: DataFrame, rules: DataFrame) -> D
     """The ``history`` of each of ``products``, once for every rule that covers it.
 
     Both sides grow with the products, so they are merged. That shuffles the history before the rules
-    multiply it, and later windows need no other shuffle. If a scope has too many rules for one task,
-    the rules are dealt into lots by their ids, and each lot gets a copy of the history.
+    multiply it, and a window by product and ``lot`` needs no other shuffle. A lot is a range of rule
+    ids. If a scope has too many rules for one task, each lot gets a copy of the history.
     """
-    covering = covering_rules(products, rules)
     per_lot = max(1, group_limit(rules.sparkSession) // _DAYS_PER_RULE)
+    covering = covering_rules(products, rules).withColumn("lot", F.expr(f"rule_id div {per_lot}"))
     if in_oversized_group(rules, PRODUCT, per_lot) is None:
         return history.join(covering.hint("merge"), PRODUCT)
-    dealt = covering.withColumn("lot", F.expr(f"rule_id div {per_lot}"))
-    copies = history.join(dealt.select(*PRODUCT, "lot").distinct(), PRODUCT)
-    return copies.join(dealt.hint("merge"), [*PRODUCT, "lot"]).drop("lot")
+    copies = history.join(covering.select(*PRODUCT, "lot").distinct(), PRODUCT)
+    return copies.join(covering.hint("merge"), [*PRODUCT, "lot"])

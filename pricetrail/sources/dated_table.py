@@ -87,7 +87,7 @@ class DatedTable:
             self._commit(self._stage(rows, clustered), [], once)
 
     def add_dates(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Append dates that the table lacks. If an overlapping run has brought one meanwhile, nothing is added."""
+        """Append dates that the table lacks. If an overlapping run has brought one meanwhile, add none and raise."""
         write = self._stage(rows, clustered)
         if taken := set(self._dates_in(write / "new")).intersection(self.dates()):
             raise DateTakenError(f"{self.root.path} already holds {min(taken)}")

@@ -132,9 +132,10 @@ def test_a_category_is_suggested_whenever_another_entry_has_one(frames):
     assert_same_rows(found, [(1, None), (2, "kitchen")])
 
 
-def test_a_broad_search_is_split_by_brand_and_price_but_not_by_colour(frames):
+def test_a_broad_search_is_split_by_brand_and_price_but_not_by_colour_or_spelling(frames):
     chance = Random(9)
     kinds = [(1, "lamp Zorvex", 100, 30), (1, "lamp Quillon", 120, 30), (1, "lamp shade", 10, 12)]
+    kinds += [(2, "Thing-2", 50, 8), (3, "Garden hose Brümo", 50, 12)]
     kinds += [(item_id, f"thing{item_id}", 50, 30) for item_id in range(2, 12)]
     listings = [
         raw(
@@ -151,6 +152,7 @@ def test_a_broad_search_is_split_by_brand_and_price_but_not_by_colour(frames):
     entries.append(entry(search_terms="lamp"))
     found = discovery.discover_products(frames.raw(*listings), frames.entries(*entries))
     expected = [("lamp zorvex", 30), ("lamp quillon", 30), ("lamp shade", 12)]
+    expected += [("garden hose brümo", 12), ("thing3", 30)]
     assert_same_rows(found.select("proposed_terms", "offers"), expected)
 
 
@@ -176,7 +178,12 @@ def test_the_proposed_entries_find_every_offer_of_their_search_once(spark, small
 
 def test_discovery_copes_with_odd_rows(spark, frames, odd_data):
     listings, entries = read_tables(spark, odd_data, "raw_listings", "search_config")
-    spares = (raw(listing_id=f"S{number}", title="Tapón", price=5.0, seller_id=str(number)) for number in range(4))
+    spares = [
+        raw(listing_id=f"{title} {number}", title=title, price=5.0, seller_id=str(number))
+        for title in ("Tapón steel kettle", "Válvula")
+        for number in range(4)
+    ]
     found = discovery.discover_products(listings.union(frames.raw(*spares)), entries).where("item_id = 1").collect()
-    assert ("cheaper", "steel kettle tapon", 4) in [(row.basis, row.proposed_terms, row.offers) for row in found]
+    proposals = {(row.basis, row.proposed_terms, row.offers) for row in found}
+    assert proposals >= {("cheaper", "steel kettle tapon", 4), ("stray", "válvula", 4)}
     assert sum(row.offer_share for row in found) == pytest.approx(1)

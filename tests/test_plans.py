@@ -11,7 +11,7 @@ from pricetrail.operators.figures import daily_figures
 from pricetrail.operators.filters import filter_listings
 from pricetrail.operators.groups import GROUP_LIMIT_SETTING
 from pricetrail.sources.inputs import read_table, read_tables
-from tests.building import day, entry, raw
+from tests.building import day, entry, figure, raw, rule
 
 
 @pytest.fixture
@@ -29,6 +29,10 @@ def scans(plan, table):
     return [line for line in plan.splitlines() if "FileScan" in line and table in line]
 
 
+def rows_per_task(rows):
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_the_filter_pushes_down_and_shuffles_listings_by_key_once(spark, odd_data, plan_of):
     plan = plan_of(filter_listings(*read_tables(spark, odd_data, "raw_listings", "search_config")))
     (scan,) = scans(plan, "raw_listings")
@@ -60,6 +64,15 @@ def test_the_alerts_of_all_dates_read_the_prices_once(spark, small_sample, plan_
     assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
 
 
+def test_a_crowd_of_rules_for_one_product_is_spread_without_shuffling_their_histories(frames, plan_of, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rules = frames.rules(*(rule(rule_id=rule_id, product_name="kettle") for rule_id in range(20_000)))
+    alerts = evaluate_rules(frames.figures(figure(0, 1.0), figure(1, 2.0)), rules)
+    assert "Exchange" not in plan_of(alerts).split("SortMergeJoin")[0]
+    tasks = rows_per_task(alerts)
+    assert sum(tasks) == 20_000 and max(tasks) <= 10_000
+
+
 def test_no_task_gets_a_search_that_holds_a_third_of_all_rows(spark, frames, configure, tmp_path):
     configure(GROUP_LIMIT_SETTING, 5_000)
     configure("spark.sql.shuffle.partitions", 16)
@@ -75,5 +88,5 @@ def test_no_task_gets_a_search_that_holds_a_third_of_all_rows(spark, frames, con
 
     entries = frames.entries(*(entry(item_id=item_id) for item_id in range(200)))
     survivors = filter_listings(spark.read.parquet(str(tmp_path / "raw")), entries)
-    tasks = [row["count"] for row in survivors.groupBy(F.spark_partition_id()).count().collect()]
+    tasks = rows_per_task(survivors)
     assert sum(tasks) == 90_000 and max(tasks) < 15_000
