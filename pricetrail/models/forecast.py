@@ -1,46 +1,52 @@
 """A week's forecast of each product's median price, with an 80% interval.
 
-A forecast is the median of the last few log prices, carried forward by a drift. Medians pass over
-one-day spikes and still follow a lasting jump. How many prices to take, and how far to trust a
-product's own drift over the market's, is chosen by replaying the weeks before the cutoff; the errors
+A forecast starts from the median of the last three log prices, which passes over one-day spikes and
+still follows a lasting jump, and carries it on by a drift. It is then drawn towards the medians of
+shorter and longer spans. How far is learned by replaying the weeks before the cutoff, and the errors
 of that replay give the intervals.
 """
 
+from collections.abc import Sequence
 from datetime import date
-from itertools import product
-from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import calendar_window, date_literal
+from pricetrail.functions.logic import computed_once
 from pricetrail.functions.prices import clamp, sorted_median
 from pricetrail.operators.figures import daily_median
 from pricetrail.schemas import PRODUCT
 from pricetrail.session import materialise
 
-HORIZON_DAYS = 7
+HORIZONS = range(1, 8)
 ACTIVE_DAYS = 14
 HISTORY_DAYS = 91
-REPLAYED_WEEKS = 4
 INTERVAL = (0.1, 0.9)
 
-# The interval, in log prices, while there is no history to replay.
-_DEFAULT_MARGINS = (-0.1, 0.1)
+# The days, counted from the cutoff, as of which forecasts are replayed.
+REPLAYED_DAYS = (-7, -14, -21, -28)
+
+# The numbers of last prices whose medians are taken. A forecast starts from the first.
+SPANS = (3, 1, 5, 9, 28)
 
+# Gaps between log prices, and daily drifts off the market's, count only up to this size; more is a jump.
+_LARGEST_GAP = 0.05
+_LARGEST_OWN_DRIFT = 0.01
 
-class Method(NamedTuple):
-    last_prices: int
-    own_drift_share: float
+# Keeps the weights near zero until a few dozen replayed forecasts speak for them.
+_RIDGE = 0.01
 
+# The interval, in log prices, while there is no history to replay.
+_DEFAULT_MARGINS = [-0.1, 0.1]
 
-# The first one is used while there is no history to replay.
-METHODS = [Method(*choice) for choice in product((5, 1, 3, 9), (0.0, 0.5, 1.0))]
+_SIGNALS = ["constant", "weekly_drift", *(f"gap_{span}" for span in SPANS[1:])]
 
 
 def forecast_prices(figures: DataFrame, cutoff: date | None) -> DataFrame:
     """Seven days after ``cutoff`` for each product seen in the fortnight up to it. Later rows aren't read."""
-    days = _log_prices(figures, cutoff).where(F.col("day").between(1 - HISTORY_DAYS, 0))
+    days = _log_prices(figures.where(F.col("search_date") <= date_literal(cutoff)), cutoff)
     week_before = F.max("level").over(calendar_window(PRODUCT, -7, -7))
     days = days.withColumn("drift", (F.col("level") - week_before) / 7)
     history = F.sort_array(F.collect_list(F.struct("day", "level", "drift")), asc=False)
@@ -48,17 +54,17 @@ def forecast_prices(figures: DataFrame, cutoff: date | None) -> DataFrame:
     drifts = histories.select(F.explode("history.drift").alias("drift"))
     market_drift = (drifts.agg(_quantiles(7 * F.col("drift"), 0.5)).first()[0] or 0.0) / 7
 
-    origins = [-HORIZON_DAYS * week for week in range(1, REPLAYED_WEEKS + 1)]
-    method, margins = _best_method(_forecasts(histories, origins, METHODS, market_drift))
-    level, place = F.col("forecasts")[0], F.col("horizon_days") - 1
-    below, above = (F.lit(list(side))[place] for side in zip(*margins))
-    return _forecasts(histories, [0], [method], market_drift).select(
+    replay = materialise(_situations(histories, REPLAYED_DAYS, market_drift).dropna(subset="actual"), "replay")
+    level = F.col("start") + _learned_correction(replay)
+    errors = replay.groupBy("horizon_days").agg(_quantiles(F.col("actual") - level, list(INTERVAL)))
+    margins = _for_horizon(dict(errors.collect()), _DEFAULT_MARGINS)
+    return _situations(histories, [0], market_drift).select(
         *PRODUCT,
         F.date_add(date_literal(cutoff), "horizon_days").alias("forecast_date"),
         "horizon_days",
         F.exp(level).alias("forecast"),
-        F.exp(level + F.least(below, F.lit(0.0))).alias("lower_price"),
-        F.exp(level + F.greatest(above, F.lit(0.0))).alias("upper_price"),
+        F.exp(level + F.least(margins[0], F.lit(0.0))).alias("lower_price"),
+        F.exp(level + F.greatest(margins[1], F.lit(0.0))).alias("upper_price"),
     )
 
 
@@ -88,42 +94,49 @@ def _log_prices(figures: DataFrame, cutoff: date | None) -> DataFrame:
     )
 
 
-def _forecasts(histories: DataFrame, origins: list[int], methods: list[Method], market_drift: float) -> DataFrame:
-    """Per product, origin and horizon the ``forecasts`` of the methods, from what was known at the origin."""
-    origin, horizon = F.col("origin"), F.col("horizon_days")
-    own_drift = sorted_median(F.sort_array(F.array_compact("known.drift")))
-
-    def line(last_prices: Column, own_share: Column) -> Column:
-        drift = market_drift + own_share * (F.col("own_drift") - market_drift)
-        carried = F.transform(F.slice("known", 1, last_prices), lambda past: past.level + drift * (origin - past.day))
-        return F.struct(sorted_median(F.sort_array(carried)).alias("level"), drift.alias("drift"))
-
+def _situations(histories: DataFrame, origins: Sequence[int], market_drift: float) -> DataFrame:
+    """Per product, origin and horizon: the ``start`` and signals known at the origin, and the ``actual`` outcome."""
+    origin, horizon, drift, medians = map(F.col, ("origin", "horizon_days", "drift", "medians"))
+    departures = F.transform(F.array_compact("known.drift"), lambda own: clamp(own - market_drift, _LARGEST_OWN_DRIFT))
+    mean_departure = F.aggregate(departures, F.lit(0.0), lambda total, one: total + one) / F.size("known")
+    carried = F.transform(F.slice("known", 1, max(SPANS)), lambda past: past.level + drift * (origin - past.day))
+    spans = F.transform(F.lit(list(SPANS)), lambda span: F.sort_array(F.slice("carried", 1, span)))
+    gaps = [clamp(medians[place] - medians[0], _LARGEST_GAP) for place in range(1, len(SPANS))]
     return (
-        histories.withColumn("origin", F.explode(F.lit(origins)))
-        .withColumn("known", F.filter("history", lambda past: past.day <= origin))
+        histories.withColumn("origin", F.explode(F.lit(list(origins))))
+        .withColumn("known", computed_once(F.filter("history", lambda past: past.day <= origin)))
         .where(F.get("known.day", 0) > origin - ACTIVE_DAYS)
-        .withColumn("own_drift", F.coalesce(own_drift, F.lit(market_drift)))
-        .withColumn("lines", F.zip_with(*(F.lit(list(choices)) for choices in zip(*methods)), line))
-        .withColumn("horizon_days", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
-        .withColumn("forecasts", F.transform("lines", lambda fit: fit.level + fit.drift * horizon))
+        # A product's own drift is noisy, so it counts for half.
+        .withColumn("drift", computed_once(market_drift + mean_departure / 2))
+        .withColumn("carried", computed_once(carried))
+        .withColumn("medians", F.transform(spans, sorted_median))
+        .withColumn("levels", F.map_from_arrays("history.day", "history.level"))
+        .withColumn("horizon_days", F.explode(F.lit(list(HORIZONS))))
+        .select(
+            *PRODUCT,
+            horizon,
+            (medians[0] + drift * horizon).alias("start"),
+            *(signal.alias(name) for signal, name in zip([F.lit(1.0), 7 * drift, *gaps], _SIGNALS)),
+            F.col("levels")[origin + horizon].alias("actual"),
+        )
     )
 
 
-def _best_method(replay: DataFrame) -> tuple[Method, list[tuple[float, float]]]:
-    """The method with the least error in the replay, and its interval for each horizon."""
-    actual = F.map_from_arrays("history.day", "history.level")[F.col("origin") + F.col("horizon_days")]
-    error = F.col("actual") - F.col("forecast")
-    scores = (
-        replay.select("horizon_days", "forecasts", actual.alias("actual"))
-        .dropna(subset="actual")
-        .select("horizon_days", "actual", F.posexplode("forecasts").alias("method", "forecast"))
-        .groupBy("method", "horizon_days")
-        .agg(F.round(F.avg(F.abs(error)), 9).alias("loss"), _quantiles(error, list(INTERVAL)).alias("margins"))
-        .collect()
-    )
-    best = min(range(len(METHODS)), key=lambda method: sum(sorted(row.loss for row in scores if row.method == method)))
-    margins = {row.horizon_days: tuple(row.margins) for row in scores if row.method == best}
-    return METHODS[best], [margins.get(horizon, _DEFAULT_MARGINS) for horizon in range(1, HORIZON_DAYS + 1)]
+def _learned_correction(replay: DataFrame) -> Column:
+    """The weighted signals, by a ridge regression per horizon. One aggregate gives all its normal equations."""
+    signals = [F.col(name) for name in _SIGNALS]
+    miss = clamp(F.col("actual") - F.col("start"), _LARGEST_GAP)
+    equations = F.array(*(F.array(*(F.sum(one * other) for other in [*signals, miss])) for one in signals))
+    fitted = {}
+    for horizon, sums in replay.groupBy("horizon_days").agg(equations).collect():
+        system = np.array(sums)
+        fitted[horizon] = np.linalg.solve(system[:, :-1] + _RIDGE * np.eye(len(signals)), system[:, -1]).tolist()
+    weights = _for_horizon(fitted, [0.0] * len(signals))
+    return sum(weights[place] * signal for place, signal in enumerate(signals))
+
+
+def _for_horizon(values: dict[int, list[float]], default: list[float]) -> Column:
+    return F.lit([values.get(horizon, default) for horizon in HORIZONS])[F.col("horizon_days") - 1]
 
 
 def _quantiles(log_change: Column, shares: float | list[float]) -> Column:

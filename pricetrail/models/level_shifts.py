@@ -12,6 +12,8 @@ from pricetrail.schemas import PRODUCT
 # What a further segment must save in squared log prices to be worth opening.
 SEGMENT_COST = 0.05
 
+_SERIES_AT_ONCE = 256
+
 
 def price_level_shifts(figures: DataFrame, segment_cost: float = SEGMENT_COST) -> DataFrame:
     """Each product's dates cut into the segments of least total cost, with each one's ``price_level``.
@@ -42,7 +44,15 @@ def price_level_shifts(figures: DataFrame, segment_cost: float = SEGMENT_COST) -
 
 
 def _best_segments(series: pa.Array, segment_cost: float) -> pa.Array:
-    """Solve a batch of series side by side, padded to one length; a prefix doesn't see the padding."""
+    """Solve a batch in small sets of similar length, so that one long history doesn't pad all the others."""
+    by_length = np.argsort(pc.list_value_length(series).to_numpy())
+    sets = np.array_split(by_length, len(series) // _SERIES_AT_ONCE + 1)
+    solved = pa.concat_arrays([_solve_together(series.take(members), segment_cost) for members in sets])
+    return solved.take(np.argsort(by_length))
+
+
+def _solve_together(series: pa.Array, segment_cost: float) -> pa.Array:
+    """Solve series side by side, padded to one length; a prefix doesn't see the padding."""
     lengths = pc.list_value_length(series).to_numpy()
     longest = lengths.max(initial=1)
     values = np.zeros((len(lengths), longest))

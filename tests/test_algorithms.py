@@ -12,13 +12,14 @@ from pyspark.sql import Row
 from pricetrail.analytics.converged_outliers import converged_outlier_filter
 from pricetrail.analytics.relisting import relisted_offers
 from pricetrail.analytics.searches import search_overlap
+from pricetrail.models.level_shifts import price_level_shifts
 from pricetrail.models.tiers import price_tiers
 from pricetrail.operators.graph import connected_components
 from pricetrail.operators.groups import GROUP_LIMIT_SETTING
 from pricetrail.queries import filters, markets, models
 from tests import brute_force
 from tests.brute_force import grouped, product
-from tests.building import day, entry, raw, stored, table_rows
+from tests.building import day, entry, figure, raw, stored, table_rows
 from tests.comparing import assert_same_rows
 
 
@@ -81,6 +82,17 @@ def test_price_levels_are_the_cheapest_split(spark, data_dir):
         assert cost == pytest.approx(brute_force.least_split_cost(list(levels.values())), rel=0, abs=1e-9)
 
 
+def test_each_of_many_histories_of_different_lengths_gets_its_own_shift(frames):
+    lengths = {str(number): (1 + number % 7, 1 + number % 11) for number in range(1500)}
+    figures = [
+        figure(number, 10.0 if number < before else 30.0, product_name=name)
+        for name, (before, after) in lengths.items()
+        for number in range(before + after)
+    ]
+    found = price_level_shifts(frames.figures(*figures)).select("product_name", "segment_days", "price_level")
+    assert_same_rows(found, [(name, *segment) for name in lengths for segment in zip(lengths[name], (10.0, 30.0))])
+
+
 def test_seller_markups_are_the_least_squares_solution(spark, data_dir):
     expected = brute_force.seller_markups(table_rows(data_dir, "products_filtered"))
     assert_same_rows(models.seller_markups(spark, data_dir), expected, tolerance=1e-8)

@@ -11,6 +11,7 @@ from statistics import fmean, median
 import pytest
 from pyspark.sql import functions as F
 
+from pricetrail.functions.dates import latest_date
 from pricetrail.models import categories, discovery, fair_price, forecast, listing_kind
 from pricetrail.queries import models
 from pricetrail.sources.inputs import read_table, read_tables
@@ -102,6 +103,14 @@ def test_forecasts_beat_the_last_price_and_their_intervals_hold(spark, large_sam
     assert 0.7 <= fmean(row.lower_price <= value <= row.upper_price for row, value in tests) <= 0.9
 
 
+@pytest.mark.parametrize("weeks_back", [2, 4])
+def test_forecasts_also_beat_the_last_price_in_earlier_weeks(spark, large_sample, weeks_back):
+    figures = read_table(spark, large_sample, "price_analysis")
+    cutoff = latest_date(figures) - timedelta(weeks=weeks_back)
+    errors = forecast.held_out_errors(forecast.forecast_prices(figures, cutoff), figures, cutoff).first()
+    assert errors.model_error <= 0.95 * errors.baseline_error and 0.7 <= errors.coverage <= 0.9
+
+
 def test_forecasts_lie_in_their_interval_and_ignore_later_rows(spark, odd_data):
     figures, cutoff = read_table(spark, odd_data, "price_analysis"), day(45)
     found = forecast.forecast_prices(figures, cutoff).collect()
