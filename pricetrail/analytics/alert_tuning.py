@@ -60,33 +60,32 @@ def threshold_backtest(
 ) -> DataFrame:
     """For every metric, period and threshold: the alerts it would have raised, on how many products and dates.
 
-    Each figure row tries the whole grid in its columns. Summing those per product and per date
-    gives the distinct counts too, so the rows are never multiplied by the grid.
+    Changes below all thresholds leave at once. Counting the others per product and per date gives the
+    distinct counts too, so only totals are shuffled.
     """
     grid = [(metric, period, threshold) for metric in METRICS for period in periods for threshold in thresholds]
-    changes = {
-        f"{metric}_{period}": variation(F.col("averages")[place][f"avg_{metric}"], F.col(f"price_{metric}"))
+    changes = (
+        variation(F.col("averages")[place][f"avg_{metric}"], F.col(f"price_{metric}"))
         for metric in METRICS
-        for place, period in enumerate(periods)
-    }
-    counts = F.array(*(F.count_if(exceeds(F.col(f"{metric}_{period}"), limit)) for metric, period, limit in grid))
+        for place in range(len(periods))
+    )
+    change, alerts, is_date = F.col("change"), F.col("alerts"), F.col("search_date").isNotNull()
     margins = (
         with_history(figures, lambda totals: _with_averages(totals, periods))
-        .withColumns(changes)
-        .groupingSets([PRODUCT, ["search_date"]], *PRODUCT_DAY)
-        .agg(counts.alias("counts"), F.count("*").alias("rows"))
+        .select(*PRODUCT_DAY, F.posexplode(F.array(*changes)).alias("comparison", "change"))
+        .where(exceeds(change, min(thresholds)))
+        .groupingSets([["comparison", *PRODUCT], ["comparison", "search_date"]], "comparison", *PRODUCT_DAY)
+        .agg(F.array(*(F.count_if(exceeds(change, threshold)) for threshold in thresholds)).alias("counts"))
     )
-    is_date, alerts = F.col("search_date").isNotNull(), F.col("alerts")
-    total_alerts = F.sum(F.when(is_date, alerts))
     outcomes = (
-        margins.select("search_date", "rows", F.posexplode("counts").alias("trial", "alerts"))
-        .groupBy("trial")
+        margins.select("comparison", "search_date", F.posexplode("counts").alias("place", "alerts"))
+        .groupBy((F.col("comparison") * len(thresholds) + F.col("place")).alias("trial"))
         .agg(
-            total_alerts.alias("alerts"),
+            F.sum(F.when(is_date, alerts)).alias("alerts"),
             F.count_if(~is_date & (alerts > 0)).alias("alerted_products"),
             F.count_if(is_date & (alerts > 0)).alias("alerted_dates"),
-            (total_alerts / F.sum(F.when(is_date, F.col("rows")))).alias("alert_share"),
         )
+        .withColumn("alert_share", alerts / figures.count())
     )
     trial = F.col("id").cast("int")
     names = ("alert_type", "alert_period", "alert_threshold")

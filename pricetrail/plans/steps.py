@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.dates import on_dates, shift_date
+from pricetrail.functions.dates import distinct_dates, on_dates, shift_date
 from pricetrail.operators import extraction, filters
 from pricetrail.operators.alerts import digest_blocks, evaluate_rules
 from pricetrail.operators.figures import daily_figures
@@ -47,14 +47,19 @@ class Run:
 
 
 def extract(run: Run) -> None:
-    """Turn the landed pages into raw snapshots, and set the unreadable ones aside."""
+    """Turn the landed pages into raw snapshots, and set the unreadable ones aside.
+
+    A past day can't be fetched again, so a date whose pages have been cleared away keeps its snapshot.
+    """
     parsed = materialise(extraction.parse_listings(run.need("pages").where(on_dates(run.dates))), "parsed-pages")
     workspace, snapshots = run.workspace, extraction.extract_snapshots(parsed, run.need("entries"))
-    has_few_dates = len(run.dates) <= _FEW_DATES
+    dates = set(run.dates).difference(workspace.snapshots.dates())
+    if len(dates) < len(run.dates):
+        dates.update(distinct_dates(parsed))
     concurrently(
         workspace.spark,
-        lambda: workspace.unreadable_pages.replace(extraction.unreadable_pages(parsed), run.dates),
-        lambda: workspace.snapshots.replace(snapshots, run.dates, keep_empty=True, clustered=has_few_dates),
+        lambda: workspace.unreadable_pages.replace(extraction.unreadable_pages(parsed), dates),
+        lambda: workspace.snapshots.replace(snapshots, dates, keep_empty=True, clustered=len(dates) <= _FEW_DATES),
     )
 
 

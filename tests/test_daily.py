@@ -71,6 +71,16 @@ def test_a_day_without_pages_leaves_an_empty_alert_file_and_no_message(run):
     assert run.workspace.listings.dates() == run.workspace.messages.table.dates() == []
 
 
+def test_a_snapshot_is_replaced_by_new_pages_but_outlives_cleared_ones(run, frames):
+    def listings_after(pages):
+        daily.run_steps(replace(run, pages=pages), ["extract"], retry=AT_ONCE)
+        return sum(len(record["listings"]) for record in json_lines(run.workspace.snapshots.root))
+
+    assert listings_after(run.pages) == 4
+    assert listings_after(frames.pages()) == 4
+    assert listings_after(frames.pages(page(search_date=day(1), body=body([], 0)))) == 0
+
+
 def test_after_a_refused_load_the_figures_come_from_the_stored_rows(run, frames):
     run.workspace.listings.append(frames.stored(stored(search_date=day(1), price=5000.0)))
     assert column(run_day(run), "new_value") == [5000.0]
