@@ -52,7 +52,7 @@ def _read_entries(spark: SparkSession, path: str, schema: StructType) -> DataFra
     A file that is no JSON array at all is an error: going on would silently watch nothing.
     """
     file = F.col("_metadata.file_path")
-    texts = F.from_json(F.ltrim("value", F.lit(_BYTE_ORDER_MARK)), "array<string>")
+    texts = F.from_json(F.btrim("value", F.lit(_BYTE_ORDER_MARK)), "array<string>")
     not_an_array = F.raise_error(F.concat(F.lit("not a JSON array: "), file))
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         file.alias("file"), F.coalesce(texts, not_an_array).alias("texts")

@@ -28,12 +28,9 @@ class ProductExport:
             spark, path, schema, "json", subfolders=["category", "name"], write_options=_NO_CHECKSUM_FILES
         )
 
-    def write(self, listings: DataFrame, dates: Iterable[date] = (), *, clustered: bool = False) -> None:
-        """Replace the folders of the listings' dates and of ``dates``.
-
-        Listings that are ``clustered`` by product, as those of `FilteredFiles` are, need no shuffle.
-        """
-        placed = listings if clustered else _deal_out_products(listings.select(LOADABLE_LISTINGS.names))
+    def write(self, listings: DataFrame, dates: Iterable[date] = ()) -> None:
+        """Replace the folders of the listings' dates and of ``dates``."""
+        placed = _deal_out_products(listings.select(LOADABLE_LISTINGS.names))
         folders = {"category": folder_name(F.col("product_category")), "name": folder_name(F.col("product_name"))}
         self.table.replace(placed.withColumns(folders), dates, clustered=True)
 
@@ -54,7 +51,7 @@ class FilteredFiles:
     touches a single folder, which stops growing at the size of about one input split.
     """
 
-    FEWEST_BUCKETS = 8
+    FEWEST_BUCKETS = 4
     PRODUCTS_PER_BUCKET = 32_768
 
     def __init__(self, spark: SparkSession, path: str):

@@ -20,12 +20,12 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session in which a failed task gets a second try, as it would on a cluster."""
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = create_session("pricetrail-tests", "local[4,2]", **settings)
+    session = create_session("pricetrail-tests", "local[*,2]", **settings)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get(SHARED_FOLDER_SETTING, None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -43,7 +43,7 @@ def test_settings_of_the_user_are_kept(spark, configure):
 
 
 def test_only_an_input_with_few_splits_is_spread(spark):
-    wide = spark.range(100, numPartitions=64)
+    wide = spark.range(100, numPartitions=3 * spark.sparkContext.defaultParallelism)
     assert session.spread(wide) is wide
     assert session.spread(wide.coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
