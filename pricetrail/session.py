@@ -76,8 +76,7 @@ def apply_job_settings(spark: SparkSession) -> SparkSession:
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,7 +1,7 @@
 """Small, seeded tables that are as awkward as the inputs may get.
 
 They have nulls wherever one is allowed, repeats, ties, gaps, values on every boundary, names that
-break paths or collide when joined, and one search, product and seller with over a third of the rows.
+break paths or collide when joined, and one entry, product and seller with over a third of the rows.
 All of it, the damaged responses included, is made up for the tests.
 """
 

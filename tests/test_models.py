@@ -58,6 +58,23 @@ def test_listing_kinds_cover_every_result_and_ignore_later_verdicts(spark, odd_d
     assert_same_rows(predictions("altered", altered), found)
 
 
+def test_only_later_reviews_of_offers_unseen_in_training_are_scored(frames):
+    verdicts = [("seen", 0, None), ("seen", 9, "bundle")]
+    verdicts += [("new", 9, verdict) for verdict in ("bundle", "accessory", "Single")]
+    reviews = frames.tuples(
+        "item_id long, listing_id string, reviewed_on date, verdict string",
+        [(1, listing_id, day(number), verdict) for listing_id, number, verdict in verdicts],
+    )
+    predictions = reviews.select("item_id", "listing_id", F.lit("bundle").alias("predicted_kind")).distinct()
+    assert_same_rows(listing_kind.held_out_errors(predictions, reviews, day(0)), [(2, 1, 2)])
+
+
+def test_fair_prices_are_scored_against_the_median_up_to_the_cutoff(frames):
+    listings = frames.raw(raw(price=1.0), raw(price=3.0), raw(listing_id="new", search_date=day(9), price=8.0))
+    predictions = frames.tuples("item_id long, price double, fair_price double", [(1, 8.0, 16.0)])
+    assert_same_rows(fair_price.held_out_errors(predictions, listings, day(0)), [(1, math.log(2), math.log(4))])
+
+
 def test_fair_prices_beat_the_median_of_the_search(spark, large_sample):
     priced = priced_offers(table_rows(large_sample, "raw_listings"))
     cutoff = week_before_last(row.search_date for row in priced)

@@ -11,8 +11,8 @@ from pricetrail import session
 from pricetrail.session import SHARED_FOLDER_SETTING, materialise
 
 
-def cluster_session(settings):
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def cluster_session(settings, master="yarn"):
+    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
 
 def folder_of(rows):
@@ -25,6 +25,11 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_folder(cluster_session({}))
 
 
+def test_only_local_masters_count_as_one_machine():
+    local, remote = ["local", "local[*,2]", "local-cluster[2,1,1024]"], ["yarn", "spark://localhost:7077"]
+    assert [master for master in local + remote if session.runs_on_one_machine(cluster_session({}, master))] == local
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert folder_of(materialise(spark.range(3))).is_relative_to(urlparse(session.shared_folder(spark)).path)
 

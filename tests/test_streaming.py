@@ -7,6 +7,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pricetrail.queries.sql import statement
 from pricetrail.sources.files import Location
@@ -14,7 +15,7 @@ from pricetrail.sources.inputs import TABLES, read_table, stream_files
 from pricetrail.streaming.figures import DailyPrices, LiveAlerts
 from pricetrail.streaming.listings import FirstSightings, ListingPresence, PriceChanges, RowFilters
 from pricetrail.streaming.pages import FetchHealth, PageListings
-from tests.building import arrow_table, data_files, day, figure, raw, rule, table_rows
+from tests.building import arrow_table, data_files, day, entry, figure, page, raw, rule, table_rows
 from tests.comparing import assert_same_rows, column, connect
 
 # Each statement with its job, the table that streams into it and any fixed tables.
@@ -76,6 +77,28 @@ def test_late_rows_restarts_and_a_crash_in_mid_batch(spark, odd_data, tmp_path,
     assert_same_rows(result.select(expected.columns), expected.fetchall())
 
 
+def test_failed_and_unreadable_pages_are_set_aside_with_their_body(spark, tmp_path):
+    feed = Feed(spark, tmp_path, PageListings, "search_pages")
+    # The cut-off body is made up for the test.
+    pages = [page(http_status=500), page(page_offset=50, http_status=None), page(body='{"results": [')]
+    assert column(feed.deliver(*pages), "page_id") == [pages[0]["page_id"]]
+    set_aside = feed.new_job().set_aside.read().select("body", "reason")
+    assert_same_rows(set_aside, [(pages[1]["body"], "failed"), (pages[2]["body"], "unreadable")])
+
+
+def test_filtered_rows_of_a_failed_batch_appear_once_it_is_replayed(spark, frames, tmp_path):
+    feed = Feed(spark, tmp_path, RowFilters, "raw_listings", frames.entries(entry()))
+    feed.deliver(raw(listing_id="A"))
+    sound = feed.stream
+    failing_title = F.when(F.col("listing_id") == "C", F.raise_error("machine lost")).otherwise(F.col("title"))
+    feed.stream = sound.withColumn("title", failing_title)
+    with pytest.raises(StreamingQueryException, match="machine lost"):
+        feed.deliver(raw(listing_id="B"), raw(listing_id="C"))
+    assert column(feed.new_job().read(), "listing_id") == ["A"]
+    feed.stream = sound
+    assert column(feed.deliver(raw(listing_id="D")), "listing_id") == ["A", "B", "C", "D"]
+
+
 def test_a_late_day_withdraws_an_alert(spark, frames, tmp_path):
     feed = Feed(spark, tmp_path, LiveAlerts, "price_analysis", frames.rules(rule(alert_period=2, alert_threshold=0.1)))
     assert column(feed.deliver(figure(0, 10.0), figure(2, 20.0)), "search_date") == [day(2)]
