@@ -196,6 +196,8 @@ class _Reader:
 
     def _start_block(self, tag: str, names: str, is_hidden: bool, is_suspect: bool) -> None:
         self._flush()
+        while tag in _IMPLIED_ENDS["tr"] and self._open[-1][0] in _PASSAGES:
+            self._close()
         for ended in ("p", *_IMPLIED_ENDS.get(tag, ())):
             if self._open[-1][0] == ended:
                 self._close()

@@ -12,6 +12,8 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
 from pricetrail.llm.dom import Block, Outline, align, parse
@@ -27,8 +29,8 @@ _MAX_SLOTS, _MAX_DEPTH = 500, 40
 # The content narrows to a child that holds this share of its parent's varying text.
 _DOMINANCE = 0.6
 
-_OUTLINE = "outline string, blocks array<struct<node: int, digest: long, chars: long, link_chars: long>>"
-_PAGES_AT_A_TIME = 256
+_BLOCKS = "array<struct<node: int, digest: long, chars: long, link_chars: long>>"
+_ROWS_AT_A_TIME = 256
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -41,16 +43,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     wrapper = F.struct("template", "content", "constants", "menus")
+    # The wrapper travels in the column that the result replaces anyway.
     wrapped = with_findings(pages, wrappers.select(F.col("host").alias("key"), wrapper.alias("text")), _host())
-
-    def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        slots_of = lru_cache(256)(_slots)
-        for htmls, found in batches:
-            for first in range(0, len(htmls), _PAGES_AT_A_TIME):
-                rows = zip(*(column.slice(first, _PAGES_AT_A_TIME).to_pylist() for column in (htmls, found)))
-                yield pa.array([_main_text(html or b"", wrapper, slots_of) for html, wrapper in rows], pa.string())
-
-    text = F.arrow_udf(extract, "string").asNondeterministic()(F.col("html").cast("binary"), "text")
+    text = _per_row(_main_text, "string", F.col("html").cast("binary"), "text")
     return with_results(wrapped, F.struct(text.alias("text")))
 
 
@@ -62,25 +57,24 @@ def induce_wrappers(pages: DataFrame, min_share: float = 0.8, min_pages: int = 3
     those with the same blocks count as one, so that a much-copied article isn't taken for template.
     """
     located = pages.select(_host().alias("host"), F.col("html").alias("text")).where(F.col("host") != "")
-    outlined = located.select("host", per_text(_OUTLINE, _outlines).alias("page")).select("host", "page.*")
+    page = per_text(f"outline string, blocks {_BLOCKS}", _outlines)
+    outlined = located.select("host", page.alias("page")).select("host", "page.*")
     distinct = outlined.groupBy("host", F.xxhash64("blocks.digest")).agg(F.min(F.struct("outline", "blocks")).alias("page"))
     distinct = materialise(distinct.select("host", "page.*"), "outlines")
 
     commonest = F.max(F.struct("count", F.length("outline"), "outline"))["outline"]
     templates = distinct.groupBy("host", "outline").count().groupBy("host").agg(commonest.alias("outline"))
-    templates = templates.select("host", _per_row(_crown, pa.string(), "string", "outline").alias("template"))
+    templates = templates.select("host", _per_row(_crown, "string", "outline").alias("template"))
     templates = materialise(templates, "templates")
 
-    slots = _per_row(_slots, pa.list_(pa.int32()), "array<int>", "outline", "template")
-    aligned = distinct.join(templates, "host").select("host", "blocks", slots.alias("slots"))
-    in_slots = F.transform("blocks", lambda block: block.withField("node", F.col("slots")[block["node"]]))
-    blocks = aligned.select("host", F.array_distinct(in_slots).alias("blocks"))
+    in_slots = _per_row(_blocks_in_slots, _BLOCKS, _per_row(_slots, "array<int>", "outline", "template"), "blocks")
+    blocks = materialise(distinct.join(templates, "host").select("host", in_slots.alias("blocks")), "aligned")
     summary = _slot_summaries(blocks, min_share, min_pages).groupBy("host").agg(
         F.map_from_entries(F.collect_list(F.struct("node", F.col("chars") - F.col("link_chars")))).alias("varying"),
         F.flatten(F.collect_list("constants")).alias("constants"),
         F.collect_list(F.when(2 * F.col("link_chars") > F.col("chars"), F.col("node"))).alias("menus"),
     )
-    content = _per_row(_content_slot, pa.int32(), "int", "template", F.map_keys("varying"), F.map_values("varying"))
+    content = _per_row(_content_slot, "int", "template", "varying")
     wrappers = templates.join(summary, "host").select("host", "template", content.alias("content"), "constants", "menus")
     return materialise(wrappers, "wrappers")
 
@@ -106,15 +100,18 @@ def _slot_summaries(blocks: DataFrame, min_share: float, min_pages: int) -> Data
     )
 
 
-def _per_row(function: Callable, kind: pa.DataType, spark_kind: str, *columns: Column | str) -> Column:
-    """``function`` of each row's values, computed once for equal rows that come together."""
+def _per_row(function: Callable, kind: str, *columns: Column | str) -> Column:
+    """``function`` of each row's values. Rows of equal strings that come together share one call."""
+    result_type = DataType.fromDDL(kind)
 
-    def evaluate(rows: pa.Array) -> pa.Array:
-        once = lru_cache(256)(function)
-        values = [[tuple(value) if isinstance(value, list) else value for value in field.to_pylist()] for field in rows.flatten()]
-        return pa.array([once(*row) for row in zip(*values)], kind)
+    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            call = lru_cache(256)(function) if all(field.type == pa.string() for field in rows.type) else function
+            for first in range(0, len(rows), _ROWS_AT_A_TIME):
+                values = [field.to_pylist() for field in rows.slice(first, _ROWS_AT_A_TIME).flatten()]
+                yield pa.array(list(map(call, *values)), to_arrow_type(result_type))
 
-    return F.arrow_udf(evaluate, spark_kind).asNondeterministic()(F.struct(*columns))
+    return F.arrow_udf(evaluate, result_type).asNondeterministic()(F.struct(*columns))
 
 
 def _outlines(batches: Iterator[list[bytes]]) -> Iterator[tuple]:
@@ -141,8 +138,14 @@ def _slots(outline: str, template: str) -> list[int]:
     return slots
 
 
-def _content_slot(template: str, slots: tuple[int, ...], chars: tuple[int, ...]) -> int:
-    return _content_node(Outline.from_text(template), dict(zip(slots, chars)))
+def _blocks_in_slots(slots: list[int], blocks: list[dict]) -> list[dict]:
+    """A page's blocks with their slots in place of their nodes, each text once in a slot."""
+    moved = (block | {"node": slots[block["node"]]} for block in blocks)
+    return list({(block["node"], block["digest"]): block for block in moved}.values())
+
+
+def _content_slot(template: str, varying_chars: list[tuple[int, int]]) -> int:
+    return _content_node(Outline.from_text(template), dict(varying_chars))
 
 
 def _content_node(outline: Outline, varying_chars: dict[int, int]) -> int:
@@ -156,11 +159,11 @@ def _content_node(outline: Outline, varying_chars: dict[int, int]) -> int:
     return node
 
 
-def _main_text(html: bytes, wrapper: dict | None, slots_of: Callable[[str, str], list[int]]) -> str:
-    outline, blocks = parse(html.decode(errors="replace"))
+def _main_text(html: bytes | None, wrapper: dict | None) -> str:
+    outline, blocks = parse((html or b"").decode(errors="replace"))
     content = None
     if wrapper and wrapper["template"]:
-        slots = slots_of(outline.to_text(), wrapper["template"])
+        slots = _slots(outline.to_text(), wrapper["template"])
         constants, menus = set(wrapper["constants"]), set(wrapper["menus"])
         blocks = [block for block in blocks if _digest(block) ^ slots[block.node] not in constants]
         blocks = [block for block in blocks if slots[block.node] not in menus or not _is_link(outline, block)]
