@@ -23,12 +23,13 @@ ADDRESSING_WORDS = "you your yours yourself ur tú eres usted vos bist dich dein
 _DISGUISES = b"@$*!#"
 _QUOTATION_MARKS = ('""', "“”", "„“", "«»")
 
-_WINDOW_WORDS = 8
+# How many words to either side of a term are looked at, and how sure one cue there makes a quotation.
+_WINDOW_WORDS, _CUE_TRUST = 8, 0.9
 
 # A word of this many letters may be one edit, and two edits, away from a term.
 _LETTERS_FOR_EDITS = (4, 8)
 
-MISSPELLING_TRUST = 0.75
+_MISSPELLING_TRUST = 0.75
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ class TermFinder:
         self._lexicon = Lexicon(self.terms)
         self._memo = WordMemo(self._look_up)
         self._weights = np.array([model.terms[term] for term in self.terms])
-        self._trust = np.array([model.trust.get(term, MISSPELLING_TRUST) for term in self.terms])
+        self._trust = np.array([model.trust.get(term, _MISSPELLING_TRUST) for term in self.terms])
 
     def match(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """For each word of the vocabulary the number of its term, or -1, and whether it is misspelled."""
@@ -90,7 +91,7 @@ class TermFinder:
         terms, misspelled = terms[words.ids[hits]], misspelled[words.ids[hits]]
         owners = words.bounds.searchsorted(hits, "right") - 1
         evidence = self._weights[terms] * np.where(misspelled, self._trust[terms], 1)
-        quoted, aimed = _window_scores(words, hits, owners)
+        quoted, aimed = _window_scores(words, hits)
 
         shares = (1 - quoted, (1 - quoted) * aimed, quoted)
         sums = [np.bincount(owners, evidence * share, len(texts)) for share in shares]
@@ -122,14 +123,17 @@ def _disguised(data: bytes) -> np.ndarray:
     return inside
 
 
-def _window_scores(words: Words, hits: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _window_scores(words: Words, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """From 0 to 1, how surely each hit is quoted and how surely it is aimed at the reader.
 
     Quotation marks around it, a line that starts with ``>`` and a reporting word before it speak
-    for a quotation. A cue word counts for less the farther away it is.
+    for a quotation. A cue word counts for less the farther away it is, and no window leaves its line.
     """
-    first = np.maximum(hits - _WINDOW_WORDS, words.bounds[owners])
-    end = np.minimum(hits + _WINDOW_WORDS + 1, words.bounds[owners + 1])
+    breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
+    line = breaks.searchsorted(words.starts[hits])
+    line_start, line_end = breaks[line - 1], breaks[line]
+    first = np.maximum(hits - _WINDOW_WORDS, words.starts.searchsorted(line_start))
+    end = np.minimum(hits + _WINDOW_WORDS + 1, words.starts.searchsorted(line_end))
 
     def nearness(cues: list[str]) -> tuple[np.ndarray, np.ndarray]:
         is_cue = pc.is_in(words.vocabulary, pa.array([cue.encode() for cue in cues], pa.large_binary()))
@@ -138,11 +142,11 @@ def _window_scores(words: Words, hits: np.ndarray, owners: np.ndarray) -> tuple[
         behind = np.where(before >= first, 1 - (hits - before - 1) / _WINDOW_WORDS, 0)
         return behind, np.where(after < end, 1 - (after - hits - 1) / _WINDOW_WORDS, 0)
 
-    left = np.maximum(np.append(0, words.ends)[first], words.origins[owners] - 1)
-    right = np.minimum(np.append(words.starts, len(words.data))[end], words.origins[owners + 1] - 1)
+    left = np.maximum(np.append(0, words.ends)[first], line_start)
+    right = np.minimum(np.append(words.starts, len(words.data))[end], line_end)
     spans = zip(left.tolist(), words.starts[hits].tolist(), right.tolist())
     marked = np.array([_is_marked(words.data[start:hit], words.data[hit:stop]) for start, hit, stop in spans], bool)
-    own_voice = (1 - 0.9 * marked) * (1 - 0.75 * nearness(REPORTING_WORDS)[0])
+    own_voice = (1 - _CUE_TRUST * marked) * (1 - _CUE_TRUST * nearness(REPORTING_WORDS)[0])
     return 1 - own_voice, np.maximum(*nearness(ADDRESSING_WORDS))
 
 
@@ -154,6 +158,6 @@ def _is_marked(before: bytes, after: bytes) -> bool:
     for opening, closing in _QUOTATION_MARKS:
         outside, mark, inside = line.rpartition(opening)
         opens = opening != closing or not (outside[-1:].isalnum() or inside[:1].isspace())
-        if mark and opens and closing not in inside and closing.encode() in after.partition(b"\n")[0]:
+        if mark and opens and closing not in inside and closing.encode() in after:
             return True
     return False

@@ -1,7 +1,6 @@
 """A toxicity model from labelled documents: its lexicon, its trust in misspellings and its coefficients."""
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -13,15 +12,18 @@ from pyspark.sql import functions as F
 from pricetrail.llm.arrays import starts_run
 from pricetrail.llm.frames import per_text
 from pricetrail.llm.lexicon import MAX_TERM_LETTERS
-from pricetrail.llm.toxicity import MISSPELLING_TRUST, TermFinder, ToxicityModel, sigmoid, toxicity_words
+from pricetrail.llm.toxicity import TermFinder, ToxicityModel, sigmoid, toxicity_words
 from pricetrail.llm.words import Words
 from pricetrail.session import materialise, spread, temporary_results
 
 # A term is in this many toxic documents at least, and this many times likelier there than in clean ones.
 _MIN_TOXIC_DOCS, _MIN_LIKELIHOOD_RATIO = 3, 8
 
-# The least share of the blame for its toxic documents that a term must bear on average.
-_MIN_BLAME = 0.03
+# The least share of the blame for its toxic documents that a term must bear on average, after so many passes.
+_MIN_BLAME, _BLAME_PASSES = 0.03, 2
+
+# The share of a term's uses that are taken to be misspelled before any such use is seen.
+_EXPECTED_MISSPELLINGS = 0.05
 
 # How firmly the coefficients are held to their defaults where the labels say little.
 _PRIOR_PRECISION = 0.25
@@ -44,19 +46,19 @@ def fit_toxicity(
         labelled = materialise(texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "labelled")
         sizes = dict(labelled.groupBy("toxic").count().collect())
         labelled = spread(labelled)
-        terms = _terms(labelled, sizes[True], sizes[False], max_terms) if len(sizes) == 2 else {}
-        model = ToxicityModel({term: weight for term, (weight, _) in terms.items()})
-        if not terms:
+        model = ToxicityModel(_terms(labelled, sizes[True], sizes[False], max_terms) if len(sizes) == 2 else {})
+        if not model.terms:
             return model
-        model = _with_lookalikes(model, labelled, {term: docs for term, (_, docs) in terms.items()}, max_ordinary)
+        model = _with_lookalikes(model, labelled, sizes[False] / sizes[True], max_ordinary)
         return replace(model, coefficients=_coefficients(model, labelled))
 
 
-def _terms(labelled: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> dict[str, tuple[float, int]]:
-    """The words that mark toxic documents, each with its log likelihood ratio and its toxic documents.
+def _terms(labelled: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> dict[str, float]:
+    """The words that mark toxic documents, each with its log likelihood ratio.
 
     Every rare word of a much-copied toxic text would pass on counts alone. So each toxic document
-    shares its blame among its candidates by their support, and words that others explain drop out.
+    shares its blame among its candidates by the blame they bear so far, and words that others
+    explain drop out.
     """
 
     def distinct_words(batches: Iterator[list[bytes]]) -> Iterator[list[pa.Array]]:
@@ -64,43 +66,52 @@ def _terms(labelled: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> d
             yield [_once_per_text(words, words.ends - words.starts <= MAX_TERM_LETTERS, words.vocabulary)]
 
     word = F.explode(per_text("words array<binary>", distinct_words)["words"]).alias("word")
-    counts = labelled.select("toxic", word).groupBy("word")
-    counts = counts.agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
+    counts = labelled.select("toxic", word).groupBy("word").agg(*_by_label())
     likelier = F.col("in_toxic") / n_toxic >= _MIN_LIKELIHOOD_RATIO * (F.col("in_clean") + 2) / n_clean
-    candidates = materialise(counts.where(likelier & (F.col("in_toxic") >= _MIN_TOXIC_DOCS)), "candidates")
-
-    found = labelled.where("toxic").select("doc_id", word).join(candidates, "word")
-    found = found.withColumn("blame", F.col("in_toxic") / F.sum("in_toxic").over(Window.partitionBy("doc_id")))
-    blamed = found.groupBy(*candidates.columns).agg(F.round(F.sum("blame"), 6).alias("blame"))
-    best = blamed.where(F.col("blame") >= _MIN_BLAME * F.col("in_toxic")).orderBy(F.desc("blame"), "word")
+    candidates = counts.where(likelier & (F.col("in_toxic") >= _MIN_TOXIC_DOCS))
+
+    blamed = materialise(candidates.withColumn("blame", F.col("in_toxic")), "candidates")
+    found = materialise(labelled.where("toxic").select("doc_id", word).join(blamed, "word", "left_semi"), "suspects")
+    share = F.col("blame") / F.sum("blame").over(Window.partitionBy("doc_id"))
+    for _ in range(_BLAME_PASSES):
+        shares = found.join(blamed, "word").withColumn("blame", share)
+        blamed = shares.groupBy(counts.columns).agg(F.sum("blame").alias("blame"))
+    best = blamed.where(F.col("blame") >= _MIN_BLAME * F.col("in_toxic")).orderBy(F.round("blame", 6).desc(), "word")
     return {
-        row.word.decode(): (math.log(row.in_toxic / n_toxic * n_clean / (row.in_clean + 0.5)), row.in_toxic)
+        row.word.decode(): math.log(row.in_toxic / n_toxic * n_clean / (row.in_clean + 0.5))
         for row in best.take(max_terms)
     }
 
 
-def _with_lookalikes(model: ToxicityModel, labelled: DataFrame, support: dict[str, int], most: int) -> ToxicityModel:
-    """Learn from the clean documents which words only resemble a term.
+def _with_lookalikes(model: ToxicityModel, labelled: DataFrame, clean_per_toxic: float, most: int) -> ToxicityModel:
+    """Learn what the words that resemble a term mean.
 
-    One that recurs is an ordinary word. Those seen once tell how many more are still unseen, and
-    a term with many of them has its misspellings trusted less.
+    One that recurs in clean documents is an ordinary word. The others stand for those not yet seen:
+    how they divide between toxic and clean documents sets the trust in a term's misspellings.
     """
 
-    def lookalikes(batches: Iterator[list[bytes]]) -> Iterator[list[pa.Array]]:
+    def matched(batches: Iterator[list[bytes]]) -> Iterator[list[pa.Array]]:
         finder = TermFinder(model)
         for words in map(toxicity_words, batches):
-            terms, misspelled = finder.match(words)
+            terms, _ = finder.match(words)
             names = pa.array(finder.terms).take(np.maximum(terms, 0))
-            pairs = pa.StructArray.from_arrays([words.vocabulary, names], ["word", "term"])
-            yield [_once_per_text(words, misspelled[words.ids], pairs)]
-
-    found = per_text("pairs array<struct<word: binary, term: string>>", lookalikes)["pairs"]
-    counts = labelled.where(~F.col("toxic")).select(F.inline(found)).groupBy("word", "term").count()
-    counts = materialise(counts, "lookalikes")
-    recurring = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "word").take(most)
-    seen_once = Counter(dict(counts.where(F.col("count") == 1).groupBy("term").count().collect()))
-    trust = {term: MISSPELLING_TRUST * docs / (docs + 50 * seen_once[term] + 5) for term, docs in support.items()}
-    return replace(model, trust=trust, ordinary=frozenset(row.word.decode() for row in recurring))
+            pairs = pa.StructArray.from_arrays([words.vocabulary.cast(pa.string()), names], ["word", "term"])
+            yield [_once_per_text(words, terms[words.ids] >= 0, pairs)]
+
+    found = per_text("pairs array<struct<word: string, term: string>>", matched)["pairs"]
+    counts = materialise(labelled.select("toxic", F.inline(found)).groupBy("word", "term").agg(*_by_label()), "lookalikes")
+    exact = F.col("word") == F.col("term")
+    ordinary = ~exact & (F.col("in_clean") > F.greatest("in_toxic", F.lit(1)))
+    recurring = counts.where(ordinary).orderBy(F.desc("in_clean"), "word").take(most)
+    share = F.when(exact, _EXPECTED_MISSPELLINGS).otherwise(1)
+    odds = (F.sum(share * F.col("in_toxic")) + 0.5) / (F.sum(share * F.col("in_clean")) + 0.5)
+    weights = counts.where(~ordinary).groupBy("term").agg(F.log(odds * clean_per_toxic)).collect()
+    trust = {term: min(max(weight / model.terms[term], 0), 1) for term, weight in weights}
+    return replace(model, trust=trust, ordinary=frozenset(row.word for row in recurring))
+
+
+def _by_label() -> list[Column]:
+    return [F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")]
 
 
 def _coefficients(model: ToxicityModel, labelled: DataFrame) -> tuple[float, ...]:
