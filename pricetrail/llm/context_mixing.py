@@ -24,7 +24,7 @@ _START, _END = b"\t", b"\n"
 _SHORTEST_CONTEXT, _LONGEST_CONTEXT = 4, 7
 
 _EVENTS_PER_STEP = 2048
-_BYTES_AT_A_TIME = 1 << 21
+_BYTES_SORTED, _BYTES_SCORED = 1 << 21, 1 << 19
 _DISTINCT_EVENTS_HELD = 1 << 20
 
 # A frequent event is spread over the learning steps in portions of at most this many.
@@ -93,7 +93,7 @@ def score_context_mixing(docs: DataFrame, model: ContextMixingModel) -> DataFram
         for texts in batches:
             data, bounds = _as_read(texts)
             bits = np.zeros(len(texts))
-            for first, events in _events(data):
+            for first, events in _events(data, _BYTES_SCORED):
                 coded = pa.array(events).dictionary_encode()
                 distinct = coded.dictionary.to_numpy()
                 costs = np.where(_is_start(distinct), 0, costs_of(distinct))[coded.indices.to_numpy()]
@@ -108,11 +108,11 @@ def _as_read(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
     return b"".join(marked), bounds_of(list(map(len, marked)))
 
 
-def _events(data: bytes) -> Iterator[tuple[int, np.ndarray]]:
+def _events(data: bytes, at_a_time: int) -> Iterator[tuple[int, np.ndarray]]:
     """The event of each byte, in stretches of about equal length, each with the place of its first."""
     padded = _START * _LONGEST_CONTEXT + data
     masks = np.array([(256 << 8 * size) - 1 for size in range(_SHORTEST_CONTEXT, _LONGEST_CONTEXT + 1)], np.uint64)
-    stretch = -(-len(data) // max(len(data) // _BYTES_AT_A_TIME, 1))
+    stretch = -(-len(data) // max(len(data) // at_a_time, 1))
     for first in range(0, len(data), stretch):
         size = min(stretch, len(data) - first)
         values = np.frombuffer(padded, np.uint8, size + _LONGEST_CONTEXT, first)
@@ -133,7 +133,7 @@ def _distinct_events(batches: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarra
     """All events with how often they occur, gathered over as many batches as a bounded table allows."""
     events, times = np.empty(0, np.uint64), np.empty(0, np.int64)
     for texts in batches:
-        for _, stretch in _events(_as_read(texts)[0]):
+        for _, stretch in _events(_as_read(texts)[0], _BYTES_SORTED):
             found, counts = np.unique(stretch, return_counts=True)
             wanted = ~_is_start(found)
             events, times = np.append(events, found[wanted]), np.append(times, counts[wanted])

@@ -11,7 +11,17 @@ SCHEMAS = {
     "labels": "doc_id long, quality int, toxic int",
 }
 
+# Spark would hand Python 10,000 documents at once, and both sides hold several copies of a batch.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8MB"
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Fill in the settings for corpus jobs. Whatever the user has set stays as it is."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    return apply_job_settings(spark)
+
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Set the session up for a corpus job and give it the table ``<data_dir>/<name>.parquet``."""
-    return apply_job_settings(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Prepare the session for a job and give it the table ``<data_dir>/<name>.parquet``."""
+    return prepare_session(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

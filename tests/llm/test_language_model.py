@@ -86,7 +86,7 @@ def test_text_like_the_corpus_takes_fewer_bits(spark, model):
 
 
 def test_odd_rows_score_as_they_do_byte_by_byte(spark, model, monkeypatch):
-    monkeypatch.setattr(context_mixing, "_BYTES_AT_A_TIME", 5000)
+    monkeypatch.setattr(context_mixing, "_BYTES_SCORED", 5000)
     rows = odd_documents()
     costs = [mixer_of(model).costs(events_of(text)).astype(float) for _, text in rows]
     expected = [(row[0], "mine", -own.sum() * math.log10(2), own.mean()) for row, own in zip(rows, costs)]
