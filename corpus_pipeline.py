@@ -12,9 +12,9 @@ from pricetrail.llm.decontamination import flag_contamination
 from pricetrail.llm.packing import pack_documents
 from pricetrail.llm.queries import END_OF_DOCUMENT_ID, TOXIC_FROM, piece_digests, tokenizer_file, toxicity_model
 from pricetrail.llm.simhash import drop_near_duplicates
-from pricetrail.llm.tables import open_table
+from pricetrail.llm.tables import open_table, prepare_session
 from pricetrail.llm.toxicity import score_toxicity
-from pricetrail.session import apply_job_settings, materialise, spread
+from pricetrail.session import materialise, spread
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    apply_job_settings(spark)
+    prepare_session(spark)
     return drop_near_duplicates(spread(docs), shingle_words=3, max_distance=2)
 
 
@@ -68,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _wrapped(spark: SparkSession, docs: DataFrame, *used: str) -> DataFrame:
     """The columns that a stage uses, with all others in a struct where no result can replace them."""
-    apply_job_settings(spark)
+    prepare_session(spark)
     present = [name for name in used if name in docs.columns]
     return docs.select(*present, F.struct(docs.drop(*used)["*"]).alias("others"))
 
