@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators.groups import in_oversized_group, with_group_totals
 from pricetrail.schemas import PRODUCT
-from pricetrail.session import materialise
+from pricetrail.session import materialise, successive_results
 
 # The penalty makes the system diagonally dominant, so no log markup is off by more than the largest residual.
 TOLERANCE = 1e-8
@@ -22,7 +22,8 @@ def seller_markups(listings: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     observed = listings.where(F.col("price") > 0).groupBy(*PRODUCT, "seller_id").agg(F.avg(F.log("price")).alias("y"))
     observed = materialise(observed, "seller-prices")
     oversized = in_oversized_group(observed, PRODUCT)
-    sellers = materialise(_starting_point(observed, oversized), "markups")
+    save = successive_results("markups")
+    sellers = save(_starting_point(observed, oversized))
     residual, direction, effect, scale = map(F.col, ("residual", "direction", "effect", "scale"))
     result = ["seller_id", "products", F.exp("log_markup").alias("markup")]
     if sellers.isEmpty():
@@ -37,7 +38,7 @@ def seller_markups(listings: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     ]
     while True:
         observation = Observation()
-        sellers = materialise(_with_effect(sellers, observed, oversized).observe(observation, *measures), "markups")
+        sellers = save(_with_effect(sellers, observed, oversized).observe(observation, *measures))
         sums = observation.get
         if sums["worst"] <= tolerance:
             return sellers.select(result)

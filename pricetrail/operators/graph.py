@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.groups import join_totals
-from pricetrail.session import materialise
+from pricetrail.session import successive_results
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,13 +17,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The roots themselves get no row. Long chains shrink by a factor in each pass, the edges never
     become more, and no step gathers the neighbours of a node.
     """
-    edges = _downward(edges, "node", "other")
+    edges, save = _downward(edges, "node", "other"), successive_results("edges")
     while True:
         batches = edges.distinct().sortWithinPartitions("other")
-        edges = materialise(batches.mapInArrow(_contract_batches, edges.schema), "edges")
+        edges = save(batches.mapInArrow(_contract_batches, edges.schema))
         if _are_stars(edges):
             return edges.withColumnRenamed("other", "root")
-        edges = _small_star(materialise(_large_star(edges), "edges"))
+        edges = _small_star(save(_large_star(edges)))
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,6 +31,9 @@ ENTRY_LABELS = ["search_terms", *PRODUCT]
 # The daily figures; each is stored as ``price_<metric>`` and named by a rule's ``alert_type``.
 METRICS = ("count", "mean", "median", "min")
 
+# What a review can find a search result to be; the first is the product itself.
+KINDS = ("single", "bundle", "accessory", "unrelated")
+
 # Greatest lengths, in UTF-8 bytes, that the warehouse accepts in its text columns.
 BYTE_LIMITS = {
     "listing_id": 50,
@@ -154,3 +157,6 @@ ALERTS = record(
 )
 
 LISTING_REVIEWS = record(review_id=LONG, item_id=LONG, listing_id=TEXT, reviewed_on=DATE, verdict=TEXT)
+MATCH_REVIEWS = record(
+    match_id=LONG, item_id=LONG, listing_a=TEXT, listing_b=TEXT, reviewed_on=DATE, same_product=BOOLEAN
+)

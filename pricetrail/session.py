@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.sources.files import Location
+from pricetrail.sources.files import Location, staged_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -104,8 +104,25 @@ def materialise(rows: DataFrame, label: str = "step", reader: SparkSession | Non
     and has a true size, which Spark uses to choose the joins that read it.
     """
     spark = reader or rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.mode("errorifexists").parquet(path)
+    return _written(rows, scratch_folder(spark, label), spark)
+
+
+def successive_results(label: str) -> Callable[[DataFrame], DataFrame]:
+    """A `materialise` for the passes of a loop. Each result takes the place of the one before it."""
+    paths: list[str] = []
+
+    def write(rows: DataFrame) -> DataFrame:
+        paths.append(scratch_folder(rows.sparkSession, label))
+        written = _written(rows, paths[-1], rows.sparkSession)
+        if len(paths) > 1:
+            Location(rows.sparkSession, paths.pop(0)).remove()
+        return written
+
+    return write
+
+
+def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    staged_writer(rows).parquet(path)
     if (made := _temporary_folders.get()) is not None:
         made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -124,6 +141,15 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
             Location(spark, path).remove()
 
 
+@contextmanager
+def parsed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are costly to read on the executors for the block. A lost partition is read again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has too few splits to keep the cores busy, ahead of costly per-row work.
 

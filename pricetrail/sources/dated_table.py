@@ -9,20 +9,22 @@ more, so a write here goes to a hidden folder first and is renamed into place on
     <table>/_pending/<name>             a complete write whose renames are under way
     <table>/_applied/<name>             a finished write
 
-Whoever opens the table next finishes a pending write. Nothing is ever deleted. A table must be
-used by one job at a time.
+There may be one writer at a time, and it first finishes any pending write. Readers change nothing:
+they take the dates of a pending write from wherever those lie at the moment. A writer removes the
+replaced copies of what it wrote itself. Those of earlier runs are kept.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetrail.sources.files import Location
+from pricetrail.sources.files import Location, no_rows, staged_writer
 
 # What Spark calls the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -33,7 +35,10 @@ class DateTakenError(RuntimeError):
 
 
 class DatedTable:
-    """Rows of a declared schema, in folders by ``date_column`` and then by any ``subfolders``."""
+    """Rows of a declared schema, in folders by ``date_column`` and then by any ``subfolders``.
+
+    Dates that have moved on to an ``archive`` are no longer read here, but still count as taken.
+    """
 
     def __init__(
         self,
@@ -44,7 +49,7 @@ class DatedTable:
         date_column: str = "search_date",
         subfolders: Sequence[str] = (),
         sort_by: Sequence[str] = (),
-        write_options: Mapping[str, str] | None = None,
+        archive: "DatedTable | None" = None,
     ):
         self.spark = spark
         self.root = Location(spark, path)
@@ -53,29 +58,46 @@ class DatedTable:
         self.date_column = date_column
         self.folder_columns = [date_column, *subfolders]
         self.sort_by = list(sort_by)
-        self.write_options = write_options or {}
+        self.archive = archive
+        self._own_jobs: set[str] = set()
+        self._own_copies: list[Location] = []
 
     def dates(self, start: date | None = None, end: date | None = None) -> list[date]:
         """The dates that the table holds, oldest first, found without reading any data."""
-        self._finish_pending_writes()
-        return [day for day in self._dates_in(self.root) if (start or day) <= day <= (end or day)]
+        return [day for day in dict(self.live_folders()) if (start or day) <= day <= (end or day)]
+
+    def taken_dates(self) -> list[date]:
+        """The dates that a load must refuse."""
+        return sorted({*self.dates(), *(self.archive.dates() if self.archive else ())})
 
     def folder(self, day: date) -> Location:
         return self.root / self._folder_name(day)
 
+    def live_folders(self) -> list[tuple[date, Location]]:
+        """Each date with its folder, oldest first. A date that is being added to can have two."""
+        seen, found = None, self._look()
+        # A look takes several listings, between which the writer may rename.
+        while found != seen:
+            seen, found = found, self._look()
+        return [(day, self.root / path) for day, path in found]
+
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of the given dates, in which case no other folder is even listed."""
-        held = self.dates()
-        wanted = held if dates is None else sorted(set(dates).intersection(held))
-        return self.read_folders([self.folder(day) for day in wanted])
+        wanted = None if dates is None else set(dates)
+        return self.read_folders([folder for day, folder in self.live_folders() if wanted is None or day in wanted])
 
     def read_folders(self, folders: Sequence[Location]) -> DataFrame:
         """The rows below some of the table's folders. A damaged record is an error, not a row of nulls."""
         if not folders:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        reader = reader.options(basePath=self.root.path, mode="FAILFAST")
-        return reader.load([folder.path for folder in folders]).select(self.schema.names)
+            return no_rows(self.spark, self.schema)
+        paths_by_base: dict[str, list[str]] = {}
+        for folder in folders:
+            paths_by_base.setdefault(folder.path.rpartition(f"/{self.date_column}=")[0], []).append(folder.path)
+        parts = [
+            self.spark.read.load(paths, self.file_format, self.schema, basePath=base, mode="FAILFAST")
+            for base, paths in paths_by_base.items()
+        ]
+        return reduce(DataFrame.unionByName, parts).selectExpr(self.schema.names)
 
     def append(self, rows: DataFrame, *, once: str | None = None, clustered: bool = False) -> None:
         """Add rows, creating the table if need be. A write named ``once`` is never applied twice.
@@ -83,13 +105,13 @@ class DatedTable:
         Rows are shuffled to keep the files few, unless they are ``clustered``: their tasks already
         hold few folders each, as when they come straight from another table by date.
         """
-        if not self.has_applied(once):
+        if not self._has_applied(once):
             self._commit(self._stage(rows, clustered), [], once)
 
     def add_dates(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Append dates that the table lacks. If an overlapping run has brought one meanwhile, add none and raise."""
         write = self._stage(rows, clustered)
-        if taken := set(self._dates_in(write / "new")).intersection(self.dates()):
+        if taken := set(self._dates_in(write / "new")).intersection(self.taken_dates()):
             raise DateTakenError(f"{self.root.path} already holds {min(taken)}")
         self._commit(write, [], None)
 
@@ -101,21 +123,30 @@ class DatedTable:
         keep_empty: bool = False,
         once: str | None = None,
         clustered: bool = False,
+        complete: Callable[[dict[date, Location]], None] | None = None,
     ) -> None:
         """Make ``rows`` the whole content of their dates and of ``dates``; leave all others alone.
 
         A date left without rows disappears from the table, or gets an empty file with
         ``keep_empty``, which suits the line-based formats only. ``rows`` may come from this table.
+        ``complete`` may add files to the written folders before they appear.
         """
-        if self.has_applied(once):
+        if self._has_applied(once):
             return
         write = self._stage(rows, clustered)
         written, asked_for = set(self._dates_in(write / "new")), set(dates)
         if keep_empty:
             for day in asked_for - written:
                 (write / "new" / self._folder_name(day) / f"part-00000.{self.file_format}").write_text("")
+        if complete:
+            complete({day: write / "new" / self._folder_name(day) for day in written})
         self._commit(write, sorted((written | asked_for).intersection(self.dates())), once)
 
+    def drop_dates(self, dates: Iterable[date]) -> None:
+        """Take dates out of the table, all or none."""
+        self._finish_pending_writes()
+        self._commit(self.root / "_writes" / uuid.uuid4().hex, sorted(set(dates).intersection(self.dates())), None)
+
     def upsert(self, rows: DataFrame, stale: DataFrame, dates: Sequence[date], *, once: str | None = None) -> None:
         """Within ``dates``, swap the rows whose keys are in ``stale`` for ``rows``.
 
@@ -124,42 +155,61 @@ class DatedTable:
         kept = self.read(dates).join(stale, stale.columns, "left_anti")
         self.replace(kept.unionByName(rows.select(self.schema.names)), dates, once=once)
 
-    def has_applied(self, name: str | None) -> bool:
+    def _has_applied(self, name: str | None) -> bool:
         self._finish_pending_writes()
         return name is not None and (self.root / "_applied" / name).exists()
 
     def _stage(self, rows: DataFrame, clustered: bool) -> Location:
+        self._finish_pending_writes()
         # Rebalancing brings the rows of a folder together, and splits a large folder over many tasks.
         placed = rows if clustered else rows.hint("rebalance", *self.folder_columns)
         ordered = placed.sortWithinPartitions(*self.folder_columns, *self.sort_by).select(self.schema.names)
         write = self.root / "_writes" / uuid.uuid4().hex
-        writer = ordered.write.format(self.file_format).options(**self.write_options)
-        writer.partitionBy(*self.folder_columns).save((write / "new").path)
+        staged_writer(ordered).format(self.file_format).partitionBy(*self.folder_columns).save((write / "new").path)
         if (write / "new" / f"{self.date_column}={_NULL_FOLDER}").exists():
             raise ValueError(f"rows for {self.root.path} have no {self.date_column}")
         return write
 
     def _commit(self, write: Location, replaced: Sequence[date], name: str | None) -> None:
-        write_id = write.path.rsplit("/", 1)[1]
-        note = write / "note"
+        write_id, note = write.path.rsplit("/", 1)[1], write / "note"
+        for day in self._dates_in(write / "new")[:1]:
+            self._own_jobs |= _jobs_of(write / "new" / self._folder_name(day)) - {None}
         note.write_text(json.dumps({"write": write_id, "replaces": [self._folder_name(day) for day in replaced]}))
         note.move_to((self.root / "_pending").make_folder() / (name or write_id))
         self._finish_pending_writes()
+        self._remove_own_copies([write / "old" / self._folder_name(day) for day in replaced])
+
+    def _remove_own_copies(self, just_replaced: Sequence[Location]) -> None:
+        """Remove the folders that the write before replaced, if this handle wrote every file in them."""
+        for folder in self._own_copies:
+            folder.remove()
+        self._own_copies = [folder for folder in just_replaced if set() < _jobs_of(folder) <= self._own_jobs]
 
     def _finish_pending_writes(self) -> None:
-        """Carry out the renames of complete writes. Safe to repeat after dying at any point."""
+        """Carry out the renames of complete writes, date by date. Safe to repeat after dying at any point."""
         for name in (self.root / "_pending").names():
             pending = self.root / "_pending" / name
             note = json.loads(pending.read_text())
             write = self.root / "_writes" / note["write"]
-            already_moved = set((write / "old").make_folder().names())
-            for folder in note["replaces"]:
-                if folder not in already_moved:
-                    (self.root / folder).move_to(write / "old" / folder)
-            for day in self._dates_in(write / "new"):
-                _merge_into(write / "new" / self._folder_name(day), self.folder(day))
+            leaving, coming = set(note["replaces"]).difference((write / "old").names()), self._dates_in(write / "new")
+            for folder in sorted(leaving.union(map(self._folder_name, coming))):
+                if folder in leaving:
+                    (self.root / folder).move_to((write / "old").make_folder() / folder)
+                if date.fromisoformat(folder.partition("=")[2]) in coming:
+                    _merge_into(write / "new" / folder, self.root / folder)
             pending.move_to((self.root / "_applied").make_folder() / name)
 
+    def _look(self) -> list[tuple[date, str]]:
+        """The dates and where below the root they lie, as if the pending writes were finished."""
+        found = {self._folder_name(day): day for day in self._dates_in(self.root)}
+        for name in (self.root / "_pending").names():
+            note = json.loads((self.root / "_pending" / name).read_text(moved_to=self.root / "_applied" / name))
+            write = f"_writes/{note['write']}"
+            for folder in set(note["replaces"]).difference((self.root / write / "old").names()):
+                found.pop(folder, None)
+            found |= {f"{write}/new/{self._folder_name(day)}": day for day in self._dates_in(self.root / write / "new")}
+        return sorted((day, path) for path, day in found.items())
+
     def _folder_name(self, day: date) -> str:
         return f"{self.date_column}={day.isoformat()}"
 
@@ -168,6 +218,12 @@ class DatedTable:
         return [date.fromisoformat(name.removeprefix(prefix)) for name in parent.names() if name.startswith(prefix)]
 
 
+def _jobs_of(folder: Location) -> set[str | None]:
+    """The ids that Spark's write jobs gave the files in a folder, and None for anything else in it."""
+    matches = (re.match(r"part-\d+-([0-9a-f-]{36})", name) for name in folder.names())
+    return {match and match[1] for match in matches}
+
+
 def _merge_into(source: Location, target: Location) -> None:
     """Move ``source`` to ``target`` in one rename or, if that folder exists, entry by entry."""
     if not target.exists():

@@ -2,7 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from functools import cached_property
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_STAGED_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # On a local or mounted disk Hadoop would give every file a hidden checksum file, which doubles their number.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def staged_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a new folder that nobody reads unless the whole write succeeds.
+
+    Each task may therefore move its own files into place, and finishing the job moves none.
+    """
+    return rows.write.options(**_STAGED_WRITE_OPTIONS)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
 class Location:
@@ -11,15 +36,19 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._base, self._below = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path), ""
+        self._files = self._base.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Location:
         child = object.__new__(Location)
         child.spark, child.path, child._files = self.spark, f"{self.path}/{name}", self._files
-        child._path = self._path.suffix(f"/{name}")
+        child._base, child._below = self._base, f"{self._below}/{name}"
         return child
 
+    @cached_property
+    def _path(self):
+        return self._base.suffix(self._below) if self._below else self._base
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -30,7 +59,14 @@ class Location:
         """The sorted names in this folder; none if it is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        # One string for all entries saves three calls into the JVM for each.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def size(self) -> int:
+        """The bytes of all files here and below."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> Location:
         if not self._files.mkdirs(self._path):
@@ -45,7 +81,7 @@ class Location:
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
     def remove(self) -> None:
-        """Delete a folder. Only for scratch folders that this run has made itself."""
+        """Delete a folder. Only for folders that this run has made itself."""
         self._files.delete(self._path, True)
 
     def write_text(self, text: str) -> None:
@@ -56,8 +92,14 @@ class Location:
         finally:
             stream.close()
 
-    def read_text(self) -> str:
-        stream = self._files.open(self._path)
+    def read_text(self, moved_to: Location | None = None) -> str:
+        """The content of a small UTF-8 file, which someone may just have ``moved_to`` another place."""
+        try:
+            stream = self._files.open(self._path)
+        except Py4JJavaError:
+            if moved_to and moved_to.exists():
+                return moved_to.read_text()
+            raise
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricetrail import schemas
-from pricetrail.session import apply_job_settings
 from pricetrail.sources.files import Location
 
 TABLES = {
@@ -16,6 +15,7 @@ TABLES = {
     "products_filtered": schemas.PRODUCTS_FILTERED,
     "price_analysis": schemas.PRICE_ANALYSIS,
     "listing_reviews": schemas.LISTING_REVIEWS,
+    "match_reviews": schemas.MATCH_REVIEWS,
 }
 
 
@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """The rows at ``path``. Nothing is inferred, and a record that doesn't fit the schema is an error."""
-    reader = apply_job_settings(spark).read.format(file_format).schema(schema)
+    reader = spark.read.format(file_format).schema(schema)
     return reader.load(path, mode="FAILFAST").select(schema.names)
 
 
@@ -41,7 +41,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files at ``path``, however old they are when they land."""
-    reader = apply_job_settings(spark).readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_file():

@@ -11,9 +11,7 @@ from pricetrail.functions.text import folder_name
 from pricetrail.operators.groups import in_oversized_group
 from pricetrail.schemas import FILTERED_LISTINGS, LOADABLE_LISTINGS, PRODUCT, PRODUCT_DAY, TEXT, extended
 from pricetrail.sources.dated_table import DatedTable
-
-# On a local or mounted disk Hadoop gives every file a hidden checksum file, which doubles an export's files.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+from pricetrail.sources.files import Location
 
 
 class ProductExport:
@@ -24,9 +22,7 @@ class ProductExport:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = extended(LOADABLE_LISTINGS, category=TEXT, name=TEXT)
-        self.table = DatedTable(
-            spark, path, schema, "json", subfolders=["category", "name"], write_options=_NO_CHECKSUM_FILES
-        )
+        self.table = DatedTable(spark, path, schema, "json", subfolders=["category", "name"])
 
     def write(self, listings: DataFrame, dates: Iterable[date] = ()) -> None:
         """Replace the folders of the listings' dates and of ``dates``."""
@@ -39,9 +35,9 @@ class ProductExport:
 
     def read_product(self, day: date, category: str | None, name: str | None) -> DataFrame:
         labels = _evaluate(self.table.spark, folder_name(_text(category)), folder_name(_text(name)))
-        folder = self.table.folder(day) / "category={}/name={}".format(*labels)
-        found = day in self.table.dates() and folder.exists()
-        return self.table.read_folders([folder] if found else []).select(LOADABLE_LISTINGS.names)
+        folders = [folder / "category={}/name={}".format(*labels) for folder in _folders_of(self.table, day)]
+        found = [folder for folder in folders if folder.exists()]
+        return self.table.read_folders(found).select(LOADABLE_LISTINGS.names)
 
 
 class FilteredFiles:
@@ -67,16 +63,20 @@ class FilteredFiles:
         return self.table.read(dates).select(FILTERED_LISTINGS.names)
 
     def read_product(self, day: date, category: str | None, name: str | None) -> DataFrame:
-        held = self.table.folder(day).names() if day in self.table.dates() else []
         folders = []
-        if held:
+        for folder in _folders_of(self.table, day):
+            held = folder.names()
             buckets = int(held[0].rsplit("-of-", 1)[1])
             (bucket,) = _evaluate(self.table.spark, _bucket(buckets, _text(category), _text(name)))
-            folders = [self.table.folder(day) / folder for folder in held if folder == f"bucket={bucket}"]
+            folders += [folder / own for own in held if own == f"bucket={bucket}"]
         is_product = F.col("product_category").eqNullSafe(category) & F.col("product_name").eqNullSafe(name)
         return self.table.read_folders(folders).where(is_product).select(FILTERED_LISTINGS.names)
 
 
+def _folders_of(table: DatedTable, day: date) -> list[Location]:
+    return [folder for held, folder in table.live_folders() if held == day]
+
+
 def _deal_out_products(listings: DataFrame) -> DataFrame:
     """Give every task about as many products, and leave the rows of a very large one where they are.
 

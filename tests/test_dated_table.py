@@ -1,6 +1,7 @@
 """Writes to a dated table take effect wholly or not at all."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -111,3 +112,45 @@ def test_dying_at_any_rename_leaves_the_table_wholly_old_or_wholly_new(spark, fr
         except Crash:
             outcomes.append(content(DatedTable(spark, path, PRODUCTS_FILTERED)))
     assert len(outcomes) > 3 and outcomes == [old] + [new] * (len(outcomes) - 1)
+
+
+def test_a_reader_between_any_two_renames_sees_a_whole_table_and_moves_nothing(spark, frames, table, monkeypatch):
+    reader, rename, seen = DatedTable(spark, table.root.path, PRODUCTS_FILTERED), Location.move_to, []
+
+    def rename_and_read(source, target):
+        rename(source, target)
+        with monkeypatch.context() as patch:
+            patch.delattr(Location, "move_to")
+            seen.append((reader.dates(), content(reader)))
+
+    monkeypatch.setattr(Location, "move_to", rename_and_read)
+    table.replace(listings(frames, "new", 0, 1, 3), [day(2)])
+    dates, rows = [day(0), day(1), day(3)], [(0, "new"), (1, "new"), (3, "new")]
+    assert len(seen) == 8 and all(view == (dates, rows) for view in seen)
+
+    seen.clear()
+    table.append(listings(frames, "now", 3, 3, 3).repartition(3), clustered=True)
+    assert len(seen) > 2 and all(view == (dates, rows + [(3, "now")] * 3) for view in seen)
+
+
+def test_the_next_writer_finishes_a_write_that_died(spark, frames, table, monkeypatch):
+    rename = Location.move_to
+
+    def rename_and_die(source, target):
+        rename(source, target)
+        raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Location, "move_to", rename_and_die)
+        table.replace(listings(frames, "new", 1))
+    DatedTable(spark, table.root.path, PRODUCTS_FILTERED).drop_dates([day(0)])
+    plainly_read = spark.read.parquet(table.root.path).select("search_date", "title")
+    assert_same_rows(plainly_read, [(day(1), "new"), (day(2), "old")])
+
+
+def test_a_writer_removes_the_replaced_copies_of_its_own_rows_only(spark, frames, table):
+    later_run = DatedTable(spark, table.root.path, PRODUCTS_FILTERED)
+    for title in "abcde":
+        later_run.replace(listings(frames, title, 0))
+    copies = [str(path) for path in Path(table.root.path, "_writes").rglob("*.parquet")]
+    assert_same_rows(spark.read.parquet(*copies).select("title"), [("old",), ("d",)])

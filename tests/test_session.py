@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetrail import session
 from pricetrail.session import SHARED_FOLDER_SETTING, materialise
+from pricetrail.sources.inputs import read_table
 
 
 def cluster_session(settings, master="yarn"):
@@ -42,6 +43,19 @@ def test_a_block_removes_its_own_results_and_no_others(spark):
     assert earlier.exists() and not any(folder.exists() for folder in own)
 
 
+def test_a_loop_keeps_only_its_last_result(spark):
+    save = session.successive_results("pass")
+    folder = folder_of(first := save(spark.range(3)))
+    assert save(first.where("id > 0")).count() == 2 and not folder.exists()
+
+
+def test_reading_a_table_changes_no_setting(spark, odd_data):
+    other = spark.newSession()
+    before = other.conf.getAll
+    read_table(other, odd_data, "search_config").count()
+    assert other.conf.getAll == before
+
+
 def test_settings_of_the_user_are_kept(spark, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 9)
     assert session.apply_job_settings(spark).conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == "9"
