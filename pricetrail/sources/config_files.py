@@ -1,16 +1,15 @@
 """The hand-edited search list and alert rules: multi-line JSON arrays whose order matters.
 
-A path is one file, or a folder of such files that are read in name order. Ids are optional: give one
-to every entry or to none, in which case an entry's id is its position.
+A path is one file, or a folder of parts that form one array in name order. Ids are optional: give
+every entry one of its own, or give none, in which case an entry's id is its position.
 """
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pricetrail.schemas import ALERT_CONFIG, SEARCH_CONFIG
+from pricetrail.sources.json_arrays import read_array, write_array
 
 # Columns whose key in the files is shorter than their name in the tables.
 FILE_KEYS = {
@@ -21,10 +20,6 @@ FILE_KEYS = {
     "alert_threshold": "threshold",
 }
 
-ENTRIES_PER_FILE = 20_000
-
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 
 def read_search_config(spark: SparkSession, path: str) -> DataFrame:
     """The search list, with each entry's ``file_pos`` counting from 0."""
@@ -36,57 +31,31 @@ def read_alert_config(spark: SparkSession, path: str) -> DataFrame:
     return _read_entries(spark, path, ALERT_CONFIG)
 
 
-def write_search_config(entries: DataFrame, path: str, entries_per_file: int = ENTRIES_PER_FILE) -> None:
+def write_search_config(entries: DataFrame, path: str) -> None:
     """Write the search list for editing, in ascending ``item_id``, into the new folder ``path``."""
-    _write_entries(entries, path, SEARCH_CONFIG, entries_per_file)
+    _write_entries(entries, path, SEARCH_CONFIG)
 
 
-def write_alert_config(rules: DataFrame, path: str, entries_per_file: int = ENTRIES_PER_FILE) -> None:
+def write_alert_config(rules: DataFrame, path: str) -> None:
     """Write the alert rules for editing, in ascending ``rule_id``, into the new folder ``path``."""
-    _write_entries(rules, path, ALERT_CONFIG, entries_per_file)
+    _write_entries(rules, path, ALERT_CONFIG)
 
 
 def _read_entries(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Entries are parsed one by one, so a mistyped value nulls that field and spares the rest.
 
-    A file that is no JSON array at all is an error: going on would silently watch nothing.
+    A file that is no JSON array is an error, as going on would silently watch nothing. So are ids
+    that repeat or that only some entries have, as listings would count for the wrong product.
     """
-    file = F.col("_metadata.file_path")
-    texts = F.from_json(F.btrim("value", F.lit(_BYTE_ORDER_MARK)), "array<string>")
-    not_an_array = F.raise_error(F.concat(F.lit("not a JSON array: "), file))
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        file.alias("file"), F.coalesce(texts, not_an_array).alias("texts")
-    )
     in_file = StructType([StructField(FILE_KEYS.get(field.name, field.name), field.dataType) for field in schema])
-    parsed = files.select(_entries_before(files).alias("before"), F.posexplode("texts").alias("index", "text")).select(
-        (F.col("before") + F.col("index")).alias("file_pos"), F.from_json("text", in_file).alias("entry")
-    )
-    id_column, *others = schema.names
-    return parsed.select(
-        F.coalesce(F.col("entry")[id_column], "file_pos").alias(id_column),
-        *(F.col("entry")[FILE_KEYS.get(name, name)].alias(name) for name in others),
-        "file_pos",
-    )
-
-
-def _entries_before(files: DataFrame) -> Column:
-    """The number of entries in the files that come before a row's ``file``. It takes one count per file."""
-    if len(files.inputFiles()) < 2:
-        return F.lit(0).cast("long")
-    sizes = dict(sorted(files.select("file", F.size("texts")).collect()))
-    starts = list(accumulate(sizes.values(), initial=0))[:-1]
-    return F.map_from_arrays(F.lit(list(sizes)), F.lit(starts))[F.col("file")].cast("long")
-
-
-def _write_entries(entries: DataFrame, path: str, schema: StructType, entries_per_file: int) -> None:
-    entry = F.to_json(F.struct(*(F.col(name).alias(FILE_KEYS.get(name, name)) for name in schema.names)))
-    # Row ids ascend with the sort and, as entry ids are unique, are the same when a task is retried.
-    in_order = entries.orderBy(schema.names[0])
-    placed = in_order.select(F.monotonically_increasing_id().alias("place"), entry.alias("text"))
-    lines = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
-    (
-        placed.groupBy(F.format_string("%019d", F.expr(f"place div {entries_per_file}")).alias("part"))
-        .agg(F.concat(F.lit("[\n  "), F.array_join(lines, ",\n  "), F.lit("\n]")).alias("value"))
-        .write.partitionBy("part")
-        .text(path)
-    )
+    parsed = read_array(spark, path).select(F.from_json("text", in_file).alias("entry"), "position")
+    entries, id_column = parsed.select("entry.*", "position").toDF(*schema.names, "file_pos"), schema.names[0]
+    total, with_id, distinct = entries.agg(F.count("*"), F.count(id_column), F.count_distinct(id_column)).first()
+    if with_id and distinct < total:
+        raise ValueError(f"{path}: {total - with_id} entries lack an {id_column} and {with_id - distinct} repeat one")
+    return entries.withColumn(id_column, F.coalesce(id_column, "file_pos"))
+
+
+def _write_entries(entries: DataFrame, path: str, schema: StructType) -> None:
+    text = F.to_json(F.struct(*(F.col(name).alias(FILE_KEYS.get(name, name)) for name in schema.names)))
+    write_array(entries.select(schema.names[0], text.alias("text")), schema.names[0], "text", path)

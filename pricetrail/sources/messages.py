@@ -1,30 +1,48 @@
 """Alert messages as UTF-8 text, handed over as files for a mailer to pick up."""
 
+import json
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.schemas import DATE, TEXT, record
 from pricetrail.sources.dated_table import DatedTable
+from pricetrail.sources.files import Location
 
-BLOCKS_PER_FILE = 200_000
+MANIFEST = "_manifest.json"
 
 
 class MessageFolder:
-    """One folder per date with alerts, holding the subject line and then the blocks in order.
+    """One folder per date with alerts. Its manifest gives the ``subject``, the number of ``blocks`` and the ``parts``.
 
-    A message is one file, unless it is so long that it continues in further files, in name order.
+    Joined in that order the parts are the message: the subject line, an empty line and the blocks.
+    They are written in parallel and appear together with the manifest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, blocks_per_file: int = BLOCKS_PER_FILE):
+    def __init__(self, spark: SparkSession, path: str):
         self.table = DatedTable(spark, path, record(value=TEXT, search_date=DATE), "text", sort_by=["block_no"])
-        self.blocks_per_file = blocks_per_file
 
     def write(self, blocks: DataFrame, dates: Iterable[date] = ()) -> None:
         """Replace the messages of the blocks' dates, and withdraw those of other ``dates``."""
-        heading = F.when(F.col("block_no") == 1, F.concat(F.lit("Subject: "), "subject", F.lit("\n\n")))
-        lines = blocks.select("search_date", "block_no", F.concat_ws("", heading, "block_text").alias("value"))
-        part = F.floor((F.col("block_no") - 1) / self.blocks_per_file)
-        self.table.replace(lines.repartitionByRange("search_date", part), dates, clustered=True)
+        is_first, written = F.col("block_no") == 1, Observation()
+        heads = F.collect_set(F.when(is_first, F.struct("search_date", "subject", "block_count")))
+        ordered = blocks.select("search_date", "block_no", "block_count", "subject", "block_text")
+        ordered = ordered.repartitionByRange("search_date", "block_no")
+        ordered = ordered.observe(written, F.to_json(heads).alias("heads"))
+
+        def add_manifests(folders: dict[date, Location]) -> None:
+            for head in json.loads(written.get["heads"]) if folders else ():
+                folder = folders[date.fromisoformat(head["search_date"])]
+                parts = [name for name in folder.names() if name.startswith("part-")]
+                manifest = {"subject": head["subject"], "blocks": head["block_count"], "parts": parts}
+                (folder / MANIFEST).write_text(json.dumps(manifest) + "\n")
+
+        heading = F.when(is_first, F.concat(F.lit("Subject: "), "subject", F.lit("\n\n")))
+        lines = ordered.withColumn("value", F.concat_ws("", heading, "block_text"))
+        self.table.replace(lines, dates, clustered=True, complete=add_manifests)
+
+    def manifests(self) -> dict[date, dict]:
+        """The manifest of each date that has a message."""
+        return {day: json.loads((folder / MANIFEST).read_text()) for day, folder in self.table.live_folders()}

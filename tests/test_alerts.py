@@ -11,12 +11,17 @@ from pricetrail.operators.rules import covering_rules, skipped_rules
 from pricetrail.schemas import PRODUCT
 from pricetrail.sources.inputs import read_tables
 from pricetrail.sources.messages import MessageFolder
-from tests.building import data_files, day, figure, rule, stored
+from tests.building import day, figure, rule, stored
 from tests.comparing import assert_same_rows, column
 
 HISTORY = [figure(20, 10.0), figure(21, 12.0), figure(23, 20.0), figure(27, 5.0)]
 
 
+def message_lines(messages, date):
+    parts = messages.manifests()[date]["parts"]
+    return "".join((messages.table.folder(date) / part).read_text() for part in parts).splitlines()
+
+
 def changes(name, old, new, **values):
     return [figure(0, old, product_name=name, **values), figure(1, new, product_name=name, **values)]
 
@@ -99,9 +104,8 @@ def test_a_message_has_its_subject_and_then_the_blocks_in_rule_order(spark, fram
     messages = MessageFolder(spark, str(tmp_path))
     messages.write(digest_blocks(evaluate_rules(figures, rules)), [day(0), day(1)])
 
-    (message,) = data_files(tmp_path)
-    assert message.parent.name == "search_date=2024-01-02"
-    assert message.read_text(encoding="utf-8").splitlines() == [
+    assert list(messages.manifests()) == [day(1)]
+    assert message_lines(messages, day(1)) == [
         "Subject: Price alerts for 2024-01-02",
         "",
         "kitchen ñandú | min | 1 | 0.00 | 2.68 | inf | 2.000",
@@ -110,14 +114,15 @@ def test_a_message_has_its_subject_and_then_the_blocks_in_rule_order(spark, fram
     ]
 
 
-def test_a_long_message_continues_in_files_in_name_order(spark, frames, tmp_path, configure, both_routes):
+def test_the_manifest_gives_subject_block_count_and_the_parts_in_order(spark, frames, tmp_path, configure, both_routes):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     names = [f"product {number:02}" for number in range(40)]
     figures = frames.figures(*(row for name in reversed(names) for row in changes(name, 1.0, 2.0)))
     alerts = evaluate_rules(figures, frames.rules(rule()))
-    MessageFolder(spark, str(tmp_path), blocks_per_file=7).write(digest_blocks(alerts))
+    messages = MessageFolder(spark, str(tmp_path))
+    messages.write(digest_blocks(alerts))
 
-    files = data_files(tmp_path)
-    blocks = "".join(path.read_text() for path in files).splitlines()[2:]
-    assert len(files) > 1
+    manifest, blocks = messages.manifests()[day(1)], message_lines(messages, day(1))[2:]
+    assert (manifest["subject"], manifest["blocks"]) == ("Price alerts for 2024-01-02", 40)
+    assert len(manifest["parts"]) > 1
     assert [block.split(" | ")[0] for block in blocks] == [f"kitchen {name}" for name in names]

@@ -1,11 +1,14 @@
 """Configuration files, snapshots and exports: what is written comes back exactly."""
 
 import json
+import time
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from pricetrail.operators.groups import GROUP_LIMIT_SETTING
 from pricetrail.plans.config_checks import check_rule_file, check_search_file
 from pricetrail.schemas import FILTERED_LISTINGS, LISTING, LOADABLE_LISTINGS, SEARCH
 from pricetrail.sources.config_files import read_alert_config, read_search_config, write_search_config
@@ -31,13 +34,35 @@ def test_hand_written_entries_are_numbered_in_file_order(spark):
     assert_same_rows(rules.select("rule_id", "alert_type"), [(0, "median"), (1, "count"), (2, "min")])
 
 
-def test_a_long_list_keeps_its_order_across_files(spark, frames, tmp_path):
-    ids = list(range(0, 150, 3))
-    write_search_config(frames.entries(*(entry(item_id=item_id) for item_id in reversed(ids))), f"{tmp_path}/list", 4)
-    assert len(data_files(tmp_path)) > 10
+@pytest.mark.parametrize("size", [0, 1, 25_000])
+def test_a_list_of_any_size_is_one_array_in_ordered_parts(spark, frames, tmp_path, configure, size):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.files.maxPartitionBytes", "100KB")
+    configure(GROUP_LIMIT_SETTING, 50_000)
+    ids = list(range(0, 3 * size, 3))
+    write_search_config(frames.entries(*(entry(item_id=item_id) for item_id in reversed(ids))), f"{tmp_path}/list")
+    parts = data_files(tmp_path)
+    assert len(parts) > min(size, 2)
+    assert [found["item_id"] for found in json.loads("".join(part.read_text() for part in parts))] == ids
     assert_same_rows(read_search_config(spark, f"{tmp_path}/list").select("file_pos", "item_id"), enumerate(ids))
 
 
+@pytest.mark.parametrize("indent", [None, 0, 4])
+def test_brackets_commas_and_quotes_in_texts_are_no_part_of_the_layout(spark, tmp_path, indent):
+    texts = ['a"],[{', "back\\", '\\"', " x , y ", "line\nbreak\u2028"]
+    entries = [{"name": text, "keywords": texts, "notes": {"deep": [[1, 2], {}]}} for text in texts]
+    (tmp_path / "searches.json").write_text(json.dumps(entries, indent=indent, ensure_ascii=False), newline="\r\n")
+    found = read_search_config(spark, str(tmp_path / "searches.json")).select("file_pos", "product_name", "keywords")
+    assert_same_rows(found, [(place, text, texts) for place, text in enumerate(texts)])
+
+
+@pytest.mark.parametrize("entries", [[{"item_id": 1}, {"name": "added by hand"}], [{"item_id": 4}, {"item_id": 4}]])
+def test_mixed_or_repeated_ids_are_an_error(spark, tmp_path, entries):
+    (tmp_path / "searches.json").write_text(json.dumps(entries))
+    with pytest.raises(ValueError, match="item_id"):
+        read_search_config(spark, str(tmp_path / "searches.json"))
+
+
 def test_a_mistyped_rule_is_reported_and_spares_the_others(workspace, tmp_path):
     good = {"category": "all", "name": "all", "period": 7, "type": "min", "threshold": 1}
     (tmp_path / "rules.json").write_text(json.dumps([good | {"period": "a week"}, good, good]), encoding="utf-8-sig")
@@ -57,9 +82,10 @@ def test_flagged_entries_are_reported(workspace, tmp_path):
     assert len(json_lines(workspace.root / "reports" / "flagged_searches")) == 3
 
 
-def test_a_file_that_is_no_json_array_is_an_error(spark, tmp_path):
-    # A cut-off file, made up for the test.
-    (tmp_path / "searches.json").write_text('[{"search_terms": "a"},')
+# Damaged files, made up for the test.
+@pytest.mark.parametrize("text", ['[{"name": "a"},', "", "{}", "[][]", "[{} {}]", "[{},]", '[{"a": b}]', "[{}] x"])
+def test_a_file_that_is_no_json_array_is_an_error(spark, tmp_path, text):
+    (tmp_path / "searches.json").write_text(text)
     with pytest.raises(Exception, match="not a JSON array"):
         read_search_config(spark, str(tmp_path / "searches.json")).collect()
 
@@ -105,6 +131,25 @@ def test_exporting_again_replaces_only_that_date(frames, workspace):
     assert column(export.read(), "product_name") == ["added", "kettle"]
 
 
+def test_each_task_of_an_export_commits_its_own_folders_and_a_failed_one_doubles_nothing(frames, workspace):
+    table = workspace.product_export.table
+    staging = Path(table.root.path, "_writes")
+
+    def die_once_and_then_wait_for_the_others(batches):
+        yield from batches
+        task, deadline = TaskContext.get(), time.monotonic() + 20
+        if task.partitionId() == 0 and task.attemptNumber() == 0:
+            raise OSError("executor lost")
+        while task.partitionId() == 0 and not list(staging.glob("*/new/search_date=*/*/*/part-*")):
+            if time.monotonic() > deadline:
+                raise TimeoutError("no folder is in place before the job ends")
+
+    listings = frames.stored(*(stored(product_name=name) for name in "abcdefghijkl")).repartition(3, "product_name")
+    rows = listings.mapInArrow(die_once_and_then_wait_for_the_others, listings.schema)
+    table.replace(rows.withColumns({"category": F.lit("c"), "name": F.col("product_name")}), clustered=True)
+    assert_same_rows(workspace.product_export.read(), listings.select(LOADABLE_LISTINGS.names))
+
+
 def test_one_product_of_the_hand_over_is_read_from_one_folder(frames, workspace):
     workspace.filtered.write(frames.of(FILTERED_LISTINGS, awkward_listings(item_id=1)), products=1000)
     assert len(data_files(workspace.filtered.table.root)) > 1
