@@ -1,8 +1,11 @@
 """From landed pages to listings: which pages count, which results are taken, what is missing."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.dates import date_array, distinct_dates, on_dates
 from pricetrail.functions.logic import holds
 from pricetrail.functions.text import encode_spaces
 from pricetrail.schemas import SEARCH, SEARCH_PAGES
@@ -77,17 +80,20 @@ def last_planned_offset(primary_results: Column) -> Column:
 def request_plan(pages: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per request that a configured search needs, judging by its first page."""
     first_pages = latest_fetches(parse_pages(pages.where(F.col("page_offset") == 0)), "primary_results")
-    return _requests(first_pages, entries)
+    return _requests(first_pages.join(entries, "item_id"))
 
 
-def refetch_plan(pages: DataFrame, entries: DataFrame) -> DataFrame:
-    """The requests to send again while there is time: planned pages that are ``missing`` or have ``failed``.
+def refetch_plan(pages: DataFrame, entries: DataFrame, run_date: date | None = None) -> DataFrame:
+    """The requests still to send: the planned pages of every entry that are ``missing`` or have ``failed``.
 
-    It covers the configured searches of which anything has landed; ``fetches`` counts the tries so far.
+    It covers ``run_date``, or else every date with pages. A search of which nothing has landed is
+    asked for its first page, so a day starts with that request for each entry. ``fetches`` counts
+    the tries so far.
     """
-    latest = _judged_pages(pages)
-    first_count = F.max(F.when(F.col("page_offset") == 0, F.col("primary_results")))
-    planned = _requests(latest.groupBy(*SEARCH).agg(first_count.alias("primary_results")), entries)
+    latest = _judged_pages(pages.where(on_dates([run_date])) if run_date else pages)
+    dates = [run_date] if run_date else distinct_dates(latest)
+    searches = entries.select(F.explode(date_array(dates)).alias("search_date"), "item_id", "search_terms")
+    planned = _requests(searches.join(latest.where(F.col("page_offset") == 0), SEARCH, "left"))
     return (
         planned.join(latest.drop("primary_results"), PAGE, "left")
         .where(~holds(F.col("good")))
@@ -167,12 +173,13 @@ def _judged_pages(pages: DataFrame) -> DataFrame:
     return materialise(latest, "judged-pages")
 
 
-def _requests(searches: DataFrame, entries: DataFrame) -> DataFrame:
-    offsets = F.sequence(F.lit(0), last_planned_offset(F.col("primary_results")).cast("int"), F.lit(PAGE_LIMIT))
-    return searches.join(entries, "item_id").select(
+def _requests(searches: DataFrame) -> DataFrame:
+    """A result count beyond the range of an offset is no count at all."""
+    count = F.col("primary_results").try_cast("int")
+    return searches.select(
         *SEARCH,
-        F.explode(offsets).alias("page_offset"),
+        F.explode(F.sequence(F.lit(0), last_planned_offset(count), F.lit(PAGE_LIMIT))).alias("page_offset"),
         F.lit(PAGE_LIMIT).alias("page_limit"),
-        F.col("primary_results").cast("int"),
+        count.alias("primary_results"),
         encode_spaces(F.col("search_terms")).alias("encoded_terms"),
     )

@@ -3,7 +3,7 @@ tries AS (SELECT search_date, item_id, page_offset, count(*) AS fetches FROM sea
 planned AS (
     SELECT search_date, item_id,
            unnest(generate_series(0, CASE WHEN primary_results > 50 THEN primary_results ELSE 0 END, 50))::INT AS page_offset
-    FROM (SELECT DISTINCT search_date, item_id FROM search_pages)
+    FROM (SELECT DISTINCT search_date FROM search_pages) CROSS JOIN (SELECT item_id FROM search_config)
     LEFT JOIN (FROM latest WHERE page_offset = 0) USING (search_date, item_id)
 )
 SELECT search_date, item_id, page_offset, 50 AS page_limit, replace(search_terms, ' ', '%20') AS encoded_terms,

@@ -1,13 +1,15 @@
 """Landed search responses, parsed against a declared schema."""
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from pricetrail.functions.logic import computed_once
-from pricetrail.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
+from pricetrail.schemas import BOOLEAN, DOUBLE, LONG, TEXT, extended, record
 from pricetrail.session import spread
 
 # The fields of one search result, as the marketplace names them.
@@ -23,6 +25,9 @@ RESULT = record(
 )
 LISTING_FIELDS = ("id", "title", "condition", "price", "installments", "seller", "shipping")
 
+# A key that no body can know, so that none can close the envelope around it by itself.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -42,21 +47,23 @@ def parse_pages(pages: DataFrame, result_fields: Sequence[str] = ("id",)) -> Dat
         paging=record(total=LONG, primary_results=LONG),
         results=ArrayType(StructType([RESULT[name] for name in result_fields])),
     )
-    # Spark stops at the end of the first JSON value. A field after the body shows that nothing trails it.
-    envelope = F.concat(F.lit('{"response":'), "body", F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, record(response=response, complete=BOOLEAN, damaged=TEXT), _STRICT_JSON)
-    readable = F.col("parsed.complete").isNotNull() & F.col("parsed.damaged").isNull()
+    # Spark stops at the end of the first JSON value. So the body goes into a list, and the seal must come next.
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    sealed = ArrayType(extended(response, **{_SEAL: BOOLEAN}))
+    parsed = F.from_json(envelope, record(**{_SEAL: sealed}, damaged=TEXT), _STRICT_JSON)
+    values = F.col("parsed")[_SEAL]
+    readable = F.get(values, 1)[_SEAL].isNotNull() & F.col("parsed.damaged").isNull()
 
-    def field(path: str) -> Column:
-        return F.when(readable, F.col(f"parsed.response.{path}"))
+    def field(*path: str) -> Column:
+        return F.when(readable, reduce(Column.getField, path, F.get(values, 0)))
 
     return spread(pages).withColumn("parsed", computed_once(parsed)).select(
         *pages.columns,
         readable.alias("readable"),
         field("site_id").alias("site_id"),
         field("query").alias("query_text"),
-        field("paging.total").alias("total_results"),
-        field("paging.primary_results").alias("primary_results"),
+        field("paging", "total").alias("total_results"),
+        field("paging", "primary_results").alias("primary_results"),
         field("results").alias("results"),
     )
 

@@ -4,7 +4,7 @@ from pricetrail.operators import extraction
 from pricetrail.operators.attributes import listing_attributes
 from pricetrail.schemas import LISTING
 from pricetrail.sources.snapshots import flatten_snapshots
-from tests.building import body, entry, moment, page, result
+from tests.building import body, day, entry, moment, page, result
 from tests.comparing import assert_same_rows, column
 
 
@@ -21,6 +21,8 @@ def test_only_one_complete_json_value_is_readable(frames):
     # Damaged responses, made up for the test.
     damaged = [None, "", " ", "<html></html>", '{"site_id": "XX", "results": [{', '{"site_id": "XX"', '{"site_id": "X']
     damaged += ['{"site_id": "XX"} trailing', '{"site_id": "XX"}}', "{}{}", "{'site_id': 'XX'}", '{"other": NaN}']
+    damaged += ['{"site_id":"A","results":[{"id":"x"}]},"more":1', '{"site_id":"A"},"complete":true}<html>']
+    damaged += ["{},{}", '{}],"more":[1', "{}]}", '{"site_id": tru}', '{"results": [{"id": "x"}']
     pages = [page(body=text) for text in damaged] + [page(body=' {"error": "busy"}\n'), page(body=body([], 0))]
     found = extraction.page_metadata(frames.pages(*pages)).select("readable", "site_id", "result_count")
     assert_same_rows(found, [(False, None, None)] * len(damaged) + [(True, None, None), (True, "XX", 0)])
@@ -100,6 +102,23 @@ def test_missing_and_failed_pages_are_counted_and_asked_for_again(frames):
     assert_same_rows(again, [(50, "failed", 2), (100, "missing", 0)])
 
 
+def test_a_search_of_which_nothing_has_landed_is_asked_for_its_first_page(frames):
+    pages, entries = frames.pages(page()), frames.entries(entry(), entry(item_id=2))
+
+    def requests(*run_date):
+        plan = extraction.refetch_plan(pages, entries, *run_date)
+        return plan.select("search_date", "item_id", "page_offset", "reason")
+
+    assert_same_rows(requests(), [(day(0), 2, 0, "missing")])
+    assert_same_rows(requests(day(1)), [(day(1), 1, 0, "missing"), (day(1), 2, 0, "missing")])
+
+
+def test_a_result_count_beyond_any_offset_counts_as_none(frames):
+    pages, entries = frames.pages(page(body=body([], 2**31))), frames.entries(entry())
+    assert_same_rows(extraction.request_plan(pages, entries).select("page_offset", "primary_results"), [(0, None)])
+    assert extraction.refetch_plan(pages, entries).isEmpty()
+
+
 def test_the_last_of_repeated_attributes_wins_even_if_null(frames):
     pairs = [("BRAND", "a"), ("COLOR", "red"), (None, "x"), ("BRAND", "b"), ("COLOR", None), ("brand", "c")]
     results = [result(attributes=[{"id": key, "value_name": value} for key, value in pairs] + [None]), result()]
