@@ -1,6 +1,6 @@
 """Calendar helpers. All of them work on dates, so none depends on the session's time zone."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,6 +18,11 @@ def date_array(dates: Iterable[date]) -> Column:
     return F.expr(f"array({_date_list(dates)})").cast("array<date>")
 
 
+def value_on_date(values: Mapping[date, int], day: Column) -> Column:
+    """The number that ``values`` has for ``day``; null if it has none."""
+    return F.map_from_arrays(date_array(values), F.lit(list(values.values())).cast("array<long>"))[day]
+
+
 def shift_date(day: date, days: int) -> date:
     """``day`` moved by ``days``, stopping at the ends of the calendar."""
     return day + timedelta(days=max((date.min - day).days, min(days, (date.max - day).days)))

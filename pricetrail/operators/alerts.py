@@ -10,7 +10,7 @@ from pricetrail.functions.logic import holds
 from pricetrail.functions.prices import exceeds, fixed_point, metric_value, variation
 from pricetrail.operators.figures import with_history
 from pricetrail.operators.groups import number_rows
-from pricetrail.operators.rules import attach_rules, longest_period, usable_rules
+from pricetrail.operators.rules import RuleProfile, attach_rules, profile_rules, usable_rules
 from pricetrail.schemas import ALERTS, PRODUCT
 
 
@@ -20,14 +20,16 @@ def evaluate_rules(
     start: date | None = None,
     end: date | None = None,
     include_today: bool = True,
+    profile: RuleProfile | None = None,
 ) -> DataFrame:
     """The alerts of all usable rules from ``start`` through ``end``, in one plan.
 
     A rule's average covers the product's rows from ``alert_period`` calendar days earlier through
     the day itself; gaps shrink it and never extend it. Without ``include_today`` the day is left out
-    of its own average. A row stored twice counts twice and alerts twice.
+    of its own average. A row stored twice counts twice and alerts twice. A caller that has the
+    ``profile`` of the rules can give it.
     """
-    return _comparisons(figures, rules, start, end, include_today).where(_fires())
+    return _comparisons(figures, rules, start, end, include_today, profile or profile_rules(rules)).where(_fires())
 
 
 def rule_variations(figures: DataFrame, rules: DataFrame, day: date | None) -> DataFrame:
@@ -35,7 +37,8 @@ def rule_variations(figures: DataFrame, rules: DataFrame, day: date | None) -> D
 
     It answers why a product raised no alert, and shows the rules that came close.
     """
-    return _comparisons(figures, rules, day, day, include_today=True).withColumn("fires", holds(_fires()))
+    comparisons = _comparisons(figures, rules, day, day, include_today=True, profile=profile_rules(rules))
+    return comparisons.withColumn("fires", holds(_fires()))
 
 
 def digest_blocks(alerts: DataFrame) -> DataFrame:
@@ -66,28 +69,34 @@ def _fires() -> Column:
 
 
 def _comparisons(
-    figures: DataFrame, rules: DataFrame, start: date | None, end: date | None, include_today: bool
+    figures: DataFrame,
+    rules: DataFrame,
+    start: date | None,
+    end: date | None,
+    include_today: bool,
+    profile: RuleProfile,
 ) -> DataFrame:
     """One row per usable rule and covered figure row of the range, with its old and new value."""
-    metric, subject = F.col("alert_type"), ["rule_id", *PRODUCT, "lot"]
+    metric, subject = F.col("alert_type"), [*PRODUCT, "lot", "alert_type"]
     if start is not None and start == end:
         # Only the rule's period of one date is left, so a running total is its sum.
-        window = calendar_window(subject, Window.unboundedPreceding, 0 if include_today else -1)
+        window = calendar_window([*subject, "alert_period"], Window.unboundedPreceding, 0 if include_today else -1)
     else:
         window = period_window(subject, "alert_period", include_today)
 
     def add_baselines(history: DataFrame) -> DataFrame:
-        series = attach_rules(history, history.where(within_dates(start, end)), usable_rules(rules))
+        series = attach_rules(history, history.where(within_dates(start, end)), usable_rules(rules), profile)
         if start is not None:
             series = series.where(F.datediff(date_literal(start), "search_date") <= F.col("alert_period"))
         total, rows = F.sum(metric_value(metric, "total_")).over(window), F.sum("figure_rows").over(window)
         return series.withColumn("old_value", total / rows).where(within_dates(start, end))
 
-    earliest = start and shift_date(start, -longest_period(rules))
+    earliest = start and shift_date(start, -profile.longest_period)
     return (
         with_history(figures.where(within_dates(earliest, end)), add_baselines)
         .withColumn("new_value", metric_value(metric))
         .withColumn("variation", variation(F.col("old_value"), F.col("new_value")))
         .withColumn("category_and_name", F.concat("product_category", F.lit(" "), "product_name"))
+        .select("*", F.inline("rules"))
         .select(ALERTS.names)
     )

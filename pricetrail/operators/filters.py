@@ -4,12 +4,17 @@ Four tests look at each listing alone. The fifth drops price outliers among what
 A test that meets a null drops nothing; only an unknown condition counts against a listing.
 """
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.dates import on_dates
 from pricetrail.functions.keywords import compile_exclusions, is_excluded, valid_keywords
 from pricetrail.functions.logic import holds
 from pricetrail.functions.prices import is_outlier
+from pricetrail.operators.groups import group_limit
 from pricetrail.operators.medians import with_group_median
 from pricetrail.schemas import ENTRY_LABELS, FILTERED_LISTINGS, LISTING, SEARCH
 from pricetrail.session import materialise, spread
@@ -68,10 +73,24 @@ def mark_outliers(candidates: DataFrame, found: DataFrame, price: str = "price")
 
 
 def filter_listings(
-    listings: DataFrame, entries: DataFrame, free_shipping_limit: float = FREE_SHIPPING_LIMIT
+    listings: DataFrame,
+    entries: DataFrame,
+    free_shipping_limit: float = FREE_SHIPPING_LIMIT,
+    largest: Mapping[date, int] | None = None,
 ) -> DataFrame:
-    """The flat listings that pass all five filters, labelled with their product."""
-    return _without_outliers(_candidates(attach_entries(listings, entries), free_shipping_limit), listings)
+    """The flat listings that pass all five filters, labelled with their product.
+
+    A caller that has the `largest_searches` spares the scan for very large ones by giving them.
+    """
+    found, limit = listings, group_limit(listings.sparkSession)
+    if largest is not None:
+        found = listings.where(on_dates(day for day, rows in largest.items() if rows > limit))
+    return _without_outliers(_candidates(attach_entries(listings, entries), free_shipping_limit), found)
+
+
+def largest_searches(listings: DataFrame) -> dict[date, int]:
+    """The dates of the listings, oldest first, each with the number of rows of its largest search."""
+    return dict(sorted(listings.groupBy(*SEARCH).count().groupBy("search_date").max("count").collect()))
 
 
 def filter_snapshots(snapshots: DataFrame, free_shipping_limit: float = FREE_SHIPPING_LIMIT) -> DataFrame:
@@ -84,10 +103,10 @@ def filter_snapshots(snapshots: DataFrame, free_shipping_limit: float = FREE_SHI
     return _without_outliers(candidates, candidates)
 
 
-def removed_listings(
+def judged_listings(
     listings: DataFrame, entries: DataFrame, free_shipping_limit: float = FREE_SHIPPING_LIMIT
 ) -> DataFrame:
-    """The listings that the filters remove, each with the first ``reason`` that applies."""
+    """The listings of configured searches, each with the first ``reason`` to remove it; null if it is kept."""
     reason = (
         F.when(~holds(is_new()), "not_new")
         .when(has_excluded_keyword(), "by_keyword")
@@ -96,11 +115,14 @@ def removed_listings(
     )
     judged = attach_entries(listings, entries).select(*SEARCH, *LISTING.names, reason.alias("reason"))
     judged = judged.withColumn("candidate_price", F.when(F.col("reason").isNull(), F.col("price")))
-    return (
-        mark_outliers(judged, listings, "candidate_price")
-        .select(*SEARCH, *LISTING.names, F.coalesce("reason", F.when(F.col("is_outlier"), "outliers")).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    reason = F.coalesce("reason", F.when(F.col("is_outlier"), "outliers"))
+    return mark_outliers(judged, listings, "candidate_price").select(*SEARCH, *LISTING.names, reason.alias("reason"))
+
+
+def removed_listings(
+    listings: DataFrame, entries: DataFrame, free_shipping_limit: float = FREE_SHIPPING_LIMIT
+) -> DataFrame:
+    return judged_listings(listings, entries, free_shipping_limit).dropna(subset="reason")
 
 
 def filter_funnel(listings: DataFrame, entries: DataFrame, removed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.dates import date_array
+from pricetrail.functions.dates import date_array, value_on_date
 from pricetrail.functions.logic import holds
 from pricetrail.operators.validation import breaks_definition, require_columns
 from pricetrail.schemas import STAGED_LISTINGS
@@ -53,7 +53,7 @@ def load_decisions(summaries: DataFrame, held: Collection[date], claims: dict[da
     """
 
     def is_taken(day: Column) -> Column:
-        return F.array_contains(date_array(held), day) | holds(batch_of_date(claims, day) < F.col("batch_id"))
+        return F.array_contains(date_array(held), day) | holds(value_on_date(claims, day) < F.col("batch_id"))
 
     taken_date = F.col("taken_date")
     decision = F.when(F.col("good_rows") == 0, "empty").when(taken_date.isNull(), "accepted").otherwise("refused")
@@ -63,10 +63,5 @@ def load_decisions(summaries: DataFrame, held: Collection[date], claims: dict[da
         "bad_rows",
         decision.alias("decision"),
         taken_date,
-        batch_of_date(claims, taken_date).alias("taken_by"),
+        value_on_date(claims, taken_date).alias("taken_by"),
     )
-
-
-def batch_of_date(batches: dict[date, int], day: Column) -> Column:
-    """The batch id that ``batches`` has for ``day``; null if it has none."""
-    return F.map_from_arrays(date_array(batches), F.lit(list(batches.values())).cast("array<long>"))[day]

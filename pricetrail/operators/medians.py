@@ -57,18 +57,19 @@ def with_group_median(
 ) -> DataFrame:
     """Every row with its group's exact median of ``value`` as ``name``, and other ``aggregates``.
 
-    Ordinary groups take one window. Oversized ones are aggregated and joined back instead.
+    Ordinary groups take one window. Oversized ones are aggregated and joined back instead. The rows
+    are shuffled by all the keys, as a partitioning by some of them can put many groups into one task.
     """
     oversized = _probe(rows, keys, superset)
     group = Window.partitionBy(*keys)
     windowed = {column: total.over(group) for column, total in {name: F.median(value), **aggregates}.items()}
     if oversized is None:
-        return rows.withColumns(windowed)
+        return rows.repartition(*keys).withColumns(windowed)
 
     heavy = materialise(rows.where(oversized), "heavy-groups")
     others = [total.alias(column) for column, total in aggregates.items()]
     totals = materialise(_distributed_median(heavy, keys, value, name, *others), "heavy-totals")
-    return rows.where(~oversized).withColumns(windowed).unionByName(heavy.join(totals, list(keys)))
+    return rows.where(~oversized).repartition(*keys).withColumns(windowed).unionByName(heavy.join(totals, list(keys)))
 
 
 def _probe(rows: DataFrame, keys: Sequence[str], superset: DataFrame | None) -> Column | None:

@@ -2,11 +2,12 @@
 
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.groups import group_limit, in_oversized_group
+from pricetrail.operators.groups import group_limit
 from pricetrail.schemas import ALERT_CONFIG, METRICS, PRODUCT
 
 # Stands for any category or any name in a rule. It is compared exactly: "ALL" is an ordinary text.
@@ -40,9 +41,17 @@ def skipped_rules(rules: DataFrame) -> DataFrame:
     return rules.withColumn("reason", rule_fault()).where(F.col("reason").isNotNull())
 
 
-def longest_period(rules: DataFrame) -> int:
-    """How many days of history the usable rules need."""
-    return usable_rules(rules).agg(F.max("alert_period")).first()[0] or 0
+class RuleProfile(NamedTuple):
+    """How many days of history the usable rules need, and how many of them share one scope at most."""
+
+    longest_period: int
+    largest_scope: int
+
+
+def profile_rules(rules: DataFrame) -> RuleProfile:
+    scopes = usable_rules(rules).groupBy(*PRODUCT)
+    scopes = scopes.agg(F.max("alert_period").alias("period"), F.count("*").alias("rules"))
+    return RuleProfile(*(value or 0 for value in scopes.agg(F.max("period"), F.max("rules")).first()))
 
 
 def with_scopes(products: DataFrame) -> DataFrame:
@@ -77,16 +86,19 @@ def covering_rules(products: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def attach_rules(history: DataFrame, products: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``history`` of each of ``products``, once for every rule that covers it.
+def attach_rules(history: DataFrame, products: DataFrame, rules: DataFrame, profile: RuleProfile) -> DataFrame:
+    """The ``history`` of each of ``products``, once for every metric and period that its ``rules`` average.
 
-    Both sides grow with the products, so they are merged. That shuffles the history before the rules
-    multiply it, and a window by product and ``lot`` needs no other shuffle. A lot is a range of rule
-    ids. If a scope has too many rules for one task, each lot gets a copy of the history.
+    Both sides grow with the products, so they are merged. That shuffles the history before it is
+    multiplied, and a window by product and ``lot`` needs no other shuffle. If a scope has too many
+    rules for one task, they are cut into lots by their ids and each lot gets a copy of the history.
     """
     per_lot = max(1, group_limit(rules.sparkSession) // _DAYS_PER_RULE)
-    covering = covering_rules(products, rules).withColumn("lot", F.expr(f"rule_id div {per_lot}"))
-    if in_oversized_group(rules, PRODUCT, per_lot) is None:
-        return history.join(covering.hint("merge"), PRODUCT)
-    copies = history.join(covering.select(*PRODUCT, "lot").distinct(), PRODUCT)
-    return copies.join(covering.hint("merge"), [*PRODUCT, "lot"])
+    is_crowded = profile.largest_scope > per_lot
+    keys = [*PRODUCT, "lot"] if is_crowded else PRODUCT
+    lot = F.expr(f"rule_id div {per_lot}") if is_crowded else F.lit(0)
+    covering = covering_rules(products, rules).withColumn("lot", lot)
+    averages = covering.repartition(*keys).groupBy(*PRODUCT, "lot", "alert_type", "alert_period")
+    averages = averages.agg(F.collect_list(F.struct("rule_id", "alert_threshold")).alias("rules"))
+    copies = history.join(covering.select(*keys).distinct(), PRODUCT) if is_crowded else history
+    return copies.join(averages.hint("merge"), keys)

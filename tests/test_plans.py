@@ -64,6 +64,11 @@ def test_the_alerts_of_all_dates_read_the_prices_once(spark, small_sample, plan_
     assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
 
 
+def test_rules_with_one_metric_and_period_share_their_average(frames, plan_of):
+    plan = plan_of(evaluate_rules(frames.figures(figure(0, 1.0)), frames.rules(rule(), rule(rule_id=2))))
+    assert plan.index("Generate inline(rules") < plan.index("Window")
+
+
 def test_a_crowd_of_rules_for_one_product_is_spread_without_shuffling_their_histories(frames, plan_of, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rules = frames.rules(*(rule(rule_id=rule_id, product_name="kettle") for rule_id in range(20_000)))
@@ -73,7 +78,9 @@ def test_a_crowd_of_rules_for_one_product_is_spread_without_shuffling_their_hist
     assert sum(tasks) == 20_000 and max(tasks) <= 10_000
 
 
-def test_no_task_gets_a_search_that_holds_a_third_of_all_rows(spark, frames, configure, tmp_path):
+@pytest.mark.parametrize("dates", [1, 23])
+def test_no_task_gets_an_entry_that_holds_a_third_of_all_rows(spark, frames, configure, tmp_path, dates):
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     configure(GROUP_LIMIT_SETTING, 5_000)
     configure("spark.sql.shuffle.partitions", 16)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -82,6 +89,7 @@ def test_no_task_gets_a_search_that_holds_a_third_of_all_rows(spark, frames, con
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64KB")
     number = F.col("id")
     varying = {"item_id": F.when(number % 3 == 0, 0).otherwise(number % 200), "price": number + 1e6}
+    varying["search_date"] = F.date_add(F.lit(day(0)), (number % dates).cast("int"))
     fixed = {name: F.lit(value) for name, value in raw().items()}
     listings = spark.range(90_000, numPartitions=12).withColumns(fixed | varying)
     listings.write.parquet(str(tmp_path / "raw"))
