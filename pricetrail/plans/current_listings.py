@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.functions.dates import distinct_dates
 from pricetrail.functions.logic import nulls_last
-from pricetrail.schemas import DATE, DOUBLE, TEXT, extended, record
-from pricetrail.sources.dated_table import DatedTable
+from pricetrail.schemas import DATE, DOUBLE, TEXT, record
+from pricetrail.sources.folded_table import FoldedTable
 
 CURRENT_LISTINGS = record(
     listing_id=TEXT,
@@ -21,35 +20,25 @@ CURRENT_LISTINGS = record(
 
 
 class CurrentListings:
-    """One row per listing, laid out by the month in which it was last seen.
+    """One row per listing. A merge writes the states of its own listings and reads no others.
 
     Every column is a minimum or a maximum, so batches may come in any order and more than once.
-    A merge rewrites only the batch's months and those that hold its listings; older ones stay put.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = DatedTable(spark, path, extended(CURRENT_LISTINGS, month=DATE), date_column="month")
+        self.table = FoldedTable(spark, path, CURRENT_LISTINGS, _combine)
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new listings and update the known ones. Rows without id or price are left out."""
-        incoming = _as_states(batch.dropna(subset=["listing_id", "price"]))
-        if not self.table.dates():
-            self.table.append(_combine(incoming))
-            return
-        known = self.table.read().join(incoming.select("listing_id").distinct(), "listing_id", "left_semi")
-        arrived = batch.select(F.trunc("search_date", "month").alias("month"))
-        months = distinct_dates(known.select("month").union(arrived), "month")
-        self.table.replace(_combine(self.table.read(months).drop("month").unionByName(incoming)), months)
+        self.table.add(_as_states(batch.dropna(subset=["listing_id", "price"])))
 
-    def merge_batches(self, batches: DataFrame, most_merges: int = 8) -> None:
-        """Merge staged batches one by one. As each merge rewrites files, the end of a long backlog goes in as one."""
-        batch_id = F.col("batch_id")
-        starts = [row.batch_id for row in batches.select(batch_id).distinct().orderBy(batch_id).take(most_merges)]
-        for start in starts:
-            self.merge(batches.where(batch_id >= start if start == starts[-1] else batch_id == start))
+    def merge_batches(self, batches: DataFrame) -> None:
+        """Merge staged batches one by one, in ascending id."""
+        for row in batches.select("batch_id").distinct().orderBy("batch_id").toLocalIterator():
+            self.merge(batches.where(F.col("batch_id") == row.batch_id))
 
     def read(self) -> DataFrame:
-        return self.table.read().select(CURRENT_LISTINGS.names)
+        return self.table.read()
 
 
 def _as_states(listings: DataFrame) -> DataFrame:
@@ -67,5 +56,4 @@ def _combine(states: DataFrame) -> DataFrame:
         *(latest[name].alias(name) for name in ("title", "price", "seller_id")),
         F.min("lowest_price").alias("lowest_price"),
         F.max("highest_price").alias("highest_price"),
-        F.trunc(F.max("last_seen"), "month").alias("month"),
     )

@@ -7,7 +7,7 @@ from pricetrail.functions.dates import distinct_dates, on_dates, shift_date
 from pricetrail.operators.alerts import evaluate_rules
 from pricetrail.operators.groups import join_totals
 from pricetrail.operators.medians import aggregate_with_median
-from pricetrail.operators.rules import longest_period
+from pricetrail.operators.rules import profile_rules
 from pricetrail.schemas import (
     ALERTS,
     DAILY_FIGURES,
@@ -22,7 +22,7 @@ from pricetrail.schemas import (
     record,
 )
 from pricetrail.sources.dated_table import DatedTable
-from pricetrail.streaming.job import TableJob
+from pricetrail.streaming.job import TableJob, batch_name
 
 PRICE_COUNTS = record(
     search_date=DATE, product_category=TEXT, product_name=TEXT, price=DOUBLE, rows=LONG, load_date=DATE
@@ -45,10 +45,10 @@ class DailyPrices(TableJob):
         prices = batch.groupBy(*PRODUCT_DAY, "price")
         return prices.agg(F.count("*").alias("rows"), F.max("load_date").alias("load_date"))
 
-    def merge(self, batch: DataFrame, name: str) -> None:
+    def merge(self, batch: DataFrame, number: int) -> None:
         dates, touched = distinct_dates(batch), batch.select(*PRODUCT_DAY).distinct()
         has_only_new_dates = set(dates).isdisjoint(self.prices.dates())
-        self.prices.append(batch, once=name)
+        self.prices.append(batch, once=batch_name(number))
         received = self.prices.read(dates)
         figures = aggregate_with_median(
             received if has_only_new_dates else join_totals(received, touched, PRODUCT_DAY, "left_semi"),
@@ -62,7 +62,7 @@ class DailyPrices(TableJob):
             weight="rows",
             superset=received,
         )
-        self.figures.upsert(figures, touched, dates, once=name)
+        self.figures.upsert(figures, touched, dates, once=batch_name(number))
 
     def read(self) -> DataFrame:
         return self.figures.read()
@@ -74,22 +74,24 @@ class LiveAlerts(TableJob):
     def __init__(self, spark: SparkSession, folder: str, rules: DataFrame):
         super().__init__(spark, folder)
         self.rules = rules
-        self.reach = longest_period(rules)
+        self.profile = profile_rules(rules)
+        self.reach = self.profile.longest_period
         self.figures = DatedTable(spark, f"{folder}/figures", PRICE_ANALYSIS)
         self.alerts = DatedTable(spark, f"{folder}/alerts", ALERTS)
 
-    def merge(self, batch: DataFrame, name: str) -> None:
+    def merge(self, batch: DataFrame, number: int) -> None:
         arrived = distinct_dates(batch)
         if not arrived:
             return
         is_late = bool(self.figures.dates(arrived[0]))
-        self.figures.append(batch, once=name)
+        self.figures.append(batch, once=batch_name(number))
         revised = [day for day in self.figures.dates() if any(0 <= (day - new).days <= self.reach for new in arrived)]
         products = batch.select(*PRODUCT).distinct()
         history = self.figures.read(self.figures.dates(shift_date(revised[0], -self.reach), revised[-1]))
         touched = join_totals(history, products, PRODUCT, "left_semi") if is_late else history
-        alerts = evaluate_rules(touched, self.rules, revised[0], revised[-1])
-        self.alerts.upsert(alerts.where(on_dates(revised)), products.hint("rebalance"), revised, once=name)
+        alerts = evaluate_rules(touched, self.rules, revised[0], revised[-1], profile=self.profile)
+        stale = products.hint("rebalance")
+        self.alerts.upsert(alerts.where(on_dates(revised)), stale, revised, once=batch_name(number))
 
     def read(self) -> DataFrame:
         return self.alerts.read()

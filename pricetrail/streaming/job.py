@@ -1,8 +1,8 @@
 """What the streaming jobs share: a checkpoint, and batches that take effect exactly once.
 
 Every row counts however late it arrives, so no job sets a watermark. What must be remembered lives
-in the state store if it is one small record per key, and otherwise in tables by date, of which a
-batch reads and rewrites only the dates it can affect.
+in the state store if it is one small record per key, and otherwise in tables. A batch adds
+to those, or rewrites only the dates it can affect.
 """
 
 from abc import ABC, abstractmethod
@@ -13,6 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pricetrail.session import apply_job_settings, materialise, temporary_results
 
 
+def batch_name(number: int) -> str:
+    return f"batch-{number}"
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoint in ``folder``, and resumes from there."""
 
@@ -40,7 +44,7 @@ class StreamJob(ABC):
 
 
 class TableJob(StreamJob):
-    """A job that merges each batch into dated tables."""
+    """A job that merges each batch into tables."""
 
     output_mode = "append"
 
@@ -53,13 +57,13 @@ class TableJob(StreamJob):
         return batch
 
     @abstractmethod
-    def merge(self, batch: DataFrame, name: str) -> None:
-        """Bring a condensed batch into the tables. Writes named ``name`` are skipped when it is replayed."""
+    def merge(self, batch: DataFrame, number: int) -> None:
+        """Bring a condensed batch into the tables. They know it by its ``number`` when it is replayed."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The stream's own session may have adaptive execution off, so the job's session takes over.
         with temporary_results(self.spark):
-            self.merge(materialise(self.condense(batch), "batch", self.spark), f"batch-{batch_id}")
+            self.merge(materialise(self.condense(batch), "batch", self.spark), batch_id)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)

@@ -2,17 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pricetrail.functions.dates import by_date, date_literal, earliest_date, shift_date
+from pricetrail.functions.dates import by_date, date_literal, earliest_date, latest_date
 from pricetrail.functions.logic import nulls_last
 from pricetrail.operators.filters import FREE_SHIPPING_LIMIT, apply_row_filters, attach_entries
-from pricetrail.operators.listing_days import daily_lows
+from pricetrail.operators.listing_days import daily_lows, with_previous
 from pricetrail.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, extended, record
+from pricetrail.session import materialise
 from pricetrail.sources.dated_table import DatedTable
-from pricetrail.streaming.job import StreamJob, TableJob
+from pricetrail.sources.folded_table import FoldedTable
+from pricetrail.streaming.job import StreamJob, TableJob, batch_name
 
 PASSED_LISTINGS = record(
     search_date=DATE,
@@ -29,6 +31,7 @@ PASSED_LISTINGS = record(
 SIGHTINGS = record(
     item_id=LONG, listing_id=TEXT, first_seen=DATE, saved_at=TIMESTAMP, title=TEXT, price=DOUBLE, seller_id=TEXT
 )
+LINKED_LOWS = record(listing_id=TEXT, search_date=DATE, price=DOUBLE, next_date=DATE)
 PRICE_STEPS = record(listing_id=TEXT, search_date=DATE, previous_date=DATE, previous_price=DOUBLE, price=DOUBLE)
 PERIODS = record(
     listing_id=TEXT, first_date=DATE, last_date=DATE, sightings=LONG, lowest_price=DOUBLE, highest_price=DOUBLE
@@ -82,9 +85,10 @@ class FirstSightings(TableJob):
             .select(SIGHTINGS.names)
         )
 
-    def merge(self, batch: DataFrame, name: str) -> None:
+    def merge(self, batch: DataFrame, number: int) -> None:
         if start := earliest_date(batch, "first_seen"):
-            self.sightings.upsert(batch, batch.select("item_id", "listing_id"), self.sightings.dates(start), once=name)
+            offers = batch.select("item_id", "listing_id")
+            self.sightings.upsert(batch, offers, self.sightings.dates(start), once=batch_name(number))
 
     def read(self) -> DataFrame:
         return self.sightings.read()
@@ -93,58 +97,60 @@ class FirstSightings(TableJob):
 class PriceChanges(TableJob):
     """Every change of a listing's price from one of its dates to the next, corrected when late days arrive.
 
-    ``steps`` links each of a listing's dates to its next one, and is laid out by that next date; a
-    listing's last date waits in the folder of `OPEN_END`. However far back a previous date lies,
-    a batch finds all it needs in the folders from its own first date on.
+    ``lows`` holds each listing's dates with their price and the next known date. However far back a
+    previous date lies, a batch finds it among the rows whose next date isn't before its own first.
+    It writes only what it has altered for its own listings.
     """
 
-    OPEN_END = date.max
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.steps = DatedTable(spark, f"{folder}/steps", PRICE_STEPS)
-        self.changes = DatedTable(spark, f"{folder}/changes", extended(PRICE_STEPS, price_ratio=DOUBLE))
+        self.lows = FoldedTable(spark, f"{folder}/lows", LINKED_LOWS, _lowest_and_nearest)
+        self.changes = FoldedTable(spark, f"{folder}/changes", extended(PRICE_STEPS, batch=LONG), _latest_revisions)
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return daily_lows(batch.where(F.col("listing_id").isNotNull() & (F.col("price") > 0)))
 
-    def merge(self, batch: DataFrame, name: str) -> None:
-        start = earliest_date(batch)
+    def merge(self, batch: DataFrame, number: int) -> None:
+        start, first_id, last_id = batch.agg(F.min("search_date"), F.min("listing_id"), F.max("listing_id")).first()
         if start is None:
             return
-        reopened = self.steps.dates(start)
-        known = self.steps.read(reopened).select("listing_id", "previous_date", "previous_price").toDF(*batch.columns)
+        in_reach = (F.col("next_date") >= date_literal(start)) & F.col("listing_id").between(first_id, last_id)
+        known = self.lows.unfolded().where(in_reach).join(batch, "listing_id", "left_semi").drop("next_date")
+        both = known.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+        # Both have few rows per listing and date, so one shuffle by listing is safe and serves the window too.
+        days = both.repartition("listing_id").groupBy("listing_id", "search_date").agg(
+            F.min("price").alias("price"), F.bool_or("is_new").alias("arrived"), F.bool_and("is_new").alias("is_new")
+        )
         history = by_date("listing_id")
-        # Both have one row per listing and date, so one shuffle by listing is safe and serves the window too.
-        steps = daily_lows(known.unionByName(batch).repartition("listing_id")).select(
-            "listing_id",
-            F.col("search_date").alias("previous_date"),
-            F.col("price").alias("previous_price"),
-            F.coalesce(F.lead("search_date").over(history), date_literal(self.OPEN_END)).alias("search_date"),
-            F.lead("price").over(history).alias("price"),
+        linked = with_previous(days).withColumns(
+            {
+                "next_date": F.coalesce(F.lead("search_date").over(history), date_literal(date.max)),
+                "has_new_link": F.col("arrived") | F.lead("is_new").over(history),
+                "has_new_step": F.col("arrived") | F.lag("arrived").over(history),
+                "batch": F.lit(number).cast("long"),
+            }
         )
-        self.steps.replace(steps, reopened, once=name)
-
-        revised = [day for day in self.steps.dates(start) if day != self.OPEN_END]
-        price, previous = F.col("price"), F.col("previous_price")
-        changes = self.steps.read(revised).where(price != previous).withColumn("price_ratio", price / previous)
-        self.changes.replace(changes, revised, once=name)
+        linked = materialise(linked, "linked")
+        # A step without a change is written only where it may have to withdraw an earlier one.
+        self.changes.add(linked.where(F.col("has_new_step") & (_is_change() | ~F.col("is_new"))), number)
+        self.lows.add(linked.where("has_new_link"), number)
 
     def read(self) -> DataFrame:
-        return self.changes.read()
+        ratio = F.col("price") / F.col("previous_price")
+        return self.changes.read().where(_is_change()).select(*PRICE_STEPS.names, ratio.alias("price_ratio"))
 
 
 class ListingPresence(TableJob):
     """The periods during which each offer is listed. A late sighting can join two periods into one.
 
-    Periods are laid out by their last date, so those that ended well before a batch aren't read.
+    A batch adds its own periods and reads no others. They are joined as the table is folded.
     """
 
     MAX_GAP_DAYS = 3
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.periods = DatedTable(spark, f"{folder}/periods", PERIODS, date_column="last_date")
+        self.periods = FoldedTable(spark, f"{folder}/periods", PERIODS, self._joined)
 
     def condense(self, batch: DataFrame) -> DataFrame:
         """One-day periods. Rows without a listing id are kept, as they too tell the latest date."""
@@ -153,17 +159,19 @@ class ListingPresence(TableJob):
             F.count("*").alias("sightings"), F.min("price").alias("lowest_price"), F.max("price").alias("highest_price")
         )
 
-    def merge(self, batch: DataFrame, name: str) -> None:
-        start = earliest_date(batch, "first_date")
-        if start is None:
-            return
-        reopened = self.periods.dates(shift_date(start, -self.MAX_GAP_DAYS))
+    def merge(self, batch: DataFrame, number: int) -> None:
+        self.periods.add(batch, number)
+
+    def read(self) -> DataFrame:
+        latest = date_literal(latest_date(self.periods.unfolded(), "last_date"))
+        periods = self.periods.read().dropna(subset="listing_id")
+        return periods.withColumn("is_open", F.datediff(latest, "last_date") <= self.MAX_GAP_DAYS)
+
+    def _joined(self, periods: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("listing_id").orderBy("first_date")
         reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        periods = (
-            self.periods.read(reopened)
-            .unionByName(batch)
-            .withColumn("gap", F.datediff("first_date", reached))
+        return (
+            periods.withColumn("gap", F.datediff("first_date", reached))
             .withColumn("period", F.count_if(F.col("gap") > self.MAX_GAP_DAYS).over(in_order))
             .groupBy("listing_id", "period")
             .agg(
@@ -174,9 +182,18 @@ class ListingPresence(TableJob):
                 F.max("highest_price").alias("highest_price"),
             )
         )
-        self.periods.replace(periods, reopened, once=name)
 
-    def read(self) -> DataFrame:
-        latest = date_literal(max(self.periods.dates(), default=None))
-        periods = self.periods.read().dropna(subset="listing_id")
-        return periods.withColumn("is_open", F.datediff(latest, "last_date") <= self.MAX_GAP_DAYS)
+
+def _is_change() -> Column:
+    return F.col("price") != F.col("previous_price")
+
+
+def _lowest_and_nearest(lows: DataFrame) -> DataFrame:
+    """Sorted so that a scan can skip the dates that were followed up long ago, and other listings."""
+    least = (F.min(name).alias(name) for name in ("price", "next_date"))
+    return lows.groupBy("listing_id", "search_date").agg(*least).sortWithinPartitions("next_date", "listing_id")
+
+
+def _latest_revisions(steps: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("batch", "previous_date", "previous_price", "price")).alias("latest")
+    return steps.groupBy("listing_id", "search_date").agg(latest).select("listing_id", "search_date", "latest.*")

@@ -22,7 +22,7 @@ from pricetrail.schemas import (
 from pricetrail.session import concurrently
 from pricetrail.sources.dated_table import DatedTable
 from pricetrail.sources.pages import parse_pages, result_count
-from pricetrail.streaming.job import TableJob
+from pricetrail.streaming.job import TableJob, batch_name
 
 HTTP_TOO_MANY_REQUESTS = 429
 
@@ -59,13 +59,13 @@ class PageListings(TableJob):
         reason = F.when(_has_failed(), "failed").when(~F.col("readable"), "unreadable")
         return parse_listings(batch, keep_body=reason.isNotNull()).withColumn("reason", reason)
 
-    def merge(self, batch: DataFrame, name: str) -> None:
+    def merge(self, batch: DataFrame, number: int) -> None:
         is_usable = F.col("reason").isNull()
         results = batch.where(is_usable).drop("page_offset").select("*", F.inline("listings"))
         concurrently(
             self.spark,
-            lambda: self.listings.append(results.withColumn("is_primary", is_primary()), once=name),
-            lambda: self.set_aside.append(batch.where(~is_usable), once=name),
+            lambda: self.listings.append(results.withColumn("is_primary", is_primary()), once=batch_name(number)),
+            lambda: self.set_aside.append(batch.where(~is_usable), once=batch_name(number)),
         )
 
     def read(self) -> DataFrame:
@@ -98,10 +98,10 @@ class FetchHealth(TableJob):
             .select(FETCH_HEALTH.names)
         )
 
-    def merge(self, batch: DataFrame, name: str) -> None:
+    def merge(self, batch: DataFrame, number: int) -> None:
         days_since_epoch = F.floor(F.unix_seconds("hour_start") / (24 * 60 * 60)).cast("int")
         hours = batch.withColumn("utc_date", F.date_from_unix_date(days_since_epoch))
-        self.hours.upsert(hours, hours.select("hour_start"), distinct_dates(hours, "utc_date"), once=name)
+        self.hours.upsert(hours, hours.select("hour_start"), distinct_dates(hours, "utc_date"), once=batch_name(number))
 
     def read(self) -> DataFrame:
         return self.hours.read().select(FETCH_HEALTH.names)

@@ -15,7 +15,7 @@ from pricetrail.sources.inputs import TABLES, read_table, stream_files
 from pricetrail.streaming.figures import DailyPrices, LiveAlerts
 from pricetrail.streaming.listings import FirstSightings, ListingPresence, PriceChanges, RowFilters
 from pricetrail.streaming.pages import FetchHealth, PageListings
-from tests.building import arrow_table, data_files, day, entry, figure, page, raw, rule, table_rows
+from tests.building import arrow_table, data_files, day, entry, figure, moment, page, raw, rule, stored, table_rows
 from tests.comparing import assert_same_rows, column, connect
 
 # Each statement with its job, the table that streams into it and any fixed tables.
@@ -40,8 +40,11 @@ class Feed:
         self.landing.mkdir()
         self.stream = stream_files(spark, str(self.landing), self.schema, files_per_batch=1)
 
-    def deliver(self, *rows):
+    def land(self, *rows):
         pq.write_table(arrow_table(self.schema, rows), self.landing / f"{next(self.numbers)}.parquet")
+
+    def deliver(self, *rows):
+        self.land(*rows)
         return self.new_job().catch_up(self.stream)
 
 
@@ -126,6 +129,46 @@ def test_a_late_sighting_joins_two_periods(spark, tmp_path):
     assert_same_rows(late, [(day(0), day(6), 3, False)])
 
 
+@pytest.mark.parametrize(("job_type", "result_rows"), [(PriceChanges, 3), (ListingPresence, 50_000)])
+def test_a_batch_writes_no_more_than_it_brings(spark, tmp_path, job_type, result_rows):
+    feed = Feed(spark, tmp_path, job_type, "raw_listings")
+    feed.deliver(*(raw(listing_id=f"L{number}") for number in range(50_000)))
+    large = set((tmp_path / "job").rglob("*.parquet"))
+    for number in (1, 2, 3):
+        result = feed.deliver(raw(search_date=day(number), price=float(number)))
+    files = set((tmp_path / "job").rglob("*.parquet"))
+    assert large <= files and sum(pq.read_metadata(path).num_rows for path in files - large) <= 9
+    assert result.count() == result_rows
+
+
+@pytest.mark.parametrize("name", ["stream_price_changes", "stream_listing_presence"])
+def test_many_batches_in_no_order_are_folded_without_loss(spark, odd_data, tmp_path, name):
+    feed = Feed(spark, tmp_path, *JOBS[name])
+    chance, rows = Random(8), [row.asDict() for row in table_rows(odd_data, "raw_listings")]
+    rows.sort(key=lambda row: row["search_date"].toordinal() + chance.expovariate(0.3))
+    size = len(rows) // 18 + 1
+    for first in range(0, len(rows), size):
+        feed.land(*rows[first : first + size])
+    expected = connect(odd_data).sql(statement(name))
+    assert_same_rows(feed.deliver().select(expected.columns), expected.fetchall())
+    assert all(len(list(table.glob("batches-*"))) <= 16 for table in (tmp_path / "job").iterdir())
+
+
+def test_fetch_health_adds_up_an_hour_across_batches(spark, tmp_path):
+    feed = Feed(spark, tmp_path, FetchHealth, "search_pages")
+    feed.deliver(page(), page(http_status=429), page(fetched_at=moment(7)))
+    hours = feed.deliver(page(fetched_at=moment(6.99), body=None), page(http_status=None))
+    assert_same_rows(hours, [(moment(6), 4, 2, 1, 1, 1, 0.75), (moment(7), 1, 0, 0, 0, 1, 0.0)])
+
+
+def test_a_late_listing_revises_the_figures_of_its_product_and_day_only(spark, tmp_path):
+    feed = Feed(spark, tmp_path, DailyPrices, "products_filtered")
+    feed.deliver(stored(price=2.0), stored(price=2.0), stored(price=7.0, product_name="lid"))
+    figures = feed.deliver(stored(price=4.0, load_date=day(5)), stored(price=12.0))
+    figures = figures.drop("search_date", "product_category")
+    assert_same_rows(figures, [("kettle", 4, 5.0, 3.0, 2.0, day(5)), ("lid", 1, 7.0, 7.0, 7.0, day(0))])
+
+
 def test_seeing_an_offer_again_writes_nothing(spark, tmp_path):
     feed = Feed(spark, tmp_path, FirstSightings, "raw_listings")
     feed.deliver(raw())
