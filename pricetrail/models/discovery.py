@@ -1,76 +1,77 @@
 """The distinct products that a broad search mixes, each with a narrower search entry to adopt.
 
-A title word marks a product of its own in one of two ways. It is a *name*, such as a brand or model
-code, if its offers gather in few searches, where colours and sales talk are spread over all. Or it
-sets a price: nearly all of the search's offers with it are far *dearer*, or far *cheaper*, than usual.
-Each offer goes to its strongest marker, and the *rest* stay with the search as it is. A marked product
-whose titles lack most of the search words is a *stray*, and needs a search of its own.
+A title word is a *name*, such as a brand or a model code, if its uses gather in few searches.
+Colours, sizes, sales talk and the words for bundles and accessories are spread over all. A product
+is known by its two rarest names, so brands may share a model code, and its bundles and accessories
+are offers of it. A product whose titles mostly lack a search word is a *stray* and needs a search of
+its own. Offers that add no name to their search, or too little to go by, are the *rest*.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.logic import holds
 from pricetrail.functions.text import distinct_words, fold
-from pricetrail.operators.filters import is_new
 from pricetrail.operators.groups import join_totals
-from pricetrail.operators.medians import aggregate_with_median, with_group_median
+from pricetrail.operators.medians import with_group_median
 from pricetrail.session import materialise
 
-# A marker must be used by this many sellers, and by a share of a search's offers in this range.
-MIN_SELLERS = 3
-MIN_SHARE = 0.001
-MAX_SHARE = 0.7
+# It takes this many sellers to establish a name, a stray, or a product with a single name.
+MIN_SELLERS = 2
 
-# Two sellers who use a name meet in one search at least this many times as often as chance would have it.
-NAME_CONCENTRATION = 2.0
+# A name recurs within a search at least this many times as often as it occurs in the other searches.
+NAME_CONCENTRATION = 3.0
 
-# A word sets a price if this share of its offers lie beyond this factor, on one side of the median.
-PRICE_AGREEMENT = 0.8
-PRICE_FACTOR = 1.5
+_USES_TO_JUDGE = 4
 
-# A stray is searched for by the words that this share of its titles hold.
-COMMON_SHARE = 0.6
+# An offer that is this many times dearer than its product's median is a bundle, and cheaper an accessory.
+PRICE_FACTOR = 1.6
 
-# Words as an exclusion keyword sees them, and the parts into which a seller may cut a code such as "hg40".
-_WORD = r"(?U)\w+"
-_CODE_PART = r"\p{L}+|\p{Nd}+"
+# The gap that a seller may put into a code such as "hg40" or "hg4000".
+_GAP_IN_CODE = r"(?<=\p{L})-(?=\d)|(?<=(?<![\p{L}\d])\p{L}{2}) (?=\d{4,}\b)"
+
+# A count such as "x6", "6u", "lote de 6" or "6 unidades". Pack sizes go with products, so they would pass as names.
+_QUANTITY = r"\b(x ?\d{1,2}|\d{1,2}[xu]|(de|of|combo|pack|kit|set) \d{1,2}|\d{1,2} (unidades|units))\b"
 
 _OFFER = ["item_id", "listing_id"]
-_MARKER = ["item_id", "marker"]
-_NO_MARKER = ""
+_PRODUCT = ["item_id", "marker"]
+_REST = ""
+
+
+def offer_products(listings: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each titled offer of a configured search as last seen, with the names of its product as ``marker``.
+
+    The marker is null if the title adds no name to the search, as for the entry's own product.
+    """
+    return _marked_offers(listings, entries).select(*_OFFER, F.nullif("marker", F.lit(_REST)).alias("marker"), "title")
 
 
 def discover_products(listings: DataFrame, entries: DataFrame) -> DataFrame:
     """For each entry that mixes products, one row per product; their ``offers`` add up to the entry's.
 
-    A proposed entry adds the marker to the search terms, and has a keyword that keeps out the offers
-    of its siblings. ``basis`` says why the product stands apart. The category of a stray is unknown.
+    A proposed entry adds the product's names to the search terms and can keep the entry's keywords.
+    A stray is searched for by its names alone, and its category is unknown.
     """
-    offers = materialise(_offers(listings, entries), "offers")
-    words = materialise(_added_words(offers), "offer-words")
-    marked = materialise(join_totals(words, _markers(words, offers), _MARKER), "marked-offers")
-    marks = marked.groupBy(*_OFFER).agg(F.max(F.struct("strength", "marker", "basis", "spelling")).alias("mark"))
-    products = materialise(_products(offers, marks), "products")
-    searches = offers.groupBy("item_id").agg(F.count("*").alias("all_offers")).join(entries, "item_id")
-    marker, is_stray = F.nullif("marker", F.lit(_NO_MARKER)), F.col("basis") == "stray"
+    products = materialise(_products(materialise(_marked_offers(listings, entries), "marked-offers")), "products")
+    searches = products.groupBy("item_id").agg(F.sum("offers").alias("all_offers")).join(entries, "item_id")
+    marker, is_stray = F.nullif("marker", F.lit(_REST)), F.col("basis") == "stray"
 
     def narrowed(label: str) -> Column:
-        return F.when(is_stray, F.col("common_words")).otherwise(F.concat_ws(" ", label, marker))
+        return F.when(is_stray, F.col("full_name")).otherwise(F.concat_ws(" ", label, F.col("added_name")))
 
     return (
-        products.join(_keywords(marked, marks), _MARKER, "left")
-        .join(_common_words(words, marks, products.where(is_stray)), _MARKER, "left")
-        .join(searches, "item_id")
+        join_totals(products, searches, ["item_id"])
         .where(F.col("offers") < F.col("all_offers"))
         .select(
             "item_id",
             marker.alias("marker"),
             "basis",
             narrowed("search_terms").alias("proposed_terms"),
-            "proposed_keyword",
             F.when(~is_stray, F.col("product_category")).alias("product_category"),
             narrowed("product_name").alias("proposed_name"),
             "offers",
+            "bundles",
+            "accessories",
             (F.col("offers") / F.col("all_offers")).alias("offer_share"),
             "price_median",
             "example_title",
@@ -78,105 +79,102 @@ def discover_products(listings: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _offers(listings: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each new offer as last seen, with the words ``searched`` for and the ``side`` of the usual price it is on."""
-    price, usual = F.col("price"), F.col("usual_price")
-    latest = (
-        listings.where(is_new() & (price > 0))
-        .dropna(subset=["listing_id", "title"])
-        .groupBy(*_OFFER)
-        .agg(F.max(F.struct("search_date", "price", "title", "seller_id")).alias("last"))
-        .select(*_OFFER, "last.*")
-    )
-    terms = F.coalesce(fold(F.col("search_terms")), F.lit(""))
-    wanted = entries.select(
-        "item_id", distinct_words(terms, _WORD).alias("words"), distinct_words(terms, _CODE_PART).alias("parts")
-    )
-    lacking = F.array_except("parts", distinct_words(fold(F.col("title")), _CODE_PART))
-    return (
-        with_group_median(latest, ["item_id"], "price", "usual_price", listings)
-        .join(wanted, "item_id")
-        .select(
-            *_OFFER,
-            "seller_id",
-            "title",
-            price,
-            F.when(price > usual * PRICE_FACTOR, 1).when(price < usual / PRICE_FACTOR, -1).otherwise(0).alias("side"),
-            F.array_union("words", "parts").alias("searched"),
-            (2 * F.size(lacking) > F.size("parts")).alias("is_stray"),
-        )
+def agreement_with_reviews(offers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row on the reviewed ``pairs`` of `offer_products`.
+
+    ``purity`` is the share of the pairs put together that are of one product, and ``recall`` the
+    share of the pairs of one product that are put together.
+    """
+    pairs = reviews.dropna(subset="same_product")
+    for side in "ab":
+        marked = offers.select("item_id", F.col("listing_id").alias(f"listing_{side}"), F.col("marker").alias(side))
+        pairs = pairs.join(marked, ["item_id", f"listing_{side}"])
+    together, same = F.col("a").eqNullSafe(F.col("b")), F.col("same_product")
+    return pairs.agg(
+        F.count("*").alias("pairs"),
+        F.try_divide(F.count_if(together & same), F.count_if(together)).alias("purity"),
+        F.try_divide(F.count_if(together & same), F.count_if(same)).alias("recall"),
     )
 
 
-def _added_words(offers: DataFrame) -> DataFrame:
-    """One row per word that a title adds to its search, as ``spelling`` and, without accents, as ``marker``."""
-    return (
-        offers.select("*", F.posexplode(distinct_words(F.col("title"), _WORD)).alias("place", "spelling"))
-        .withColumn("marker", fold(F.col("spelling")))
-        .where((F.col("marker") != _NO_MARKER) & ~F.array_contains("searched", F.col("marker")))
-        .select(*_OFFER, "seller_id", "side", "place", "spelling", "marker")
+def _marked_offers(listings: DataFrame, entries: DataFrame) -> DataFrame:
+    """The offers with their ``marker``, the names that they add to the search, and all their names in order."""
+    offers = materialise(_offers(listings, entries), "offers")
+    words = offers.select(*_OFFER, "searched", F.posexplode("words").alias("place", "word"))
+    is_added = ~F.array_contains("searched", F.col("word"))
+    named = join_totals(words, _names(offers), ["word"]).groupBy(*_OFFER).agg(
+        F.sort_array(F.collect_list(F.when(is_added, F.struct("is_doubtful", "uses", "word"))))["word"].alias("names"),
+        F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("in_order"),
     )
+    named = materialise(named.where(F.size("names") > 0).withColumn("rarest", F.col("names")[0]), "named-offers")
 
+    # A title that leaves out a name still belongs with most of the titles that hold its rarest.
+    uses = named.withColumn("rarest", F.explode("names")).groupBy("item_id", "rarest", "names").count()
+    usual = uses.groupBy("item_id", "rarest")
+    usual = usual.agg(F.when(2 * F.max("count") > F.sum("count"), F.max_by("names", "count")).alias("usual"))
+    names = F.when(holds(F.array_size(F.array_except("names", "usual")) == 0), F.col("usual")).otherwise(F.col("names"))
+    marked = join_totals(named, usual, ["item_id", "rarest"]).withColumn("names", F.slice(names, 1, 2))
+    marked = marked.select(*_OFFER, "in_order", "names", F.array_join("names", " ").alias("marker"))
+    return offers.join(marked, _OFFER, "left").fillna({"marker": _REST})
 
-def _markers(words: DataFrame, offers: DataFrame) -> DataFrame:
-    """Per entry the words that mark a product, with their ``basis`` and ``strength``."""
-    uses, sellers, size, lean = F.col("uses"), F.col("sellers").cast("double"), F.col("offers"), F.col("lean")
-    counts = words.groupBy(*_MARKER).agg(
-        F.count("*").alias("uses"), F.count_distinct("seller_id").alias("sellers"), F.avg("side").alias("lean")
-    )
-    sizes = offers.groupBy("item_id").agg(F.count("*").alias("offers"))
-    counts = materialise(join_totals(counts, sizes, ["item_id"]), "word-counts")
-    met = F.sum(sellers * (sellers - 1) / F.greatest(size - 1, F.lit(1)))
-    by_chance = F.sum(sellers) * (F.sum(sellers) - 1) / max(offers.count() - 1, 1)
-    names = counts.groupBy("marker").agg((met >= NAME_CONCENTRATION * by_chance).alias("is_name"))
-
-    sets_price = F.abs(lean) >= PRICE_AGREEMENT
-    basis = F.when(sets_price, F.when(lean > 0, "dearer").otherwise("cheaper")).when(F.col("is_name"), "name")
-    # Of words that set a price together, as in "cover for" or "pack of 6", the longest says most.
-    strength = F.struct(F.when(sets_price, F.length("marker")), uses, F.length("marker"))
-    frequent = counts.where((sellers >= MIN_SELLERS) & (uses / size).between(MIN_SHARE, MAX_SHARE))
-    markers = join_totals(frequent, names, ["marker"])
-    return markers.select(*_MARKER, basis.alias("basis"), strength.alias("strength")).dropna(subset="basis")
-
-
-def _products(offers: DataFrame, marks: DataFrame) -> DataFrame:
-    members = offers.join(marks, _OFFER, "left").select("item_id", "mark.*", "is_stray", "title", "price")
-    is_stray = 2 * F.count_if("is_stray") > F.count("*")
-    return aggregate_with_median(
-        members.fillna({"marker": _NO_MARKER}),
-        _MARKER,
-        "price",
-        "price_median",
-        F.count("*").alias("offers"),
-        F.when(F.col("marker") == _NO_MARKER, "rest").when(is_stray, "stray").otherwise(F.max("basis")).alias("basis"),
-        F.min(F.struct(F.length("title"), "title"))["title"].alias("example_title"),
-        superset=offers,
+
+def _offers(listings: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each offer as last seen, with the ``words`` of its title and those ``searched`` for."""
+    price = F.when(F.col("price") > 0, F.col("price")).alias("price")
+    latest = (
+        listings.dropna(subset=["listing_id", "title"])
+        .groupBy(*_OFFER)
+        .agg(F.max(F.struct("search_date", price, "title", "seller_id")).alias("last"))
+        .select(*_OFFER, "last.*")
     )
+    wanted = entries.select("item_id", F.coalesce(_words("search_terms"), F.array()).alias("searched"))
+    return latest.withColumn("words", _words("title")).join(wanted, "item_id")
 
 
-def _common_words(words: DataFrame, marks: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product, the words that most of its titles hold, in their usual order."""
-    uses = (
-        words.withColumnRenamed("marker", "word")
-        .join(marks.select(*_OFFER, "mark.marker"), _OFFER)
-        .groupBy(*_MARKER, "word")
-        .agg(F.count("*").alias("uses"), F.avg("place").alias("place"), F.max("spelling").alias("spelling"))
-    )
-    common = uses.join(products, _MARKER).where(F.col("uses") >= COMMON_SHARE * F.col("offers"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "spelling")))["spelling"]
-    return common.groupBy(*_MARKER).agg(F.array_join(in_order, " ").alias("common_words"))
+def _words(text: str) -> Column:
+    return distinct_words(F.regexp_replace(fold(F.col(text)), f"{_GAP_IN_CODE}|{_QUANTITY}", ""))
 
 
-def _keywords(marked: DataFrame, marks: DataFrame) -> DataFrame:
-    """Per product, a keyword for the stronger markers that its search terms would bring in as well.
+def _names(offers: DataFrame) -> DataFrame:
+    """Each ``word`` that is a name, with its ``uses``. A seller's title counts once, however often it is listed.
 
-    `MIN_SHARE` bounds the markers of an entry, however many offers it has.
+    A word too rare to judge ``is_doubtful``: it names only an offer that lacks two better names.
     """
-    also_found_by = marked.select(*_OFFER, F.explode(F.array("marker", F.lit(_NO_MARKER))).alias("marker"))
-    spellings = F.array_join(F.sort_array(F.collect_set("mark.spelling")), "|")
+    titles = materialise(offers.select("item_id", "seller_id", "words").distinct(), "titles")
+    counts = titles.withColumn("word", F.explode("words")).groupBy("item_id", "word")
+    counts = counts.agg(F.count("*").cast("double").alias("uses"), F.count_distinct("seller_id").alias("sellers"))
+    uses, size = F.col("uses"), F.col("count")
+    elsewhere = F.greatest(titles.count() - size, F.lit(1))
+    # Summed over a word's uses: how likely another title of the same search has it, and one of another search.
+    within = F.sum(uses * (uses - 1) / F.greatest(size - 1, F.lit(1)))
+    outside = F.sum(uses) * F.sum(uses / elsewhere) - F.sum(uses * uses / elsewhere)
+    is_name = (F.max("sellers") >= MIN_SELLERS) & (within >= NAME_CONCENTRATION * outside)
+    words = join_totals(counts, titles.groupBy("item_id").count(), ["item_id"]).groupBy("word")
+    judged = words.agg(F.sum(uses).alias("uses"), (~is_name).alias("is_doubtful"))
+    return judged.where(~F.col("is_doubtful") | (uses < _USES_TO_JUDGE))
+
+
+def _products(offers: DataFrame) -> DataFrame:
+    is_stray = 2 * F.count_if(F.size(F.array_except("searched", "words")) > 0) > F.count("*")
+    is_supported = (F.count_distinct("seller_id") >= MIN_SELLERS) | ((F.max(F.size("names")) == 2) & ~is_stray)
+    support = offers.groupBy(*_PRODUCT).agg(is_supported.alias("is_supported"))
+    marker = F.when(F.col("is_supported"), F.col("marker")).otherwise(_REST)
+    members = join_totals(offers, support, _PRODUCT).withColumn("marker", marker)
+
+    price, median, is_rest = F.col("price"), F.col("price_median"), F.col("marker") == _REST
+    example = F.min(F.struct(-F.array_size("in_order"), F.length("title"), "title", "in_order", "names"))
+    added_name = F.array_union(F.array_intersect(example["in_order"], example["names"]), example["names"])
     return (
-        also_found_by.join(marks, _OFFER)
-        .where(F.col("marker") != F.col("mark.marker"))
-        .groupBy(*_MARKER)
-        .agg(F.concat(F.lit(r"\b("), spellings, F.lit(r")\b")).alias("proposed_keyword"))
+        with_group_median(members, _PRODUCT, "price", "price_median", offers.select("item_id"))
+        .groupBy(*_PRODUCT)
+        .agg(
+            F.when(is_rest, "rest").when(is_stray, "stray").otherwise("name").alias("basis"),
+            F.when(~is_rest, F.array_join(added_name, " ")).alias("added_name"),
+            F.array_join(example["in_order"], " ").alias("full_name"),
+            F.count("*").alias("offers"),
+            F.count_if(price > median * PRICE_FACTOR).alias("bundles"),
+            F.count_if(price < median / PRICE_FACTOR).alias("accessories"),
+            F.max(median).alias("price_median"),
+            example["title"].alias("example_title"),
+        )
     )

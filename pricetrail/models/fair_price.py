@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import date_literal
 from pricetrail.functions.prices import clamp
 from pricetrail.functions.text import fold, words
-from pricetrail.models.features import neighbouring_words, token, with_features
+from pricetrail.models.features import UNTIL_CONVERGED, neighbouring_words, token, with_features
 from pricetrail.operators.groups import join_totals
 from pricetrail.operators.medians import aggregate_with_median, with_group_median
 from pricetrail.session import materialise
@@ -28,8 +28,11 @@ _LARGEST_EFFECT = 3.5
 _SHRINKAGE_OFFERS = 4.0
 
 
-def train(listings: DataFrame, cutoff: date | None, path: str) -> None:
-    """Learn from the rows up to and including ``cutoff``; save effects and levels in the new folder ``path``."""
+def train(listings: DataFrame, cutoff: date | None, path: str) -> int:
+    """Learn from the rows up to and including ``cutoff``; save effects and levels in the new folder ``path``.
+
+    Returns the iterations that the fit took.
+    """
     offers = _known(listings, cutoff).groupBy(*OFFER, *EVIDENCE).agg(F.avg(F.log("price")).alias("log_price"))
     examples = _with_tokens(with_group_median(offers, ["item_id"], "log_price", "usual", listings))
     examples = examples.select("item_id", "tokens", "log_price", (F.col("log_price") - F.col("usual")).alias("label"))
@@ -38,12 +41,14 @@ def train(listings: DataFrame, cutoff: date | None, path: str) -> None:
     # One neutral example lets a model be fitted even before there is any history.
     neutral = listings.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<string>"), F.lit(0.0))
     penalty = _SHRINKAGE_OFFERS / (examples.count() + 1)
-    learner = LinearRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
-    learner.fit(with_features(plausible.union(neutral))).save(f"{path}/effects")
+    learner = LinearRegression(regParam=penalty, standardization=False, **UNTIL_CONVERGED)
+    model = learner.fit(with_features(plausible.union(neutral)))
+    model.save(f"{path}/effects")
 
     # With the effects taken out, bundles and accessories speak for their entry's level too.
     plain = _with_effect(examples, path).withColumn("plain", F.col("log_price") - F.col("effect"))
     aggregate_with_median(plain, ["item_id"], "plain", "level", superset=examples).write.parquet(f"{path}/levels")
+    return model.summary.totalIterations
 
 
 def new_offers(listings: DataFrame, cutoff: date | None) -> DataFrame:

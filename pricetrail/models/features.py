@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 # Hashing fixes the size of a model, whatever the vocabulary.
 FEATURES = 2**15
 
+# A fit goes on until its objective has stopped falling by this tolerance, however long that takes.
+UNTIL_CONVERGED = {"tol": 1e-4, "maxIter": 2**31 - 1}
+
 
 def token(name: str, value: Column) -> Column:
     """A categorical feature such as ``condition=used``; a null is a category of its own."""

@@ -2,7 +2,7 @@
 
 A forecast starts from the median of the last three log prices, which passes over one-day spikes and
 still follows a lasting jump, and carries it on by a drift. It is then drawn towards the medians of
-shorter and longer spans. How far is learned by replaying the weeks before the cutoff, and the errors
+shorter and longer spans. How far is learned by replaying every week before the cutoff, and the errors
 of that replay give the intervals.
 """
 
@@ -22,12 +22,8 @@ from pricetrail.session import materialise
 
 HORIZONS = range(1, 8)
 ACTIVE_DAYS = 14
-HISTORY_DAYS = 91
 INTERVAL = (0.1, 0.9)
 
-# The days, counted from the cutoff, as of which forecasts are replayed.
-REPLAYED_DAYS = (-7, -14, -21, -28)
-
 # The numbers of last prices whose medians are taken. A forecast starts from the first.
 SPANS = (3, 1, 5, 9, 28)
 
@@ -51,10 +47,11 @@ def forecast_prices(figures: DataFrame, cutoff: date | None) -> DataFrame:
     days = days.withColumn("drift", (F.col("level") - week_before) / 7)
     history = F.sort_array(F.collect_list(F.struct("day", "level", "drift")), asc=False)
     histories = materialise(days.groupBy(*PRODUCT).agg(history.alias("history")), "price-histories")
-    drifts = histories.select(F.explode("history.drift").alias("drift"))
-    market_drift = (drifts.agg(_quantiles(7 * F.col("drift"), 0.5)).first()[0] or 0.0) / 7
+    all_days = histories.select(F.inline("history"))
+    weekly_drift, first_day = all_days.agg(_quantiles(7 * F.col("drift"), 0.5), F.min("day")).first()
+    market_drift, replayed_days = (weekly_drift or 0.0) / 7, range(-7, min(first_day or 0, -7) - 1, -7)
 
-    replay = materialise(_situations(histories, REPLAYED_DAYS, market_drift).dropna(subset="actual"), "replay")
+    replay = materialise(_situations(histories, replayed_days, market_drift).dropna(subset="actual"), "replay")
     level = F.col("start") + _learned_correction(replay)
     errors = replay.groupBy("horizon_days").agg(_quantiles(F.col("actual") - level, list(INTERVAL)))
     margins = _for_horizon(dict(errors.collect()), _DEFAULT_MARGINS)
@@ -87,9 +84,8 @@ def held_out_errors(forecasts: DataFrame, figures: DataFrame, cutoff: date | Non
 
 
 def _log_prices(figures: DataFrame, cutoff: date | None) -> DataFrame:
-    """Per product and recent date the log price as ``level``, and the ``day`` counted from the cutoff."""
-    is_recent = F.col("search_date") > F.date_sub(date_literal(cutoff), HISTORY_DAYS)
-    return daily_median(figures.where(is_recent & (F.col("price_median") > 0))).withColumns(
+    """Per product and date the log price as ``level``, and the ``day`` counted from the cutoff."""
+    return daily_median(figures.where(F.col("price_median") > 0)).withColumns(
         {"level": F.log("day_value"), "day": F.datediff("search_date", date_literal(cutoff))}
     )
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import date_literal
 from pricetrail.functions.prices import clamp
 from pricetrail.functions.text import distinct_words, fold, words
-from pricetrail.models.features import token, with_features
+from pricetrail.models.features import UNTIL_CONVERGED, token, with_features
 from pricetrail.operators.medians import with_group_median
+from pricetrail.schemas import KINDS
 
-KINDS = ("single", "bundle", "accessory", "unrelated")
 RESULT = ["item_id", "listing_id"]
 
 
@@ -45,8 +45,11 @@ def describe_results(listings: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def train(results: DataFrame, reviews: DataFrame, cutoff: date | None, path: str) -> None:
-    """Learn from the reviews up to and including ``cutoff`` and save the model in the new folder ``path``."""
+def train(results: DataFrame, reviews: DataFrame, cutoff: date | None, path: str) -> int:
+    """Learn from the reviews up to and including ``cutoff`` and save the model in the new folder ``path``.
+
+    Returns the iterations that the fit took.
+    """
     label = (F.array_position(F.lit(list(KINDS)), F.col("verdict")) - 1).cast("double").alias("label")
     verdicts = (
         reviews.where(F.col("verdict").isin(*KINDS) & (F.col("reviewed_on") <= date_literal(cutoff)))
@@ -60,8 +63,10 @@ def train(results: DataFrame, reviews: DataFrame, cutoff: date | None, path: str
         F.when(F.col("id") == 0, 0.2).otherwise(0.1).alias("weight"),
     )
     examples = results.join(verdicts, RESULT).select(prior.columns).unionByName(prior)
-    learner = LogisticRegression(weightCol="weight", regParam=0.001, standardization=False, maxIter=30, tol=1e-4)
-    learner.fit(with_features(examples)).save(path)
+    learner = LogisticRegression(weightCol="weight", regParam=0.001, standardization=False, **UNTIL_CONVERGED)
+    model = learner.fit(with_features(examples))
+    model.save(path)
+    return model.summary.totalIterations
 
 
 def predict(results: DataFrame, path: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import math
 import re
-import unicodedata
 from collections import Counter
 from datetime import timedelta
 from random import Random
@@ -12,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import latest_date
-from pricetrail.models import categories, discovery, fair_price, forecast, listing_kind
+from pricetrail.models import categories, discovery, fair_price, features, forecast, listing_kind
 from pricetrail.queries import models
 from pricetrail.sources.inputs import read_table, read_tables
 from tests.brute_force import grouped, priced_offers, product
-from tests.building import day, entry, raw, table_rows
+from tests.building import day, entry, figure, raw, table_rows
 from tests.comparing import assert_same_rows
 
 
@@ -43,7 +42,7 @@ def test_listing_kinds_halve_the_errors_of_always_saying_single(spark, large_sam
     assert 2 * sum(kind != verdict for kind, verdict in tests) <= sum(verdict != "single" for _, verdict in tests)
 
 
-def test_listing_kinds_cover_every_result_and_ignore_later_verdicts(spark, odd_data, tmp_path):
+def test_listing_kinds_cover_every_result_and_ignore_later_verdicts(spark, odd_data, tmp_path, both_routes):
     listings, entries, reviews = read_tables(spark, odd_data, "raw_listings", "search_config", "listing_reviews")
     results, cutoff = listing_kind.describe_results(listings, entries), day(35)
 
@@ -90,7 +89,7 @@ def test_fair_prices_beat_the_median_of_the_search(spark, large_sample):
     assert log_error((row.fair_price, row.price) for row in found) <= 0.75 * baseline
 
 
-def test_fair_prices_are_positive_and_ignore_later_prices(spark, odd_data, tmp_path):
+def test_fair_prices_are_positive_and_ignore_later_prices(spark, odd_data, tmp_path, both_routes):
     listings, cutoff = read_table(spark, odd_data, "raw_listings"), day(28)
 
     def predictions(name, rows):
@@ -136,6 +135,26 @@ def test_forecasts_lie_in_their_interval_and_ignore_later_rows(spark, odd_data):
     assert_same_rows(forecast.forecast_prices(altered, cutoff), found)
 
 
+def test_the_whole_history_reaches_a_forecast(frames):
+    def next_week(*earlier):
+        figures = frames.figures(*earlier, figure(400, 100.0))
+        return forecast.forecast_prices(figures, day(400)).where("horizon_days = 7").first().forecast
+
+    assert next_week() == pytest.approx(100)
+    a_year_ago = [figure(number, 100 * 1.01 ** (number - 400)) for number in range(60)]
+    assert next_week(*a_year_ago) == pytest.approx(100 * 1.01**7, rel=0.01)
+
+
+def test_both_fits_end_by_their_tolerance(spark, small_sample, tmp_path, monkeypatch):
+    listings, entries, reviews = read_tables(spark, small_sample, "raw_listings", "search_config", "listing_reviews")
+    results, iterations = listing_kind.describe_results(listings, entries), []
+    for tolerance in (1e-2, 1e-7):
+        monkeypatch.setitem(features.UNTIL_CONVERGED, "tol", tolerance)
+        kinds = listing_kind.train(results, reviews, day(365), str(tmp_path / f"kinds-{tolerance}"))
+        iterations.append((kinds, fair_price.train(listings, day(365), str(tmp_path / f"prices-{tolerance}"))))
+    assert all(strict > max(loose, 30) for loose, strict in zip(*iterations))
+
+
 def test_suggested_categories_mostly_agree_with_the_configured_ones(spark, large_sample):
     found = models.category_suggestions(spark, large_sample).collect()
     agreements = [row.suggested_category == row.product_category for row in found if row.product_category is not None]
@@ -158,58 +177,68 @@ def test_a_category_is_suggested_whenever_another_entry_has_one(frames):
     assert_same_rows(found, [(1, None), (2, "kitchen")])
 
 
-def test_a_broad_search_is_split_by_brand_and_price_but_not_by_colour_or_spelling(frames):
-    chance = Random(9)
-    kinds = [(1, "lamp Zorvex", 100, 30), (1, "lamp Quillon", 120, 30), (1, "lamp shade", 10, 12)]
-    kinds += [(2, "Thing-2", 50, 8), (3, "Garden hose Brümo", 50, 12)]
-    kinds += [(item_id, f"thing{item_id}", 50, 30) for item_id in range(2, 12)]
+COLOURS = ["red", "blue", "black", "for kids"]
+
+# The kinds of offer that a product has, as a pattern for the title and a factor on the price.
+OFFER_KINDS = [("{}", 1), ("{}", 1), ("{}", 1), ("pack of 6 {}", 6), ("cover for {}", 0.1)]
+
+
+def market(frames, products):
+    """Listings and entries: search 1 for "lamp", thirty narrow ones, and five sellers for each (search, title)."""
+    chance, narrow = Random(9), [(item_id, f"thing{item_id}") for item_id in range(2, 32)]
     listings = [
         raw(
             item_id=item_id,
-            listing_id=f"{name}-{number}",
-            title=f"{name} {chance.choice(['red', 'blue', 'black'])}",
-            price=price * chance.uniform(0.9, 1.1),
-            seller_id=str(number),
+            listing_id=f"{name}/{number}/{seller}",
+            title=f"{pattern.format(name)} {chance.choice(COLOURS)}",
+            price=100 * factor * chance.uniform(0.9, 1.1),
+            seller_id=str(seller),
         )
-        for item_id, name, price, offers in kinds
-        for number in range(offers)
+        for number, (item_id, name) in enumerate([*products, *narrow, *narrow])
+        for seller, (pattern, factor) in enumerate(OFFER_KINDS)
     ]
-    entries = [entry(item_id=item_id, search_terms=f"thing{item_id}") for item_id in range(2, 12)]
-    entries.append(entry(search_terms="lamp"))
-    found = discovery.discover_products(frames.raw(*listings), frames.entries(*entries))
-    expected = [("lamp zorvex", 30), ("lamp quillon", 30), ("lamp shade", 12)]
-    expected += [("garden hose brümo", 12), ("thing3", 30)]
-    assert_same_rows(found.select("proposed_terms", "offers"), expected)
-
-
-def test_the_proposed_entries_find_every_offer_of_their_search_once(spark, small_sample):
-    def finds(proposal, title):
-        plain = "".join(part for part in unicodedata.normalize("NFD", title) if not unicodedata.combining(part))
-        is_excluded = proposal.proposed_keyword and re.search(proposal.proposed_keyword, title)
-        return proposal.marker in (None, *re.findall(r"\w+", plain)) and not is_excluded
-
-    new = (row for row in priced_offers(table_rows(small_sample, "raw_listings")) if row.item_condition == "new")
-    sightings = grouped((row for row in new if row.title is not None), lambda row: (row.item_id, row.listing_id))
-    proposals = grouped(models.discover_products(spark, small_sample).collect(), lambda row: row.item_id)
-    assert max(map(len, proposals.values())) > 10
-
-    found = Counter()
-    for (item_id, _), rows in sightings.items():
-        if item_id in proposals:
-            title = max((row.search_date, row.price, row.title) for row in rows)[2].lower()
-            (finder,) = (proposal for proposal in proposals[item_id] if finds(proposal, title))
-            found[finder] += 1
-    assert found == {proposal: proposal.offers for siblings in proposals.values() for proposal in siblings}
-
-
-def test_discovery_copes_with_odd_rows(spark, frames, odd_data):
+    entries = [entry(item_id=item_id, search_terms=name) for item_id, name in [(1, "lamp"), *narrow]]
+    return frames.raw(*listings), frames.entries(*entries)
+
+
+def test_a_search_is_split_by_brand_and_model_but_not_by_colour_kind_or_spelling(frames, both_routes):
+    lamps = ["lamp Zorvex 40W", "Zorvéx 40w LAMP", "lamp Zorvex 60W", "lamp Quillon 40W"]
+    products = [*((1, name) for name in lamps), (2, "Thing-2"), (3, "Hose Brümo HB-1200"), (3, "hose brumo hb 1200")]
+    found = discovery.discover_products(*market(frames, [*products, (3, "Brumo hb1200")]))
+    assert_same_rows(
+        found.select("proposed_terms", "basis", "offers", "bundles", "accessories"),
+        [
+            ("lamp zorvex 40w", "name", 10, 2, 2),
+            ("lamp zorvex 60w", "name", 5, 1, 1),
+            ("lamp quillon 40w", "name", 5, 1, 1),
+            ("hose brumo hb1200", "stray", 15, 3, 3),
+            ("thing3", "rest", 10, 2, 2),
+        ],
+    )
+
+
+def test_a_search_with_5000_products_whose_brands_share_model_codes_yields_them_all(frames):
+    names = [f"lamp brand{brand} {watts}w" for brand in range(100) for watts in range(50)]
+    found = discovery.discover_products(*market(frames, [(1, name) for name in names]))
+    assert_same_rows(found.select("proposed_terms", "offers"), [(name, 5) for name in names])
+
+
+def test_products_agree_with_the_reviewed_pairs(spark, large_sample):
+    markers = {row[:2]: row.marker for row in models.offer_products(spark, large_sample).collect()}
+    reviews = [row for row in table_rows(large_sample, "match_reviews") if row.same_product is not None]
+    pairs = [((row.item_id, row.listing_a), (row.item_id, row.listing_b), row.same_product) for row in reviews]
+    outcomes = Counter((markers[a] == markers[b], same) for a, b, same in pairs if a in markers and b in markers)
+    assert outcomes[True, True] > max(1000, 9 * outcomes[True, False], 9 * outcomes[False, True])
+
+
+def test_no_proposal_is_a_bare_wattage_or_a_function_word(spark, large_sample):
+    proposals = models.discover_products(spark, large_sample).where("basis != 'rest'").collect()
+    assert sum(row.item_id == 1 for row in proposals) > 200
+    assert [row.marker for row in proposals if re.search(r"^\d+w$|\b(para|con|de|en|la|los)\b", row.marker)] == []
+
+
+def test_discovery_accounts_for_every_titled_offer_of_odd_rows(spark, odd_data):
     listings, entries = read_tables(spark, odd_data, "raw_listings", "search_config")
-    spares = [
-        raw(listing_id=f"{title} {number}", title=title, price=5.0, seller_id=str(number))
-        for title in ("Tapón steel kettle", "Válvula")
-        for number in range(4)
-    ]
-    found = discovery.discover_products(listings.union(frames.raw(*spares)), entries).where("item_id = 1").collect()
-    proposals = {(row.basis, row.proposed_terms, row.offers) for row in found}
-    assert proposals >= {("cheaper", "steel kettle tapon", 4), ("stray", "válvula", 4)}
-    assert sum(row.offer_share for row in found) == pytest.approx(1)
+    found = discovery.discover_products(listings, entries).groupBy("item_id").sum("offers")
+    offers = listings.dropna(subset=["listing_id", "title"]).groupBy("item_id").agg(F.count_distinct("listing_id"))
+    assert_same_rows(found, offers.join(found.select("item_id"), "item_id"))
