@@ -9,14 +9,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from pricetrail import schemas
+from pricetrail.operators.extraction import refetch_plan
 from pricetrail.operators.filters import FREE_SHIPPING_LIMIT
 from pricetrail.operators.validation import is_flagged_entry, is_flagged_rule
-from pricetrail.plans import config_checks, daily, importing, loading
+from pricetrail.plans import archiving, config_checks, daily, importing, loading
 from pricetrail.plans.steps import STEPS
 from pricetrail.plans.workspace import Workspace
 from pricetrail.queries.catalog import QUERIES
 from pricetrail.session import create_session, temporary_results
 from pricetrail.sources.config_files import read_alert_config, read_search_config
+from pricetrail.sources.files import Location, no_rows
 from pricetrail.sources.inputs import read_files, stream_files
 from pricetrail.streaming.figures import DailyPrices, LiveAlerts
 from pricetrail.streaming.listings import FirstSightings, ListingPresence, PriceChanges, RowFilters
@@ -52,6 +54,9 @@ OPTIONS = {
         "help": "default: all but export and message",
     },
     "--free-shipping-limit": {"type": float, "default": FREE_SHIPPING_LIMIT, "help": "default: %(default)s"},
+    "--prior-days": {"action": "store_true", "help": "compare each day with the days before it only"},
+    "--keep-days": {"type": int, "default": archiving.KEEP_DAYS, "help": "default: %(default)s"},
+    "--requests": {"help": "new folder for the requests as JSON Lines"},
     "--run-id": {"help": "a run started again under the same id skips its finished steps"},
     "--no-export": {"action": "store_true", "help": "write no folder per product"},
     "--retries": {"type": int, "default": daily.Retry.times, "help": "further tries of a failed step"},
@@ -71,6 +76,16 @@ OPTIONS = {
 }
 
 
+def plan_requests(options: argparse.Namespace) -> None:
+    """List the page requests that a date still needs; at its start, the first page of every search."""
+    spark = create_session()
+    pages = no_rows(spark, schemas.SEARCH_PAGES)
+    if options.pages and Location(spark, options.pages).exists():
+        pages = read_files(spark, options.pages, schemas.SEARCH_PAGES, options.format)
+    with temporary_results(spark):
+        refetch_plan(pages, _entries(options), options.date).write.json(options.requests)
+
+
 def run_day(options: argparse.Namespace) -> None:
     """Take one date from its landed pages to its alert message."""
     workspace = _workspace(options)
@@ -85,6 +100,7 @@ def run_day(options: argparse.Namespace) -> None:
         run_id=options.run_id,
         retry=daily.Retry(options.retries, options.retry_delay),
         export=not options.no_export,
+        include_today=not options.prior_days,
     )
 
 
@@ -102,6 +118,7 @@ def backfill(options: argparse.Namespace) -> None:
         load_date=options.load_date,
         free_shipping_limit=options.free_shipping_limit,
         retry=daily.Retry(options.retries, options.retry_delay),
+        include_today=not options.prior_days,
     )
 
 
@@ -122,6 +139,13 @@ def repair_figures(options: argparse.Namespace) -> None:
         loading.repair_figures(workspace, listings, options.load_date or date.today())
 
 
+def archive(options: argparse.Namespace) -> None:
+    """Move the listings of old dates to the archive, after loading their figures."""
+    workspace = _workspace(options)
+    with temporary_results(workspace.spark):
+        archiving.archive_old_listings(workspace, options.load_date or date.today(), options.keep_days)
+
+
 def import_history(options: argparse.Namespace) -> None:
     """Bring earlier tables or daily files into a workspace."""
     workspace = _workspace(options)
@@ -172,10 +196,11 @@ def list_queries(options: argparse.Namespace) -> None:
         print(f"{name:28}{_summary(function)}")
 
 
-_RUN_OPTIONS = ["--format", "--load-date", "--free-shipping-limit", "--retries", "--retry-delay"]
+_RUN_OPTIONS = ["--format", "--load-date", "--free-shipping-limit", "--prior-days", "--retries", "--retry-delay"]
 
 # Each subcommand with its required and its further options.
 COMMANDS = {
+    plan_requests: (["--date", "--searches", "--requests"], ["--pages", "--format"]),
     run_day: (
         ["--workspace", "--date", "--pages", "--searches", "--rules"],
         ["--run-id", "--no-export", *_RUN_OPTIONS],
@@ -186,6 +211,7 @@ COMMANDS = {
     ),
     load_batches: (["--workspace", "--batches"], ["--replace", "--load-date"]),
     repair_figures: (["--workspace"], ["--start", "--end", "--load-date"]),
+    archive: (["--workspace"], ["--keep-days", "--load-date"]),
     import_history: (["--workspace"], ["--listings", "--figures", "--day-files"]),
     check_config: (["--workspace", "--searches", "--rules"], []),
     stream: (

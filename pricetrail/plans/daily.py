@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from pricetrail.functions.dates import distinct_dates, within_dates
-from pricetrail.operators.filters import FREE_SHIPPING_LIMIT
+from pricetrail.functions.dates import within_dates
+from pricetrail.operators.filters import FREE_SHIPPING_LIMIT, largest_searches
 from pricetrail.plans.steps import STEPS, Run
 from pricetrail.plans.workspace import Workspace
 from pricetrail.session import temporary_results
@@ -39,14 +39,17 @@ def run_day(
     run_id: str | None = None,
     retry: Retry = Retry(),
     export: bool = True,
+    include_today: bool = True,
 ) -> DataFrame:
     """Take one date from its landed pages to its alert message, and return its alerts.
 
     Running a date again changes neither warehouse table. Under the same ``run_id`` it also skips
     the steps that were finished. No step reads the ``export``, which makes a folder per product.
+    Without ``include_today`` the rules compare the date with earlier days only.
     """
     run = Run(workspace, [run_date], load_date or date.today(), free_shipping_limit, pages, entries, rules)
-    run_steps(run, [name for name in STEPS if export or name != "export"], run_id, retry)
+    steps = [name for name in STEPS if export or name != "export"]
+    run_steps(replace(run, include_today=include_today), steps, run_id, retry)
     return workspace.alerts.read(run.dates)
 
 
@@ -61,19 +64,20 @@ def backfill(
     load_date: date | None = None,
     free_shipping_limit: float = FREE_SHIPPING_LIMIT,
     retry: Retry = Retry(),
+    include_today: bool = True,
 ) -> DataFrame:
     """Run ``steps`` for the saved dates from ``start`` through ``end``, and return their alerts.
 
     The dates are those for which the first chosen step has input. The filter reads the workspace's
     snapshots, or flat ``raw_listings`` with their ``entries``. A past day can't be fetched again,
-    so the extraction is never part of a backfill.
+    so the extraction is never part of a backfill. ``include_today`` is as in `run_day`.
     """
     if "extract" in steps:
         raise ValueError("a backfill never runs the extraction")
     if "alert" in steps and rules is None:
         raise ValueError("the alert step needs rules")
     run = Run(workspace, [], load_date or date.today(), free_shipping_limit, None, entries, rules, raw_listings)
-    run = replace(run, dates=_saved_dates(run, _in_order(steps)[0], start, end))
+    run = _on_saved_dates(replace(run, include_today=include_today), _in_order(steps)[0], start, end)
     run_steps(run, steps, retry=retry)
     return workspace.alerts.read(run.dates)
 
@@ -120,9 +124,10 @@ def _in_order(steps: Collection[str]) -> list[str]:
     return [name for name in STEPS if name in steps]
 
 
-def _saved_dates(run: Run, first_step: str, start: date | None, end: date | None) -> list[date]:
+def _on_saved_dates(run: Run, first_step: str, start: date | None, end: date | None) -> Run:
     if first_step == "filter" and run.raw_listings is not None:
-        return distinct_dates(run.raw_listings.where(within_dates(start, end)))
+        largest = largest_searches(run.raw_listings.where(within_dates(start, end)))
+        return replace(run, dates=list(largest), largest_searches=largest)
     workspace = run.workspace
     input_of = {
         "filter": workspace.snapshots,
@@ -133,4 +138,4 @@ def _saved_dates(run: Run, first_step: str, start: date | None, end: date | None
         "alert": workspace.figures,
         "message": workspace.alerts,
     }
-    return input_of[first_step].dates(start, end)
+    return replace(run, dates=input_of[first_step].dates(start, end))

@@ -1,6 +1,6 @@
 """Loads into the warehouse tables. The first write of a date wins, unless it is replaced on purpose."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.analytics.warehouse import dates_out_of_step
-from pricetrail.functions.dates import date_literal, distinct_dates, on_dates
+from pricetrail.functions.dates import date_literal, distinct_dates, on_dates, value_on_date
 from pricetrail.operators.figures import daily_figures
-from pricetrail.operators.load_guard import batch_of_date, claim_dates, load_decisions, summarise_batches
+from pricetrail.operators.load_guard import claim_dates, load_decisions, summarise_batches
 from pricetrail.operators.validation import bad_rows, good_rows
 from pricetrail.plans.workspace import Workspace
 from pricetrail.schemas import STAGED_LISTINGS
-from pricetrail.session import concurrently, materialise
+from pricetrail.session import concurrently, materialise, parsed_once
 from pricetrail.sources.dated_table import DatedTable
 
 
@@ -38,7 +38,7 @@ def read_staged_batches(spark: SparkSession, path: str) -> DataFrame:
 
 def split_new_dates(table: DatedTable, dates: Iterable[date]) -> LoadReport:
     """The load guard where each date is a batch of its own: the table refuses the dates it holds."""
-    held, offered = set(table.dates()), set(dates)
+    held, offered = set(table.taken_dates()), set(dates)
     return LoadReport(sorted(offered - held), sorted(offered & held))
 
 
@@ -53,9 +53,11 @@ def load_dates(
     return report
 
 
-def load_missing_figures(workspace: Workspace, listings: DataFrame, load_date: date) -> LoadReport:
-    """Catch the figures table up with the listings. A date that would be refused isn't even computed."""
-    dates = distinct_dates(listings)
+def load_missing_figures(
+    workspace: Workspace, listings: DataFrame, load_date: date, dates: Sequence[date] | None = None
+) -> LoadReport:
+    """Catch the figures table up with the listings' ``dates``. One that would be refused isn't even computed."""
+    dates = distinct_dates(listings) if dates is None else dates
     missing = listings.where(on_dates(split_new_dates(workspace.figures, dates).accepted))
     return load_dates(workspace, workspace.figures, stamped(daily_figures(missing), load_date), dates)
 
@@ -66,14 +68,16 @@ def load_batches(workspace: Workspace, batches: DataFrame, load_date: date) -> D
     Deciding needs only each batch's dates, so the accepted batches are written together, in one
     pass and one commit. Bad rows go to the quarantine. Returns, and reports, each batch's decision.
     """
-    spark, held = workspace.spark, workspace.listings.dates()
-    summaries, _ = concurrently(
-        spark, lambda: materialise(summarise_batches(batches), "batches"), lambda: quarantine(workspace, batches)
-    )
-    claims = claim_dates(summaries, held)
-    if claims:
+    spark, held = workspace.spark, workspace.listings.taken_dates()
+    with parsed_once(batches):
+        summaries = materialise(summarise_batches(batches), "batches")
+        claims = claim_dates(summaries, held)
         accepted = good_rows(batches).where(F.col("batch_id").isin(set(claims.values())))
-        workspace.listings.add_dates(stamped(accepted, load_date))
+        concurrently(
+            spark,
+            lambda: quarantine(workspace, batches),
+            lambda: claims and workspace.listings.add_dates(stamped(accepted, load_date)),
+        )
     decisions = load_decisions(summaries, held, claims)
     workspace.report_rows("batch_loads", decisions)
     return decisions
@@ -91,7 +95,7 @@ def replace_dates(workspace: Workspace, batches: DataFrame, load_date: date) ->
         lambda: quarantine(workspace, batches),
     )
     if newest:
-        chosen = good.where(F.col("batch_id") == batch_of_date(newest, F.col("search_date")))
+        chosen = good.where(F.col("batch_id") == value_on_date(newest, F.col("search_date")))
         workspace.listings.replace(stamped(chosen, load_date))
     workspace.report("replacements", batches={str(day): newest[day] for day in sorted(newest)})
     return newest

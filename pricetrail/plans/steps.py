@@ -4,7 +4,7 @@ A step takes any number of dates at once. The date is part of every key and aler
 so one pass over many dates gives what running them one by one would.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -15,11 +15,11 @@ from pricetrail.functions.dates import distinct_dates, on_dates, shift_date
 from pricetrail.operators import extraction, filters
 from pricetrail.operators.alerts import digest_blocks, evaluate_rules
 from pricetrail.operators.figures import daily_figures
-from pricetrail.operators.rules import longest_period, skipped_rules
+from pricetrail.operators.rules import RuleProfile, profile_rules, skipped_rules
 from pricetrail.operators.validation import good_rows
 from pricetrail.plans import loading
 from pricetrail.plans.workspace import Workspace
-from pricetrail.session import concurrently, materialise
+from pricetrail.session import concurrently, materialise, parsed_once
 
 # Up to this many dates, a file per task and date costs less than shuffling the rows to their dates.
 _FEW_DATES = 7
@@ -38,6 +38,10 @@ class Run:
     rules: DataFrame | None = None
     # Flat listings to filter in place of the workspace's snapshots; they need ``entries``.
     raw_listings: DataFrame | None = None
+    # The rows of the largest search of each date of ``raw_listings``, if they have been counted.
+    largest_searches: Mapping[date, int] | None = None
+    # Whether a day is part of the average that it is compared with.
+    include_today: bool = True
 
     def need(self, name: str) -> DataFrame:
         rows = getattr(self, name)
@@ -72,7 +76,7 @@ def filter_listings(run: Run) -> None:
     else:
         entries = run.need("entries")
         listings = run.raw_listings.where(on_dates(run.dates))
-        survivors = filters.filter_listings(listings, entries, run.free_shipping_limit)
+        survivors = filters.filter_listings(listings, entries, run.free_shipping_limit, run.largest_searches)
     run.workspace.filtered.write(survivors, entries.count(), run.dates)
 
 
@@ -84,13 +88,10 @@ def export_products(run: Run) -> None:
 def load_listings(run: Run) -> None:
     """Append the survivors of the dates that the listing table lacks, quarantining bad rows."""
     workspace = run.workspace
-    survivors = workspace.filtered.read(run.dates).withColumn("batch_id", F.lit(None).cast("long"))
-    loadable = loading.stamped(good_rows(survivors), run.load_date)
-    concurrently(
-        workspace.spark,
-        lambda: loading.quarantine(workspace, survivors, run.dates),
-        lambda: loading.load_dates(workspace, workspace.listings, loadable, run.dates, clustered=True),
-    )
+    with parsed_once(workspace.filtered.read(run.dates).withColumn("batch_id", F.lit(None).cast("long"))) as survivors:
+        loadable = loading.stamped(good_rows(survivors), run.load_date)
+        loading.load_dates(workspace, workspace.listings, loadable, run.dates, clustered=True)
+        loading.quarantine(workspace, survivors, run.dates)
 
 
 def analyse(run: Run) -> None:
@@ -108,14 +109,14 @@ def load_figures(run: Run) -> None:
 def raise_alerts(run: Run) -> None:
     """Evaluate the rules on the figures table, listing only the dates that they reach back to."""
     rules, table = run.need("rules"), run.workspace.figures
-    history = table.dates(shift_date(min(run.dates), -longest_period(rules)), max(run.dates))
-    write_alerts(run.workspace, table.read(history), rules, run.dates)
+    profile = profile_rules(rules)
+    history = table.dates(shift_date(min(run.dates), -profile.longest_period), max(run.dates))
+    write_alerts(run.workspace, table.read(history), rules, run.dates, run.include_today, profile)
 
 
 def write_messages(run: Run) -> None:
     """Write a message for each date with alerts, and withdraw an earlier one from a date without."""
-    blocks = materialise(digest_blocks(run.workspace.alerts.read(run.dates)), "digest")
-    run.workspace.messages.write(blocks, run.dates)
+    run.workspace.messages.write(digest_blocks(run.workspace.alerts.read(run.dates)), run.dates)
 
 
 def write_figures(workspace: Workspace, listings: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
@@ -125,12 +126,19 @@ def write_figures(workspace: Workspace, listings: DataFrame, dates: Sequence[dat
     return workspace.figure_batches.read(dates)
 
 
-def write_alerts(workspace: Workspace, figures: DataFrame, rules: DataFrame, dates: Sequence[date]) -> DataFrame:
+def write_alerts(
+    workspace: Workspace,
+    figures: DataFrame,
+    rules: DataFrame,
+    dates: Sequence[date],
+    include_today: bool = True,
+    profile: RuleProfile | None = None,
+) -> DataFrame:
     """Replace the alert file of each date, also if it comes out empty, and return the saved alerts."""
 
     def save_alerts() -> None:
         if dates:
-            alerts = evaluate_rules(figures, rules, min(dates), max(dates))
+            alerts = evaluate_rules(figures, rules, min(dates), max(dates), include_today, profile)
             workspace.alerts.replace(alerts.where(on_dates(dates)), dates, keep_empty=True)
 
     concurrently(workspace.spark, save_alerts, lambda: workspace.report_rows("skipped_rules", skipped_rules(rules)))
@@ -140,10 +148,11 @@ def write_alerts(workspace: Workspace, figures: DataFrame, rules: DataFrame, dat
 STEPS: dict[str, Callable[[Run], None]] = {
     "extract": extract,
     "filter": filter_listings,
-    "export": export_products,
     "load_listings": load_listings,
     "analyse": analyse,
     "load_figures": load_figures,
     "alert": raise_alerts,
     "message": write_messages,
+    # No step reads the export, so it holds up none.
+    "export": export_products,
 }

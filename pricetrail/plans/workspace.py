@@ -27,9 +27,9 @@ class Workspace:
         self.root = Location(spark, root)
         path = self.root.path
 
-        self.listings = DatedTable(
-            spark, f"{path}/products_filtered", schemas.PRODUCTS_FILTERED, sort_by=["search_terms"]
-        )
+        stored = {"schema": schemas.PRODUCTS_FILTERED, "sort_by": ["search_terms"]}
+        self.archive = DatedTable(spark, f"{path}/archived_listings", **stored)
+        self.listings = DatedTable(spark, f"{path}/products_filtered", archive=self.archive, **stored)
         self.figures = DatedTable(spark, f"{path}/price_analysis", schemas.PRICE_ANALYSIS, sort_by=PRODUCT)
 
         self.snapshots = snapshot_table(spark, f"{path}/snapshots")

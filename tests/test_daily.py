@@ -65,6 +65,18 @@ def test_a_day_goes_from_pages_to_message_and_a_rerun_changes_no_table(run, fram
     assert data_files(workspace.messages.table.root) == []
 
 
+def test_a_day_and_a_backfill_can_compare_with_earlier_days_only(run):
+    def message():
+        return "".join(part.read_text() for part in data_files(run.workspace.messages.table.root))
+
+    daily.run_day(run.workspace, day(1), run.pages, run.entries, run.rules, retry=AT_ONCE, include_today=False)
+    assert [row["old_value"] for row in json_lines(run.workspace.alerts.root)] == [10000.0]
+    assert "20000.00 | 10000.00 | 0.500" in message()
+    for options, average in [({}, "15000.00"), ({"include_today": False}, "10000.00")]:
+        daily.backfill(run.workspace, rules=run.rules, steps=["alert", "message"], retry=AT_ONCE, **options)
+        assert f"20000.00 | {average}" in message()
+
+
 def test_a_day_without_pages_leaves_an_empty_alert_file_and_no_message(run):
     assert run_day(replace(run, dates=[day(5)])).isEmpty()
     assert [path.stat().st_size for path in data_files(run.workspace.alerts.folder(day(5)))] == [0]
@@ -93,7 +105,7 @@ def test_a_restart_goes_on_after_the_last_finished_step(run, monkeypatch):
     assert (run.workspace.listings.dates(), run.workspace.figures.dates()) == ([day(1)], [day(0)])
 
     resumed = daily.run_steps(replace(run, pages=None), STEPS, "first-try", AT_ONCE)
-    assert resumed == ["load_figures", "alert", "message"]
+    assert resumed == ["load_figures", "alert", "message", "export"]
     assert run.workspace.listings.read().count() == 2
     assert len(data_files(run.workspace.alerts.root)) == len(json_lines(run.workspace.alerts.root)) == 1
 

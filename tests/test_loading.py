@@ -3,12 +3,13 @@
 from itertools import permutations
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.operators.load_guard import claim_dates, summarise_batches
 from pricetrail.operators.validation import TableDefinitionError, bad_rows
-from pricetrail.plans import importing, loading
+from pricetrail.plans import archiving, importing, loading
 from pricetrail.plans.current_listings import CurrentListings
 from tests.building import data_files, day, figure, json_lines, staged, stored
 from tests.comparing import assert_same_rows, column
@@ -126,7 +127,56 @@ def test_merged_batches_may_come_in_any_order_and_twice(spark, frames, tmp_path,
     )
 
 
-def test_a_long_backlog_of_batches_is_merged_completely(spark, frames, tmp_path):
+def test_every_batch_of_a_long_backlog_is_a_merge_of_its_own(spark, frames, tmp_path, monkeypatch):
+    current, merged = CurrentListings(spark, str(tmp_path)), []
+    merge = current.merge
+    monkeypatch.setattr(current, "merge", lambda rows: (merged.append(column(rows, "batch_id")), merge(rows)))
+    current.merge_batches(frames.staged(*(row for batch_id in range(30) for row in batch(batch_id, 0))))
+    assert merged == [[batch_id] for batch_id in range(30)] and current.read().count() == 30
+
+
+def test_small_merges_leave_a_large_table_alone_and_its_disk_use_bounded(spark, frames, tmp_path):
     current = CurrentListings(spark, str(tmp_path))
-    current.merge_batches(frames.staged(*(row for batch_id in range(30) for row in batch(batch_id, 0))), most_merges=2)
-    assert current.read().count() == 30
+    current.merge(frames.stored(*(stored(listing_id=f"L{number}", price=float(number)) for number in range(50_000))))
+    large = set(data_files(tmp_path))
+    for number in range(1, 26):
+        current.merge(frames.stored(stored(search_date=day(number), price=0.5)))
+    assert large <= set(data_files(tmp_path)) and len(list(tmp_path.iterdir())) <= 17
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) <= 50_016
+    assert_same_rows(current.read().where("lowest_price = 0.5").select("listing_id", "last_seen"), [("L1", day(25))])
+
+
+def test_a_merge_removes_no_segment_of_an_earlier_run(spark, frames, tmp_path):
+    for number in range(8):
+        CurrentListings(spark, str(tmp_path)).merge(frames.stored(stored(listing_id=f"L{number}")))
+    table = CurrentListings(spark, str(tmp_path)).table
+    assert len(table.hidden_segments()) == 8 == table.read().count()
+
+
+@pytest.fixture
+def long_history(frames, workspace):
+    rows = frames.stored(*(stored(search_date=day(number), price=5.0) for number in (0, 1, 1, 2, 12)))
+    workspace.listings.append(rows)
+    workspace.figures.append(frames.figures(figure(0, 9.0)))
+    return rows
+
+
+def test_old_dates_get_their_figures_move_to_the_archive_and_stay_taken(frames, workspace, long_history):
+    assert [archiving.archive_old_listings(workspace, TODAY, keep_days=10) for _ in "12"] == [[day(0), day(1)], []]
+    assert (workspace.archive.dates(), workspace.listings.dates()) == ([day(0), day(1)], [day(2), day(12)])
+    assert_same_rows(workspace.archive.read().union(workspace.listings.read()), long_history)
+    assert_same_rows(workspace.figures.read().select("price_count", "price_min"), [(1, 9.0), (2, 5.0)])
+
+    assert column(loading.load_batches(workspace, frames.staged(*batch(1, 1)), TODAY), "decision") == ["refused"]
+    assert loading.load_dates(workspace, workspace.listings, long_history, [day(0)]).refused == [day(0)]
+
+
+def test_a_faulty_copy_keeps_the_listings_in_the_table_until_a_run_succeeds(workspace, long_history, monkeypatch):
+    copy = workspace.archive.replace
+    with monkeypatch.context() as patch, pytest.raises(archiving.ArchiveMismatchError, match="2024-01-02"):
+        patch.setattr(workspace.archive, "replace", lambda rows, *dates, **options: copy(rows.distinct()))
+        archiving.archive_old_listings(workspace, TODAY, keep_days=10)
+    assert_same_rows(workspace.listings.read(), long_history)
+
+    archiving.archive_old_listings(workspace, TODAY, keep_days=10)
+    assert_same_rows(workspace.archive.read().union(workspace.listings.read()), long_history)
