@@ -1,20 +1,26 @@
 """Reports for choosing alert rules: what they cover, what they compare with, and how often they fire."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.dates import by_date, calendar_window, date_literal, latest_date
-from pricetrail.functions.prices import exceeds, variation
+from pricetrail.functions.dates import by_date, calendar_window, date_literal, latest_date, value_on_date
+from pricetrail.functions.prices import exceeds, metric_value, variation
 from pricetrail.operators.figures import daily_totals, with_history
 from pricetrail.operators.groups import join_totals
+from pricetrail.operators.medians import aggregate_with_median
 from pricetrail.operators.rules import SCOPE, scoped, with_scopes
 from pricetrail.schemas import METRICS, PRODUCT, PRODUCT_DAY
+from pricetrail.session import materialise
 
 PERIODS = (1, 3, 7)
 THRESHOLDS = (0.001, 0.03, 0.05, 0.1, 0.2)
 
+# A later value must be this much nearer to the new value than to the old one; less may be rounding.
+_OUTCOME_SLACK = 1e-6
+
 
 def rule_coverage(rules: DataFrame, figures: DataFrame) -> DataFrame:
     """Per rule, the stored products it covers. They are counted per scope, so no rule meets a product."""
@@ -55,6 +61,48 @@ def alert_episodes(alerts: DataFrame) -> DataFrame:
     )
 
 
+def alert_outcomes(alerts: DataFrame, figures: DataFrame, days: int = 7) -> DataFrame:
+    """Per rule and direction, the alerts whose change ``lasted``, ``reverted`` or is ``undecided``.
+
+    A change has lasted if the figure's median over the following ``days`` is nearer to the new value
+    than to the old. That median is taken once, however many rules raised the alert.
+    """
+    subject, alerts = [*PRODUCT, "alert_date", "alert_type"], materialise(alerts, "alerts")
+    alerts = alerts.withColumnRenamed("search_date", "alert_date")
+    following = F.sequence(F.date_add("alert_date", 1), F.date_add("alert_date", days))
+    wanted = alerts.select(subject).distinct().withColumn("search_date", F.explode(following))
+    values = wanted.join(figures, PRODUCT_DAY).select(*subject, metric_value(F.col("alert_type")).alias("value"))
+    medians = aggregate_with_median(values, subject, "value", "later", superset=figures)
+
+    later, old, new = F.col("later"), F.col("old_value"), F.col("new_value")
+    has_lasted = F.abs(later - old) - F.abs(later - new) > _OUTCOME_SLACK
+    outcomes = {"lasted": has_lasted, "reverted": ~has_lasted, "undecided": later.isNull()}
+    return (
+        join_totals(alerts, medians, subject, "left")
+        .groupBy("rule_id", F.when(new > old, "up").otherwise("down").alias("direction"), *PRODUCT)
+        .agg(F.count("*").alias("alerts"), *(F.count_if(test).alias(name) for name, test in outcomes.items()))
+        .groupBy("rule_id", "direction")
+        .agg(F.sum("alerts").alias("alerts"), F.count("*").alias("products"), *(F.sum(n).alias(n) for n in outcomes))
+        .withColumn("lasting_share", F.try_divide("lasted", F.col("lasted") + F.col("reverted")))
+    )
+
+
+def compare_alerts(before: DataFrame, after: DataFrame, message_blocks: Mapping[date, int]) -> DataFrame:
+    """Per date, rule and product, whether a second run has ``raised``, ``withdrawn`` or ``kept`` its alerts."""
+    runs = before.withColumn("run", F.lit("before")).unionByName(after.withColumn("run", F.lit("after")))
+    sides = {name: F.col("run") == name for name in ("before", "after")}
+    outcome = F.when(F.col("alerts_before") == 0, "raised").when(F.col("alerts_after") == 0, "withdrawn")
+    return (
+        runs.groupBy("search_date", "rule_id", *PRODUCT)
+        .agg(
+            *(F.count_if(side).alias(f"alerts_{name}") for name, side in sides.items()),
+            *(F.max(F.when(side, F.col("variation"))).alias(f"variation_{name}") for name, side in sides.items()),
+        )
+        .withColumn("outcome", outcome.otherwise("kept"))
+        .withColumn("message_blocks", F.coalesce(value_on_date(message_blocks, F.col("search_date")), F.lit(0)))
+    )
+
+
 def threshold_backtest(
     figures: DataFrame, periods: Sequence[int] = PERIODS, thresholds: Sequence[float] = THRESHOLDS
 ) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.logic import holds
-from pricetrail.operators.filters import is_cheap_with_free_shipping, is_interest_free, is_new
+from pricetrail.operators.filters import is_cheap_with_free_shipping, is_interest_free, is_new, judged_listings
 from pricetrail.operators.medians import aggregate_with_median, with_group_median
-from pricetrail.schemas import SEARCH
+from pricetrail.schemas import KINDS, SEARCH
 from pricetrail.session import materialise
 
 SHIPPING_LIMITS = (0, 4000, 8000, 16000, 32000)
@@ -59,3 +59,32 @@ def offer_term_premiums(listings: DataFrame, entries: DataFrame) -> DataFrame:
     return aggregate_with_median(
         materialise(ratios, "price-ratios"), keys, "ratio", "median_ratio", F.count("*").alias("listing_rows")
     ).select(*keys, "listing_rows", "median_ratio")
+
+
+def filter_accuracy(listings: DataFrame, entries: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per entry, how the keyword and outlier filters treat the rows of reviewed offers.
+
+    An offer's last valid verdict holds for all its rows. Rows that go for their condition or terms
+    say nothing about these two filters and are left out.
+    """
+    offer = ["item_id", "listing_id"]
+    last = F.max(F.struct("reviewed_on", "review_id", "verdict"))["verdict"]
+    verdicts = reviews.where(F.col("verdict").isin(*KINDS)).groupBy(*offer).agg((last == KINDS[0]).alias("is_single"))
+    outcomes = judged_listings(listings, entries).groupBy(*offer).agg(
+        F.count_if(F.col("reason").isNull()).alias("kept"),
+        F.count_if(F.col("reason").isin("by_keyword", "outliers")).alias("removed"),
+    )
+    counts = (
+        F.sum(F.when(is_of_kind, F.col(outcome)).otherwise(0)).alias(f"{kind}_{outcome}")
+        for kind, is_of_kind in (("single", F.col("is_single")), ("other", ~F.col("is_single")))
+        for outcome in ("kept", "removed")
+    )
+    good = F.col("single_kept")
+    return (
+        outcomes.where(F.col("kept") + F.col("removed") > 0)
+        .join(verdicts, offer)
+        .groupBy("item_id")
+        .agg(F.count("*").alias("offers"), *counts)
+        .withColumn("kept_purity", F.try_divide(good, good + F.col("other_kept")))
+        .withColumn("single_recall", F.try_divide(good, good + F.col("single_removed")))
+    )

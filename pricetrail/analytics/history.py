@@ -3,7 +3,9 @@
 Every report first reduces a product to one row per date, so the calendar bounds its windows and lists.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import by_date, calendar_window, week_start
@@ -106,17 +108,23 @@ def price_trends(figures: DataFrame, min_days: int = 7) -> DataFrame:
 def smoothed_prices(figures: DataFrame, daily_decay: float = 0.7) -> DataFrame:
     """Each product's exponentially smoothed median price. The past fades by the calendar, also over gaps."""
 
-    def extend(smoothed: Column, day: Column) -> Column:
-        value = day["day_value"]
-        pull_of_the_past = F.pow(F.lit(daily_decay), day["gap_days"]) * (F.try_element_at(smoothed, F.lit(-1)) - value)
-        return F.concat(smoothed, F.array(F.coalesce(value + pull_of_the_past, value)))
+    def smooth(histories: pa.Array) -> pa.Array:
+        """All histories of a batch take their steps side by side."""
+        days, lengths = histories.flatten(), histories.value_lengths().to_numpy()
+        smoothed = days.field("day_value").to_numpy(zero_copy_only=False, writable=True)
+        pull_of_the_past = daily_decay ** days.field("gap_days").to_numpy(zero_copy_only=False)
+        bounds = np.append(0, lengths.cumsum())
+        for step in range(1, lengths.max(initial=0)):
+            at = bounds[:-1][lengths > step] + step
+            smoothed[at] += pull_of_the_past[at] * (smoothed[at - 1] - smoothed[at])
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), smoothed)
 
     return (
         daily_median(figures)
         .withColumn("gap_days", F.datediff("search_date", F.lag("search_date").over(by_date(*PRODUCT))))
         .groupBy(*PRODUCT)
         .agg(F.sort_array(F.collect_list(F.struct("search_date", "day_value", "gap_days"))).alias("day"))
-        .withColumn("smoothed", F.aggregate("day", F.array().cast("array<double>"), extend))
+        .withColumn("smoothed", F.arrow_udf(smooth, "array<double>").asNondeterministic()("day"))
         .select(*PRODUCT, F.inline(F.arrays_zip("day", "smoothed")))
         .select(*PRODUCT, "day.*", "smoothed")
     )

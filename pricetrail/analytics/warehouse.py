@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import distinct_dates, on_dates
 from pricetrail.functions.logic import holds
 from pricetrail.operators.figures import daily_figures, daily_totals
+from pricetrail.operators.groups import join_totals
 from pricetrail.operators.medians import aggregate_with_median
 from pricetrail.schemas import METRICS, PRODUCT_DAY
 
@@ -121,3 +122,14 @@ def repeated_listing_effect(listings: DataFrame) -> DataFrame:
             "distinct_median",
         )
     )
+
+
+def listings_with_figures(table: DataFrame, archive: DataFrame, figures: DataFrame) -> DataFrame:
+    """Every listing with where it is ``stored_in``, and the ``figure_rows`` and ``day_median`` of its product."""
+    placed = table.select(F.lit("table").alias("stored_in"), "*")
+    placed = placed.unionByName(archive.withColumn("stored_in", F.lit("archive")))
+    days = figures.groupBy(*PRODUCT_DAY).agg(
+        F.count("*").alias("figure_rows"), F.avg("price_median").alias("day_median")
+    )
+    joined = join_totals(placed, days, PRODUCT_DAY, "left").fillna(0, ["figure_rows"])
+    return joined.select(*placed.columns, "figure_rows", "day_median")

@@ -1,14 +1,18 @@
 """Alerts on the stored figures, their messages, and reports for tuning the rules."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.analytics import alert_tuning, blind_spots
 from pricetrail.functions.dates import distinct_dates, latest_date
 from pricetrail.operators import alerts
+from pricetrail.plans.daily import backfill
 from pricetrail.plans.steps import write_alerts
 from pricetrail.plans.workspace import Workspace
+from pricetrail.queries.tables import open_table, open_tables
+from pricetrail.queries.trial import RETRY, workspace_with_copies
 from pricetrail.session import materialise
-from pricetrail.sources.inputs import read_table, read_tables
 
 
 def alerts_for_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +29,7 @@ def backfill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the message of every date with alerts; returns their numbered blocks."""
-    raised = materialise(alerts.evaluate_rules(*_figures_and_rules(spark, data_dir)), "alerts")
-    blocks = materialise(alerts.digest_blocks(raised), "digest")
+    blocks = alerts.digest_blocks(materialise(alerts.evaluate_rules(*_figures_and_rules(spark, data_dir)), "alerts"))
     Workspace.scratch(spark, "messages").messages.write(blocks)
     return blocks
 
@@ -36,6 +39,22 @@ def alerts_prior_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.evaluate_rules(*_figures_and_rules(spark, data_dir), include_today=False)
 
 
+def reissue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issue all alert files and messages again, comparing with earlier days only; returns what appears or vanishes."""
+    workspace = workspace_with_copies(spark, data_dir, "price_analysis")
+    rules = open_table(spark, data_dir, "alert_config")
+    issue = partial(backfill, workspace, rules=rules, steps=["alert", "message"], retry=RETRY)
+    before, after = materialise(issue(), "first-alerts"), issue(include_today=False)
+    blocks = {day: manifest["blocks"] for day, manifest in workspace.messages.manifests().items()}
+    return alert_tuning.compare_alerts(before, after, blocks)
+
+
+def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each rule's alerts marked lasting changes, or blips that were gone within a week."""
+    figures, rules = _figures_and_rules(spark, data_dir)
+    return alert_tuning.alert_outcomes(alerts.evaluate_rules(figures, rules), figures)
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of one rule and product on consecutive days, merged into episodes."""
     return alert_tuning.alert_episodes(alerts.evaluate_rules(*_figures_and_rules(spark, data_dir)))
@@ -43,13 +62,13 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that may only reflect pages that failed or never landed."""
-    pages, entries = read_tables(spark, data_dir, "search_pages", "search_config")
+    pages, entries = open_tables(spark, data_dir, "search_pages", "search_config")
     return blind_spots.suspect_alerts(*_figures_and_rules(spark, data_dir), pages, entries)
 
 
 def silent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured products that have no figures on the latest date, and so can raise no alert."""
-    return blind_spots.silent_products(*read_tables(spark, data_dir, "search_config", "price_analysis"))
+    return blind_spots.silent_products(*open_tables(spark, data_dir, "search_config", "price_analysis"))
 
 
 def rule_variations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,18 +79,18 @@ def rule_variations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored products each alert rule covers, and which rules cover none."""
-    return alert_tuning.rule_coverage(*read_tables(spark, data_dir, "alert_config", "price_analysis"))
+    return alert_tuning.rule_coverage(*open_tables(spark, data_dir, "alert_config", "price_analysis"))
 
 
 def trailing_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's four figures averaged over the trailing 1, 3 and 7 days, as the alerts see them."""
-    return alert_tuning.trailing_averages(read_table(spark, data_dir, "price_analysis"))
+    return alert_tuning.trailing_averages(open_table(spark, data_dir, "price_analysis"))
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that a grid of metrics, periods and thresholds would have raised."""
-    return alert_tuning.threshold_backtest(read_table(spark, data_dir, "price_analysis"))
+    return alert_tuning.threshold_backtest(open_table(spark, data_dir, "price_analysis"))
 
 
 def _figures_and_rules(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "price_analysis", "alert_config")
+    return open_tables(spark, data_dir, "price_analysis", "alert_config")

@@ -7,9 +7,9 @@ from pricetrail.functions.dates import distinct_dates, latest_date
 from pricetrail.plans import daily, steps
 from pricetrail.plans.steps import STEPS, Run
 from pricetrail.plans.workspace import Workspace
+from pricetrail.queries.tables import open_table, open_tables
 from pricetrail.queries.trial import LOAD_DATE, RETRY, workspace_with_copies
 from pricetrail.schemas import LISTING, PRODUCT, SEARCH
-from pricetrail.sources.inputs import read_table, read_tables
 from pricetrail.sources.snapshots import flatten_snapshots
 
 _WAREHOUSE = ("products_filtered", "price_analysis")
@@ -17,7 +17,7 @@ _WAREHOUSE = ("products_filtered", "price_analysis")
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the latest landed date from its pages to its alert message; returns its alerts."""
-    pages, entries, rules = read_tables(spark, data_dir, "search_pages", "search_config", "alert_config")
+    pages, entries, rules = open_tables(spark, data_dir, "search_pages", "search_config", "alert_config")
     workspace = workspace_with_copies(spark, data_dir, *_WAREHOUSE)
     if run_date := latest_date(pages):
         daily.run_day(workspace, run_date, pages, entries, rules, LOAD_DATE, retry=RETRY)
@@ -29,14 +29,14 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each warehouse table's rows, products and price total per date.
     """
-    pages, entries, rules = read_tables(spark, data_dir, "search_pages", "search_config", "alert_config")
+    pages, entries, rules = open_tables(spark, data_dir, "search_pages", "search_config", "alert_config")
     workspace = workspace_with_copies(spark, data_dir, *_WAREHOUSE)
     dates = distinct_dates(pages)
     earlier, last = (
         Run(workspace, days, LOAD_DATE, pages=pages, entries=entries, rules=rules) for days in (dates[:-1], dates[-1:])
     )
     daily.run_steps(earlier, STEPS, retry=RETRY)
-    daily.run_steps(last, ["extract", "filter", "export", "load_listings"], run_id="last-date", retry=RETRY)
+    daily.run_steps(last, ["extract", "filter", "load_listings"], run_id="last-date", retry=RETRY)
     daily.run_steps(last, STEPS, run_id="last-date", retry=RETRY)
 
     def totals(name: str, table: DataFrame, price: str) -> DataFrame:
@@ -52,14 +52,14 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild listings, figures and alerts for all dates of the saved raw listings; returns the alerts."""
-    raw, entries, rules = read_tables(spark, data_dir, "raw_listings", "search_config", "alert_config")
+    raw, entries, rules = open_tables(spark, data_dir, "raw_listings", "search_config", "alert_config")
     workspace = workspace_with_copies(spark, data_dir, *_WAREHOUSE)
     return daily.backfill(workspace, rules=rules, raw_listings=raw, entries=entries, load_date=LOAD_DATE, retry=RETRY)
 
 
 def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw snapshot of every landed date; returns its listings as flat rows."""
-    pages, entries = read_tables(spark, data_dir, "search_pages", "search_config")
+    pages, entries = open_tables(spark, data_dir, "search_pages", "search_config")
     workspace = Workspace.scratch(spark, "extract")
     daily.run_steps(Run(workspace, distinct_dates(pages), pages=pages, entries=entries), ["extract"], retry=RETRY)
     return flatten_snapshots(workspace.snapshots.read()).select(*SEARCH, "page_offset", "result_pos", *LISTING.names)
@@ -67,12 +67,12 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all five filters to the raw listings; returns the survivors as handed over to the load."""
-    raw, entries = read_tables(spark, data_dir, "raw_listings", "search_config")
+    raw, entries = open_tables(spark, data_dir, "raw_listings", "search_config")
     workspace = Workspace.scratch(spark, "filter")
-    daily.run_steps(Run(workspace, distinct_dates(raw), entries=entries, raw_listings=raw), ["filter"], retry=RETRY)
+    daily.backfill(workspace, steps=["filter"], raw_listings=raw, entries=entries, retry=RETRY)
     return workspace.filtered.read()
 
 
 def analyse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's count, mean, median and lowest price per day, as handed over to the load."""
-    return steps.write_figures(Workspace.scratch(spark, "analyse"), read_table(spark, data_dir, "products_filtered"))
+    return steps.write_figures(Workspace.scratch(spark, "analyse"), open_table(spark, data_dir, "products_filtered"))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import date_literal, latest_date
 from pricetrail.plans import config_checks
 from pricetrail.plans.workspace import Workspace
+from pricetrail.queries.tables import open_table, open_tables
 from pricetrail.schemas import ENTRY_LABELS, LISTING, PRODUCT_DAY, SEARCH
 from pricetrail.sources.config_files import write_alert_config, write_search_config
-from pricetrail.sources.inputs import read_table, read_tables
 from pricetrail.sources.snapshots import flatten_snapshots, nest_listings
 
 
@@ -16,7 +16,7 @@ def search_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the search list as a JSON file, read it in file order and flag the entries that need attention."""
     workspace = Workspace.scratch(spark, "search-config")
     path = (workspace.root / "searches").path
-    write_search_config(read_table(spark, data_dir, "search_config"), path)
+    write_search_config(open_table(spark, data_dir, "search_config"), path)
     return config_checks.check_search_file(workspace, path)
 
 
@@ -24,21 +24,21 @@ def alert_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the alert rules as a JSON file, read them in file order and say which are usable."""
     workspace = Workspace.scratch(spark, "alert-config")
     path = (workspace.root / "rules").path
-    write_alert_config(read_table(spark, data_dir, "alert_config"), path)
+    write_alert_config(open_table(spark, data_dir, "alert_config"), path)
     return config_checks.check_rule_file(workspace, path)
 
 
 def snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw listings as nested JSON by date; returns the listings as read back."""
     archive = Workspace.scratch(spark, "archive").snapshots
-    archive.replace(nest_listings(*read_tables(spark, data_dir, "raw_listings", "search_config")))
+    archive.replace(nest_listings(*open_tables(spark, data_dir, "raw_listings", "search_config")))
     keyword_count = F.array_size("keywords").alias("keyword_count")
     return flatten_snapshots(archive.read()).select(*SEARCH, *ENTRY_LABELS, keyword_count, *LISTING.names)
 
 
 def per_product_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the latest date's listings into one JSON folder per product; returns them as read back."""
-    listings = read_table(spark, data_dir, "products_filtered")
+    listings = open_table(spark, data_dir, "products_filtered")
     export = Workspace.scratch(spark, "export").product_export
     export.write(listings.where(F.col("search_date") == date_literal(latest_date(listings))))
     return export.read().select(*PRODUCT_DAY, "listing_id", "title", "price", "seller_id", "search_terms")

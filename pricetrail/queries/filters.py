@@ -5,42 +5,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.analytics import converged_outliers, filter_effects, keywords
 from pricetrail.operators import filters
 from pricetrail.plans.workspace import Workspace
-from pricetrail.sources.inputs import read_table, read_tables
+from pricetrail.queries.tables import open_table, open_tables
 
 
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the removed listings with their reason; returns per search how many each filter took."""
-    listings, entries = read_tables(spark, data_dir, "raw_listings", "search_config")
+    listings, entries = open_tables(spark, data_dir, "raw_listings", "search_config")
     removed = Workspace.scratch(spark, "funnel").removed_listings
     removed.replace(filters.removed_listings(listings, entries))
     return filters.filter_funnel(listings, entries, removed.read())
 
 
+def filter_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry's keyword and outlier filters held against manual reviews: what they wrongly remove or let through."""
+    tables = open_tables(spark, data_dir, "raw_listings", "search_config", "listing_reviews")
+    return filter_effects.filter_accuracy(*tables)
+
+
 def outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, spread and accepted prices that the outlier rule finds for each search."""
-    return filters.outlier_bounds(*read_tables(spark, data_dir, "raw_listings", "search_config"))
+    return filters.outlier_bounds(*open_tables(spark, data_dir, "raw_listings", "search_config"))
 
 
 def converged_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's prices once the outlier rule has been repeated until it removes nothing."""
-    return converged_outliers.converged_outlier_filter(read_table(spark, data_dir, "raw_listings"))
+    return converged_outliers.converged_outlier_filter(open_table(spark, data_dir, "raw_listings"))
 
 
 def keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listings each exclusion keyword removes, and which keywords are dead or redundant."""
-    return keywords.keyword_hits(*read_tables(spark, data_dir, "raw_listings", "search_config"))
+    return keywords.keyword_hits(*open_tables(spark, data_dir, "raw_listings", "search_config"))
 
 
 def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title words that mark oddly priced listings which the present keywords miss."""
-    return keywords.keyword_candidates(*read_tables(spark, data_dir, "raw_listings", "search_config"))
+    return keywords.keyword_candidates(*open_tables(spark, data_dir, "raw_listings", "search_config"))
 
 
 def free_shipping_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the choice of free-shipping limit changes each entry's listings and prices."""
-    return filter_effects.free_shipping_limit_sweep(read_table(spark, data_dir, "raw_listings"))
+    return filter_effects.free_shipping_limit_sweep(open_table(spark, data_dir, "raw_listings"))
 
 
 def offer_term_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much condition, interest-free instalments and free shipping shift prices per category."""
-    return filter_effects.offer_term_premiums(*read_tables(spark, data_dir, "raw_listings", "search_config"))
+    return filter_effects.offer_term_premiums(*open_tables(spark, data_dir, "raw_listings", "search_config"))

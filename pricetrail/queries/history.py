@@ -3,34 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.analytics import history
-from pricetrail.sources.inputs import read_table
+from pricetrail.queries.tables import open_table
 
 
 def filled_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily series per product, carrying the last figures on for up to a week."""
-    return history.filled_price_history(read_table(spark, data_dir, "price_analysis"))
+    return history.filled_price_history(open_table(spark, data_dir, "price_analysis"))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products per category whose median price rose most, and fell most, from week to week."""
-    return history.top_movers(read_table(spark, data_dir, "price_analysis"))
+    return history.top_movers(open_table(spark, data_dir, "price_analysis"))
 
 
 def record_lows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a product became cheaper than ever before."""
-    return history.record_lows(read_table(spark, data_dir, "price_analysis"))
+    return history.record_lows(open_table(spark, data_dir, "price_analysis"))
 
 
 def price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price growth over its whole history, with the scatter around that trend."""
-    return history.price_trends(read_table(spark, data_dir, "price_analysis"))
+    return history.price_trends(open_table(spark, data_dir, "price_analysis"))
 
 
 def smoothed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's exponentially smoothed median price."""
-    return history.smoothed_prices(read_table(spark, data_dir, "price_analysis"))
+    return history.smoothed_prices(open_table(spark, data_dir, "price_analysis"))
 
 
 def robust_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a median price is unusual for its product's own recent variability."""
-    return history.robust_price_anomalies(read_table(spark, data_dir, "price_analysis"))
+    return history.robust_price_anomalies(open_table(spark, data_dir, "price_analysis"))

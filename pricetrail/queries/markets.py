@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.analytics import listings, markets, relisting, sellers, sketches
+from pricetrail.queries.tables import open_table
 from pricetrail.session import scratch_folder
 from pricetrail.sources.dated_table import DatedTable
-from pricetrail.sources.inputs import read_table
 
 
 def listing_price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each listing's periods of unchanged price as a history table, and return it."""
-    spells = listings.price_spells(read_table(spark, data_dir, "products_filtered"))
+    spells = listings.price_spells(open_table(spark, data_dir, "products_filtered"))
     table = DatedTable(spark, scratch_folder(spark, "price-spells"), spells.schema, date_column="valid_from")
     table.replace(spells)
     return table.read()
@@ -18,54 +18,54 @@ def listing_price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def false_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large price cuts, telling real ones from those that only undo a recent rise."""
-    return listings.false_discounts(read_table(spark, data_dir, "products_filtered"))
+    return listings.false_discounts(open_table(spark, data_dir, "products_filtered"))
 
 
 def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's listings against its previous day: new, gone, dearer, cheaper and unchanged."""
-    return listings.listing_churn(read_table(spark, data_dir, "products_filtered"))
+    return listings.listing_churn(open_table(spark, data_dir, "products_filtered"))
 
 
 def min_price_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of a product's lowest price, explained by the listing that caused it."""
-    return listings.min_price_change_causes(read_table(spark, data_dir, "products_filtered"))
+    return listings.min_price_change_causes(open_table(spark, data_dir, "products_filtered"))
 
 
 def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long new offers stay listed in each category, allowing for those that are still up."""
-    return listings.listing_survival(read_table(spark, data_dir, "products_filtered"))
+    return listings.listing_survival(open_table(spark, data_dir, "products_filtered"))
 
 
 def relisted_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers that a seller withdrew and listed again under a new id with nearly the same title."""
-    return relisting.relisted_offers(read_table(spark, data_dir, "products_filtered"))
+    return relisting.relisted_offers(open_table(spark, data_dir, "products_filtered"))
 
 
 def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly price figures per product, per category and overall."""
-    return markets.price_rollup(read_table(spark, data_dir, "products_filtered"))
+    return markets.price_rollup(open_table(spark, data_dir, "products_filtered"))
 
 
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chained daily price index per category, unaffected by offers coming and going."""
-    return markets.category_price_index(read_table(spark, data_dir, "products_filtered"))
+    return markets.category_price_index(open_table(spark, data_dir, "products_filtered"))
 
 
 def cheapest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three cheapest offers of each product and day, with their price against the median."""
-    return markets.cheapest_offers(read_table(spark, data_dir, "products_filtered"))
+    return markets.cheapest_offers(open_table(spark, data_dir, "products_filtered"))
 
 
 def approx_distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate distinct listings and sellers of each category over a trailing week."""
-    return sketches.approx_distinct_offers(read_table(spark, data_dir, "products_filtered"))
+    return sketches.approx_distinct_offers(open_table(spark, data_dir, "products_filtered"))
 
 
 def seller_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each seller prices against its competitors for the same product and day."""
-    return sellers.seller_price_position(read_table(spark, data_dir, "products_filtered"))
+    return sellers.seller_price_position(open_table(spark, data_dir, "products_filtered"))
 
 
 def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each product's offers of a week depend on a few sellers."""
-    return sellers.seller_concentration(read_table(spark, data_dir, "products_filtered"))
+    return sellers.seller_concentration(open_table(spark, data_dir, "products_filtered"))

@@ -3,42 +3,45 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import latest_date, shift_date
 from pricetrail.models import categories, discovery, fair_price, forecast, level_shifts, listing_kind, markups, tiers
 from pricetrail.plans.workspace import Workspace
+from pricetrail.queries.tables import open_table, open_tables
 from pricetrail.session import materialise
-from pricetrail.sources.inputs import read_table, read_tables
 
 HELD_OUT_DAYS = 7
 
 
 def listing_kind_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each search result, whether it is the product itself, a bundle, an accessory or unrelated."""
-    reviews, listings, entries = read_tables(spark, data_dir, "listing_reviews", "raw_listings", "search_config")
+    reviews, listings, entries = open_tables(spark, data_dir, "listing_reviews", "raw_listings", "search_config")
     workspace, cutoff = Workspace.scratch(spark, "listing-kind"), _cutoff(reviews, "reviewed_on")
     path = (workspace.root / "model").path
     results = materialise(listing_kind.describe_results(listings, entries), "described-results")
-    listing_kind.train(results, reviews, cutoff, path)
+    iterations = listing_kind.train(results, reviews, cutoff, path)
     predictions = listing_kind.predict(results, path)
-    workspace.report_rows("accuracy", listing_kind.held_out_errors(predictions, reviews, cutoff))
+    errors = listing_kind.held_out_errors(predictions, reviews, cutoff)
+    workspace.report_rows("accuracy", errors.withColumn("iterations", F.lit(iterations)))
     return predictions
 
 
 def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each offer first seen in the last week should cost, to spot bargains and placeholder prices."""
-    listings = read_table(spark, data_dir, "raw_listings")
+    listings = open_table(spark, data_dir, "raw_listings")
     workspace, cutoff = Workspace.scratch(spark, "fair-price"), _cutoff(listings)
     path = (workspace.root / "model").path
-    fair_price.train(listings, cutoff, path)
+    iterations = fair_price.train(listings, cutoff, path)
     predictions = materialise(fair_price.predict(fair_price.new_offers(listings, cutoff), path), "fair-prices")
-    workspace.report_rows("accuracy", fair_price.held_out_errors(predictions, listings, cutoff))
+    errors = fair_price.held_out_errors(predictions, listings, cutoff)
+    workspace.report_rows("accuracy", errors.withColumn("iterations", F.lit(iterations)))
     return predictions
 
 
 def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's median price over the last week, with an interval, as forecast before that week."""
-    figures = read_table(spark, data_dir, "price_analysis")
+    figures = open_table(spark, data_dir, "price_analysis")
     cutoff = _cutoff(figures)
     forecasts = forecast.forecast_prices(figures, cutoff)
     Workspace.scratch(spark, "forecast").report_rows("accuracy", forecast.held_out_errors(forecasts, figures, cutoff))
@@ -47,7 +50,7 @@ def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for each search entry from its titles, to fill missing ones and catch mistyped ones."""
-    listings, entries = read_tables(spark, data_dir, "raw_listings", "search_config")
+    listings, entries = open_tables(spark, data_dir, "raw_listings", "search_config")
     suggestions = materialise(categories.suggest_categories(listings, entries), "suggestions")
     Workspace.scratch(spark, "categories").report_rows("accuracy", categories.agreement(suggestions))
     return suggestions
@@ -55,22 +58,31 @@ def category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct products that each search mixes, with a narrower search entry for each."""
-    return discovery.discover_products(*read_tables(spark, data_dir, "raw_listings", "search_config"))
+    return discovery.discover_products(*open_tables(spark, data_dir, "raw_listings", "search_config"))
+
+
+def offer_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product that each offer of a search is of; how well that agrees with the reviewed pairs is reported."""
+    listings, entries, reviews = open_tables(spark, data_dir, "raw_listings", "search_config", "match_reviews")
+    offers = materialise(discovery.offer_products(listings, entries), "offer-products")
+    agreement = discovery.agreement_with_reviews(offers, reviews)
+    Workspace.scratch(spark, "offer-products").report_rows("accuracy", agreement)
+    return offers
 
 
 def seller_markups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's general markup, separated from the price levels of the products it sells."""
-    return markups.seller_markups(read_table(spark, data_dir, "products_filtered"))
+    return markups.seller_markups(open_table(spark, data_dir, "products_filtered"))
 
 
 def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's offers clustered by price into accessories, the product itself and bundles."""
-    return tiers.price_tiers(read_table(spark, data_dir, "raw_listings"))
+    return tiers.price_tiers(open_table(spark, data_dir, "raw_listings"))
 
 
 def price_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's history cut into periods of a stable price level."""
-    return level_shifts.price_level_shifts(read_table(spark, data_dir, "price_analysis"))
+    return level_shifts.price_level_shifts(open_table(spark, data_dir, "price_analysis"))
 
 
 def _cutoff(rows: DataFrame, column: str = "search_date") -> date | None:

@@ -3,34 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators import attributes, extraction
-from pricetrail.sources.inputs import read_table, read_tables
+from pricetrail.queries.tables import open_table, open_tables
 
 
 def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page requests that each search needs, from its first page's result count."""
-    return extraction.request_plan(*read_tables(spark, data_dir, "search_pages", "search_config"))
+    return extraction.request_plan(*open_tables(spark, data_dir, "search_pages", "search_config"))
 
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page requests to send again, because their page never landed or its last fetch failed."""
-    return extraction.refetch_plan(*read_tables(spark, data_dir, "search_pages", "search_config"))
+    """The page requests of every entry that are still to send, as their page never landed or its last fetch failed."""
+    return extraction.refetch_plan(*open_tables(spark, data_dir, "search_pages", "search_config"))
 
 
 def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response with its site, query and paging figures, and whether it is readable."""
-    return extraction.page_metadata(read_table(spark, data_dir, "search_pages"))
+    return extraction.page_metadata(open_table(spark, data_dir, "search_pages"))
 
 
 def fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned against landed pages per search, to show where prices rest on incomplete results."""
-    return extraction.fetch_completeness(read_table(spark, data_dir, "search_pages"))
+    return extraction.fetch_completeness(open_table(spark, data_dir, "search_pages"))
 
 
 def listing_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result's attribute list as one value per attribute."""
-    return attributes.listing_attributes(read_table(spark, data_dir, "search_pages"))
+    return attributes.listing_attributes(open_table(spark, data_dir, "search_pages"))
 
 
 def attribute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's prices broken down by attribute, such as brand, colour or units per pack."""
-    return attributes.attribute_prices(read_table(spark, data_dir, "search_pages"))
+    return attributes.attribute_prices(open_table(spark, data_dir, "search_pages"))

@@ -2,35 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetrail.analytics import missed_offers as missed
 from pricetrail.analytics import searches, sketches
-from pricetrail.sources.inputs import read_table, read_tables
+from pricetrail.queries.tables import open_table, open_tables
 
 
 def listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every configured search returned each day, including those that returned nothing."""
-    return searches.listing_counts(*read_tables(spark, data_dir, "raw_listings", "search_config"))
+    return searches.listing_counts(*open_tables(spark, data_dir, "raw_listings", "search_config"))
 
 
 def search_term_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each entry's results really hold all its search words in the title."""
-    return searches.search_term_match(*read_tables(spark, data_dir, "raw_listings", "search_config"))
+    return searches.search_term_match(*open_tables(spark, data_dir, "raw_listings", "search_config"))
+
+
+def missed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers that a search missed although others returned them that day with all its words in the title."""
+    return missed.missed_offers(*open_tables(spark, data_dir, "raw_listings", "search_config"))
 
 
 def search_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of entries that return the same listings, which then count twice or for two products."""
-    return searches.search_overlap(*read_tables(spark, data_dir, "raw_listings", "search_config"))
+    return searches.search_overlap(*open_tables(spark, data_dir, "raw_listings", "search_config"))
 
 
 def linked_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of entries that are linked, directly or through others, by shared listings."""
-    return searches.linked_searches(*read_tables(spark, data_dir, "raw_listings", "search_config"))
+    return searches.linked_searches(*open_tables(spark, data_dir, "raw_listings", "search_config"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate weekly price quantiles of new goods for each entry."""
-    return sketches.approx_price_quantiles(read_table(spark, data_dir, "raw_listings"))
+    return sketches.approx_price_quantiles(open_table(spark, data_dir, "raw_listings"))
 
 
 def approx_dominant_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sellers that fill at least one percent of a week's search results."""
-    return sketches.approx_dominant_sellers(read_table(spark, data_dir, "raw_listings"))
+    return sketches.approx_dominant_sellers(open_table(spark, data_dir, "raw_listings"))

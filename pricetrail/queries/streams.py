@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetrail.queries.tables import open_stream, open_table
 from pricetrail.schemas import PRODUCT
 from pricetrail.session import scratch_folder
-from pricetrail.sources.inputs import read_table, stream_table
 from pricetrail.streaming.figures import DailyPrices, LiveAlerts
 from pricetrail.streaming.listings import FirstSightings, ListingPresence, PriceChanges, RowFilters
 from pricetrail.streaming.pages import FetchHealth, PageListings
@@ -13,47 +13,47 @@ from pricetrail.streaming.pages import FetchHealth, PageListings
 def stream_page_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search pages flattened into listing rows as they land."""
     job = PageListings(spark, scratch_folder(spark, "page-listings"))
-    return job.catch_up(stream_table(spark, data_dir, "search_pages"))
+    return job.catch_up(open_stream(spark, data_dir, "search_pages"))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of fetched, failed, throttled and unreadable pages."""
     job = FetchHealth(spark, scratch_folder(spark, "fetch-health"))
-    return job.catch_up(stream_table(spark, data_dir, "search_pages"))
+    return job.catch_up(open_stream(spark, data_dir, "search_pages"))
 
 
 def stream_row_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving listings that pass the four per-listing filters, with their product."""
-    job = RowFilters(spark, scratch_folder(spark, "row-filters"), read_table(spark, data_dir, "search_config"))
-    return job.catch_up(stream_table(spark, data_dir, "raw_listings"))
+    job = RowFilters(spark, scratch_folder(spark, "row-filters"), open_table(spark, data_dir, "search_config"))
+    return job.catch_up(open_stream(spark, data_dir, "raw_listings"))
 
 
 def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer once, as a search first found it."""
     job = FirstSightings(spark, scratch_folder(spark, "first-sightings"))
-    return job.catch_up(stream_table(spark, data_dir, "raw_listings"))
+    return job.catch_up(open_stream(spark, data_dir, "raw_listings"))
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a listing's price, corrected for late days."""
     job = PriceChanges(spark, scratch_folder(spark, "price-changes"))
-    return job.catch_up(stream_table(spark, data_dir, "raw_listings"))
+    return job.catch_up(open_stream(spark, data_dir, "raw_listings"))
 
 
 def stream_listing_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each offer is listed; one closes after three days without a sighting."""
     job = ListingPresence(spark, scratch_folder(spark, "listing-presence"))
-    return job.catch_up(stream_table(spark, data_dir, "raw_listings"))
+    return job.catch_up(open_stream(spark, data_dir, "raw_listings"))
 
 
 def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's daily figures, kept current as filtered listings arrive."""
     job = DailyPrices(spark, scratch_folder(spark, "daily-prices"))
-    return job.catch_up(stream_table(spark, data_dir, "products_filtered"))
+    return job.catch_up(open_stream(spark, data_dir, "products_filtered"))
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts raised as daily figures arrive, and revised when a late day changes an average."""
-    job = LiveAlerts(spark, scratch_folder(spark, "live-alerts"), read_table(spark, data_dir, "alert_config"))
-    alerts = job.catch_up(stream_table(spark, data_dir, "price_analysis"))
+    job = LiveAlerts(spark, scratch_folder(spark, "live-alerts"), open_table(spark, data_dir, "alert_config"))
+    alerts = job.catch_up(open_stream(spark, data_dir, "price_analysis"))
     return alerts.select("search_date", "rule_id", *PRODUCT, "new_value", "old_value", "variation")

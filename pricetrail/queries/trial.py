@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 
 from pricetrail.plans.daily import Retry
 from pricetrail.plans.workspace import Workspace
+from pricetrail.queries.tables import open_table
 from pricetrail.session import concurrently
-from pricetrail.sources.inputs import read_table
 
 # Trial runs stamp new rows with a fixed load date, so that their results can be repeated.
 LOAD_DATE = date(2024, 7, 1)
@@ -21,5 +21,5 @@ def workspace_with_copies(spark: SparkSession, data_dir: str, *names: str) -> Wo
     """A new workspace whose named warehouse tables start as those of the data folder."""
     workspace = Workspace.scratch(spark, "trial")
     tables = {"products_filtered": workspace.listings, "price_analysis": workspace.figures}
-    concurrently(spark, *(partial(tables[name].append, read_table(spark, data_dir, name)) for name in names))
+    concurrently(spark, *(partial(tables[name].append, open_table(spark, data_dir, name)) for name in names))
     return workspace

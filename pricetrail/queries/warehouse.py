@@ -6,11 +6,11 @@ from pricetrail.analytics import warehouse
 from pricetrail.functions.dates import distinct_dates
 from pricetrail.operators import load_guard
 from pricetrail.operators.validation import bad_rows, check_table_definition
-from pricetrail.plans import loading
+from pricetrail.plans import archiving, loading
 from pricetrail.plans.current_listings import CurrentListings
+from pricetrail.queries.tables import open_table, open_tables
 from pricetrail.queries.trial import LOAD_DATE, workspace_with_copies
 from pricetrail.session import concurrently, materialise, scratch_folder
-from pricetrail.sources.inputs import read_table, read_tables
 
 
 def load_staged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def load_staged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace, _ = concurrently(
         spark,
         lambda: workspace_with_copies(spark, data_dir, "products_filtered"),
-        lambda: loading.write_staged_batches(read_table(spark, data_dir, "staged_listings"), hand_over),
+        lambda: loading.write_staged_batches(open_table(spark, data_dir, "staged_listings"), hand_over),
     )
     loading.load_batches(workspace, loading.read_staged_batches(spark, hand_over), LOAD_DATE)
     return workspace.listings.read()
@@ -27,40 +27,48 @@ def load_staged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: whether each staged batch would be accepted, or which date stands in its way."""
-    staged, stored = read_tables(spark, data_dir, "staged_listings", "products_filtered")
+    staged, stored = open_tables(spark, data_dir, "staged_listings", "products_filtered")
     summaries, held = materialise(load_guard.summarise_batches(staged), "batches"), distinct_dates(stored)
     return load_guard.load_decisions(summaries, held, load_guard.claim_dates(summaries, held))
 
 
 def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that a load would quarantine, each with every rule of the table that it breaks."""
-    return bad_rows(read_table(spark, data_dir, "staged_listings"))
+    return bad_rows(open_table(spark, data_dir, "staged_listings"))
 
 
 def load_price_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the figures of the stored listings for the dates that have none; returns the figures table."""
     workspace = workspace_with_copies(spark, data_dir, "price_analysis")
-    loading.load_missing_figures(workspace, read_table(spark, data_dir, "products_filtered"), LOAD_DATE)
+    loading.load_missing_figures(workspace, open_table(spark, data_dir, "products_filtered"), LOAD_DATE)
     return workspace.figures.read()
 
 
 def replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace whole dates by their newest staged batch; returns the listing table."""
     workspace = workspace_with_copies(spark, data_dir, "products_filtered")
-    loading.replace_dates(workspace, read_table(spark, data_dir, "staged_listings"), LOAD_DATE)
+    loading.replace_dates(workspace, open_table(spark, data_dir, "staged_listings"), LOAD_DATE)
     return workspace.listings.read()
 
 
 def repair_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the figures of the dates on which they disagree with the stored listings; returns the figures table."""
     workspace = workspace_with_copies(spark, data_dir, "price_analysis")
-    loading.repair_figures(workspace, read_table(spark, data_dir, "products_filtered"), LOAD_DATE)
+    loading.repair_figures(workspace, open_table(spark, data_dir, "products_filtered"), LOAD_DATE)
     return workspace.figures.read()
 
 
+def archive_old_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the listings of old dates to the archive once they have figures; returns all listings as read back."""
+    workspace = workspace_with_copies(spark, data_dir, "products_filtered", "price_analysis")
+    archiving.archive_old_listings(workspace, LOAD_DATE)
+    tables = (workspace.listings, workspace.archive, workspace.figures)
+    return warehouse.listings_with_figures(*(table.read() for table in tables))
+
+
 def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's latest state: built from the stored listings, with the staged batches merged in one by one."""
-    stored, staged = read_tables(spark, data_dir, "products_filtered", "staged_listings")
+    stored, staged = open_tables(spark, data_dir, "products_filtered", "staged_listings")
     current = CurrentListings(spark, scratch_folder(spark, "current-listings"))
     current.merge(stored)
     current.merge_batches(staged)
@@ -69,20 +77,20 @@ def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_definition_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged batch and column, the rows that the warehouse would reject as null or too long."""
-    return check_table_definition(read_table(spark, data_dir, "staged_listings"))
+    return check_table_definition(open_table(spark, data_dir, "staged_listings"))
 
 
 def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every calendar day, which stages hold data and where a backfill has to start."""
     stages = ("search_pages", "raw_listings", "staged_listings", "products_filtered", "price_analysis")
-    return warehouse.load_calendar(*read_tables(spark, data_dir, *stages))
+    return warehouse.load_calendar(*open_tables(spark, data_dir, *stages))
 
 
 def figures_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored figures checked against the stored listings: missing, surplus, doubled or different."""
-    return warehouse.reconcile_figures(*read_tables(spark, data_dir, "products_filtered", "price_analysis"))
+    return warehouse.reconcile_figures(*open_tables(spark, data_dir, "products_filtered", "price_analysis"))
 
 
 def repeated_listing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far listings stored more than once on a day shift their product's figures."""
-    return warehouse.repeated_listing_effect(read_table(spark, data_dir, "products_filtered"))
+    return warehouse.repeated_listing_effect(open_table(spark, data_dir, "products_filtered"))

@@ -1,6 +1,7 @@
 """Every ready-made query against its plain statement in SQL, on sample, awkward and empty tables."""
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -18,11 +19,13 @@ STATED = [name for name in QUERIES if has_statement(name)]
 # The queries with a second route for groups that are too large for one task.
 SPLITTING = [
     "alert_digest",
+    "alert_outcomes",
     "alerts_for_day",
     "alerts_prior_days",
     "analyse_prices",
     "attribute_prices",
     "cheapest_offers",
+    "filter_accuracy",
     "filter_funnel",
     "filter_listings",
     "free_shipping_limit_sweep",
@@ -32,6 +35,7 @@ SPLITTING = [
     "per_product_export",
     "price_rollup",
     "repeated_listing_effect",
+    "search_config_check",
     "seller_price_position",
     "stream_daily_prices",
     "threshold_backtest",
@@ -42,14 +46,33 @@ UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 @pytest.fixture(scope="class")
-def result_of(request, spark, tables):
+def written(spark):
+    """The frames that each session has written so far."""
+    frames, frame_type = defaultdict(list), type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def noted_writer(frame):
+        frames[frame.sparkSession].append(frame)
+        return writer_of(frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(noted_writer))
+        yield frames
+
+
+@pytest.fixture(scope="class")
+def result_of(request, spark, tables, written):
     """The results of the class's selected queries. Small jobs keep few cores busy, so they run side by side."""
-    session = spark.newSession()
-    for key, value in request.cls.settings.items():
-        session.conf.set(key, value)
+
+    def run(name):
+        session = spark.newSession()
+        for key, value in request.cls.settings.items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, tables)
+
     selected = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
     with ThreadPoolExecutor(4) as pool:
-        running = {name: pool.submit(QUERIES[name], session, tables) for name in dict.fromkeys(selected)}
+        running = {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
         yield lambda name: running[name].result()
         pool.shutdown(cancel_futures=True)
 
@@ -67,14 +90,17 @@ class TestOnTheSampleTables:
         assert_matches_sql(result_of(name), name, tables)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", QUERIES)
 class TestOnOddTablesWithoutBroadcasts:
     data = "odd_data"
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Asia/Kathmandu"}
 
-    def test_result_and_plan(self, result_of, tables, capsys, name):
-        assert_matches_sql(result_of(name), name, tables)
-        result_of(name).explain()
+    def test_result_and_the_plans_of_all_writes(self, result_of, tables, written, capsys, name):
+        result = result_of(name)
+        if has_statement(name):
+            assert_matches_sql(result, name, tables)
+        for frame in (*written[result.sparkSession], result):
+            frame.explain()
         plan = capsys.readouterr().out
         assert [node for node in UNSCALABLE_NODES if node in plan] == []
 

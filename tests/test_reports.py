@@ -10,14 +10,16 @@ from pricetrail.analytics import (
     keywords,
     listings,
     markets,
+    missed_offers,
     searches,
     sellers,
     warehouse,
 )
+from pricetrail.operators import attributes, filters, validation
 from pricetrail.operators.alerts import evaluate_rules
-from pricetrail.schemas import PRODUCT
+from pricetrail.schemas import LISTING_REVIEWS, PRODUCT
 from pricetrail.sources.inputs import read_table
-from tests.building import day, entry, figure, page, raw, rule, staged, stored
+from tests.building import body, day, entry, figure, moment, page, raw, result, rule, staged, stored
 from tests.comparing import assert_same_rows, column
 
 
@@ -219,3 +221,103 @@ class TestAlertsAndWarehouse:
         assert column(checked.where("verdict = product_name"), "verdict") == column(checked, "product_name")
         flags = checked.select("count_ok", "mean_ok", "median_ok", "min_ok")
         assert_same_rows(flags, [(True, True, True, False), *[(None,) * 4] * 3])
+
+
+def test_attribute_prices_take_each_new_matching_offer_as_last_fetched(frames):
+    def offer(listing_id, price, brand, **values):
+        return result(id=listing_id, price=price, attributes=[{"id": "BRAND", "value_name": brand}], **values)
+
+    first = [offer("A", 99, "Old"), offer("B", 30, " ACME"), offer("C", 1, "x", condition="used"), offer("D", 1, "x")]
+    pages = frames.pages(
+        page(body=body(first, 3)),
+        page(body=body([offer("A", 10, "Acme")], 1), fetched_at=moment(8)),
+        page(body=body([offer("E", 1, "acme")], 1), http_status=500),
+    )
+    assert_same_rows(attributes.attribute_prices(pages), [(1, "BRAND", "acme", 2, 20.0, 10.0)])
+
+
+def test_offer_terms_are_priced_against_the_median_of_their_own_search(frames):
+    prices = {1: (5.0, 10.0, 12.0), 2: (70.0, 100.0, 150.0)}
+    terms = ({"item_condition": "used"}, {}, {"installments_rate": 0.0, "shipping_free": True})
+    rows = [raw(item_id=item, price=price, **own) for item in prices for price, own in zip(prices[item], terms)]
+    entries = frames.entries(entry(), entry(item_id=2))
+    premiums = filter_effects.offer_term_premiums(frames.raw(*rows, raw(price=0.0)), entries)
+    expected = [(False, False, False, 2, 0.6), (True, False, False, 2, 1.0), (True, True, True, 2, 1.35)]
+    assert_same_rows(premiums.drop("product_category"), expected)
+
+
+def test_a_repeated_listing_counts_once_at_its_lowest_price(frames):
+    rows = [stored(price=price) for price in (2.0, 8.0, 8.0)] + [stored(listing_id="L2", price=4.0)]
+    effect = warehouse.repeated_listing_effect(frames.stored(*rows, stored(search_date=day(1))))
+    assert_same_rows(effect.drop(*PRODUCT), [(day(0), 4, 2, 1, 5.5, 6.0, 3.0, 3.0)])
+
+
+def test_rule_coverage_counts_products_categories_and_current_products(frames):
+    figures = frames.figures(
+        figure(0, 1.0), figure(5, 1.0), figure(2, 1.0, product_name="lid"), figure(3, 1.0, product_category="camping")
+    )
+    scopes = [{}, {"product_category": "kitchen"}, {"product_name": "lid"}, {"product_name": "ALL"}]
+    rules = frames.rules(*(rule(rule_id=number, **scope) for number, scope in enumerate(scopes)))
+    expected = [(0, 3, 2, 1, day(5)), (1, 2, 1, 1, day(5)), (2, 1, 1, 0, day(2)), (3, 0, 0, 0, None)]
+    assert_same_rows(alert_tuning.rule_coverage(rules, figures), expected)
+
+
+def test_trailing_averages_count_repeats_and_reach_back_by_the_calendar(frames):
+    figures = frames.figures(*series({0: 100, 1: 10, 5: 4, 8: 1}), figure(8, 3.0))
+    averages = alert_tuning.trailing_averages(figures).where(f"search_date = '{day(8)}'")
+    expected = [(1, 2, 2.0), (3, 3, 8 / 3), (7, 4, 4.5)]
+    assert_same_rows(averages.select("period_days", "window_rows", "avg_min"), expected)
+
+
+def test_outlier_bounds_rest_on_what_the_other_filters_leave(frames):
+    rows = [raw(price=price) for price in (10.0, 10.0, 10.0, 10.0, 20.0)] + [raw(price=1e6, item_condition="used")]
+    bounds = filters.outlier_bounds(frames.raw(*rows, raw(search_date=day(1), price=3.0)), frames.entries(entry()))
+    expected = [(day(0), 1, 5, 10.0, math.sqrt(20), 0, 1, 10.0, 10.0), (day(1), 1, 1, 3.0, None, 0, 0, 3.0, 3.0)]
+    assert_same_rows(bounds, expected)
+
+
+def test_the_table_check_counts_nulls_and_bytes_per_batch(frames):
+    batches = frames.staged(staged(title=None), staged(title="é" * 129), staged(batch_id=2, title="é" * 128))
+    findings = validation.check_table_definition(batches)
+    expected = [(1, "title", 2, 1, 1, 258, False), (2, "title", 1, 0, 0, 256, True)]
+    assert_same_rows(findings.where("column_name = 'title'"), expected)
+    assert findings.where("NOT passed").count() == 1
+
+
+def test_the_funnel_counts_each_row_under_its_first_reason(frames):
+    faults = {"item_condition": None, "title": "Combo", "shipping_free": True, "installments_rate": 0.0}
+    rows = [raw(price=10.0, **dict(list(faults.items())[first:])) for first in (0, 1, 1, 2, 3)]
+    found = frames.raw(*rows, *[raw(price=10.0)] * 4, raw(price=20.0), raw(price=None), raw(item_id=9))
+    entries = frames.entries(entry(keywords=["combo"]))
+    funnel = filters.filter_funnel(found, entries, filters.removed_listings(found, entries))
+    assert_same_rows(funnel, [(day(0), 1, 11, 1, 2, 1, 1, 1, 5)])
+
+
+def test_filters_are_held_against_the_last_valid_verdict_on_each_offer(frames):
+    verdicts = [("A", day(0), "bundle"), ("A", day(1), "single"), ("A", day(2), None)]
+    verdicts += [("B", day(0), "single"), ("B", day(0), "bundle"), ("C", day(0), "single")]
+    reviews = frames.tuples(LISTING_REVIEWS.toDDL(), [(number, 1, *verdict) for number, verdict in enumerate(verdicts)])
+    rows = [raw(listing_id="A")] * 3 + [raw(listing_id="A", title="Combo"), raw(listing_id="B"), raw(listing_id="B")]
+    found = frames.raw(*rows, raw(listing_id="C", item_condition="used"), raw(listing_id="unreviewed"))
+    accuracy = filter_effects.filter_accuracy(found, frames.entries(entry(keywords=["combo"])), reviews)
+    assert_same_rows(accuracy, [(1, 2, 3, 1, 2, 0, 0.6, 0.75)])
+
+
+def test_an_offer_is_missed_on_the_days_that_only_others_found_it(frames):
+    found = frames.raw(
+        raw(title="unrelated"),
+        *(raw(item_id=7, title="KETTLE, stéel", search_date=day(number), price=9.0 + number) for number in (0, 1, 4)),
+        raw(item_id=5, search_date=day(1), price=None),
+        raw(item_id=7, listing_id="L2", title="Steel kettles"),
+        raw(item_id=7, listing_id="L3", price=None),
+    )
+    missed = missed_offers.missed_offers(found, frames.entries(entry(), entry(item_id=2, search_terms="?")))
+    assert_same_rows(missed, [(1, "L1", 2, day(4), 5, 10.0, True), (1, "L3", 1, day(0), 7, None, False)])
+
+
+def test_an_alert_has_lasted_if_the_next_week_stays_nearer_to_its_new_value(frames):
+    later = {"lasting": {2: 20, 3: 20, 8: 1}, "tie": {8: 17.5}, "too late": {9: 20}}
+    histories = (series({0: 10, 1: 20} | later[name], product_name=name) for name in later)
+    figures = frames.figures(*(row for rows in histories for row in rows))
+    outcomes = alert_tuning.alert_outcomes(evaluate_rules(figures, frames.rules(rule())), figures)
+    assert_same_rows(outcomes, [(1, "up", 3, 3, 1, 1, 1, 0.5)])
