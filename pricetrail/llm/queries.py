@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.llm.boilerplate import drop_boilerplate_lines
 from pricetrail.llm.context_mixing import score_context_mixing, train_context_mixing
 from pricetrail.llm.decontamination import flag_contamination
-from pricetrail.llm.frames import text_bytes
+from pricetrail.llm.frames import document_key, text_bytes
 from pricetrail.llm.packing import pack_documents
 from pricetrail.llm.repetition import judge_repetition
 from pricetrail.llm.sharding import assign_shards, even_layout, shard_of
@@ -31,9 +31,11 @@ RECORD_OVERHEAD = 16
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each text is under a context-mixing model and a unigram baseline. A seventh is held out."""
-    docs = _texts(spark, data_dir).withColumn("held_out", _in_fold(2, of=7))
+    docs = _texts(spark, data_dir).withColumns({"key": document_key(), "held_out": _in_fold(2, of=7)})
     training = docs.where(~F.col("held_out"))
-    scored = score_unigrams(score_context_mixing(docs, train_context_mixing(training)), count_tokens(training))
+    # Two passes over the texts need one Python worker for each task, where one pass would need two.
+    mixed = score_context_mixing(docs, train_context_mixing(training)).select("key", "score", "bits_per_byte")
+    scored = score_unigrams(docs, count_tokens(training)).join(mixed.dropDuplicates(["key"]), "key")
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
