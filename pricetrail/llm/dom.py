@@ -8,7 +8,9 @@ from typing import NamedTuple
 
 # Elements by their part in a page. Any other element is inline.
 _CONTAINERS = set("article center details div fieldset form header hgroup main section table td th tr".split())
-_PASSAGES = set("address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary ul".split())
+_PASSAGES = set(
+    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary ul".split()
+)
 _FURNITURE = set("aside dialog footer menu nav".split())
 _WIDGETS = set("audio button canvas label object select svg template video".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())

@@ -89,8 +89,8 @@ class Mixer:
 
         weights = np.tile(times.astype(np.float32), 8)
         mix_error, final_error = (weights * (bits - 1 / (1 + np.exp(-odds))) for odds in (mixed, refined))
-        size = self._curves.size
-        curves = np.bincount(knots, final_error * (1 - beyond), size) + np.bincount(knots + 1, final_error * beyond, size)
+        curves = np.bincount(knots, final_error * (1 - beyond), self._curves.size)
+        curves += np.bincount(knots + 1, final_error * beyond, self._curves.size)
         step = np.concatenate([*(np.bincount(gates, mix_error * own, _GATES) for own in inputs), curves])
         self._squared_steps += step * step
         self.parameters += _LEARNING_RATE * step / np.sqrt(self._squared_steps)

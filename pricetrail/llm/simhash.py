@@ -1,5 +1,6 @@
 """Near-duplicate groups by SimHash (Charikar, 2002), linked through Golay-code keys."""
 
+from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -77,10 +78,13 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, max_bucket: in
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
     """Each row's ``key``, its ``fingerprint`` and the smallest fingerprint of its group as ``root``."""
-    hashed = per_text(
-        "fingerprint long", lambda batches: ([[fingerprint(text, shingle_words) for text in texts]] for texts in batches)
-    )
-    rows = materialise(docs.select(document_key().alias("key"), hashed["fingerprint"].alias("fingerprint")), "prints")
+
+    def fingerprints(batches: Iterator[list[bytes]]) -> Iterator[list]:
+        for texts in batches:
+            yield [[fingerprint(text, shingle_words) for text in texts]]
+
+    rows = docs.select(document_key().alias("key"), per_text("fingerprint long", fingerprints).alias("hashed"))
+    rows = materialise(rows.select("key", "hashed.*"), "prints")
     distinct = materialise(rows.select("fingerprint").distinct(), "distinct-prints")
     roots = connected_components(fingerprint_links(distinct, max_distance, max_bucket))
     grouped = rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")

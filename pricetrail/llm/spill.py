@@ -1,5 +1,6 @@
 """A priority queue that outgrows a task's memory into files."""
 
+import re
 import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
@@ -19,6 +20,7 @@ class SpillStore:
     """Holds record batches until they are read once: ``memory_bytes`` of them in memory, the rest in files.
 
     The files lie in a folder of the store's own below ``parent``, which is removed when it is closed.
+    They go through Arrow's file systems, so a parent on HDFS needs libhdfs on the executors.
     """
 
     def __init__(self, parent: str, memory_bytes: int):
@@ -43,7 +45,7 @@ class SpillStore:
             self._free_bytes -= size
             return self._release(chunks, size)
         if not self._folder:
-            self._files, parent = FileSystem.from_uri(self._parent)
+            self._files, parent = FileSystem.from_uri(re.sub("^s3a:", "s3:", self._parent))
             self._folder = f"{parent}/{uuid.uuid4().hex}"
             self._files.create_dir(self._folder)
         self.files_written += 1

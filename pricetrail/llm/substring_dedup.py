@@ -89,7 +89,8 @@ def _variants(cuts: DataFrame) -> DataFrame:
     An anchor is ``contested`` unless all its variants have copies, which leaves nothing to find out.
     """
     place = F.min(F.struct("key", "first", "size"))
-    variants = materialise(cuts.groupBy(_FRAGMENT).agg(F.sum("copies").alias("copies"), place.alias("place")), "variants")
+    variants = cuts.groupBy(_FRAGMENT).agg(F.sum("copies").alias("copies"), place.alias("place"))
+    variants = materialise(variants, "variants")
     anchors = variants.groupBy("anchor").agg(F.count("*").alias("variants"), (F.min("copies") == 1).alias("contested"))
     return materialise(join_totals(variants, anchors, ["anchor"]), "variants")
 
@@ -137,7 +138,8 @@ def _spans_in_shard(blocks: Iterable[pa.RecordBatch], length: int, store: SpillS
 
     repeated, origin = SpillQueue(store), 0
     for suffixes in sorted_suffixes(strings(), store):
-        repeated.push(pa.record_batch({"key": suffixes.positions[np.maximum(suffixes.above, suffixes.below) >= length]}))
+        is_shared = np.maximum(suffixes.above, suffixes.below) >= length
+        repeated.push(pa.record_batch({"key": suffixes.positions[is_shared]}))
     for chunks in held:
         block = pa.concat_batches(list(chunks))
         bounds = origin + bounds_of(block["size"].to_numpy() + 1)

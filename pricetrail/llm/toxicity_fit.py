@@ -99,7 +99,8 @@ def _with_lookalikes(model: ToxicityModel, labelled: DataFrame, clean_per_toxic:
             yield [_once_per_text(words, terms[words.ids] >= 0, pairs)]
 
     found = per_text("pairs array<struct<word: string, term: string>>", matched)["pairs"]
-    counts = materialise(labelled.select("toxic", F.inline(found)).groupBy("word", "term").agg(*_by_label()), "lookalikes")
+    counts = labelled.select("toxic", F.inline(found)).groupBy("word", "term").agg(*_by_label())
+    counts = materialise(counts, "lookalikes")
     exact = F.col("word") == F.col("term")
     ordinary = ~exact & (F.col("in_clean") > F.greatest("in_toxic", F.lit(1)))
     recurring = counts.where(ordinary).orderBy(F.desc("in_clean"), "word").take(most)

@@ -59,7 +59,8 @@ def induce_wrappers(pages: DataFrame, min_share: float = 0.8, min_pages: int = 3
     located = pages.select(_host().alias("host"), F.col("html").alias("text")).where(F.col("host") != "")
     page = per_text(f"outline string, blocks {_BLOCKS}", _outlines)
     outlined = located.select("host", page.alias("page")).select("host", "page.*")
-    distinct = outlined.groupBy("host", F.xxhash64("blocks.digest")).agg(F.min(F.struct("outline", "blocks")).alias("page"))
+    one_copy = F.min(F.struct("outline", "blocks")).alias("page")
+    distinct = outlined.groupBy("host", F.xxhash64("blocks.digest")).agg(one_copy)
     distinct = materialise(distinct.select("host", "page.*"), "outlines")
 
     commonest = F.max(F.struct("count", F.length("outline"), "outline"))["outline"]
@@ -75,7 +76,7 @@ def induce_wrappers(pages: DataFrame, min_share: float = 0.8, min_pages: int = 3
         F.collect_list(F.when(2 * F.col("link_chars") > F.col("chars"), F.col("node"))).alias("menus"),
     )
     content = _per_row(_content_slot, "int", "template", "varying")
-    wrappers = templates.join(summary, "host").select("host", "template", content.alias("content"), "constants", "menus")
+    wrappers = templates.join(summary, "host").withColumn("content", content).drop("varying")
     return materialise(wrappers, "wrappers")
 
 
@@ -117,7 +118,7 @@ def _per_row(function: Callable, kind: str, *columns: Column | str) -> Column:
 def _outlines(batches: Iterator[list[bytes]]) -> Iterator[tuple]:
     for htmls in batches:
         pages = [parse(html.decode(errors="replace")) for html in htmls]
-        blocks = [[(block.node, _digest(block), len(block.text), block.link_chars) for block in own] for _, own in pages]
+        blocks = [[(one.node, _digest(one), len(one.text), one.link_chars) for one in own] for _, own in pages]
         yield [outline.to_text() for outline, _ in pages], blocks
 
 

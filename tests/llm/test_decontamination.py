@@ -46,7 +46,7 @@ def test_edited_copies_score_as_in_a_comparison_of_all_pairs(spark):
     items = [prose(chance.randint(20, 60), ("item", number)).split() for number in range(6)]
     copies = [edited(chance.choice(items), chance.choice([0, 0.1, 0.2, 0.3, 0.9]), chance) for _ in range(40)]
     texts = [[*prose(n * 7, n).split(), *copy, *prose(n % 3 * 40, -n).split()] for n, copy in enumerate(copies)]
-    pairs = [(n, m, plain_score(item, text) / (2 * len(item))) for n, text in enumerate(texts) for m, item in enumerate(items)]
+    pairs = [(n, m, plain_score(items[m], texts[n]) / (2 * len(items[m]))) for n in range(40) for m in range(6)]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     found = benchmark_matches(docs, items_of(spark, list(enumerate(map(" ".join, items)))))
     assert_same_rows(found.select("doc_id", "item_id", "score"), [pair for pair in pairs if pair[2] >= 0.5])

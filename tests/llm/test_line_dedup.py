@@ -17,7 +17,8 @@ def plain_line_dedup(rows: list[tuple], max_ratio: float, min_pages: int) -> lis
         return [] if text is None else text.split("\n")
 
     totals = Counter(host for _, host, _ in rows)
-    pages = Counter(pair for _, host, text in rows for pair in {(host, line.encode().strip()) for line in lines_of(text)})
+    on_pages = ({(host, line.encode().strip()) for line in lines_of(text)} for _, host, text in rows)
+    pages = Counter(pair for pairs in on_pages for pair in pairs)
     frequent = {pair for pair, n in pages.items() if pair[1] and n >= min_pages and n / totals[pair[0]] > max_ratio}
     results = []
     for doc_id, host, text in rows:

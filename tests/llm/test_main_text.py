@@ -76,7 +76,7 @@ def test_matching_keeps_order_and_ancestry():
 
 def test_each_host_has_its_own_template(spark):
     hosts = list(enumerate(LAYOUTS))
-    rows = [(f"https://Site{host}.example/{number}", *page(layout, number)) for host, layout in hosts for number in range(8)]
+    rows = [(f"https://Site{host}.example/{n}", *page(layout, n)) for host, layout in hosts for n in range(8)]
     assert_extracts(pages_of(spark, rows))
 
 

@@ -51,7 +51,8 @@ def test_encoding_by_words_gives_the_ids_of_the_whole_text(tokenizer, encoder, t
 
 
 def test_a_tokenizer_that_looks_beyond_words_gets_whole_texts():
-    definition = json.loads(Path(queries.tokenizer_file()).read_text()) | {"normalizer": {"type": "Prepend", "prepend": "x"}}
+    definition = json.loads(Path(queries.tokenizer_file()).read_text())
+    definition["normalizer"] = {"type": "Prepend", "prepend": "x"}
     (ids,) = TextEncoder(json.dumps(definition)).encode([b"two words"])
     assert ids.tolist() == ids_of(Tokenizer.from_str(json.dumps(definition)), "two words")
 
@@ -91,7 +92,8 @@ def test_no_rows(spark):
 
 def test_the_order_of_a_partition_does_not_matter(spark):
     rows = [(number % 20, prose(10 + number, number)) for number in range(40)]
-    forth, back = (pack_documents(documents(spark, own, 1), queries.tokenizer_file(), 1, 128) for own in (rows, rows[::-1]))
+    orders = (documents(spark, own, partitions=1) for own in (rows, rows[::-1]))
+    forth, back = (pack_documents(docs, queries.tokenizer_file(), end_id=1, capacity=128) for docs in orders)
     assert_same_rows(forth, back)
 
 

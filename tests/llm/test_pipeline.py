@@ -1,7 +1,6 @@
 """The stages from raw documents to packed sequences. The texts and insults are made up."""
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pricetrail.llm.tables import SCHEMAS
@@ -44,7 +43,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, planted):
 
 
 def test_stages_pass_on_odd_rows_and_foreign_columns(spark, planted):
-    docs = documents(spark, odd_documents()).withColumns({"source": F.lit(None).cast("string"), "toxicity": F.lit("mine")})
+    docs = documents(spark, odd_documents()).selectExpr("*", "CAST(NULL AS string) AS source", "'mine' AS toxicity")
     docs = with_clashing_columns(docs)
     columns = docs.columns
     for _, stage in corpus_pipeline.STAGES[:-1]:

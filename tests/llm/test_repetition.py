@@ -48,9 +48,9 @@ def test_both_limits_are_inclusive(spark):
         return " ".join(words + words[:repeat])
 
     rows = list(enumerate([text(4, 10), text(5, 50), text(5, 49), text(100, 2000), text(101, 2000)]))
-    judged = judge_repetition(documents(spark, rows)).select("doc_id", "longest_repeat", "covered_fraction", "repetitive")
-    expected = [(0, 0, 0.0, False), (1, 5, 0.2, False), (2, 5, 10 / 49, True), (3, 100, 0.1, False), (4, 101, 0.101, True)]
-    assert_same_rows(judged, expected)
+    judged = judge_repetition(documents(spark, rows)).orderBy("doc_id")
+    expected = [(0, 0.0, False), (5, 0.2, False), (5, 10 / 49, True), (100, 0.1, False), (101, 0.101, True)]
+    assert judged.select("longest_repeat", "covered_fraction", "repetitive").collect() == expected
 
 
 def test_odd_and_random_rows(spark):

@@ -41,7 +41,8 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     groups = close_groups([own for _, own in prints], 2)
     named = [pair for pair in prints if pair[0] is not None]
-    return [(doc_id, own, min((n for n, other in named if other in groups[own]), default=None)) for doc_id, own in prints]
+    names = {own: min((n for n, other in named if other in groups[own]), default=None) for own in groups}
+    return [(doc_id, own, names[own]) for doc_id, own in prints]
 
 
 def test_the_code_is_perfect():
@@ -51,7 +52,7 @@ def test_the_code_is_perfect():
 
 def test_any_two_errors_leave_a_home_key_in_reach():
     decoder = GolayDecoder()
-    errors = np.array([1 << one | 1 << other for one in range(64) for other in range(one + 1)], np.uint64).view(np.int64)
+    errors = np.array([1 << a | 1 << b for a in range(64) for b in range(a + 1)], np.uint64).view(np.int64)
     for fingerprint in [0, -1, *np.random.default_rng(0).integers(-(2**63), 2**63, 200)]:
         homes = decoder.keys(np.array([fingerprint]))[:, :, :1]
         assert (decoder.keys(fingerprint ^ errors) == homes).any(axis=(1, 2)).all()
@@ -87,4 +88,5 @@ def test_no_rows(spark):
 
 def test_the_query_over_the_sample(spark, tiny_sample):
     expected = plain_groups(read_rows(tiny_sample, "documents", "doc_id", "text"))
-    assert_same_rows(queries.simhash_groups(spark, tiny_sample), [(n, f"{own:016x}", name) for n, own, name in expected])
+    in_hex = [(doc_id, f"{own:016x}", name) for doc_id, own, name in expected]
+    assert_same_rows(queries.simhash_groups(spark, tiny_sample), in_hex)

@@ -106,7 +106,7 @@ def test_a_repeat_must_have_the_whole_length_and_stay_in_one_document(spark):
         (8, "y" * 200),
     ]
     result = remove_repeated_strings(documents(spark, rows, partitions=1))
-    assert dict(result.select("doc_id", "n_removed").collect()) == {1: 200, 2: 200, 3: 0, 4: 0, 5: 0, 6: 0, 7: 201, 8: 0}
+    assert [row.n_removed for row in result.orderBy("doc_id").collect()] == [200, 200, 0, 0, 0, 0, 201, 0]
 
 
 def test_odd_rows(spark):
