@@ -26,8 +26,8 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 # A template has at most this many slots on this many levels. What lies deeper falls into the slot above it.
 _MAX_SLOTS, _MAX_DEPTH = 500, 40
 
-# The content narrows to a child that holds this share of its parent's varying text.
-_DOMINANCE = 0.6
+# The content narrows to a child that holds this share of its parent's varying text, or with the title that share.
+_DOMINANCE, _TITLED_SHARE = 0.6, 0.25
 
 _BLOCKS = "array<struct<node: int, digest: long, chars: long, link_chars: long>>"
 _ROWS_AT_A_TIME = 256
@@ -40,6 +40,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     by line breaks. Null or empty html gives an empty text, and broken markup is read as far as it
     goes. A page without a host in its ``url``, without a wrapper, or off its host's template is
     judged by its own text alone. Repeated rows get the same text.
+    No rows give no rows, and other columns pass through unless a result has their name.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     wrapper = F.struct("template", "content", "constants", "menus")
@@ -150,13 +151,19 @@ def _content_slot(template: str, varying_chars: list[tuple[int, int]]) -> int:
 
 
 def _content_node(outline: Outline, varying_chars: dict[int, int]) -> int:
-    """Descend while one child holds most of the varying text, but not into a passage or below an article."""
+    """Descend to the child that has the title with some text, or else most of the text; never below an article.
+
+    The title keeps the way out of a long discussion that follows a short article.
+    """
     chars, children, node = outline.totals(varying_chars), outline.children(), 0
-    while outline.tag(node) != "article" and children[node]:
-        child = max(children[node], key=chars.__getitem__)
-        if outline.is_passage(child) or chars[child] <= _DOMINANCE * chars[node]:
+    title_chars = outline.totals({own: n for own, n in varying_chars.items() if outline.tag(own) == "h1"})
+    while outline.tag(node) != "article":
+        inner = [child for child in children[node] if not outline.is_passage(child)]
+        titled = [c for c in inner if title_chars[c] and chars[c] - title_chars[c] > _TITLED_SHARE * chars[node]]
+        candidates = titled if len(titled) == 1 else [c for c in inner if chars[c] > _DOMINANCE * chars[node]]
+        if not candidates:
             break
-        node = child
+        (node,) = candidates
     return node
 
 
