@@ -89,8 +89,7 @@ def hash_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each text is. The labels of a fifth of the documents are held out."""
-    docs = _texts(spark, data_dir)
-    return score_toxicity(docs, toxicity_model(docs, data_dir)).select(
+    return score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir)).select(
         "doc_id",
         _in_fold(0, of=5).alias("held_out"),
         F.col("toxicity").alias("score"),
@@ -124,9 +123,9 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """A model fitted to the folder's labels, without those of the held-out fifth."""
-    return fit_toxicity(docs, open_table(docs.sparkSession, data_dir, "labels").where(~_in_fold(0, of=5)))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model fitted to the folder's labelled documents, without the held-out fifth."""
+    return fit_toxicity(_texts(spark, data_dir), open_table(spark, data_dir, "labels").where(~_in_fold(0, of=5)))
 
 
 def tokenizer_file(folder: str | None = None) -> str:

@@ -60,7 +60,8 @@ def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id",
 
     Only ``key`` and the layout decide the shard, so null or repeated keys share one. ``content``
     spreads and orders the rows of one key; rows equal in both get slots of their own in no
-    particular order. No rows give no rows. No task numbers a whole shard.
+    particular order. The content may be null or of any length. No task numbers a whole shard.
+    No rows give no rows, and other columns pass through unless a result has their name.
     """
     others = rows.drop("shard", "slot")
     placed = rows.select(

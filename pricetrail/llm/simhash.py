@@ -27,7 +27,9 @@ def near_duplicate_groups(
     Fingerprints that differ in ``max_distance`` bits or fewer are linked, and a group is whatever
     links connect. A text with fewer than ``shingle_words`` words is one shingle. Null and blank
     texts have the fingerprint zero. Repeated rows each get a row. A null id joins its group without
-    naming it, and a group of null ids only has a null ``component_id``. Other columns are ignored.
+    naming it, and a group of null ids only has a null ``component_id``. No rows give no rows, and
+    other columns are ignored.
+
     ``max_bucket`` bounds the comparisons of a fingerprint under one key; it never loses a link.
     """
     grouped = _grouped(docs, shingle_words, max_distance, max_bucket)

@@ -4,7 +4,8 @@ A *window* is a string of the length looked for, and its *anchor* is the smalles
 substrings of a shorter length. Equal windows have equal anchors, so anchors cut the corpus into
 shards that can be sorted apart without losing a match. Neighbouring windows with one anchor travel
 together as a *fragment*. A fragment whose anchor occurs nowhere else can't hold a repeat and stays
-behind, and equal fragments are sorted as one that knows its number of copies.
+behind. Equal fragments become one that knows its number of copies, and the suffix sort finds the
+windows that different fragments share.
 """
 
 import sys
@@ -44,6 +45,7 @@ def remove_repeated_strings(
     each other. A task keeps ``memory_bytes`` of its queues in memory and the rest in the shared
     folder. An anchor with more than ``max_variants`` distinct fragments is split over the shards
     window by window. Neither setting changes the result.
+    No rows give no rows, and other columns pass through unless a result has their name.
     """
     if not 1 <= length <= MAX_COMMON:
         raise ValueError(f"length must be between 1 and {MAX_COMMON}")
