@@ -1,10 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return documents with the columns they were given.
+but the last return documents with the columns they were given, whatever those are called. No
+documents give no rows, texts of any length are read whole, and ids may be null or repeat.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.llm.boilerplate import drop_boilerplate_lines
@@ -18,34 +19,50 @@ from pricetrail.session import materialise, spread
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out the documents that a model fitted to the folder's labels finds toxic."""
+    """Leave out the documents that a model fitted to the folder's labels finds toxic.
+
+    Null and empty texts hold no term. Repeated rows stay or go together, and a score of 0.5 goes.
+    """
     texts = spread(_wrapped(spark, docs, "doc_id", "text"))
-    scored = score_toxicity(texts, toxicity_model(texts, sf_dir))
+    scored = score_toxicity(texts, toxicity_model(spark, sf_dir))
     return scored.where(F.col("toxicity") < TOXIC_FROM).select(_unwrapped(docs, texts))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's boilerplate lines out of its texts. Every document stays."""
+    """Take each source's boilerplate lines out of its texts. Every document stays.
+
+    A null text stays null, null sources form one source, and each repeated row counts as a page.
+    """
     texts = _wrapped(spark, docs, "doc_id", "text", "source", "n_chars")
     cleaned = drop_boilerplate_lines(texts).withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(_unwrapped(docs, texts))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null and blank texts are copies of each other, a null id comes last, and of repeated rows one stays.
+    """
     prepare_session(spark)
     return drop_near_duplicates(spread(docs), shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out the documents that hold an item of the folder's benchmark."""
+    """Leave out the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     texts = spread(_wrapped(spark, docs, "doc_id", "text"))
     flagged = flag_contamination(texts, open_table(spark, sf_dir, "benchmark"))
     return flagged.where(~F.col("contaminated")).select(_unwrapped(docs, texts))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the documents with their token ids and their places in sequences of 2048."""
+    """The pieces of the documents with their token ids and their places in sequences of 2048.
+
+    A null or empty text is the end id alone, and each repeated row is packed.
+    """
+    prepare_session(spark)
     return piece_digests(pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT_ID), "ids")
 
 
@@ -73,5 +90,5 @@ def _wrapped(spark: SparkSession, docs: DataFrame, *used: str) -> DataFrame:
     return docs.select(*present, F.struct(docs.drop(*used)["*"]).alias("others"))
 
 
-def _unwrapped(docs: DataFrame, wrapped: DataFrame) -> list:
+def _unwrapped(docs: DataFrame, wrapped: DataFrame) -> list[Column | str]:
     return [name if name in wrapped.columns[:-1] else F.col("others")[name].alias(name) for name in docs.columns]
