@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,17 +28,16 @@ class MessageFolder:
     def write(self, blocks: DataFrame, dates: Iterable[date] = ()) -> None:
         """Replace the messages of the blocks' dates, and withdraw those of other ``dates``."""
         is_first, written = F.col("block_no") == 1, Observation()
-        heads = F.collect_set(F.when(is_first, F.struct("search_date", "subject", "block_count")))
+        firsts = F.collect_set(F.when(is_first, F.struct("search_date", "subject", "block_count")))
         ordered = blocks.select("search_date", "block_no", "block_count", "subject", "block_text")
         ordered = ordered.repartitionByRange("search_date", "block_no")
-        ordered = ordered.observe(written, F.to_json(heads).alias("heads"))
+        ordered = ordered.observe(written, F.to_json(firsts).alias("heads"))
 
         def add_manifests(folders: dict[date, Location]) -> None:
-            for head in json.loads(written.get["heads"]) if folders else ():
-                folder = folders[date.fromisoformat(head["search_date"])]
-                parts = [name for name in folder.names() if name.startswith("part-")]
-                manifest = {"subject": head["subject"], "blocks": head["block_count"], "parts": parts}
-                (folder / MANIFEST).write_text(json.dumps(manifest) + "\n")
+            heads = json.loads(written.get["heads"]) if folders else []
+            own_folders = [folders[date.fromisoformat(head["search_date"])] for head in heads]
+            with ThreadPoolExecutor() as pool:
+                list(pool.map(_add_manifest, own_folders, heads))
 
         heading = F.when(is_first, F.concat(F.lit("Subject: "), "subject", F.lit("\n\n")))
         lines = ordered.withColumn("value", F.concat_ws("", heading, "block_text"))
@@ -46,3 +46,9 @@ class MessageFolder:
     def manifests(self) -> dict[date, dict]:
         """The manifest of each date that has a message."""
         return {day: json.loads((folder / MANIFEST).read_text()) for day, folder in self.table.live_folders()}
+
+
+def _add_manifest(folder: Location, head: dict) -> None:
+    parts = [name for name in folder.names() if name.startswith("part-")]
+    manifest = {"subject": head["subject"], "blocks": head["block_count"], "parts": parts}
+    (folder / MANIFEST).write_text(json.dumps(manifest) + "\n")
