@@ -24,8 +24,9 @@ _START, _END = b"\t", b"\n"
 _SHORTEST_CONTEXT, _LONGEST_CONTEXT = 4, 7
 
 _EVENTS_PER_STEP = 2048
-_BYTES_SORTED, _BYTES_SCORED = 1 << 21, 1 << 19
+_BYTES_SORTED, _BYTES_SCORED = 1 << 21, 1 << 17
 _DISTINCT_EVENTS_HELD = 1 << 20
+_CACHE_BITS = 21
 
 # A frequent event is spread over the learning steps in portions of at most this many.
 _MAX_PORTION = 64
@@ -83,7 +84,8 @@ def score_context_mixing(docs: DataFrame, model: ContextMixingModel) -> DataFram
     """Add ``score``, the log10 probability of the whole text with its end mark, and ``bits_per_byte``.
 
     A null or blank text is the end mark alone. The model stays as it is, so a score depends on
-    nothing but its text, and nothing is shuffled.
+    nothing but its text, repeated rows score alike, and nothing is shuffled.
+    No rows give no rows, and other columns pass through unless a result has their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.table_bits, model.counts, model.parameters))
 
@@ -94,10 +96,7 @@ def score_context_mixing(docs: DataFrame, model: ContextMixingModel) -> DataFram
             data, bounds = _as_read(texts)
             bits = np.zeros(len(texts))
             for first, events in _events(data, _BYTES_SCORED):
-                coded = pa.array(events).dictionary_encode()
-                distinct = coded.dictionary.to_numpy()
-                costs = np.where(_is_start(distinct), 0, costs_of(distinct))[coded.indices.to_numpy()]
-                bits += reduce_each(costs, (bounds - first).clip(0, events.size))
+                bits += reduce_each(costs_of(events), (bounds - first).clip(0, events.size))
             yield -bits * np.log10(2), bits / (np.diff(bounds) - _SHORTEST_CONTEXT)
 
     return with_results(docs, per_text("score double, bits_per_byte double", score))
@@ -147,19 +146,24 @@ def _distinct_events(batches: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarra
 
 
 def _remembered(costs_of: Callable[[np.ndarray], np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
-    """``costs_of`` for distinct events, behind a cache in which each event has one place."""
-    cache = np.zeros(2 * _DISTINCT_EVENTS_HELD, [("event", np.uint64), ("cost", np.float32)])
-    cache["event"] = ord(_START)
+    """``costs_of`` behind a cache in which each event has one place. The marks before a text cost nothing."""
+    cached_events, cached_costs = np.full(1 << _CACHE_BITS, ord(_START), np.uint64), np.zeros(1 << _CACHE_BITS, "f4")
+
+    def places_of(events: np.ndarray) -> np.ndarray:
+        return ((events * 0x9E3779B97F4A7C15) >> (64 - _CACHE_BITS)).view(np.int64)
 
     def look_up(events: np.ndarray) -> np.ndarray:
-        places = ((events * 0x9E3779B97F4A7C15) >> (65 - cache.size.bit_length())).view(np.int64)
-        entries = cache[places]
-        missing = np.flatnonzero(entries["event"] != events)
-        entries["event"] = events
-        for step in _steps(missing.size):
-            entries["cost"][missing[step]] = costs_of(events[missing[step]])
-        cache[places[missing]] = entries[missing]
-        return entries["cost"]
+        places = places_of(events)
+        costs, missing = cached_costs.take(places), np.flatnonzero(cached_events.take(places) != events)
+        new, which = np.unique(events[missing], return_inverse=True)
+        new_costs = np.zeros(new.size, np.float32)
+        for step in _steps(new.size):
+            new_costs[step] = np.where(_is_start(new[step]), 0, costs_of(new[step]))
+        costs[missing], places = new_costs[which], places_of(new)
+        cached_events[places] = new
+        stored = cached_events[places] == new
+        cached_costs[places[stored]] = new_costs[stored]
+        return costs
 
     return look_up
 
