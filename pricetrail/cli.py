@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -82,8 +83,7 @@ def plan_requests(options: argparse.Namespace) -> None:
     pages = no_rows(spark, schemas.SEARCH_PAGES)
     if options.pages and Location(spark, options.pages).exists():
         pages = read_files(spark, options.pages, schemas.SEARCH_PAGES, options.format)
-    with temporary_results(spark):
-        refetch_plan(pages, _entries(options), options.date).write.json(options.requests)
+    refetch_plan(pages, _entries(options), options.date).write.json(options.requests)
 
 
 def run_day(options: argparse.Namespace) -> None:
@@ -126,24 +126,21 @@ def load_batches(options: argparse.Namespace) -> None:
     """Load staged batches of filtered listings into the listing table."""
     workspace = _workspace(options)
     load = loading.replace_dates if options.replace else loading.load_batches
-    with temporary_results(workspace.spark):
-        batches = loading.read_staged_batches(workspace.spark, options.batches)
-        load(workspace, batches, options.load_date or date.today())
+    batches = loading.read_staged_batches(workspace.spark, options.batches)
+    load(workspace, batches, options.load_date or date.today())
 
 
 def repair_figures(options: argparse.Namespace) -> None:
     """Compute the figures anew for the dates on which they disagree with the stored listings."""
     workspace = _workspace(options)
     listings = workspace.listings.read(workspace.listings.dates(options.start, options.end))
-    with temporary_results(workspace.spark):
-        loading.repair_figures(workspace, listings, options.load_date or date.today())
+    loading.repair_figures(workspace, listings, options.load_date or date.today())
 
 
 def archive(options: argparse.Namespace) -> None:
     """Move the listings of old dates to the archive, after loading their figures."""
     workspace = _workspace(options)
-    with temporary_results(workspace.spark):
-        archiving.archive_old_listings(workspace, options.load_date or date.today(), options.keep_days)
+    archiving.archive_old_listings(workspace, options.load_date or date.today(), options.keep_days)
 
 
 def import_history(options: argparse.Namespace) -> None:
@@ -181,13 +178,11 @@ def stream(options: argparse.Namespace) -> None:
 
 def query(options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
-    spark = create_session()
-    with temporary_results(spark):
-        result = QUERIES[options.name](spark, options.data)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=False)
+    result = QUERIES[options.name](create_session(), options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
 
 
 def list_queries(options: argparse.Namespace) -> None:
@@ -236,7 +231,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pricetrail").setLevel(logging.INFO)
-    return options.command(options) or 0
+    with nullcontext() if options.command is list_queries else temporary_results(create_session()):
+        return options.command(options) or 0
 
 
 def _workspace(options: argparse.Namespace) -> Workspace:

@@ -26,6 +26,7 @@ def archive_old_listings(workspace: Workspace, load_date: date, keep_days: int =
     if keep_days < 0:
         raise ValueError("keep_days must not be negative")
     table, archive = workspace.listings, workspace.archive
+    table.finish_pending_writes()
     held = table.dates()
     old = [day for day in held if (held[-1] - day).days > keep_days]
     if old:

@@ -46,6 +46,7 @@ def load_dates(
     workspace: Workspace, table: DatedTable, rows: DataFrame, dates: Iterable[date], *, clustered: bool = False
 ) -> LoadReport:
     """Append the rows of those ``dates`` that ``table`` lacks; report the others as refused."""
+    table.finish_pending_writes()
     report = split_new_dates(table, dates)
     if report.accepted:
         table.add_dates(rows.where(on_dates(report.accepted)), clustered=clustered)
@@ -68,6 +69,7 @@ def load_batches(workspace: Workspace, batches: DataFrame, load_date: date) -> D
     Deciding needs only each batch's dates, so the accepted batches are written together, in one
     pass and one commit. Bad rows go to the quarantine. Returns, and reports, each batch's decision.
     """
+    workspace.listings.finish_pending_writes()
     spark, held = workspace.spark, workspace.listings.taken_dates()
     with parsed_once(batches):
         summaries = materialise(summarise_batches(batches), "batches")

@@ -9,7 +9,7 @@ more, so a write here goes to a hidden folder first and is renamed into place on
     <table>/_pending/<name>             a complete write whose renames are under way
     <table>/_applied/<name>             a finished write
 
-There may be one writer at a time, and it first finishes any pending write. Readers change nothing:
+There may be one writer at a time, and it finishes any pending write. Readers change nothing:
 they take the dates of a pending write from wherever those lie at the moment. A writer removes the
 replaced copies of what it wrote itself. Those of earlier runs are kept.
 """
@@ -144,7 +144,6 @@ class DatedTable:
 
     def drop_dates(self, dates: Iterable[date]) -> None:
         """Take dates out of the table, all or none."""
-        self._finish_pending_writes()
         self._commit(self.root / "_writes" / uuid.uuid4().hex, sorted(set(dates).intersection(self.dates())), None)
 
     def upsert(self, rows: DataFrame, stale: DataFrame, dates: Sequence[date], *, once: str | None = None) -> None:
@@ -155,12 +154,26 @@ class DatedTable:
         kept = self.read(dates).join(stale, stale.columns, "left_anti")
         self.replace(kept.unionByName(rows.select(self.schema.names)), dates, once=once)
 
+    def finish_pending_writes(self) -> None:
+        """Carry out the renames of complete writes, date by date. Safe to repeat after dying at any point."""
+        for name in (self.root / "_pending").names():
+            pending = self.root / "_pending" / name
+            note = json.loads(pending.read_text())
+            write = self.root / "_writes" / note["write"]
+            leaving, coming = set(note["replaces"]).difference((write / "old").names()), self._dates_in(write / "new")
+            for folder in sorted(leaving.union(map(self._folder_name, coming))):
+                if folder in leaving:
+                    (self.root / folder).move_to((write / "old").make_folder() / folder)
+                if date.fromisoformat(folder.partition("=")[2]) in coming:
+                    _merge_into(write / "new" / folder, self.root / folder)
+            pending.move_to((self.root / "_applied").make_folder() / name)
+
     def _has_applied(self, name: str | None) -> bool:
-        self._finish_pending_writes()
-        return name is not None and (self.root / "_applied" / name).exists()
+        if name and (self.root / "_pending" / name).exists():
+            self.finish_pending_writes()
+        return bool(name) and (self.root / "_applied" / name).exists()
 
     def _stage(self, rows: DataFrame, clustered: bool) -> Location:
-        self._finish_pending_writes()
         # Rebalancing brings the rows of a folder together, and splits a large folder over many tasks.
         placed = rows if clustered else rows.hint("rebalance", *self.folder_columns)
         ordered = placed.sortWithinPartitions(*self.folder_columns, *self.sort_by).select(self.schema.names)
@@ -171,12 +184,14 @@ class DatedTable:
         return write
 
     def _commit(self, write: Location, replaced: Sequence[date], name: str | None) -> None:
+        # Not before staging, as the rows may have come from where a pending write still had them.
+        self.finish_pending_writes()
         write_id, note = write.path.rsplit("/", 1)[1], write / "note"
         for day in self._dates_in(write / "new")[:1]:
             self._own_jobs |= _jobs_of(write / "new" / self._folder_name(day)) - {None}
         note.write_text(json.dumps({"write": write_id, "replaces": [self._folder_name(day) for day in replaced]}))
         note.move_to((self.root / "_pending").make_folder() / (name or write_id))
-        self._finish_pending_writes()
+        self.finish_pending_writes()
         self._remove_own_copies([write / "old" / self._folder_name(day) for day in replaced])
 
     def _remove_own_copies(self, just_replaced: Sequence[Location]) -> None:
@@ -185,20 +200,6 @@ class DatedTable:
             folder.remove()
         self._own_copies = [folder for folder in just_replaced if set() < _jobs_of(folder) <= self._own_jobs]
 
-    def _finish_pending_writes(self) -> None:
-        """Carry out the renames of complete writes, date by date. Safe to repeat after dying at any point."""
-        for name in (self.root / "_pending").names():
-            pending = self.root / "_pending" / name
-            note = json.loads(pending.read_text())
-            write = self.root / "_writes" / note["write"]
-            leaving, coming = set(note["replaces"]).difference((write / "old").names()), self._dates_in(write / "new")
-            for folder in sorted(leaving.union(map(self._folder_name, coming))):
-                if folder in leaving:
-                    (self.root / folder).move_to((write / "old").make_folder() / folder)
-                if date.fromisoformat(folder.partition("=")[2]) in coming:
-                    _merge_into(write / "new" / folder, self.root / folder)
-            pending.move_to((self.root / "_applied").make_folder() / name)
-
     def _look(self) -> list[tuple[date, str]]:
         """The dates and where below the root they lie, as if the pending writes were finished."""
         found = {self._folder_name(day): day for day in self._dates_in(self.root)}

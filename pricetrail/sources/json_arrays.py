@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators.groups import number_rows
-from pricetrail.session import materialise
+from pricetrail.session import successive_results
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -39,17 +39,18 @@ def read_array(spark: SparkSession, path: str) -> DataFrame:
     token, depth, order = F.col("token"), F.col("depth"), ["line", "place"]
     step = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
     tokens = lines.select(F.lit(path).alias("array"), "line", F.posexplode("tokens").alias("place", "token"))
-    tokens = materialise(tokens.where(token.rlike(r"\S")).withColumn("step", step), "tokens")
+    save = successive_results("json-array")
+    tokens = save(tokens.where(token.rlike(r"\S")).withColumn("step", step))
     nested = number_rows(tokens, ["array"], order, "depth", "last_depth", weight="step")
 
     opens, closes = (token == "[") & (depth == 1), (token == "]") & (depth == 0)
     nested = nested.withColumn("step", ((token == ",") & (depth == 1)).cast("int"))
-    placed = materialise(number_rows(nested, ["array"], order, "position", "commas", weight="step"), "tokens")
+    placed = save(number_rows(nested, ["array"], order, "position", "commas", weight="step"))
+    *ends, commas = placed.agg(F.count_if(opens), F.count_if(closes), F.count_if(depth < 1), F.max("commas")).first()
+
     inner = placed.where((depth > 0) & ~opens & (F.col("step") == 0)).groupBy("position")
     joined = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "token")))["token"], " ")
-    elements = materialise(inner.agg(joined.alias("text")), "elements")
-
-    *ends, commas = placed.agg(F.count_if(opens), F.count_if(closes), F.count_if(depth < 1), F.max("commas")).first()
+    elements = save(inner.agg(joined.alias("text")))
     as_array = F.from_json(F.concat(F.lit("["), "text", F.lit("]")), "array<string>")
     found, valid = elements.agg(F.count("*"), F.count_if(F.array_size(as_array) == 1)).first()
     if ends != [1, 1, 1] or valid < found or commas != max(found - 1, 0):

@@ -133,7 +133,7 @@ def test_a_reader_between_any_two_renames_sees_a_whole_table_and_moves_nothing(s
     assert len(seen) > 2 and all(view == (dates, rows + [(3, "now")] * 3) for view in seen)
 
 
-def test_the_next_writer_finishes_a_write_that_died(spark, frames, table, monkeypatch):
+def test_the_next_writer_builds_on_a_write_that_died_and_finishes_it(spark, frames, table, monkeypatch):
     rename = Location.move_to
 
     def rename_and_die(source, target):
@@ -143,9 +143,10 @@ def test_the_next_writer_finishes_a_write_that_died(spark, frames, table, monkey
     with monkeypatch.context() as patch, pytest.raises(Crash):
         patch.setattr(Location, "move_to", rename_and_die)
         table.replace(listings(frames, "new", 1))
-    DatedTable(spark, table.root.path, PRODUCTS_FILTERED).drop_dates([day(0)])
+    restarted = DatedTable(spark, table.root.path, PRODUCTS_FILTERED)
+    restarted.replace(restarted.read([day(1)]).withColumn("search_date", F.lit(day(2))), [day(0)])
     plainly_read = spark.read.parquet(table.root.path).select("search_date", "title")
-    assert_same_rows(plainly_read, [(day(1), "new"), (day(2), "old")])
+    assert_same_rows(plainly_read, [(day(1), "new"), (day(2), "new")])
 
 
 def test_a_writer_removes_the_replaced_copies_of_its_own_rows_only(spark, frames, table):
