@@ -4,14 +4,24 @@ A snapshot carries the entry's keywords and labels, so a past day can be filtere
 was configured then. A large search takes several records, which keeps every record small.
 """
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pricetrail.operators.groups import in_oversized_group
-from pricetrail.schemas import BOOLEAN, DATE, DOUBLE, INT, LISTING, SEARCH, SEARCH_CONFIG, TEXT, extended, record
+from pricetrail.operators.groups import in_oversized_group, number_rows
+from pricetrail.schemas import (
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    INT,
+    LISTING,
+    PRODUCT,
+    SEARCH,
+    SEARCH_CONFIG,
+    TEXT,
+    extended,
+    record,
+)
 from pricetrail.session import materialise
 from pricetrail.sources.dated_table import DatedTable
 
@@ -30,13 +40,16 @@ DAY_FILE_ENTRY = record(
     search_terms=TEXT, keywords=ArrayType(TEXT), category=TEXT, name=TEXT, data=ArrayType(DAY_FILE_LISTING)
 )
 
+# What stands between two listings of a day file. Its bare quotes keep it from occurring inside a text.
+_BETWEEN_LISTINGS = '}, {"id": '
+
 
 def snapshot_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, SNAPSHOT, "json", sort_by=["item_id"])
 
 
 def nest_listings(listings: DataFrame, entries: DataFrame, per_record: int = LISTINGS_PER_RECORD) -> DataFrame:
-    """Snapshot records of flat listings. Listings of an unknown entry are left out."""
+    """Snapshot records of flat listings. Listings of an unknown entry are left out; entries may be by date."""
     rows = listings.select(*SEARCH, *LISTING.names)
     pieces = rows.withColumn("piece", F.lit(-1))
     is_large = in_oversized_group(rows, SEARCH, per_record)
@@ -45,42 +58,40 @@ def nest_listings(listings: DataFrame, entries: DataFrame, per_record: int = LIS
         large = materialise(rows.where(is_large).sortWithinPartitions(*SEARCH), "large-searches")
         split = large.withColumn("piece", F.expr(f"monotonically_increasing_id() div {per_record}"))
         pieces = pieces.where(~is_large).unionByName(split)
-    listing = _unplaced(map(F.col, LISTING.names))
+    listing = F.struct(*LISTING.names, *(F.lit(None).cast("int").alias(name) for name in ("page_offset", "result_pos")))
     nested = pieces.groupBy(*SEARCH, "piece").agg(F.collect_list(listing).alias("listings"))
-    return nested.join(entries, "item_id").select(SNAPSHOT.names)
+    return nested.join(entries, [key for key in SEARCH if key in entries.columns]).select(SNAPSHOT.names)
 
 
 def read_day_files(spark: SparkSession, path: str, per_record: int = LISTINGS_PER_RECORD) -> DataFrame:
     """Snapshot records from an archive that keeps each day as one JSON array of entries with their ``data``.
 
-    Such a file carries no ids, so an entry's id is its position. A damaged file is an error.
+    Such a file carries no ids, so an entry's id is its position. A damaged file is an error. Though
+    a file is one line, it is read in parallel: it is cut between listings, and each piece is given
+    the brackets that make it an array of entries, the first of which goes on from the piece before.
     """
-    day = F.substring("_metadata.file_name", 1, 10).cast("date").alias("search_date")
-    entries = F.from_json("value", ArrayType(DAY_FILE_ENTRY), {"mode": "FAILFAST"})
-    piece = F.slice("entry.data", F.col("start"), per_record)
-    return (
-        spark.read.text(path, wholetext=True, pathGlobFilter=DAY_FILE_NAME)
-        .select(day, F.posexplode(entries).alias("position", "entry"))
-        .where(F.size("entry.data") > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("entry.data"), F.lit(per_record))))
-        .select(
-            F.col("position").cast("long").alias("item_id"),
-            "entry.search_terms",
-            "entry.keywords",
-            F.col("entry.category").alias("product_category"),
-            F.col("entry.name").alias("product_name"),
-            "search_date",
-            F.transform(piece, lambda found: _unplaced(found[key] for key in DAY_FILE_LISTING.names)).alias("listings"),
-        )
+    text = F.col("value")
+    is_first, is_last = text.rlike(r"^\s*\["), text.rlike(r"\]\s*$")
+    whole = F.concat(F.when(is_first, "").otherwise('[{"data": [{"id": '), text, F.when(is_last, "").otherwise("}]}]"))
+    pieces = spark.read.text(path, lineSep=_BETWEEN_LISTINGS, pathGlobFilter=DAY_FILE_NAME).select(
+        F.substring("_metadata.file_name", 1, 10).cast("date").alias("search_date"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.from_json(whole, ArrayType(DAY_FILE_ENTRY), {"mode": "FAILFAST"}).alias("entries"),
+        is_last.alias("is_last"),
     )
+    pieces = materialise(pieces.withColumn("begun", F.greatest(F.size("entries") - 1, F.lit(0))), "day-files")
+    if cut_off := pieces.groupBy("search_date").agg(F.bool_or("is_last").alias("ends")).where("NOT ends").first():
+        raise ValueError(f"the file of {cut_off.search_date} is cut off")
+
+    numbered = number_rows(pieces, ["search_date"], ["place"], "reached", "last_entry", weight="begun")
+    parts = numbered.select("*", F.posexplode("entries").alias("index", "entry"))
+    position = F.col("reached") - F.col("begun") + F.col("index")
+    parts = parts.select("search_date", position.alias("item_id"), "entry.*")
+    keys_and_names = zip(DAY_FILE_ENTRY.names, ("search_terms", "keywords", *PRODUCT))
+    entries = parts.groupBy(*SEARCH).agg(*(F.max(key).alias(name) for key, name in keys_and_names))
+    return nest_listings(parts.select(*SEARCH, F.inline("data")).toDF(*SEARCH, *LISTING.names), entries, per_record)
 
 
 def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per listing, with all other columns of its record."""
     return snapshots.select(*(name for name in snapshots.columns if name != "listings"), F.inline("listings"))
-
-
-def _unplaced(values: Iterable[Column]) -> Column:
-    """A snapshot listing with the given values of `LISTING` and no place in the results."""
-    unknown = (F.lit(None).cast("int").alias(name) for name in ("page_offset", "result_pos"))
-    return F.struct(*(value.alias(name) for value, name in zip(values, LISTING.names)), *unknown)

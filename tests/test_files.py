@@ -114,6 +114,26 @@ def test_day_files_become_snapshots(spark, tmp_path):
     assert_same_rows(listings, [(day(2), 1, "cocina", "L1", "Pava", "new", 5.0, None, "12", None)] * 3)
 
 
+@pytest.mark.parametrize("indent", [None, 2])
+def test_a_large_day_file_is_read_in_pieces(spark, tmp_path, configure, both_routes, indent):
+    configure("spark.sql.files.maxPartitionBytes", "4KB")
+    sizes = [0, 700, 1, 0, 2, 0]
+    found = [[{"id": f"L{number}", "title": 'x}, {"id": ]'} for number in range(size)] for size in sizes]
+    entries = [{"name": str(position), "data": data} for position, data in enumerate(found)]
+    (tmp_path / "2024-01-01-raw_data.json").write_text(json.dumps(entries, indent=indent))
+    (tmp_path / "2024-01-02-raw_data.json").write_text("[]")
+    listings = flatten_snapshots(read_day_files(spark, str(tmp_path)))
+    expected = [(position, str(position), *one.values()) for position, data in enumerate(found) for one in data]
+    assert_same_rows(listings.select("item_id", "product_name", "listing_id", "title"), expected)
+
+
+def test_a_cut_off_day_file_is_an_error(spark, tmp_path):
+    # The damaged file is made up for the test.
+    (tmp_path / "2024-01-01-raw_data.json").write_text('[{"name": "a", "data": [{"id": "A"}, {"id": "B"')
+    with pytest.raises(ValueError, match="cut off"):
+        read_day_files(spark, str(tmp_path))
+
+
 def test_every_product_gets_a_folder_of_its_own_whatever_its_name(frames, workspace):
     export, listings = workspace.product_export, frames.stored(*awkward_listings(), stored(search_terms="other"))
     export.write(listings)
