@@ -11,7 +11,7 @@ from pricetrail.llm.words import Words, split_words
 _SYMBOLS = b"#*$%&|<>"
 
 _MEASURES = """
-    n_words long, word_chars long, n_symbols long, n_dup_lines long,
+    n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeats long,
     n_repeat_words long, repeat_chars long, longest_repeat long, repeat_spans array<struct<start: long, end: long>>
 """
 
@@ -24,6 +24,7 @@ def judge_repetition(
     Words are separated by ASCII white space and compared exactly. A repeat is a maximal sequence of
     ``min_repeat_words`` or more that stands twice in the text; its occurrences may overlap, and all count.
 
+    - ``n_repeats``: the different repeats
     - ``repeat_spans``: the union of the repeats, as word numbers from 0 with the end left out
     - ``n_repeat_words``, ``repeat_chars``: the words in those spans, and their code points
     - ``covered_fraction``: ``repeat_chars`` over ``word_chars``; above ``max_covered`` is repetitive
@@ -76,25 +77,51 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(ends)[order] - order
 
 
-def _longest_repeats(words: Words) -> np.ndarray:
-    """For each word, the length of the longest sequence that starts there and elsewhere in its text.
+def maximal_repeats(symbols: np.ndarray, order: np.ndarray, common: np.ndarray, min_length: int) -> np.ndarray:
+    """A row for each maximal repeat, shortest first: its length, and the first and last rank of its suffixes.
 
-    That is the value of the innermost interval of common prefixes around its suffix. The texts are
-    sorted together, each in an alphabet of its own and with an end mark.
+    An interval of suffixes with a common prefix is a repeat that can't be extended to the right.
+    Nor can it to the left, if the symbols before those suffixes differ.
+    """
+    heights = np.append(np.where(common >= min_length, common, 0), 0)
+    steps = np.flatnonzero(starts_run(heights))
+    intervals, still_open = [], [(0, 0)]
+    for rank, height in zip(steps.tolist(), heights[steps].tolist()):
+        first = rank - 1
+        while still_open[-1][0] > height:
+            length, first = still_open.pop()
+            intervals.append((length, first, rank - 1))
+        if still_open[-1][0] < height:
+            still_open.append((height, first))
+    found = np.array(sorted(intervals), np.int64).reshape(-1, 3)
+    changes_before = starts_run(symbols[order - 1]).cumsum()
+    return found[changes_before[found[:, 1]] < changes_before[found[:, 2]]]
+
+
+def _repeats(words: Words, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each word the length of a repeat that starts there and lies in no other, and each text's number of repeats.
+
+    The texts are sorted together, each in an alphabet of its own and with an end mark.
     """
     alphabet, owners = len(words.vocabulary) + 1, words.owners
     symbols = np.insert(owners * alphabet + words.ids + 1, words.bounds[1:], np.arange(words.counts.size) * alphabet)
     order = suffix_array(symbols)
     common = common_prefixes(symbols, order)
+    sizes, firsts, lasts = maximal_repeats(symbols, order, common, min_length).T
+
+    # Of the nested intervals around a suffix only the innermost can add to the union.
+    innermost, stride = np.maximum(common, np.roll(common, -1)), symbols.size
+    places = innermost * stride + np.arange(stride)
+    is_maximal = (sizes * stride + firsts).searchsorted(places, "right") > (sizes * stride + lasts).searchsorted(places)
     lengths = np.empty_like(common)
-    lengths[order] = np.maximum(common, np.roll(common, -1))
-    return lengths[np.arange(owners.size) + owners]
+    lengths[order] = innermost * is_maximal
+    counts = np.bincount(symbols[order[firsts]] // alphabet, minlength=words.counts.size)
+    return lengths[np.arange(owners.size) + owners], counts
 
 
 def _measure(texts: list[bytes], min_repeat_words: int) -> tuple:
     words = split_words(texts, lower=False)
-    lengths, owners = _longest_repeats(words), words.owners
-    lengths[lengths < min_repeat_words] = 0
+    (lengths, n_repeats), owners = _repeats(words, min_repeat_words), words.owners
     firsts = np.flatnonzero(lengths)
     # A gap after each text keeps the spans of neighbouring texts apart.
     starts, ends = union_of_spans(firsts + owners[firsts], firsts + owners[firsts] + lengths[firsts])
@@ -110,6 +137,7 @@ def _measure(texts: list[bytes], min_repeat_words: int) -> tuple:
         np.diff(chars_before[words.bounds]),
         [len(text) - len(text.translate(None, _SYMBOLS)) for text in texts],
         [_duplicate_lines(text) for text in texts],
+        n_repeats,
         reduce_each(ends - starts, span_bounds),
         reduce_each(chars_before[ends] - chars_before[starts], span_bounds),
         reduce_each(lengths, words.bounds, np.maximum),

@@ -19,7 +19,8 @@ LAYOUTS = {
         </article><aside>{noise}</aside></main><footer>{noise}</footer>""",
     "nameless": """<div><p>{notice}</div><div>{links}</div><div><div><h1>{title}</h1>{body}<p>Follow us.</p></div>
         <div><p>{noise}</p></div></div><div>All rights reserved.</div>""",
-    "discussion": """<div><div><h1>{title}</h1>{body}</div><div><div><p>{noise}</div><div><p>{reply}</div></div></div>""",
+    "discussion": """<div><div><h1>{title}</h1>{body}</div>
+        <div><div><p>{noise}</div><div><p>{reply}</div></div></div>""",
     "table": """<form><table><tr><td>{links}<td><h1>{title}</h1>{body}<td>{noise}<tr><td>{notice}</table></form>""",
     "title apart": """<div class="page has-sidebar"><div class="x1"><h1>{title}</h1></div><div class="story">{body}
         <ul>{links}</ul></div><div class="sideBar sidebar">{long_noise}</div></div>""",

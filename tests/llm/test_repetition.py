@@ -3,15 +3,15 @@
 import os
 import random
 import re
-from collections import Counter
-from itertools import pairwise
+from collections import Counter, defaultdict
+from itertools import combinations, pairwise
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pricetrail.llm import queries
-from pricetrail.llm.repetition import common_prefixes, judge_repetition, suffix_array
+from pricetrail.llm.repetition import common_prefixes, judge_repetition, maximal_repeats, suffix_array
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, odd_documents, read_rows, with_clashing_columns
 
@@ -42,6 +42,23 @@ def test_suffix_array_and_common_prefixes(values):
     assert common_prefixes(np.array(symbols), order).tolist() == common
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(1, 3), max_size=30))
+def test_maximal_repeats_extend_neither_left_nor_right(values):
+    symbols, surroundings = np.array([*values, 0]), defaultdict(list)
+    for start, end in combinations(range(len(symbols)), 2):
+        surroundings[tuple(values[start:end])].append((symbols[start - 1], symbols[end]))
+    expected = [
+        (repeat, len(around))
+        for repeat, around in surroundings.items()
+        if len(repeat) >= 2 and all(len(set(side)) > 1 for side in zip(*around))
+    ]
+    order = suffix_array(symbols)
+    rows = maximal_repeats(symbols, order, common_prefixes(symbols, order), 2)
+    found = [(tuple(values[order[first] :][:length]), last - first + 1) for length, first, last in rows]
+    assert sorted(found) == sorted(expected)
+
+
 def test_both_limits_are_inclusive(spark):
     def text(repeat: int, total: int) -> str:
         words = [f"{number:04}" for number in range(total - repeat)]
