@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from pricetrail.operators.groups import join_totals
+
 # Python works on this many bytes of text at a time, which bounds its memory.
 BATCH_BYTES = 2 << 20
 
@@ -38,7 +40,7 @@ def with_findings(docs: DataFrame, findings: DataFrame, key: Column | None = Non
     name = _unused_name(docs, "found")
     keyed, key_name = _keyed(docs, document_key() if key is None else key)
     packed = findings.select(F.col("key").alias(key_name), F.struct(*findings.drop("key").columns).alias(name))
-    return _unpack(keyed.join(packed, key_name, how).select(*_unkeyed(keyed, key_name), name), name)
+    return _unpack(join_totals(keyed, packed, [key_name], how).select(*_unkeyed(keyed, key_name), name), name)
 
 
 def one_row_for_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
