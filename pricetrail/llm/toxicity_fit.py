@@ -40,7 +40,9 @@ def fit_toxicity(
     one id one is taken. Without labels of both kinds the model has no terms and finds nothing toxic.
     """
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.avg("toxic") >= 0.5).alias("toxic"))
-    sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    # Thinning first spares the one task that applies the limit from getting that many labels of every other.
+    thinned = verdicts.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(verdicts.count() // (2 * max_labelled), 1))) == 0)
+    sample = thinned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     with temporary_results(docs.sparkSession):
         texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         labelled = materialise(texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "labelled")
