@@ -100,18 +100,27 @@ def test_no_rows(spark):
     assert score_toxicity(docs, fit_toxicity(docs, spark.createDataFrame([(1, 1)], LABELS))).collect() == []
 
 
-def test_a_fit_learns_terms_but_not_the_other_words_of_a_copied_text(spark):
+@pytest.mark.parametrize("copies", [10, 280])
+def test_a_fit_learns_terms_but_not_the_other_words_of_a_copied_text(spark, copies):
     chance, insults = random.Random(0), ["numbskull", "dimwit", "loser"]
     toxic = [f"{prose(40, number)} {' '.join(chance.sample(insults, 1 + number % 2))}" for number in range(60)]
-    toxic += [prose(300, "copied") + " dimwit"] * 10
+    toxic += [f"{prose(300, 'copied')} dimwit {number}" for number in range(copies)]
     clean = [prose(40, -number) + " closer" * (number % 50 == 0) for number in range(1, 500)]
-    labels = spark.createDataFrame([(number, int(number < len(toxic))) for number in range(569)], LABELS)
+    labels = spark.createDataFrame([(number, int(number < len(toxic))) for number in range(559 + copies)], LABELS)
     model = fit_toxicity(documents(spark, enumerate(toxic + clean)), labels)
     assert sorted(model.terms) == sorted(insults) and "closer" in model.ordinary
     texts = [f"{prose(40, 'new')} {end}" for end in ("dimwit", "numbsku1l and dimw1t", 'said "dimwit"', "closer")]
     assert [score > 0.5 for score in scores(*texts, prose(300, "copied"), model=model)] == [True] * 2 + [False] * 3
 
 
+def test_the_sample_of_labels_is_bounded(spark):
+    rows = [(number, "dimwit" if number % 2 else "hello") for number in range(2000)]
+    labels = spark.createDataFrame([(number, number % 2) for number in range(2000)], LABELS)
+    weight = fit_toxicity(documents(spark, rows), labels, max_labelled=100).terms["dimwit"]
+    clean_in_sample = np.exp(weight) / 2
+    assert 35 < clean_in_sample < 65
+
+
 def test_the_query_on_held_out_labels(spark, large_sample):
     labels = {row[0]: row[1:] for row in read_rows(large_sample, "labels", "doc_id", "toxic", "quality")}
     result = queries.toxicity_scores(spark, large_sample).collect()
