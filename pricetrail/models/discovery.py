@@ -22,6 +22,7 @@ MIN_SELLERS = 2
 # A name recurs within a search at least this many times as often as it occurs in the other searches.
 NAME_CONCENTRATION = 3.0
 
+# A word with fewer uses may be a name or a slip of the pen.
 _USES_TO_JUDGE = 4
 
 # An offer that is this many times dearer than its product's median is a bundle, and cheaper an accessory.
