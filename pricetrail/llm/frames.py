@@ -45,7 +45,8 @@ def with_findings(docs: DataFrame, findings: DataFrame, key: Column | None = Non
 
 def one_row_for_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One document for each `document_key` in ``keys``, however often its row is repeated."""
-    keyed, key_name = _keyed(docs, document_key())
+    # A cast inside the join would make the removal of repeats shuffle the documents again.
+    keyed, key_name = _keyed(docs, document_key().cast(keys.schema["key"].dataType))
     chosen = keyed.join(keys.select(F.col("key").alias(key_name)), key_name, "left_semi")
     return chosen.dropDuplicates([key_name]).select(*_unkeyed(keyed, key_name))
 
