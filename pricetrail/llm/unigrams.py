@@ -18,6 +18,9 @@ END = b""
 
 _BATCH_BYTES = 4 << 20
 
+# The commonest tokens are found by a histogram of the counts, which has a few hundred bands at most.
+_BANDS_PER_DOUBLING = 8
+
 
 def count_tokens(docs: DataFrame) -> DataFrame:
     """The ``count`` of each ``token``: the words between ASCII white space with A to Z lowered, and `END`."""
@@ -36,13 +39,17 @@ def score_unigrams(docs: DataFrame, counts: DataFrame, frequent: int = 1 << 18)
     """Replace ``text`` by its ``base_score``, ``n_tokens``, ``n_known`` and the ``train_tokens`` of the counts.
 
     The score sums log10((c + 1) / (N + V + 1)) over the tokens, for a token's count c, all counts N
-    and V distinct tokens. The ``frequent`` commonest tokens are looked up in every task and the rest
-    are joined, so the join has no hot key and the vocabulary no bound. A null or blank text is the
-    end token alone, repeated rows score alike, and without counts every score is 0.
+    and V distinct tokens. The commonest tokens, ``frequent`` at most, are looked up in every task and
+    the rest are joined, so the join has no hot key and the vocabulary no bound. A null or blank text is
+    the end token alone, repeated rows score alike, and without counts every score is 0.
     """
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    commonest = counts.orderBy(F.col("token") != F.lit(END), F.desc("count"), "token").limit(frequent + 1)
-    head = docs.sparkSession.sparkContext.broadcast(commonest.toArrow())
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2("count")).alias("band")
+    bands = counts.groupBy(band).agg(F.count("*").alias("tokens"), F.sum("count").alias("uses")).collect()
+    total, distinct = sum(row.uses for row in bands), sum(row.tokens for row in bands)
+    highest = [row.band for row in bands if sum(other.tokens for other in bands if other.band >= row.band) <= frequent]
+    commonest = counts.where(band.isin(highest) | (F.col("token") == F.lit(END)))
+    # Sorting puts the end token first.
+    head = docs.sparkSession.sparkContext.broadcast(commonest.toArrow().sort_by("token"))
 
     def look_up(batches: Iterator[list[bytes]]) -> Iterator[tuple]:
         tokens = head.value["token"].cast(pa.large_binary()).combine_chunks()
