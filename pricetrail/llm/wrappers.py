@@ -18,7 +18,6 @@ from xxhash import xxh3_64_intdigest
 
 from pricetrail.llm.dom import Block, Outline, align, parse
 from pricetrail.llm.frames import per_text, with_findings, with_results
-from pricetrail.operators.groups import join_totals
 from pricetrail.session import materialise
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
@@ -87,19 +86,16 @@ def _host() -> Column:
 
 def _slot_summaries(blocks: DataFrame, min_share: float, min_pages: int) -> DataFrame:
     """For each slot of a host its constant blocks, and the characters and link characters of the others."""
-    filled = blocks.select("host", F.explode(F.array_distinct("blocks.node")).alias("node"))
-    filled = filled.groupBy("host", "node").agg(F.count("*").alias("filled"))
-    texts = blocks.select("host", F.inline("blocks")).groupBy("host", "node", "digest")
-    texts = texts.agg(F.count("*").alias("pages"), *(F.sum(name).alias(name) for name in ("chars", "link_chars")))
-    constant = (F.col("pages") >= min_pages) & (F.col("pages") / F.col("filled") >= min_share)
-    return (
-        join_totals(texts, filled, ["host", "node"])
-        .groupBy("host", "node")
-        .agg(
-            F.collect_list(F.when(constant, F.col("digest").bitwiseXOR(F.col("node")))).alias("constants"),
-            *(F.sum(F.when(constant, 0).otherwise(F.col(name))).alias(name) for name in ("chars", "link_chars")),
-        )
-    )
+    slot, sizes = ["host", "node"], ["chars", "link_chars"]
+    sums, all_blocks = [F.sum(name).alias(name) for name in sizes], blocks.select("host", F.inline("blocks"))
+    filled = blocks.select("host", F.explode(F.array_distinct("blocks.node")).alias("node")).groupBy(slot).count()
+    repeated = all_blocks.groupBy(*slot, "digest").agg(F.count("*").alias("pages"), *sums)
+    constant = repeated.where(F.col("pages") >= min_pages).join(materialise(filled, "slots"), slot)
+    constant = constant.where(F.col("pages") / F.col("count") >= min_share)
+    # The constant blocks are subtracted from all, so that the blocks of a large host's slot never meet.
+    taken_off = constant.select(*slot, "digest", *((-F.col(name)).alias(name) for name in sizes))
+    both = all_blocks.drop("digest").unionByName(taken_off, allowMissingColumns=True)
+    return both.groupBy(slot).agg(F.collect_list(F.col("digest").bitwiseXOR(F.col("node"))).alias("constants"), *sums)
 
 
 def _per_row(function: Callable, kind: str, *columns: Column | str) -> Column:
