@@ -24,7 +24,7 @@ _START, _END = b"\t", b"\n"
 _SHORTEST_CONTEXT, _LONGEST_CONTEXT = 4, 7
 
 _EVENTS_PER_STEP = 2048
-_BYTES_SORTED, _BYTES_SCORED = 1 << 21, 1 << 17
+_BYTES_SORTED, _BYTES_SCORED = 1 << 20, 1 << 17
 _DISTINCT_EVENTS_HELD = 1 << 20
 _CACHE_BITS = 21
 
@@ -69,7 +69,8 @@ def train_context_mixing(docs: DataFrame, table_bits: int = 21) -> ContextMixing
         mixer, seen, shuffler = Mixer(BitPredictors(table_bits, shared.value)), 0, np.random.default_rng(0)
         for events, times in _distinct_events(batches):
             portions = -(-times // _MAX_PORTION)
-            order = shuffler.permutation(np.repeat(np.arange(events.size), portions))
+            order = np.repeat(np.arange(events.size, dtype=np.int32), portions)
+            shuffler.shuffle(order)
             for step in _steps(order.size):
                 mixer.learn(events[order[step]], times[order[step]] / portions[order[step]])
             seen += int(times.sum())
@@ -130,18 +131,19 @@ def _is_start(events: np.ndarray) -> np.ndarray:
 
 def _distinct_events(batches: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All events with how often they occur, gathered over as many batches as a bounded table allows."""
-    events, times = np.empty(0, np.uint64), np.empty(0, np.int64)
+    events, times = np.empty(0, np.uint64), np.empty(0, np.int32)
     for texts in batches:
         for _, stretch in _events(_as_read(texts)[0], _BYTES_SORTED):
             found, counts = np.unique(stretch, return_counts=True)
-            wanted = ~_is_start(found)
-            events, times = np.append(events, found[wanted]), np.append(times, counts[wanted])
-            order = events.argsort(kind="stable")
-            firsts = np.flatnonzero(starts_run(events[order]))
-            events, times = events[order[firsts]], np.add.reduceat(times[order], firsts)
+            places = events.searchsorted(found)
+            known = events.take(places, mode="clip") == found if events.size else np.zeros(found.size, bool)
+            times[places[known]] += counts[known]
+            new = np.flatnonzero(~known & ~_is_start(found))
+            events = np.insert(events, places[new], found[new])
+            times = np.insert(times, places[new], counts[new])
             if max(events.size, times.sum() // _MAX_PORTION) >= _DISTINCT_EVENTS_HELD:
                 yield events, times
-                events, times = events[:0], times[:0]
+                events, times = events[:0].copy(), times[:0].copy()
     yield events, times
 
 

@@ -96,6 +96,8 @@ def text_batches(arrays: Iterable[pa.Array], batch_bytes: int = BATCH_BYTES) ->
                 batch, size = [], 0
         if batch:
             yield batch
+    # The worker lives on to run other tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def lists_of(bounds: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
