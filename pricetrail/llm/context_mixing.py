@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import compress, decompress
 
-from pricetrail.llm.arrays import bounds_of, reduce_each, starts_run
+from pricetrail.llm.arrays import bounds_of, reduce_each
 from pricetrail.llm.frames import per_text, summarise_texts, with_results
 from pricetrail.llm.mixer import BitPredictors, Mixer
 
