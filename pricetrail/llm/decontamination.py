@@ -1,6 +1,6 @@
 """Benchmark decontamination: rare n-grams seed candidates, and Smith-Waterman alignment scores them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from pricetrail.llm.arrays import stable_order
 from pricetrail.llm.frames import document_key, lists_of, per_text, text_bytes, with_findings
-from pricetrail.llm.words import Words, letters_and_digits, split_words
+from pricetrail.llm.words import letters_and_digits, split_words
 from pricetrail.operators.groups import join_totals
 from pricetrail.session import materialise
 
@@ -26,7 +27,7 @@ _RARE_SHARE, _RARE_COUNT = 1e-6, 20
 _MAX_DRIFT = 8
 
 _GRAM_MULTIPLIER = 0x9E3779B97F4A7C15
-_GRAMS = "n_words long, grams array<struct<gram: long, word: int, byte: int>>"
+_GRAMS = "n_words long, grams array<struct<gram: long, shape: byte, word: int, byte: int>>"
 
 
 def flag_contamination(docs: DataFrame, items: DataFrame, seed_words: int = 3, min_score: float = 0.5) -> DataFrame:
@@ -54,8 +55,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, seed_words: int = 3, mi
     """Each ``doc_id`` with each ``item_id`` of which it holds a copy, edited or not.
 
     Words are runs of letters and digits, compared without the case of A to Z. A passage is aligned
-    with an item if they share two seeds of ``seed_words`` words at about the same distance. Its
-    ``score`` is that of the best local alignment, over that of an exact copy: half of the item, or
+    with an item if they share two seeds at about the same distance. A seed is ``seed_words`` words in
+    a row, or one more than that around a word that was replaced, added or left out.
+
+    The ``score`` is that of the best local alignment, over that of an exact copy: half of the item, or
     all of it with a third of the words replaced, scores 0.5. ``match_start`` and ``match_end`` are
     the bytes of the best copy. Null items, and those too short for two seeds, match nothing.
     """
@@ -78,7 +81,7 @@ def _matches(docs: DataFrame, items: DataFrame, seed_words: int, min_score: floa
 
     screened = docs.select(document_key().alias("key"), _grams(seed_words, _bit_set(item_grams)).alias("found"))
     screened = materialise(screened.select("key", "found.*"), "screened")
-    hits = screened.select("key", F.inline("grams"))
+    hits = screened.select("key", F.inline("grams")).drop("shape")
     rare_count = max(_RARE_COUNT, _RARE_SHARE * (screened.agg(F.sum("n_words")).first()[0] or 0))
     windows = materialise(_seeded_windows(hits, _seeds(item_grams, hits, rare_count)), "windows")
 
@@ -103,26 +106,43 @@ def _matches(docs: DataFrame, items: DataFrame, seed_words: int, min_score: floa
 def _grams(seed_words: int, bit_set=None) -> Column:
     """A text's number of words and its hashed n-grams; with a broadcast ``bit_set``, only those in it."""
 
-    def compute(batches: Iterator[list[bytes]]) -> Iterator[tuple]:
-        for texts in batches:
-            words = split_words(texts, letters_and_digits)
-            grams, owners = _gram_hashes(words, seed_words), words.owners
-            wanted = owners[: grams.size] == owners[seed_words - 1 :]
+    def wanted_grams(hashes: np.ndarray, owners: np.ndarray) -> Iterator[np.ndarray]:
+        for number, shape in enumerate(_seed_shapes(seed_words)):
+            grams = _gram_hashes(hashes, shape)
+            wanted = owners[: grams.size] == owners[shape[-1] :]
             if bit_set is not None:
                 slots = grams & (_FILTER_BITS - 1)
                 wanted &= (bit_set.value[slots >> 6] >> (slots & 63) & 1).astype(bool)
             places = np.flatnonzero(wanted)
+            yield np.stack([places, grams[places], np.full(places.size, number)])
+
+    def compute(batches: Iterator[list[bytes]]) -> Iterator[tuple]:
+        for texts in batches:
+            words = split_words(texts, letters_and_digits)
+            hashes = np.fromiter(map(xxh3_64_intdigest, words.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
+            owners = words.owners
+            found = np.hstack(list(wanted_grams(hashes[words.ids], owners)))
+            places, gram, shape = found[:, stable_order(found[0])]
             word, byte = places - words.bounds[owners[places]], words.starts[places] - words.origins[owners[places]]
-            yield words.counts, lists_of(places.searchsorted(words.bounds), gram=grams[places], word=word, byte=byte)
+            bounds = places.searchsorted(words.bounds)
+            yield words.counts, lists_of(bounds, gram=gram, shape=shape, word=word, byte=byte)
 
     return per_text(_GRAMS, compute)
 
 
-def _gram_hashes(words: Words, length: int) -> np.ndarray:
-    hashes = np.fromiter(map(xxh3_64_intdigest, words.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)[words.ids]
-    grams = hashes
-    for shift in range(1, length):
-        grams = grams[:-1] * _GRAM_MULTIPLIER + hashes[shift:]
+def _seed_shapes(seed_words: int) -> list[Sequence[int]]:
+    """Which words from a place form an n-gram: a run, a longer run, and as many with one skipped in the middle.
+
+    The last two are hashed alike. So they meet whether the passage skips a word, the item does, or both do.
+    """
+    offsets, middle = range(seed_words + 2), (seed_words + 1) // 2
+    return [offsets[:-2], offsets[:-1], [*offsets[:middle], *offsets[middle + 1 :]]]
+
+
+def _gram_hashes(word_hashes: np.ndarray, shape: Sequence[int]) -> np.ndarray:
+    grams = word_hashes[: max(word_hashes.size - shape[-1], 0)]
+    for offset in shape[1:]:
+        grams = grams * _GRAM_MULTIPLIER + word_hashes[offset : offset + grams.size]
     return grams.view(np.int64)
 
 
@@ -136,12 +156,12 @@ def _bit_set(item_grams: DataFrame):
 
 
 def _seeds(item_grams: DataFrame, hits: DataFrame, rare_count: float) -> DataFrame:
-    """The n-grams of each item that are rare in the corpus, or among the rarest three quarters of the item.
+    """The n-grams of each item that are rare in the corpus, or among its rarest three quarters of their shape.
 
     The second rule keeps an item in sight when its many copies have made all its n-grams common.
     """
     counted = join_totals(item_grams, hits.groupBy("gram").count(), ["gram"], "left")
-    standing = F.percent_rank().over(Window.partitionBy("item").orderBy("count"))
+    standing = F.percent_rank().over(Window.partitionBy("item", "shape").orderBy("count"))
     ranked = counted.withColumn("standing", standing).where(F.col("count") > 0)
     rare = ranked.where((F.col("count") <= rare_count) | (F.col("standing") <= 0.75))
     return rare.select("gram", "item", "item_bytes", F.col("word").alias("item_word"))

@@ -52,6 +52,18 @@ def test_edited_copies_score_as_in_a_comparison_of_all_pairs(spark):
     assert_same_rows(found.select("doc_id", "item_id", "score"), [pair for pair in pairs if pair[2] >= 0.5])
 
 
+def test_copies_that_keep_no_three_words_in_a_row_are_found(spark):
+    item = prose(41, "item").split()
+    replaced = ["other" if place % 3 == 2 else word for place, word in enumerate(item)]
+    shortened = [word for word in replaced if word != "other"]
+    padded = [word for place in range(0, len(item), 2) for word in (*item[place : place + 2], "added")]
+    copies = map(" ".join, [replaced, shortened, padded])
+    texts = [f"{prose(200, number)} {copy} {prose(90, -number)}" for number, copy in enumerate(copies)]
+    found = benchmark_matches(documents(spark, enumerate(texts)), items_of(spark, [(7, " ".join(item))]))
+    expected = [(number, plain_score(item, text.split()) / (2 * len(item))) for number, text in enumerate(texts)]
+    assert_same_rows(found.select("doc_id", "score"), expected)
+
+
 def test_case_and_punctuation_hide_nothing_and_a_short_quotation_is_no_copy(spark):
     dressed = ", ".join(ITEM.replace("ba", "BA").split())
     rows = [(1, f"Ñandú: «{dressed}»"), (2, f"{prose(50, 2)} {' '.join(ITEM.split()[:9])}")]
