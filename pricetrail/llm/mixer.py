@@ -33,26 +33,34 @@ class BitPredictors:
 
     def __init__(self, table_bits: int, counts: np.ndarray | None = None):
         sizes = np.array([1 << max(table_bits - halvings, 4) for halvings in _HALVINGS])
-        self._first_slots, self._masks = bounds_of(sizes)[:-1, None, None], (sizes - 16)[:, None, None]
+        self._first_slots, self._masks = bounds_of(sizes)[:-1, None, None], (sizes - 1)[:, None, None]
         self.counts = np.zeros(2 * sizes.sum(), np.float32) if counts is None else counts
 
     def learn(self, events: np.ndarray, times: np.ndarray) -> None:
         cells = 2 * self._slots(events) + bits_of(events)
         np.add.at(self.counts, cells.ravel(), np.tile(times.astype(np.float32), 8 * len(_ORDERS)))
 
-    def seen(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The zeros and the ones, by predictor and bit."""
-        pairs = self.counts.view(np.complex64).take(self._slots(events))
-        return pairs.real.copy(), pairs.imag.copy()
+    def seen(self, events: np.ndarray, leave_out: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The zeros and the ones, by predictor and bit. ``leave_out`` takes each event out of its own counts."""
+        pairs, bits = self.counts.view(np.complex64).take(self._slots(events)), bits_of(events).astype(np.float32)
+        counts = np.stack([pairs.real, pairs.imag])
+        if leave_out:
+            counts -= np.stack([1 - bits, bits])[:, None]
+            np.maximum(counts, 0, out=counts)
+        _trim_collisions(counts.reshape(2, len(_ORDERS), 8, events.size), bits.reshape(8, events.size))
+        return counts[0], counts[1]
 
     def _slots(self, events: np.ndarray) -> np.ndarray:
-        """The 15 slots of a half byte lie together, which saves hashes and cache misses."""
+        """The 15 slots of a half byte lie in one row, which saves hashes and cache misses.
+
+        Text uses few of them, and much the same in all contexts, so each context takes them in an order of its own.
+        """
         contexts = np.stack([events & ((1 << 8 * order) - 1 << 8) for order in _ORDERS])
         halves = np.stack([contexts, contexts | events & 0xF0 | 1], axis=1)
         rows = (scramble(halves).view(np.int64) & self._masks) + self._first_slots
         byte = (events & 0xFF).view(np.int64)
         so_far = (np.stack([byte >> 4, byte & 15])[:, None] | 16) >> _SHIFTS[3:7]
-        return (rows[:, :, None] + so_far).reshape(len(_ORDERS), -1)
+        return (rows[:, :, None] ^ so_far).reshape(len(_ORDERS), -1)
 
 
 class Mixer:
@@ -82,8 +90,7 @@ class Mixer:
     def learn(self, events: np.ndarray, times: np.ndarray) -> None:
         """One step on events that the predictors have counted. Each is taken out of its counts, as if it were new."""
         bits = bits_of(events).astype(np.float32)
-        zeros, ones = self._predictors.seen(events)
-        inputs, gates = _inputs_and_gates(events, np.maximum(zeros + bits - 1, 0), np.maximum(ones - bits, 0))
+        inputs, gates = _inputs_and_gates(events, *self._predictors.seen(events, leave_out=True))
         mixed = self._mix(inputs, gates)
         refined, knots, beyond = self._refine(events, mixed)
 
@@ -111,6 +118,19 @@ def bits_of(events: np.ndarray) -> np.ndarray:
     return ((events.astype(np.uint8) >> _SHIFTS.astype(np.uint8)) & 1).ravel()
 
 
+def _trim_collisions(counts: np.ndarray, bits: np.ndarray) -> None:
+    """Lower, in place, the counts (by value, predictor, bit and event) that other contexts must have added to.
+
+    Nothing was seen more often after a context than after a shorter part of it, nor more often than
+    the bits that lead up to it. Only earlier bits are consulted, so the chances still add up to one.
+    """
+    for longer in range(1, len(_ORDERS)):
+        np.minimum(counts[:, longer], counts[:, longer - 1], out=counts[:, longer])
+    for place, bit in enumerate(bits[:-1]):
+        zeros, ones = counts[:, :, place]
+        np.minimum(counts[:, :, place + 1], zeros * (1 - bit) + ones * bit, out=counts[:, :, place + 1])
+
+
 def _inputs_and_gates(events: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     gates = np.tile(events >> 8 * (_ORDERS[-2] + 1) > 0, 8).view(np.uint8)
     for seen in zeros[-3:] + ones[-3:]:

@@ -69,6 +69,25 @@ def test_every_training_bit_is_counted_by_every_predictor(spark):
     assert np.array_equal(trained.counts, expected.counts)
 
 
+def test_crowded_tables_never_count_too_few_and_mostly_count_exactly():
+    events = events_of(prose(1500, "crowd"))
+    crowded = BitPredictors(16)
+    crowded.learn(events, np.ones(events.size))
+    begun = [(shift, event >> shift) for shift in range(7, -1, -1) for event in events.tolist()]
+    times = Counter(begun)
+    exact = np.array([[times[shift, bits & ~1 | value] for shift, bits in begun] for value in (0, 1)])
+    found = np.array(crowded.seen(events))[:, -1]
+    assert (found >= exact).all() and (found == exact).mean() > 0.85
+
+
+def test_an_event_left_out_is_as_if_it_had_never_been_counted():
+    events = events_of(prose(300, "left out"))
+    with_it, without = BitPredictors(TABLE_BITS), BitPredictors(TABLE_BITS)
+    with_it.learn(events, np.ones(events.size))
+    without.learn(events[:-1], np.ones(events.size - 1))
+    assert np.array_equal(with_it.seen(events[-1:], leave_out=True), without.seen(events[-1:]))
+
+
 def test_learned_mixing_comes_nearer_to_the_entropy_than_even_weights(model):
     events = events_of(prose(3000, "new"))
     # A word is one of four lengths and on average 2.5 of 18 syllables.
@@ -117,3 +136,9 @@ def test_the_query_over_the_sample(spark, small_sample):
     assert_same_rows([(row.doc_id, *row[2:6]) for row in result], unigram_scores(rows, training))
     held_out = [row.bits_per_byte for row in result if row.held_out]
     assert len(held_out) == len(rows) - len(training) and np.median(held_out) < 2.4
+
+
+def test_the_model_beats_the_unigrams_on_held_out_texts(spark, large_sample):
+    held_out = queries.language_model_scores(spark, large_sample).where("held_out").collect()
+    gains = np.array([row.score - row.base_score for row in held_out])
+    assert gains.sum() > 0 and (gains > 0).mean() > 0.6
