@@ -42,7 +42,7 @@ class BitPredictors:
 
     def seen(self, events: np.ndarray, leave_out: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The zeros and the ones, by predictor and bit. ``leave_out`` takes each event out of its own counts."""
-        pairs, bits = self.counts.view(np.complex64).take(self._slots(events)), bits_of(events).astype(np.float32)
+        pairs, bits = _gather(self.counts.view(np.complex64), self._slots(events)), bits_of(events).astype(np.float32)
         counts = np.stack([pairs.real, pairs.imag])
         if leave_out:
             counts -= np.stack([1 - bits, bits])[:, None]
@@ -84,7 +84,7 @@ class Mixer:
         """The bits that it takes to code each event."""
         inputs, gates = _inputs_and_gates(events, *self._predictors.seen(events))
         refined = self._refine(events, self._mix(inputs, gates))[0]
-        against = np.where(bits_of(events), -refined, refined)
+        against = refined * (1 - 2 * bits_of(events).view(np.int8))
         return np.log1p(np.exp(against)).reshape(8, -1).sum(axis=0) / np.log(2)
 
     def learn(self, events: np.ndarray, times: np.ndarray) -> None:
@@ -103,14 +103,15 @@ class Mixer:
         self.parameters += _LEARNING_RATE * step / np.sqrt(self._squared_steps)
 
     def _mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        return np.einsum("pb,pb->b", self._weights.take(gates, axis=1), inputs).clip(-_REACH, _REACH)
+        return np.einsum("pb,pb->b", _gather(self._weights, gates), inputs).clip(-_REACH, _REACH)
 
     def _refine(self, events: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The refined log-odds, the knot below each mixed one, and how far beyond that knot it lies."""
         begun = (((events & 0xFF).view(np.int64) | 256) >> (_SHIFTS + 1)).ravel()
         below = np.floor(mixed)
         knots, beyond = begun * _KNOTS + below.astype(np.int64) + _REACH, mixed - below
-        return mixed + self._curves.take(knots) * (1 - beyond) + self._curves[1:].take(knots) * beyond, knots, beyond
+        correction = _gather(self._curves, knots) * (1 - beyond) + _gather(self._curves[1:], knots) * beyond
+        return mixed + correction, knots, beyond
 
 
 def bits_of(events: np.ndarray) -> np.ndarray:
@@ -132,9 +133,18 @@ def _trim_collisions(counts: np.ndarray, bits: np.ndarray) -> None:
 
 
 def _inputs_and_gates(events: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The predictors' log-odds and the gate of each bit. The counts are overwritten."""
     gates = np.tile(events >> 8 * (_ORDERS[-2] + 1) > 0, 8).view(np.uint8)
     for seen in zeros[-3:] + ones[-3:]:
         gates = gates * (len(_CONFIDENCE_STEPS) + 1)
         for step in _CONFIDENCE_STEPS:
             gates += seen >= step
-    return np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)), gates.astype(np.intp)
+    zeros += _PSEUDO_COUNT
+    ones += _PSEUDO_COUNT
+    ones /= zeros
+    return np.log(ones, out=ones), gates.astype(np.intp)
+
+
+def _gather(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Look up along the last axis. All places are in range, and numpy is faster when it need not raise an error."""
+    return table.take(places, axis=-1, mode="wrap")
