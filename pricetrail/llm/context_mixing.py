@@ -3,21 +3,24 @@
 The model reads a text as its words, with A to Z lowered, one space between them and a mark at the
 end. The context of a byte is the four bytes before it, or the word so far if that is longer, up to
 seven. Equal events in a batch are handled once, with their number as a weight.
+
+The counts are a table that grows with the corpus. It is dealt out by the three bytes before an
+event, which all its long contexts end in, so one task holds all that is needed to predict the event.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from zstandard import compress, decompress
 
 from pricetrail.llm.arrays import bounds_of, reduce_each
-from pricetrail.llm.frames import per_text, summarise_texts, with_results
-from pricetrail.llm.mixer import BitPredictors, Mixer
+from pricetrail.llm.frames import document_key, per_text, summarise_texts, with_findings
+from pricetrail.llm.mixer import LONG_ORDERS, SHORT_ORDERS, BitPredictors, Mixer, mask_of, short_counts
+from pricetrail.operators.groups import join_totals
+from pricetrail.session import materialise
 
 # Neither byte is left in a text once its white space is spaces. The first is context only.
 _START, _END = b"\t", b"\n"
@@ -26,81 +29,185 @@ _SHORTEST_CONTEXT, _LONGEST_CONTEXT = 4, 7
 _EVENTS_PER_STEP = 2048
 _BYTES_SORTED, _BYTES_SCORED = 1 << 20, 1 << 17
 _DISTINCT_EVENTS_HELD = 1 << 20
+_EVENTS_PER_PART = 1 << 17
 _CACHE_BITS = 21
 
 # A frequent event is spread over the learning steps in portions of at most this many.
 _MAX_PORTION = 64
+_PORTIONS_SHUFFLED = 1 << 20
 
-_VALUES_PER_BLOCK = 1 << 16
-_TASKS_PER_SUM = 512
+# The commonest events are found by a histogram of the counts, which has a few hundred bands at most.
+_BANDS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The counts of the `BitPredictors` and the parameters of the `Mixer`."""
+    """The ``count`` of each ``event``, the same summed by short context, and the parameters of the `Mixer`."""
 
-    table_bits: int
-    counts: np.ndarray
+    counts: DataFrame
+    short: pa.Table
     parameters: np.ndarray
 
 
-def train_context_mixing(docs: DataFrame, table_bits: int = 21) -> ContextMixingModel:
-    """Learn from every byte of ``docs``, in two passes.
+def train_context_mixing(docs: DataFrame) -> ContextMixingModel:
+    """Learn from every byte of ``docs``.
 
-    First each task counts bits by context and the tables are summed. Then each task trains a mixer
-    online against those counts and the mixers are averaged. ``table_bits`` alone sets the size of
-    the model, about 19 bytes times two to its power. Without documents every bit costs one bit.
+    First the events are counted into a table in the shared folder. Then each task trains a mixer
+    online on its part of that table and the mixers are averaged. Without documents every bit costs one bit.
     """
 
-    def count(batches: Iterator[list[bytes]]) -> np.ndarray:
-        predictors = BitPredictors(table_bits)
-        for events, times in _distinct_events(batches):
-            for step in _steps(events.size):
-                predictors.learn(events[step], times[step])
-        return predictors.counts
-
-    counts = _sum_over_tasks(docs, count)
-    if counts is None:
-        untrained = BitPredictors(table_bits)
-        return ContextMixingModel(table_bits, untrained.counts, Mixer(untrained).parameters)
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-
-    def mix(batches: Iterator[list[bytes]]) -> np.ndarray:
-        mixer, seen, shuffler = Mixer(BitPredictors(table_bits, shared.value)), 0, np.random.default_rng(0)
+    def count(batches: Iterator[list[bytes]]) -> Iterator[tuple]:
         for events, times in _distinct_events(batches):
-            portions = -(-times // _MAX_PORTION)
-            order = np.repeat(np.arange(events.size, dtype=np.int32), portions)
-            shuffler.shuffle(order)
-            for step in _steps(order.size):
-                mixer.learn(events[order[step]], times[order[step]] / portions[order[step]])
+            yield events.view(np.int64), times
+
+    partial = summarise_texts(docs, "event long, count long", count)
+    counts = materialise(partial.groupBy("event").agg(F.sum("count").alias("count")), "events")
+    short_event = F.col("event").bitwiseAND(mask_of(SHORT_ORDERS[-1])).alias("event")
+    short = counts.groupBy(short_event).agg(F.sum("count").alias("count")).toArrow()
+
+    def mix(parts: Iterator[tuple[BitPredictors, pa.Table]]) -> Iterator[pa.RecordBatch]:
+        mixer, seen, shuffler = _untrained_mixer(), 0, np.random.default_rng(0)
+        for predictors, part in parts:
+            mixer.predictors, (events, times) = predictors, _counted(part)
+            for chosen, weights in _portions(times, shuffler):
+                mixer.learn(events[chosen], weights)
             seen += int(times.sum())
-        return np.append(mixer.parameters, 1) * seen
+        weighted = np.append(mixer.parameters, 1) * seen
+        if seen:
+            yield pa.record_batch({"place": np.arange(weighted.size), "value": weighted})
 
-    weighted = _sum_over_tasks(docs, mix)
-    shared.destroy()
-    return ContextMixingModel(table_bits, counts, weighted[:-1] / weighted[-1])
+    # An average of mixers that took few steps each has learned little, so their number goes by the work.
+    portions = counts.agg(F.sum(F.ceil(F.col("count") / _MAX_PORTION))).first()[0] or 0
+    mixers = portions // _PORTIONS_SHUFFLED + 1
+    sums = _by_context(counts, short, "place long, value double", mix, mixers).groupBy("place").sum("value")
+    weighted = sums.toArrow().sort_by("place")[1].to_numpy()
+    parameters = weighted[:-1] / weighted[-1] if weighted.size else _untrained_mixer().parameters
+    return ContextMixingModel(counts, short, parameters)
 
 
-def score_context_mixing(docs: DataFrame, model: ContextMixingModel) -> DataFrame:
+def score_context_mixing(docs: DataFrame, model: ContextMixingModel, frequent: int = 1 << 20) -> DataFrame:
     """Add ``score``, the log10 probability of the whole text with its end mark, and ``bits_per_byte``.
 
-    A null or blank text is the end mark alone. The model stays as it is, so a score depends on
-    nothing but its text, repeated rows score alike, and nothing is shuffled.
+    The costs of the commonest events, ``frequent`` at most, are looked up in every task and the rest
+    are joined, to the same result. A null or blank text is the end mark alone. The model stays as
+    it is, so a score depends on nothing but its text and repeated rows score alike.
     No rows give no rows, and other columns pass through unless a result has their name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.table_bits, model.counts, model.parameters))
+    commonest = _costs(model.counts.withColumn("asked", _is_commonest(model.counts, frequent)), model)
+    head = docs.sparkSession.sparkContext.broadcast(commonest.toArrow().sort_by("event"))
 
-    def score(batches: Iterator[list[bytes]]) -> Iterator[tuple]:
-        table_bits, counts, parameters = shared.value
-        costs_of = _remembered(Mixer(BitPredictors(table_bits, counts), parameters).costs)
+    def look_up(batches: Iterator[list[bytes]]) -> Iterator[tuple]:
+        costs_of = _remembered(_listed_costs(head.value))
         for texts in batches:
             data, bounds = _as_read(texts)
-            bits = np.zeros(len(texts))
+            bits, rare, rare_bounds = np.zeros(len(texts)), [], np.zeros(bounds.size, np.int64)
             for first, events in _events(data, _BYTES_SCORED):
-                bits += reduce_each(costs_of(events), (bounds - first).clip(0, events.size))
-            yield -bits * np.log10(2), bits / (np.diff(bounds) - _SHORTEST_CONTEXT)
+                costs, within = costs_of(events), (bounds - first).clip(0, events.size)
+                missing = np.flatnonzero(np.isnan(costs))
+                costs[missing] = 0
+                bits += reduce_each(costs, within)
+                rare.append(events[missing].view(np.int64))
+                rare_bounds += missing.searchsorted(within)
+            lists = pa.ListArray.from_arrays(pa.array(rare_bounds, pa.int32()), np.concatenate(rare))
+            yield np.diff(bounds) - _SHORTEST_CONTEXT, bits, lists
+
+    found = per_text("n_bytes long, bits double, rare array<long>", look_up)
+    rows = docs.select(document_key().alias("key"), found.alias("found"))
+    rows = materialise(rows.select(F.monotonically_increasing_id().alias("id"), "key", "found.*"), "looked-up")
+    rare = rows.select("id", F.explode("rare").alias("event"))
+    asked = rare.select("event").distinct().withColumns({"count": F.lit(0), "asked": F.lit(True)})
+    rare_costs = _costs(model.counts.withColumn("asked", F.lit(False)).unionByName(asked), model)
+    rest = join_totals(rare, rare_costs, ["event"]).groupBy("id").agg(F.sum("cost").alias("more_bits"))
+    total = F.col("bits") + F.coalesce("more_bits", F.lit(0.0))
+    scores = rows.join(rest, "id", "left").select(
+        "key", (-total * F.log10(F.lit(2))).alias("score"), (total / F.col("n_bytes")).alias("bits_per_byte")
+    )
+    return with_findings(docs, scores.dropDuplicates(["key"]))
+
+
+def _untrained_mixer() -> Mixer:
+    return Mixer(BitPredictors(np.empty(0, np.uint64), np.empty(0)))
+
+
+def _counted(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["event"].to_numpy().view(np.uint64), rows["count"].to_numpy()
+
+
+def _by_context(
+    counts: DataFrame,
+    short: pa.Table,
+    schema: str,
+    compute: Callable[[Iterator[tuple[BitPredictors, pa.Table]]], Iterator[pa.RecordBatch]],
+    tasks: int | None = None,
+) -> DataFrame:
+    """The rows that ``compute`` makes of each task's parts of ``counts``. A part comes with its predictors."""
+    shared = counts.sparkSession.sparkContext.broadcast(short)
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, parts = short_counts(*_counted(shared.value)), _whole_groups(batches, _EVENTS_PER_PART)
+        yield from compute((BitPredictors(*_counted(part), tables), part) for part in parts)
+
+    # The hash puts unlike contexts side by side, so that a mixer learns from a varied part.
+    grouped = counts.withColumn("group", F.hash(F.col("event").bitwiseAND(mask_of(LONG_ORDERS[0]) - mask_of(0))))
+    dealt = grouped.repartition(tasks, "group") if tasks else grouped.repartition("group")
+    return dealt.sortWithinPartitions("group", "event").mapInArrow(evaluate, schema)
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], at_a_time: int) -> Iterator[pa.Table]:
+    """Rows that are sorted by ``group``, in parts of about ``at_a_time`` that end where a group does."""
+    held, size = [], 0
+    for batch in batches:
+        groups = batch["group"].to_numpy()
+        if size >= at_a_time and (end := int(groups.searchsorted(groups[-1]))):
+            yield pa.Table.from_batches([*held, batch.slice(0, end)])
+            held, size, batch = [], 0, batch.slice(end)
+        held.append(batch)
+        size += batch.num_rows
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def _portions(times: np.ndarray, shuffler: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each learning step its events, by their place, and their weights. An event's weights add up to its times."""
+    portions = -(-times // _MAX_PORTION)
+    turns, places = -(-int(portions.sum()) // _PORTIONS_SHUFFLED), np.arange(times.size)
+    for turn in range(turns):
+        order = np.repeat(places, (portions + (places + turn) % turns) // turns)
+        shuffler.shuffle(order)
+        for step in _steps(order.size):
+            yield order[step], times[order[step]] / portions[order[step]]
+
+
+def _is_commonest(counts: DataFrame, frequent: int) -> Column:
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2("count"))
+    sizes = dict(counts.groupBy(band).count().collect())
+    return band.isin([own for own in sizes if sum(size for other, size in sizes.items() if other >= own) <= frequent])
+
+
+def _costs(counts: DataFrame, model: ContextMixingModel) -> DataFrame:
+    """The ``cost`` in bits of each ``event`` that is marked as ``asked`` among all the model's ``counts``."""
+    parameters = model.parameters
+
+    def code(parts: Iterator[tuple[BitPredictors, pa.Table]]) -> Iterator[pa.RecordBatch]:
+        for predictors, part in parts:
+            mixer, events = Mixer(predictors, parameters), _counted(part.filter(part["asked"]))[0]
+            for step in _steps(events.size):
+                costs = mixer.costs(events[step]).astype(np.float32)
+                yield pa.record_batch({"event": events[step].view(np.int64), "cost": costs})
 
-    return with_results(docs, per_text("score double, bits_per_byte double", score))
+    return _by_context(counts, model.short, "event long, cost float", code)
+
+
+def _listed_costs(listed: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """A look-up in costs that are sorted by event. It gives NaN for an event that is not listed."""
+    known, costs = np.append(listed["event"], 0), np.append(listed["cost"], np.float32("nan"))
+
+    def look_up(events: np.ndarray) -> np.ndarray:
+        signed = events.view(np.int64)
+        places = known[:-1].searchsorted(signed)
+        return np.where(known[places] == signed, costs[places], np.nan)
+
+    return look_up
 
 
 def _as_read(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
@@ -111,7 +218,7 @@ def _as_read(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
 def _events(data: bytes, at_a_time: int) -> Iterator[tuple[int, np.ndarray]]:
     """The event of each byte, in stretches of about equal length, each with the place of its first."""
     padded = _START * _LONGEST_CONTEXT + data
-    masks = np.array([(256 << 8 * size) - 1 for size in range(_SHORTEST_CONTEXT, _LONGEST_CONTEXT + 1)], np.uint64)
+    masks = np.array([mask_of(size) for size in range(_SHORTEST_CONTEXT, _LONGEST_CONTEXT + 1)], np.uint64)
     stretch = -(-len(data) // max(len(data) // at_a_time, 1))
     for first in range(0, len(data), stretch):
         size = min(stretch, len(data) - first)
@@ -131,7 +238,7 @@ def _is_start(events: np.ndarray) -> np.ndarray:
 
 def _distinct_events(batches: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All events with how often they occur, gathered over as many batches as a bounded table allows."""
-    events, times = np.empty(0, np.uint64), np.empty(0, np.int32)
+    events, times = np.empty(0, np.uint64), np.empty(0, np.int64)
     for texts in batches:
         for _, stretch in _events(_as_read(texts)[0], _BYTES_SORTED):
             found, counts = np.unique(stretch, return_counts=True)
@@ -141,7 +248,7 @@ def _distinct_events(batches: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarra
             new = np.flatnonzero(~known & ~_is_start(found))
             events = np.insert(events, places[new], found[new])
             times = np.insert(times, places[new], counts[new])
-            if max(events.size, times.sum() // _MAX_PORTION) >= _DISTINCT_EVENTS_HELD:
+            if events.size >= _DISTINCT_EVENTS_HELD:
                 yield events, times
                 events, times = events[:0].copy(), times[:0].copy()
     yield events, times
@@ -172,37 +279,3 @@ def _remembered(costs_of: Callable[[np.ndarray], np.ndarray]) -> Callable[[np.nd
 
 def _steps(size: int) -> Iterator[slice]:
     return (slice(first, first + _EVENTS_PER_STEP) for first in range(0, size, _EVENTS_PER_STEP))
-
-
-def _sum_over_tasks(docs: DataFrame, vector_of: Callable[[Iterator[list[bytes]]], np.ndarray]) -> np.ndarray | None:
-    """The sum of the vectors that the tasks make of their texts; None if no task has any.
-
-    It is added up block by block and in two stages, so no task receives much of it.
-    """
-
-    def blocks_of(batches: Iterator[list[bytes]]) -> Iterator[tuple]:
-        if texts := next(batches, None):
-            vector = vector_of(chain([texts], batches))
-            for first in range(0, vector.size, _VALUES_PER_BLOCK):
-                yield [first], [_packed(vector[first : first + _VALUES_PER_BLOCK])]
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((first.as_py(), values) for batch in batches for first, values in zip(batch[0], batch[1]))
-        for first, parts in groupby(rows, lambda row: row[0]):
-            total = sum(_unpacked(values.as_py()).astype(np.float64) for _, values in parts)
-            yield pa.record_batch({"first": [first], "values": [_packed(total)]})
-
-    blocks = summarise_texts(docs, "first long, values binary", blocks_of)
-    stages = blocks.withColumn("team", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
-    for keys in (["first", "team"], ["first"]):
-        stages = stages.repartition(*keys).sortWithinPartitions("first").mapInArrow(add_up, blocks.schema)
-    summed = sorted(stages.collect())
-    return np.concatenate([_unpacked(row["values"]) for row in summed]) if summed else None
-
-
-def _packed(values: np.ndarray) -> bytes:
-    return compress(values.astype(np.float32).tobytes(), 1)
-
-
-def _unpacked(values: bytes) -> np.ndarray:
-    return np.frombuffer(decompress(values), np.float32)

@@ -1,17 +1,17 @@
 """The arithmetic of logistic context mixing (Mahoney, 2005), on many bits at once.
 
 An event is a byte with its context, packed into 64 bits with the byte lowest. Its eight bits are
-predicted in turn. Each predictor hashes part of the context and the bits so far to a slot that
-counts the zeros and ones seen there.
+predicted in turn. Each predictor counts the zeros and ones seen after its part of the context and
+the bits so far. The counts are exact: no two contexts share any.
 """
 
 import numpy as np
 
-from pricetrail.llm.arrays import bounds_of, scramble
+from pricetrail.llm.arrays import starts_run
 
-# The bytes of context that each predictor sees, and how many times its table is halved for that.
-_ORDERS = (1, 2, 3, 4, 7)
-_HALVINGS = (6, 4, 2, 0, 0)
+# The bytes of context that each predictor sees.
+SHORT_ORDERS, LONG_ORDERS = (1, 2), (3, 4, 7)
+_ORDERS = SHORT_ORDERS + LONG_ORDERS
 
 _PSEUDO_COUNT = np.float32(0.2)
 
@@ -26,41 +26,54 @@ _KNOTS = 2 * _REACH + 2
 _LEARNING_RATE, _INERTIA = 0.05, 100.0
 
 _SHIFTS = np.arange(7, -1, -1)[:, None]
+_BITS_LEFT = np.arange(8, -1, -1).astype(np.uint64)
+
+
+class BitCounts:
+    """What one predictor has seen: the distinct events, cut to ``order`` bytes of context, with their counts."""
+
+    def __init__(self, order: int, events: np.ndarray, times: np.ndarray):
+        self._mask = np.uint64(mask_of(order))
+        # A key without a count keeps the table from being empty.
+        self._keys, which = np.unique(np.append(events & self._mask, np.uint64(0)), return_inverse=True)
+        own = np.bincount(which, np.append(times, 0))
+        self._begun = np.empty((own.size, _BITS_LEFT.size))
+        for place, left in enumerate(_BITS_LEFT):
+            firsts = np.flatnonzero(starts_run(self._keys >> left))
+            self._begun[:, place] = np.repeat(np.add.reduceat(own, firsts), np.diff(firsts, append=own.size))
+
+    def begun(self, events: np.ndarray) -> np.ndarray:
+        """How often each event's context was followed by the first 0, 1, ... 8 bits of its byte.
+
+        The key that agrees with an event for longest is one of its two neighbours in sorted order.
+        """
+        keys = events & self._mask
+        after = np.minimum(self._keys.searchsorted(keys), self._keys.size - 1)
+        nearest = after - ((self._keys[after - 1] ^ keys) < (self._keys[after] ^ keys))
+        agreeing = (self._keys[nearest] ^ keys) >> _BITS_LEFT[:, None] == 0
+        return np.multiply(self._begun.take(nearest, axis=0).T, agreeing, order="C")
 
 
 class BitPredictors:
-    """The counts of all predictors, by slot and bit. The longest contexts have ``2 ** table_bits`` slots each."""
+    """The counts of all predictors, for ``events`` that occurred so many ``times``.
 
-    def __init__(self, table_bits: int, counts: np.ndarray | None = None):
-        sizes = np.array([1 << max(table_bits - halvings, 4) for halvings in _HALVINGS])
-        self._first_slots, self._masks = bounds_of(sizes)[:-1, None, None], (sizes - 1)[:, None, None]
-        self.counts = np.zeros(2 * sizes.sum(), np.float32) if counts is None else counts
+    Given the `short_counts` of a whole corpus, the events may be a part of it: all those that have
+    certain three bytes before them. Whatever follows these bytes is then predicted as by the whole.
+    """
 
-    def learn(self, events: np.ndarray, times: np.ndarray) -> None:
-        cells = 2 * self._slots(events) + bits_of(events)
-        np.add.at(self.counts, cells.ravel(), np.tile(times.astype(np.float32), 8 * len(_ORDERS)))
+    def __init__(self, events: np.ndarray, times: np.ndarray, short: list[BitCounts] | None = None):
+        long = [BitCounts(order, events, times) for order in LONG_ORDERS]
+        self._tables = (short or short_counts(events, times)) + long
 
     def seen(self, events: np.ndarray, leave_out: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The zeros and the ones, by predictor and bit. ``leave_out`` takes each event out of its own counts."""
-        pairs, bits = _gather(self.counts.view(np.complex64), self._slots(events)), bits_of(events).astype(np.float32)
-        counts = np.stack([pairs.real, pairs.imag])
-        if leave_out:
-            counts -= np.stack([1 - bits, bits])[:, None]
-            np.maximum(counts, 0, out=counts)
-        _trim_collisions(counts.reshape(2, len(_ORDERS), 8, events.size), bits.reshape(8, events.size))
-        return counts[0], counts[1]
-
-    def _slots(self, events: np.ndarray) -> np.ndarray:
-        """The 15 slots of a half byte lie in one row, which saves hashes and cache misses.
-
-        Text uses few of them, and much the same in all contexts, so each context takes them in an order of its own.
-        """
-        contexts = np.stack([events & ((1 << 8 * order) - 1 << 8) for order in _ORDERS])
-        halves = np.stack([contexts, contexts | events & 0xF0 | 1], axis=1)
-        rows = (scramble(halves).view(np.int64) & self._masks) + self._first_slots
-        byte = (events & 0xFF).view(np.int64)
-        so_far = (np.stack([byte >> 4, byte & 15])[:, None] | 16) >> _SHIFTS[3:7]
-        return (rows[:, :, None] ^ so_far).reshape(len(_ORDERS), -1)
+        same, other = np.empty((2, len(_ORDERS), 8 * events.size), np.float32)
+        for number, table in enumerate(self._tables):
+            begun = table.begun(events)
+            same[number], other[number] = (begun[1:] - leave_out).ravel(), (begun[:-1] - begun[1:]).ravel()
+        ones = bits_of(events).astype(np.float32)
+        zeros = 1 - ones
+        return same * zeros + other * ones, same * ones + other * zeros
 
 
 class Mixer:
@@ -75,14 +88,14 @@ class Mixer:
         if parameters is None:
             parameters = np.append(np.full(n_weights, 1 / len(_ORDERS)), np.zeros(256 * _KNOTS))
         self.parameters = parameters.astype(np.float32)
-        self._predictors = predictors
+        self.predictors = predictors
         self._weights = self.parameters[:n_weights].reshape(len(_ORDERS), _GATES)
         self._curves = self.parameters[n_weights:]
         self._squared_steps = np.full(parameters.size, _INERTIA)
 
     def costs(self, events: np.ndarray) -> np.ndarray:
         """The bits that it takes to code each event."""
-        inputs, gates = _inputs_and_gates(events, *self._predictors.seen(events))
+        inputs, gates = _inputs_and_gates(events, *self.predictors.seen(events))
         refined = self._refine(events, self._mix(inputs, gates))[0]
         against = refined * (1 - 2 * bits_of(events).view(np.int8))
         return np.log1p(np.exp(against)).reshape(8, -1).sum(axis=0) / np.log(2)
@@ -90,7 +103,7 @@ class Mixer:
     def learn(self, events: np.ndarray, times: np.ndarray) -> None:
         """One step on events that the predictors have counted. Each is taken out of its counts, as if it were new."""
         bits = bits_of(events).astype(np.float32)
-        inputs, gates = _inputs_and_gates(events, *self._predictors.seen(events, leave_out=True))
+        inputs, gates = _inputs_and_gates(events, *self.predictors.seen(events, leave_out=True))
         mixed = self._mix(inputs, gates)
         refined, knots, beyond = self._refine(events, mixed)
 
@@ -119,17 +132,14 @@ def bits_of(events: np.ndarray) -> np.ndarray:
     return ((events.astype(np.uint8) >> _SHIFTS.astype(np.uint8)) & 1).ravel()
 
 
-def _trim_collisions(counts: np.ndarray, bits: np.ndarray) -> None:
-    """Lower, in place, the counts (by value, predictor, bit and event) that other contexts must have added to.
+def mask_of(order: int) -> int:
+    """The bits of an event that hold its byte and ``order`` bytes of context."""
+    return (256 << 8 * order) - 1
 
-    Nothing was seen more often after a context than after a shorter part of it, nor more often than
-    the bits that lead up to it. Only earlier bits are consulted, so the chances still add up to one.
-    """
-    for longer in range(1, len(_ORDERS)):
-        np.minimum(counts[:, longer], counts[:, longer - 1], out=counts[:, longer])
-    for place, bit in enumerate(bits[:-1]):
-        zeros, ones = counts[:, :, place]
-        np.minimum(counts[:, :, place + 1], zeros * (1 - bit) + ones * bit, out=counts[:, :, place + 1])
+
+def short_counts(events: np.ndarray, times: np.ndarray) -> list[BitCounts]:
+    """The counts of the short contexts, whose number the alphabet bounds."""
+    return [BitCounts(order, events, times) for order in SHORT_ORDERS]
 
 
 def _inputs_and_gates(events: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,16 +15,37 @@ from pricetrail.llm.unigrams import count_tokens, score_unigrams
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, encoded, odd_documents, prose, read_rows, with_clashing_columns
 
-TABLE_BITS = 18
-
 
 @pytest.fixture(scope="module")
 def model(spark) -> ContextMixingModel:
-    return train_context_mixing(documents(spark, [(number, prose(500, number)) for number in range(120)]), TABLE_BITS)
+    return train_context_mixing(documents(spark, [(number, prose(500, number)) for number in range(120)]))
+
+
+def predictors_of(model: ContextMixingModel) -> BitPredictors:
+    counts = model.counts.toArrow()
+    return BitPredictors(counts["event"].to_numpy().view(np.uint64), counts["count"].to_numpy())
 
 
 def mixer_of(model: ContextMixingModel) -> Mixer:
-    return Mixer(BitPredictors(model.table_bits, model.counts), model.parameters)
+    return Mixer(predictors_of(model), model.parameters)
+
+
+def junk(length: int, seed: int) -> str:
+    """Random characters, made up for the tests so that nearly every long context is new."""
+    return "".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyzñ0123456789", k=length))
+
+
+def plain_counts(training: np.ndarray, events: np.ndarray) -> np.ndarray:
+    """The zeros and the ones, by predictor and bit, counted one at a time."""
+    counts = np.zeros((2, 5, 8, events.size))
+    for number, order in enumerate((1, 2, 3, 4, 7)):
+        contexts = training >> 8 & 256**order - 1
+        for place, event in enumerate(events.tolist()):
+            following = training[contexts == event >> 8 & 256**order - 1] & 255
+            for bit, value in np.ndindex(8, 2):
+                begun = (event & 255) >> (8 - bit)
+                counts[value, number, bit, place] = (following >> (7 - bit) == 2 * begun + value).sum()
+    return counts.reshape(2, 5, -1)
 
 
 def events_of(text: str | None) -> np.ndarray:
@@ -62,29 +83,35 @@ def test_the_chances_of_all_bytes_add_up_to_one(model, context):
 
 def test_every_training_bit_is_counted_by_every_predictor(spark):
     rows = odd_documents()
-    trained = train_context_mixing(documents(spark, rows), TABLE_BITS)
-    expected = BitPredictors(TABLE_BITS)
-    for _, text in rows:
-        expected.learn(events_of(text), np.ones(events_of(text).size))
-    assert np.array_equal(trained.counts, expected.counts)
+    trained = train_context_mixing(documents(spark, rows))
+    expected = Counter(event for _, text in rows for event in events_of(text).view(np.int64).tolist())
+    assert sorted(map(tuple, trained.counts.collect())) == sorted(expected.items())
 
 
-def test_crowded_tables_never_count_too_few_and_mostly_count_exactly():
+def test_crowded_contexts_are_counted_exactly():
     events = events_of(prose(1500, "crowd"))
-    crowded = BitPredictors(16)
-    crowded.learn(events, np.ones(events.size))
-    begun = [(shift, event >> shift) for shift in range(7, -1, -1) for event in events.tolist()]
-    times = Counter(begun)
-    exact = np.array([[times[shift, bits & ~1 | value] for shift, bits in begun] for value in (0, 1)])
-    found = np.array(crowded.seen(events))[:, -1]
-    assert (found >= exact).all() and (found == exact).mean() > 0.85
+    assert np.array_equal(BitPredictors(events, np.ones(events.size)).seen(events), plain_counts(events, events))
+
+
+def test_rare_and_unseen_contexts_take_no_counts_from_millions_of_others(spark):
+    texts = [junk(50_000, number) for number in range(12)]
+    trained = train_context_mixing(documents(spark, enumerate(texts)))
+    events = events_of(texts[0][:100] + junk(100, 99))
+    expected = plain_counts(np.concatenate(list(map(events_of, texts))), events)
+    assert np.count_nonzero(np.array(predictors_of(trained).seen(events)) != expected) == 0
+
+
+def test_the_mixer_learns_from_every_occurrence(monkeypatch):
+    monkeypatch.setattr(context_mixing, "_PORTIONS_SHUFFLED", 50)
+    times = np.array([1, 64, 65, 3, 20_000, 700])
+    steps = context_mixing._portions(times, np.random.default_rng(0))
+    assert sum(np.bincount(chosen, weights, times.size) for chosen, weights in steps) == pytest.approx(times)
 
 
 def test_an_event_left_out_is_as_if_it_had_never_been_counted():
     events = events_of(prose(300, "left out"))
-    with_it, without = BitPredictors(TABLE_BITS), BitPredictors(TABLE_BITS)
-    with_it.learn(events, np.ones(events.size))
-    without.learn(events[:-1], np.ones(events.size - 1))
+    with_it = BitPredictors(events, np.ones(events.size))
+    without = BitPredictors(events[:-1], np.ones(events.size - 1))
     assert np.array_equal(with_it.seen(events[-1:], leave_out=True), without.seen(events[-1:]))
 
 
@@ -92,7 +119,7 @@ def test_learned_mixing_comes_nearer_to_the_entropy_than_even_weights(model):
     events = events_of(prose(3000, "new"))
     # A word is one of four lengths and on average 2.5 of 18 syllables.
     entropy = 3000 * (2 + 2.5 * math.log2(18))
-    even = Mixer(BitPredictors(model.table_bits, model.counts))
+    even = Mixer(predictors_of(model))
     assert 0 < mixer_of(model).costs(events).sum() - entropy < 0.85 * (even.costs(events).sum() - entropy)
 
 
@@ -113,8 +140,19 @@ def test_odd_rows_score_as_they_do_byte_by_byte(spark, model, monkeypatch):
     assert_same_rows(scored.select("doc_id", "Results", "score", "bits_per_byte"), expected, tolerance=1e-4)
 
 
+@pytest.mark.parametrize("frequent", [0, 2000])
+def test_joined_events_score_as_with_all_counts_in_one_place(spark, model, monkeypatch, configure, frequent):
+    monkeypatch.setattr(context_mixing, "_EVENTS_PER_PART", 500)
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", 4000)
+    texts = [prose(300, "new"), junk(500, 0), None, f"{junk(500, 0)} {prose(50, 1)}"]
+    mixer = mixer_of(model)
+    expected = [(number, mixer.costs(events_of(text)).astype(float).mean()) for number, text in enumerate(texts)]
+    scored = score_context_mixing(documents(spark, enumerate(texts)), model, frequent)
+    assert_same_rows(scored.select("doc_id", "bits_per_byte"), expected, tolerance=1e-5)
+
+
 def test_an_untrained_model_takes_eight_bits_a_byte(spark):
-    untrained = train_context_mixing(documents(spark, []), TABLE_BITS)
+    untrained = train_context_mixing(documents(spark, []))
     assert score_context_mixing(documents(spark, [(1, "text")]), untrained).first().bits_per_byte == pytest.approx(8)
     assert score_context_mixing(documents(spark, []), untrained).collect() == []
 
