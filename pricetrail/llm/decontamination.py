@@ -1,17 +1,16 @@
-"""Benchmark decontamination: rare n-grams seed candidates, and Smith-Waterman alignment scores them."""
+"""Benchmark decontamination: shared n-grams seed candidates, and Smith-Waterman alignment scores them."""
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pricetrail.llm.arrays import stable_order
 from pricetrail.llm.frames import document_key, lists_of, per_text, text_bytes, with_findings
 from pricetrail.llm.words import letters_and_digits, split_words
-from pricetrail.operators.groups import join_totals
 from pricetrail.session import materialise
 
 # What an aligned pair of equal words earns, and what a replaced, added or missing word costs.
@@ -20,14 +19,11 @@ _MATCH, _EDIT = 2, 1
 # The corpus is screened against a bit set of this many bits (16 MB), however large the benchmark is.
 _FILTER_BITS = 1 << 27
 
-# An n-gram is rare up to this share of all n-grams, and up to this count in any case.
-_RARE_SHARE, _RARE_COUNT = 1e-6, 20
-
 # Two seeds belong to one copy if at most this many words were added or left out between them.
 _MAX_DRIFT = 8
 
 _GRAM_MULTIPLIER = 0x9E3779B97F4A7C15
-_GRAMS = "n_words long, grams array<struct<gram: long, shape: byte, word: int, byte: int>>"
+_GRAMS = "grams array<struct<gram: long, word: int, byte: int>>"
 
 
 def flag_contamination(docs: DataFrame, items: DataFrame, seed_words: int = 3, min_score: float = 0.5) -> DataFrame:
@@ -56,7 +52,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, seed_words: int = 3, mi
 
     Words are runs of letters and digits, compared without the case of A to Z. A passage is aligned
     with an item if they share two seeds at about the same distance. A seed is ``seed_words`` words in
-    a row, or one more than that around a word that was replaced, added or left out.
+    a row, or one more than that around a word that was replaced, added or left out. Every seed counts,
+    however common it is, so what is found in a document does not depend on the other documents.
 
     The ``score`` is that of the best local alignment, over that of an exact copy: half of the item, or
     all of it with a third of the words replaced, scores 0.5. ``match_start`` and ``match_end`` are
@@ -81,9 +78,9 @@ def _matches(docs: DataFrame, items: DataFrame, seed_words: int, min_score: floa
 
     screened = docs.select(document_key().alias("key"), _grams(seed_words, _bit_set(item_grams)).alias("found"))
     screened = materialise(screened.select("key", "found.*"), "screened")
-    hits = screened.select("key", F.inline("grams")).drop("shape")
-    rare_count = max(_RARE_COUNT, _RARE_SHARE * (screened.agg(F.sum("n_words")).first()[0] or 0))
-    windows = materialise(_seeded_windows(hits, _seeds(item_grams, hits, rare_count)), "windows")
+    hits = screened.select("key", F.inline("grams"))
+    seeds = item_grams.withColumnRenamed("word", "item_word")
+    windows = materialise(_seeded_windows(hits, seeds), "windows")
 
     passage = text_bytes().substr(F.col("first") + 1, F.col("length"))
     passages = with_findings(docs, windows, how="inner")
@@ -104,17 +101,17 @@ def _matches(docs: DataFrame, items: DataFrame, seed_words: int, min_score: floa
 
 
 def _grams(seed_words: int, bit_set=None) -> Column:
-    """A text's number of words and its hashed n-grams; with a broadcast ``bit_set``, only those in it."""
+    """A text's hashed n-grams; with a broadcast ``bit_set``, only those in it."""
 
     def wanted_grams(hashes: np.ndarray, owners: np.ndarray) -> Iterator[np.ndarray]:
-        for number, shape in enumerate(_seed_shapes(seed_words)):
+        for shape in _seed_shapes(seed_words):
             grams = _gram_hashes(hashes, shape)
             wanted = owners[: grams.size] == owners[shape[-1] :]
             if bit_set is not None:
                 slots = grams & (_FILTER_BITS - 1)
                 wanted &= (bit_set.value[slots >> 6] >> (slots & 63) & 1).astype(bool)
             places = np.flatnonzero(wanted)
-            yield np.stack([places, grams[places], np.full(places.size, number)])
+            yield np.stack([places, grams[places]])
 
     def compute(batches: Iterator[list[bytes]]) -> Iterator[tuple]:
         for texts in batches:
@@ -122,10 +119,10 @@ def _grams(seed_words: int, bit_set=None) -> Column:
             hashes = np.fromiter(map(xxh3_64_intdigest, words.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
             owners = words.owners
             found = np.hstack(list(wanted_grams(hashes[words.ids], owners)))
-            places, gram, shape = found[:, stable_order(found[0])]
+            places, gram = found[:, stable_order(found[0])]
             word, byte = places - words.bounds[owners[places]], words.starts[places] - words.origins[owners[places]]
             bounds = places.searchsorted(words.bounds)
-            yield words.counts, lists_of(bounds, gram=gram, shape=shape, word=word, byte=byte)
+            yield (lists_of(bounds, gram=gram, word=word, byte=byte),)
 
     return per_text(_GRAMS, compute)
 
@@ -155,18 +152,6 @@ def _bit_set(item_grams: DataFrame):
     return item_grams.sparkSession.sparkContext.broadcast(bits)
 
 
-def _seeds(item_grams: DataFrame, hits: DataFrame, rare_count: float) -> DataFrame:
-    """The n-grams of each item that are rare in the corpus, or among its rarest three quarters of their shape.
-
-    The second rule keeps an item in sight when its many copies have made all its n-grams common.
-    """
-    counted = join_totals(item_grams, hits.groupBy("gram").count(), ["gram"], "left")
-    standing = F.percent_rank().over(Window.partitionBy("item", "shape").orderBy("count"))
-    ranked = counted.withColumn("standing", standing).where(F.col("count") > 0)
-    rare = ranked.where((F.col("count") <= rare_count) | (F.col("standing") <= 0.75))
-    return rare.select("gram", "item", "item_bytes", F.col("word").alias("item_word"))
-
-
 def _seeded_windows(hits: DataFrame, seeds: DataFrame) -> DataFrame:
     """The stretches of bytes that reach twice an item's length to either side of a pair of its seeds."""
     seed = F.struct((F.col("word") - F.col("item_word")).alias("diagonal"), "item_word", "byte")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -78,6 +79,16 @@ def test_an_item_is_found_although_its_copies_make_it_common(spark):
     assert column(found, "doc_id") == list(range(0, 300, 3))
 
 
+@pytest.mark.parametrize("verbatim", [[], [(-1, ITEM)]], ids=["alone", "beside a verbatim copy"])
+def test_thousands_of_edited_copies_are_all_found(spark, verbatim):
+    # The edit is made up for the test: every fourth word is replaced.
+    copy = ["other" if place % 4 == 3 else word for place, word in enumerate(ITEM.split())]
+    rows = [(number, f"{prose(20, number)} {' '.join(copy)} {prose(9, -number)}") for number in range(2000)]
+    found = benchmark_matches(documents(spark, rows + verbatim), items_of(spark, [(7, ITEM)]))
+    expected = [(doc_id, plain_score(ITEM.split(), text.split()) / 80) for doc_id, text in rows + verbatim]
+    assert_same_rows(found.select("doc_id", "score"), expected)
+
+
 def test_odd_rows_and_odd_items(spark):
     rows, shared = odd_documents(), prose(80, "ordinary")
     items = [(2, shared), (1, shared), (1, shared), (None, prose(70, "nameless")), (3, None), (4, ""), (5, "one two")]
