@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable, Generator
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -29,6 +30,9 @@ _FURNITURE_WORDS = set(
     """.split()
 )
 
+# What two matched nodes score if their labels are equal, and if only their tags are.
+_SAME_LABEL, _SAME_TAG = 4, 1
+
 _TOKEN = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:-->|\Z))
         |(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -87,14 +91,12 @@ class Outline:
                 found.add(node)
         return found
 
-    def crown(self, max_nodes: int, max_depth: int) -> "Outline":
-        """The nodes nearest to the root."""
-        depths = [0]
-        for parent in self.parents[1:]:
-            depths.append(depths[parent] + 1)
-        nearest = sorted(range(len(depths)), key=depths.__getitem__)[:max_nodes]
-        numbers = {node: number for number, node in enumerate(sorted(n for n in nearest if depths[n] <= max_depth))}
-        return Outline([numbers.get(self.parents[node], -1) for node in numbers], [self.labels[n] for n in numbers])
+    def shapes(self, known: dict[tuple, int]) -> list[int]:
+        """For each node a number that only equal subtrees share, also in other outlines numbered with ``known``."""
+        children, shapes = self.children(), [0] * len(self.parents)
+        for node in reversed(range(len(shapes))):
+            shapes[node] = known.setdefault((self.labels[node], *(shapes[own] for own in children[node])), len(known))
+        return shapes
 
 
 class Block(NamedTuple):
@@ -122,24 +124,58 @@ def parse(html: str) -> tuple[Outline, list[Block]]:
 def align(page: Outline, template: Outline) -> dict[int, int]:
     """The template's node for each node of the page in the best matching that keeps ancestry and order.
 
-    Nodes match if their tags do, and count for more if their whole labels do.
+    Nodes match if their tags do, and count for more if their whole labels do. Equal subtrees match
+    node for node without a search. Outlines may have any size and depth.
     """
-    page_children, template_children = page.children(), template.children()
-
-    def match(node: int, other: int) -> tuple[int, tuple]:
-        row: list[tuple[int, tuple]] = [(0, ())] * (len(template_children[other]) + 1)
-        for child in page_children[node]:
-            previous, row = row, [(0, ())]
-            for column, candidate in enumerate(template_children[other]):
-                best = max(row[-1], previous[column + 1], key=lambda cell: cell[0])
-                if page.tag(child) == template.tag(candidate):
-                    score, pairs = match(child, candidate)
+    page_children, template_children, known = page.children(), template.children(), {}
+    page_shapes, template_shapes = page.shapes(known), template.shapes(known)
+    template_tags = list(map(template.tag, range(len(template_shapes))))
+    full_scores = page.totals(dict.fromkeys(range(len(page_shapes)), _SAME_LABEL))
+
+    def match(node: int, other: int) -> Generator[tuple[int, int], tuple, tuple]:
+        """The score and a chain of (earlier links, child, candidate, their own chain). Yields the pairs it needs."""
+        children, candidates, start, equal = page_children[node], template_children[other], (0, None), 0
+        for child, candidate in zip(children, candidates):
+            if page_shapes[child] != template_shapes[candidate]:
+                break
+            start, equal = (start[0] + full_scores[child], (start[1], child, candidate, None)), equal + 1
+        row = [start] * (len(candidates) - equal + 1)
+        for child in children[equal:]:
+            previous, row, tag = row, [start], page.tag(child)
+            for column, candidate in enumerate(candidates[equal:]):
+                best = row[-1] if row[-1][0] >= previous[column + 1][0] else previous[column + 1]
+                if tag == template_tags[candidate] and previous[column][0] + full_scores[child] > best[0]:
+                    is_equal = page_shapes[child] == template_shapes[candidate]
+                    score, inner = (full_scores[child], None) if is_equal else (yield child, candidate)
                     if previous[column][0] + score > best[0]:
-                        best = (previous[column][0] + score, previous[column][1] + pairs)
+                        best = (previous[column][0] + score, (previous[column][1], child, candidate, inner))
                 row.append(best)
-        return row[-1][0] + (4 if page.labels[node] == template.labels[other] else 1), ((node, other), *row[-1][1])
-
-    return dict(match(0, 0)[1])
+        return row[-1][0] + (_SAME_LABEL if page.labels[node] == template.labels[other] else _SAME_TAG), row[-1][1]
+
+    matched, links = {}, [(None, 0, 0, _without_recursion(match, 0, 0)[1])]
+    while links:
+        if link := links.pop():
+            earlier, node, other, inner = link
+            matched[node] = other
+            links.append(earlier)
+            if page_shapes[node] == template_shapes[other]:
+                links += [(None, *pair, None) for pair in zip(page_children[node], template_children[other])]
+            else:
+                links.append(inner)
+    return matched
+
+
+def _without_recursion(function: Callable[..., Generator], *arguments: int) -> tuple:
+    """What a generator returns that, instead of calling itself, yields the arguments and is sent the result."""
+    calls, result = [function(*arguments)], None
+    while calls:
+        try:
+            calls.append(function(*calls[-1].send(result)))
+            result = None
+        except StopIteration as finished:
+            calls.pop()
+            result = finished.value
+    return result
 
 
 class _Reader:

@@ -22,9 +22,6 @@ from pricetrail.session import materialise
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 
-# A template has at most this many slots on this many levels. What lies deeper falls into the slot above it.
-_MAX_SLOTS, _MAX_DEPTH = 500, 40
-
 # The content narrows to a child that holds this share of its parent's varying text, or with the title that share.
 _DOMINANCE, _TITLED_SHARE = 0.6, 0.25
 
@@ -64,8 +61,7 @@ def induce_wrappers(pages: DataFrame, min_share: float = 0.8, min_pages: int = 3
     distinct = materialise(distinct.select("host", "page.*"), "outlines")
 
     commonest = F.max(F.struct("count", F.length("outline"), "outline"))["outline"]
-    templates = distinct.groupBy("host", "outline").count().groupBy("host").agg(commonest.alias("outline"))
-    templates = templates.select("host", _per_row(_crown, "string", "outline").alias("template"))
+    templates = distinct.groupBy("host", "outline").count().groupBy("host").agg(commonest.alias("template"))
     templates = materialise(templates, "templates")
 
     in_slots = _per_row(_blocks_in_slots, _BLOCKS, _per_row(_slots, "array<int>", "outline", "template"), "blocks")
@@ -123,10 +119,6 @@ def _digest(block: Block) -> int:
     return xxh3_64_intdigest(block.text.encode()) >> 1
 
 
-def _crown(outline: str) -> str:
-    return Outline.from_text(outline).crown(_MAX_SLOTS, _MAX_DEPTH).to_text()
-
-
 def _slots(outline: str, template: str) -> list[int]:
     """The slot of each node of a page. One that the template lacks falls into the slot of its parent."""
     page = Outline.from_text(outline)

@@ -95,6 +95,17 @@ def test_a_much_copied_article_is_not_template(spark):
     assert_extracts(pages_of(spark, [(f"http://site.example/?{n}", *page("semantic", n)) for n in numbers]))
 
 
+@pytest.mark.parametrize(
+    "opening", ["<nav>" + "<div></div>" * 600 + "</nav>" + "<div>" * 3, "<div>" * 1500], ids=["wide", "deep"]
+)
+def test_the_article_is_found_anywhere_in_a_large_template(spark, opening):
+    rows = []
+    for number in range(8):
+        markup, article = page("nameless", number)
+        rows.append((f"http://site.example/{number}", markup.replace("<body>", f"<body>{opening}"), article))
+    assert_extracts(pages_of(spark, rows))
+
+
 def test_odd_rows(spark):
     long = [prose(8, line) for line in range(20_000)]
     rows = [
