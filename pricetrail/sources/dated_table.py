@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from pricetrail.sources.files import Location, no_rows, staged_writer
 
 # What Spark calls the folder of a null partition value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class DateTakenError(RuntimeError):
@@ -178,11 +178,14 @@ class DatedTable:
         placed = rows if clustered else rows.hint("rebalance", *self.folder_columns)
         ordered = placed.sortWithinPartitions(*self.folder_columns, *self.sort_by).select(self.schema.names)
         write = self.root / "_writes" / uuid.uuid4().hex
-        staged_writer(ordered).format(self.file_format).partitionBy(*self.folder_columns).save((write / "new").path)
-        if (write / "new" / f"{self.date_column}={_NULL_FOLDER}").exists():
+        self._save(ordered, write / "new")
+        if (write / "new" / f"{self.date_column}={NULL_FOLDER}").exists():
             raise ValueError(f"rows for {self.root.path} have no {self.date_column}")
         return write
 
+    def _save(self, ordered: DataFrame, target: Location) -> None:
+        staged_writer(ordered).format(self.file_format).partitionBy(*self.folder_columns).save(target.path)
+
     def _commit(self, write: Location, replaced: Sequence[date], name: str | None) -> None:
         # Not before staging, as the rows may have come from where a pending write still had them.
         self.finish_pending_writes()

@@ -55,6 +55,11 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
+    def mounted_path(self) -> str | None:
+        """The path for the operating system's own calls; None unless this is on a local or mounted disk."""
+        address = self._files.makeQualified(self._path).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is missing."""
         if not self.exists():

@@ -12,6 +12,7 @@ from pricetrail.operators.groups import in_oversized_group
 from pricetrail.schemas import FILTERED_LISTINGS, LOADABLE_LISTINGS, PRODUCT, PRODUCT_DAY, TEXT, extended
 from pricetrail.sources.dated_table import DatedTable
 from pricetrail.sources.files import Location
+from pricetrail.sources.small_folders import SmallFolderTable
 
 
 class ProductExport:
@@ -22,7 +23,7 @@ class ProductExport:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = extended(LOADABLE_LISTINGS, category=TEXT, name=TEXT)
-        self.table = DatedTable(spark, path, schema, "json", subfolders=["category", "name"])
+        self.table = SmallFolderTable(spark, path, schema, subfolders=["category", "name"])
 
     def write(self, listings: DataFrame, dates: Iterable[date] = ()) -> None:
         """Replace the folders of the listings' dates and of ``dates``."""
