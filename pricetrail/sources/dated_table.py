@@ -83,8 +83,7 @@ class DatedTable:
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of the given dates, in which case no other folder is even listed."""
-        wanted = None if dates is None else set(dates)
-        return self.read_folders([folder for day, folder in self.live_folders() if wanted is None or day in wanted])
+        return self.read_folders(self._folders_of(dates))
 
     def read_folders(self, folders: Sequence[Location]) -> DataFrame:
         """The rows below some of the table's folders. A damaged record is an error, not a row of nulls."""
@@ -214,6 +213,10 @@ class DatedTable:
             found |= {f"{write}/new/{self._folder_name(day)}": day for day in self._dates_in(self.root / write / "new")}
         return sorted((day, path) for path, day in found.items())
 
+    def _folders_of(self, dates: Iterable[date] | None) -> list[Location]:
+        wanted = None if dates is None else set(dates)
+        return [folder for day, folder in self.live_folders() if wanted is None or day in wanted]
+
     def _folder_name(self, day: date) -> str:
         return f"{self.date_column}={day.isoformat()}"
 

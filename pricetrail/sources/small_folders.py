@@ -2,14 +2,16 @@
 
 On a local or mounted disk, Hadoop without its native library starts a process to set the permissions
 of every file and folder that it makes, which takes far longer than writing a few rows. There the
-tasks write the lines themselves. Other file systems are left to Spark's file source.
+tasks write the lines themselves. They also list and read the folders, as Spark's file source would
+bring an entry for each to one machine. Other file systems are left to that source.
 """
 
 import os
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import date
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,10 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricetrail.functions.logic import computed_once
 from pricetrail.schemas import without
 from pricetrail.sources.dated_table import NULL_FOLDER, DatedTable
 from pricetrail.sources.files import Location
 
+_ROWS_PER_BATCH = 10_000
+
 
 class SmallFolderTable(DatedTable):
     """The layout and guarantees of a `DatedTable`. The values of ``subfolders`` must be legal folder names."""
@@ -30,6 +35,24 @@ class SmallFolderTable(DatedTable):
         super().__init__(spark, path, schema, "json", subfolders=subfolders)
         self._record = without(schema, *self.folder_columns)
 
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """All rows, or those of the given dates. The entries of each level of folders are dealt out anew."""
+        paths = [folder.mounted_path() for folder in self._folders_of(dates)]
+        if not paths or None in paths:
+            return super().read(dates)
+        tasks = self.spark.sparkContext.defaultParallelism
+        found = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(paths)).alias("path"))
+        for _ in self.folder_columns:
+            found = found.mapInArrow(_list_folders, "path string").repartition(tasks, "path")
+        record = F.from_json(F.col("line").cast("string"), self._record, {"mode": "FAILFAST"})
+        records = found.mapInArrow(_read_files, "path string, line binary").withColumn("record", computed_once(record))
+        labels = {
+            name: F.substring_index(F.split_part("path", F.lit("/"), F.lit(level)), "=", -1)
+            for level, name in enumerate(self.folder_columns, -len(self.folder_columns) - 1)
+        }
+        typed = (label.cast(self.schema[name].dataType).alias(name) for name, label in labels.items())
+        return records.select("record.*", *typed).select(self.schema.names)
+
     def _save(self, ordered: DataFrame, target: Location) -> None:
         base = target.mounted_path()
         if base is None:
@@ -58,3 +81,21 @@ def _write_folders(base: str, job: str, batches: Iterator[pa.RecordBatch]) -> It
     for folder in folders:
         os.replace(f"{base}/{folder}/{hidden}", f"{base}/{folder}/{name}")
     yield pa.record_batch({"files": [len(folders)]})
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folders = (path for batch in batches for path in batch["path"].to_pylist())
+    return _batched({"path": f"{path}/{name}"} for path in folders for name in os.listdir(path) if name[0] not in "._")
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lines(path: str) -> Iterator[dict]:
+        with open(path, "rb") as file:
+            yield from ({"path": path, "line": line} for line in file if not line.isspace())
+
+    return _batched(row for batch in batches for path in batch["path"].to_pylist() for row in lines(path))
+
+
+def _batched(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some)

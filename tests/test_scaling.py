@@ -2,6 +2,7 @@
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.sources.product_files import ProductExport
@@ -36,3 +37,28 @@ def test_an_export_needs_no_mounted_disk(spark, frames, tmp_path, configure):
     export.write(frames.stored(stored(), stored(product_name="a/b")))
     assert column(export.read(), "product_name") == ["a/b", "kettle"]
     assert len({path.parent for path in data_files(tmp_path)}) == len(json_lines(tmp_path)) == 2
+
+
+def test_reading_an_export_takes_no_task_for_each_product(spark, workspace, configure):
+    configure("spark.sql.sources.parallelPartitionDiscovery.threshold", 32)
+    configure("spark.sql.sources.parallelPartitionDiscovery.parallelism", 10_000)
+    context, export = spark.sparkContext, workspace.product_export
+    products = 40 * context.defaultParallelism
+    export.write(many(spark, products, stored(), product_name=numbered("p", F.col("id"))))
+    context.setLocalProperty("spark.jobGroup.id", "reading-export")
+    try:
+        assert column(export.read(), "product_name") == sorted(f"p{number}" for number in range(products))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup("reading-export") for stage in status.getJobInfo(job).stageIds}
+    assert sum(info.numCompletedTasks for info in map(status.getStageInfo, stages) if info) < products / 4
+
+
+def test_a_damaged_line_in_an_export_is_an_error(frames, workspace):
+    workspace.product_export.write(frames.stored(stored()))
+    (part,) = data_files(workspace.product_export.table.root)
+    # The damaged line is made up for the test.
+    part.write_text('{"title": "cut o\n')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        workspace.product_export.read().collect()
