@@ -36,7 +36,9 @@ class Workspace:
         self.filtered = FilteredFiles(spark, f"{path}/filtered")
         self.product_export = ProductExport(spark, f"{path}/products")
         self.figure_batches = DatedTable(spark, f"{path}/figures", schemas.DAILY_FIGURES, "json")
-        self.alerts = DatedTable(spark, f"{path}/alerts", schemas.ALERTS, "json", sort_by=["rule_id", *PRODUCT])
+        self.alerts = DatedTable(
+            spark, f"{path}/alerts", schemas.ALERTS, "json", sort_by=["rule_id", *PRODUCT], compress=True
+        )
         self.messages = MessageFolder(spark, f"{path}/messages")
 
         rejected = extended(schemas.STAGED_LISTINGS, reason=TEXT)

@@ -12,6 +12,7 @@ from pricetrail.plans.steps import write_alerts
 from pricetrail.plans.workspace import Workspace
 from pricetrail.queries.tables import open_table, open_tables
 from pricetrail.queries.trial import RETRY, workspace_with_copies
+from pricetrail.schemas import PRODUCT_DAY
 from pricetrail.session import materialise
 
 
@@ -44,7 +45,8 @@ def reissue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = workspace_with_copies(spark, data_dir, "price_analysis")
     rules = open_table(spark, data_dir, "alert_config")
     issue = partial(backfill, workspace, rules=rules, steps=["alert", "message"], retry=RETRY)
-    before, after = materialise(issue(), "first-alerts"), issue(include_today=False)
+    compared = ["rule_id", *PRODUCT_DAY, "variation"]
+    before, after = materialise(issue().select(compared), "first-alerts"), issue(include_today=False).select(compared)
     blocks = {day: manifest["blocks"] for day, manifest in workspace.messages.manifests().items()}
     return alert_tuning.compare_alerts(before, after, blocks)
 

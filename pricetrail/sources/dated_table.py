@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pricetrail.sources.files import Location, no_rows, staged_writer
+from pricetrail.sources.files import Location, gzip_if_large, no_rows, staged_writer
 
 # What Spark calls the folder of a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -38,6 +38,7 @@ class DatedTable:
     """Rows of a declared schema, in folders by ``date_column`` and then by any ``subfolders``.
 
     Dates that have moved on to an ``archive`` are no longer read here, but still count as taken.
+    With ``compress``, large writes of a line-based format are gzipped. Readers take both kinds of file.
     """
 
     def __init__(
@@ -50,6 +51,7 @@ class DatedTable:
         subfolders: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         archive: "DatedTable | None" = None,
+        compress: bool = False,
     ):
         self.spark = spark
         self.root = Location(spark, path)
@@ -59,6 +61,7 @@ class DatedTable:
         self.folder_columns = [date_column, *subfolders]
         self.sort_by = list(sort_by)
         self.archive = archive
+        self.compress = compress
         self._own_jobs: set[str] = set()
         self._own_copies: list[Location] = []
 
@@ -183,7 +186,8 @@ class DatedTable:
         return write
 
     def _save(self, ordered: DataFrame, target: Location) -> None:
-        staged_writer(ordered).format(self.file_format).partitionBy(*self.folder_columns).save(target.path)
+        writer = staged_writer(ordered).options(**(gzip_if_large(ordered) if self.compress else {}))
+        writer.format(self.file_format).partitionBy(*self.folder_columns).save(target.path)
 
     def _commit(self, write: Location, replaced: Sequence[date], name: str | None) -> None:
         # Not before staging, as the rows may have come from where a pending write still had them.

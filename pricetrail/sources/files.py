@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+PLAIN_JSON_SETTING = "spark.pricetrail.maxPlainJsonInputBytes"
+DEFAULT_PLAIN_JSON_INPUT = 64 * 2**20
+
+# A gzip file is read by a single task, so the files are kept small.
+_GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "50000"}
+
 _STAGED_WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.algorithm.version": "2",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
@@ -26,6 +32,18 @@ def staged_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_STAGED_WRITE_OPTIONS)
 
 
+def gzip_if_large(rows: DataFrame) -> dict[str, str]:
+    """Writer options that compress ``rows`` if, by Spark's estimate, they come from a large input.
+
+    JSON repeats its keys in every record and takes about ten times the room of Parquet. Small results
+    stay plain, so that people can open them.
+    """
+    limit = int(rows.sparkSession.conf.get(PLAIN_JSON_SETTING, str(DEFAULT_PLAIN_JSON_INPUT)))
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(place).stats().sizeInBytes())) for place in range(inputs.size()))
+    return _GZIP_OPTIONS if size > limit else {}
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 

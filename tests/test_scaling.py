@@ -1,13 +1,16 @@
 """What a job asks of one task, of the driver and of the disk as its input grows."""
 
+import gzip
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricetrail.plans import daily
+from pricetrail.sources.files import PLAIN_JSON_SETTING
 from pricetrail.sources.product_files import ProductExport
-from tests.building import data_files, json_lines, stored
-from tests.comparing import column
+from tests.building import data_files, day, figure, json_lines, rule, stored
+from tests.comparing import assert_same_rows, column
 
 
 def many(spark, count, row, **varying):
@@ -19,6 +22,18 @@ def numbered(prefix, number):
     return F.concat(F.lit(prefix), number.cast("string"))
 
 
+def rising_figures(spark, products, days):
+    offset = (F.col("id") % days).cast("int")
+    varying = {"search_date": F.date_add(F.lit(day(0)), offset), "price_mean": offset + 1.0}
+    name = numbered("p", F.floor(F.col("id") / days))
+    return many(spark, products * days, figure(0, 1.0), product_name=name, **varying)
+
+
+def assert_compressed(table):
+    packed = [path.read_bytes() for path in data_files(table.root)]
+    assert 3 * sum(map(len, packed)) < sum(len(gzip.decompress(content)) for content in packed)
+
+
 def test_a_folder_per_product_costs_little_more_than_one_for_all(spark, workspace):
     def seconds(products):
         began = time.monotonic()
@@ -62,3 +77,17 @@ def test_a_damaged_line_in_an_export_is_an_error(frames, workspace):
     part.write_text('{"title": "cut o\n')
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         workspace.product_export.read().collect()
+
+
+def test_large_alert_files_are_compressed_and_messages_stay_plain(spark, frames, workspace, configure):
+    def issue():
+        return daily.backfill(workspace, rules=frames.rules(rule()), steps=["alert", "message"]).collect()
+
+    workspace.figures.append(rising_figures(spark, products=200, days=3))
+    plain = issue()
+    assert len(json_lines(workspace.alerts.root)) == 400
+    configure(PLAIN_JSON_SETTING, 1000)
+    assert_same_rows(issue(), plain, tolerance=0)
+    assert_compressed(workspace.alerts)
+    assert workspace.alerts.dates() == [day(0), day(1), day(2)]
+    assert data_files(workspace.messages.table.root)[0].read_text().startswith("Subject: ")
