@@ -5,6 +5,7 @@ function here first looks for groups above `group_limit` and gives only those a
 with the same result. Keys must not be null.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +16,9 @@ from pricetrail.session import materialise
 GROUP_LIMIT_SETTING = "spark.pricetrail.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 250_000
 
+TASK_ROWS_SETTING = "spark.pricetrail.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
+
 _MOST_LISTED_GROUPS = 10_000
 
 # A value with its count takes a fraction of the room of a row, so a task can hold this many times more.
@@ -26,6 +30,18 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def shuffle_for(rows: DataFrame, keys: Sequence[str], load: float, *, by_range: bool = False) -> DataFrame:
+    """``rows`` shuffled by ``keys`` into enough tasks for the ``load`` of rows that these will hold together.
+
+    Spark sizes tasks by their compressed input, whatever they make of it, and never exceeds the session's
+    shuffle partitions. That is left to it only if the whole load would fit into one task.
+    """
+    spark, shuffle = rows.sparkSession, rows.repartitionByRange if by_range else rows.repartition
+    tasks = load / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    cores = spark.sparkContext.defaultParallelism
+    return shuffle(*keys) if tasks <= 1 else shuffle(cores * math.ceil(tasks / cores), *keys)
+
+
 def in_oversized_group(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
     """A test that holds for the rows of every group above ``limit``, or None if there is no such group.
 

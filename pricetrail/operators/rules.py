@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.groups import group_limit
+from pricetrail.operators.groups import group_limit, shuffle_for
 from pricetrail.schemas import ALERT_CONFIG, METRICS, PRODUCT
 
 # Stands for any category or any name in a rule. It is compared exactly: "ALL" is an ordinary text.
@@ -46,12 +46,21 @@ class RuleProfile(NamedTuple):
 
     longest_period: int
     largest_scope: int
+    # An estimate, which only sizes tasks.
+    rules_per_product: float
 
 
 def profile_rules(rules: DataFrame) -> RuleProfile:
     scopes = usable_rules(rules).groupBy(*PRODUCT)
     scopes = scopes.agg(F.max("alert_period").alias("period"), F.count("*").alias("rules"))
-    return RuleProfile(*(value or 0 for value in scopes.agg(F.max("period"), F.max("rules")).first()))
+    any_category, any_name = (F.col(name) == WILDCARD for name in PRODUCT)
+    # A product lies in one scope of each kind, and a single category may hold most of the products.
+    per_product = sum(
+        F.coalesce(typical(F.when(category & name, F.col("rules"))), F.lit(0))
+        for category in (any_category, ~any_category)
+        for name, typical in ((any_name, F.max), (~any_name, F.avg))
+    )
+    return RuleProfile(*(value or 0 for value in scopes.agg(F.max("period"), F.max("rules"), per_product).first()))
 
 
 def with_scopes(products: DataFrame) -> DataFrame:
@@ -92,13 +101,15 @@ def attach_rules(history: DataFrame, products: DataFrame, rules: DataFrame, prof
     Both sides grow with the products, so they are merged. That shuffles the history before it is
     multiplied, and a window by product and ``lot`` needs no other shuffle. If a scope has too many
     rules for one task, they are cut into lots by their ids and each lot gets a copy of the history.
+    The number of tasks follows the multiplied history, which is what the window has to sort.
     """
     per_lot = max(1, group_limit(rules.sparkSession) // _DAYS_PER_RULE)
     is_crowded = profile.largest_scope > per_lot
     keys = [*PRODUCT, "lot"] if is_crowded else PRODUCT
     lot = F.expr(f"rule_id div {per_lot}") if is_crowded else F.lit(0)
     covering = covering_rules(products, rules).withColumn("lot", lot)
-    averages = covering.repartition(*keys).groupBy(*PRODUCT, "lot", "alert_type", "alert_period")
+    load = history.count() * max(1, profile.rules_per_product)
+    averages = shuffle_for(covering, keys, load).groupBy(*PRODUCT, "lot", "alert_type", "alert_period")
     averages = averages.agg(F.collect_list(F.struct("rule_id", "alert_threshold")).alias("rules"))
     copies = history.join(covering.select(*keys).distinct(), PRODUCT) if is_crowded else history
-    return copies.join(averages.hint("merge"), keys)
+    return shuffle_for(copies, keys, load).join(averages.hint("merge"), keys)

@@ -6,6 +6,9 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from pricetrail.analytics import alert_tuning
+from pricetrail.operators.alerts import evaluate_rules
+from pricetrail.operators.groups import TASK_ROWS_SETTING
 from pricetrail.plans import daily
 from pricetrail.sources.files import PLAIN_JSON_SETTING
 from pricetrail.sources.product_files import ProductExport
@@ -29,6 +32,14 @@ def rising_figures(spark, products, days):
     return many(spark, products * days, figure(0, 1.0), product_name=name, **varying)
 
 
+def five_rules(frames):
+    return frames.rules(*(rule(rule_id=period, alert_period=period) for period in range(1, 6)))
+
+
+def rows_per_task(rows):
+    return column(rows.groupBy(F.spark_partition_id()).count(), "count")
+
+
 def assert_compressed(table):
     packed = [path.read_bytes() for path in data_files(table.root)]
     assert 3 * sum(map(len, packed)) < sum(len(gzip.decompress(content)) for content in packed)
@@ -91,3 +102,10 @@ def test_large_alert_files_are_compressed_and_messages_stay_plain(spark, frames,
     assert_compressed(workspace.alerts)
     assert workspace.alerts.dates() == [day(0), day(1), day(2)]
     assert data_files(workspace.messages.table.root)[0].read_text().startswith("Subject: ")
+
+
+def test_episodes_take_more_tasks_as_the_rules_multiply_the_history(spark, frames, configure):
+    configure(TASK_ROWS_SETTING, 2000)
+    alerts = evaluate_rules(rising_figures(spark, products=2000, days=5), five_rules(frames))
+    tasks = rows_per_task(alert_tuning.alert_episodes(alerts))
+    assert sum(tasks) == 10_000 and max(tasks) < 600
