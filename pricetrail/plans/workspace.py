@@ -35,7 +35,7 @@ class Workspace:
         self.snapshots = snapshot_table(spark, f"{path}/snapshots")
         self.filtered = FilteredFiles(spark, f"{path}/filtered")
         self.product_export = ProductExport(spark, f"{path}/products")
-        self.figure_batches = DatedTable(spark, f"{path}/figures", schemas.DAILY_FIGURES, "json")
+        self.figure_batches = DatedTable(spark, f"{path}/figures", schemas.DAILY_FIGURES, "json", compress=True)
         self.alerts = DatedTable(
             spark, f"{path}/alerts", schemas.ALERTS, "json", sort_by=["rule_id", *PRODUCT], compress=True
         )

@@ -53,7 +53,7 @@ class FilteredFiles:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = extended(FILTERED_LISTINGS, bucket=TEXT)
-        self.table = DatedTable(spark, path, schema, "json", subfolders=["bucket"], sort_by=PRODUCT)
+        self.table = DatedTable(spark, path, schema, "json", subfolders=["bucket"], sort_by=PRODUCT, compress=True)
 
     def write(self, listings: DataFrame, products: int, dates: Iterable[date] = ()) -> None:
         """Replace the files of the listings' dates and of ``dates``; ``products`` sizes the buckets."""

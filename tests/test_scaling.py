@@ -12,7 +12,7 @@ from pricetrail.operators.groups import TASK_ROWS_SETTING
 from pricetrail.plans import daily
 from pricetrail.sources.files import PLAIN_JSON_SETTING
 from pricetrail.sources.product_files import ProductExport
-from tests.building import data_files, day, figure, json_lines, rule, stored
+from tests.building import data_files, day, entry, figure, json_lines, raw, rule, stored
 from tests.comparing import assert_same_rows, column
 
 
@@ -32,6 +32,13 @@ def rising_figures(spark, products, days):
     return many(spark, products * days, figure(0, 1.0), product_name=name, **varying)
 
 
+def searches(spark, count, days, results):
+    number = F.col("id")
+    date = F.date_add(F.lit(day(0)), (F.floor(number / count) % days).cast("int"))
+    listings = many(spark, count * days * results, raw(), item_id=number % count, search_date=date)
+    return listings, many(spark, count, entry(keywords=["combo"]), item_id=number, product_name=numbered("p", number))
+
+
 def five_rules(frames):
     return frames.rules(*(rule(rule_id=period, alert_period=period) for period in range(1, 6)))
 
@@ -109,3 +116,13 @@ def test_episodes_take_more_tasks_as_the_rules_multiply_the_history(spark, frame
     alerts = evaluate_rules(rising_figures(spark, products=2000, days=5), five_rules(frames))
     tasks = rows_per_task(alert_tuning.alert_episodes(alerts))
     assert sum(tasks) == 10_000 and max(tasks) < 600
+
+
+def test_a_large_backfill_hands_over_compressed_files(spark, frames, workspace, configure):
+    configure(PLAIN_JSON_SETTING, 1000)
+    listings, entries = searches(spark, count=100, days=2, results=10)
+    daily.backfill(workspace, rules=frames.rules(rule()), raw_listings=listings, entries=entries)
+    assert_compressed(workspace.filtered.table)
+    assert_compressed(workspace.figure_batches)
+    assert column(workspace.figures.read(), "price_count") == [10] * 200
+    assert workspace.filtered.read_product(day(1), "kitchen", "p7").count() == 10
