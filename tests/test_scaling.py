@@ -12,6 +12,7 @@ from pricetrail.operators.groups import TASK_ROWS_SETTING
 from pricetrail.plans import daily
 from pricetrail.sources.files import PLAIN_JSON_SETTING
 from pricetrail.sources.product_files import ProductExport
+from pricetrail.streaming.figures import LiveAlerts
 from tests.building import data_files, day, entry, figure, json_lines, raw, rule, stored
 from tests.comparing import assert_same_rows, column
 
@@ -126,3 +127,17 @@ def test_a_large_backfill_hands_over_compressed_files(spark, frames, workspace,
     assert_compressed(workspace.figure_batches)
     assert column(workspace.figures.read(), "price_count") == [10] * 200
     assert workspace.filtered.read_product(day(1), "kitchen", "p7").count() == 10
+
+
+def test_a_large_batch_of_live_alerts_is_spread_over_small_tasks(spark, frames, tmp_path, configure, monkeypatch):
+    configure(TASK_ROWS_SETTING, 2000)
+    job, tasks = LiveAlerts(spark, str(tmp_path), five_rules(frames)), []
+    upsert = job.alerts.upsert
+
+    def counting_upsert(rows, *others, **options):
+        tasks.extend(rows_per_task(rows))
+        upsert(rows, *others, **options)
+
+    monkeypatch.setattr(job.alerts, "upsert", counting_upsert)
+    job.process(rising_figures(spark, products=2000, days=5), 0)
+    assert job.read().count() == sum(tasks) == 40_000 and max(tasks) < 2400
