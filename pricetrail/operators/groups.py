@@ -52,9 +52,19 @@ def in_oversized_group(rows: DataFrame, keys: Sequence[str], limit: int | None =
     sizes = rows.groupBy(group.alias("group")).count()
     oversized = sizes.where(F.col("count") > (limit or group_limit(rows.sparkSession)))
     listed = [row.group for row in oversized.orderBy("group").take(_MOST_LISTED_GROUPS + 1)]
-    if not listed:
-        return None
-    return group.isin(listed) if len(listed) <= _MOST_LISTED_GROUPS else F.lit(True)
+    return _is_listed(group, listed)
+
+
+def count_and_find_oversized(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None
+) -> tuple[int, Column | None]:
+    """The number of rows and the test that `in_oversized_group` gives, from one scan."""
+    group, whole = F.xxhash64(*keys), F.lit(None).cast("long")
+    is_oversized = F.col("count") > (limit or group_limit(rows.sparkSession))
+    counts_for = F.explode(F.when(is_oversized, F.array(whole, "group")).otherwise(F.array(whole)))
+    sizes = rows.groupBy(group.alias("group")).count().select(counts_for.alias("group"), "count")
+    totals = dict(sizes.groupBy("group").sum("count").orderBy("group").take(_MOST_LISTED_GROUPS + 2))
+    return totals.pop(None, 0), _is_listed(group, list(totals))
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -126,3 +136,9 @@ def by_group_size(
         return in_tasks(ordinary.where(~oversized).unionByName(reduced))
     fitting = ordinary.where(~oversized).unionByName(reduced.where(~still_oversized))
     return in_tasks(fitting).unionByName(across_tasks(reduced.where(still_oversized)))
+
+
+def _is_listed(group: Column, listed: Sequence[int]) -> Column | None:
+    if not listed:
+        return None
+    return group.isin(listed) if len(listed) <= _MOST_LISTED_GROUPS else F.lit(True)

@@ -31,7 +31,7 @@ def alert_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw listings as nested JSON by date; returns the listings as read back."""
     archive = Workspace.scratch(spark, "archive").snapshots
-    archive.replace(nest_listings(*open_tables(spark, data_dir, "raw_listings", "search_config")))
+    archive.replace(nest_listings(*open_tables(spark, data_dir, "raw_listings", "search_config")), clustered=True)
     keyword_count = F.array_size("keywords").alias("keyword_count")
     return flatten_snapshots(archive.read()).select(*SEARCH, *ENTRY_LABELS, keyword_count, *LISTING.names)
 

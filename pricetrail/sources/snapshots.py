@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pricetrail.operators.groups import in_oversized_group, number_rows
+from pricetrail.operators.groups import count_and_find_oversized, number_rows, shuffle_for
 from pricetrail.schemas import (
     BOOLEAN,
     DATE,
@@ -21,6 +21,7 @@ from pricetrail.schemas import (
     TEXT,
     extended,
     record,
+    without,
 )
 from pricetrail.session import materialise
 from pricetrail.sources.dated_table import DatedTable
@@ -45,22 +46,35 @@ _BETWEEN_LISTINGS = '}, {"id": '
 
 
 def snapshot_table(spark: SparkSession, path: str) -> DatedTable:
-    return DatedTable(spark, path, SNAPSHOT, "json", sort_by=["item_id"])
+    return DatedTable(spark, path, SNAPSHOT, "json", sort_by=["item_id"], compress=True)
 
 
 def nest_listings(listings: DataFrame, entries: DataFrame, per_record: int = LISTINGS_PER_RECORD) -> DataFrame:
-    """Snapshot records of flat listings. Listings of an unknown entry are left out; entries may be by date."""
-    rows = listings.select(*SEARCH, *LISTING.names)
+    """Snapshot records of flat listings. Listings of an unknown entry are left out; entries may be by date.
+
+    The listings are shuffled once, together with a row that brings each record its entry. They come
+    out in ranges of dates, so the records can be written as ``clustered``.
+    """
+    rows, piece = listings.select(*SEARCH, *LISTING.names), [*SEARCH, "piece"]
     pieces = rows.withColumn("piece", F.lit(-1))
-    is_large = in_oversized_group(rows, SEARCH, per_record)
+    count, is_large = count_and_find_oversized(rows, SEARCH, per_record)
     if is_large is not None:
-        # Row ids of a written table are the same on a retry, and they split even identical rows.
-        large = materialise(rows.where(is_large).sortWithinPartitions(*SEARCH), "large-searches")
+        # Row ids split even identical rows. They are written down, so that every scan finds the same pieces.
+        large = rows.where(is_large).sortWithinPartitions(*SEARCH)
         split = large.withColumn("piece", F.expr(f"monotonically_increasing_id() div {per_record}"))
-        pieces = pieces.where(~is_large).unionByName(split)
+        pieces = pieces.where(~is_large).unionByName(materialise(split, "large-searches"))
     listing = F.struct(*LISTING.names, *(F.lit(None).cast("int").alias(name) for name in ("page_offset", "result_pos")))
-    nested = pieces.groupBy(*SEARCH, "piece").agg(F.collect_list(listing).alias("listings"))
-    return nested.join(entries, [key for key in SEARCH if key in entries.columns]).select(SNAPSHOT.names)
+    entry = F.struct(*without(SEARCH_CONFIG, *SEARCH).names)
+    heads = pieces.select(piece).distinct().join(entries, [key for key in SEARCH if key in entries.columns])
+    parts = pieces.select(*piece, listing.alias("listing"))
+    parts = parts.unionByName(heads.select(*piece, entry.alias("entry")), allowMissingColumns=True)
+    return (
+        shuffle_for(parts, piece, count, by_range=True)
+        .groupBy(piece)
+        .agg(F.collect_list("listing").alias("listings"), F.collect_list("entry").alias("entries"))
+        .select(*SEARCH, "listings", F.inline("entries"))
+        .select(SNAPSHOT.names)
+    )
 
 
 def read_day_files(spark: SparkSession, path: str, per_record: int = LISTINGS_PER_RECORD) -> DataFrame:

@@ -10,8 +10,10 @@ from pricetrail.analytics import alert_tuning
 from pricetrail.operators.alerts import evaluate_rules
 from pricetrail.operators.groups import TASK_ROWS_SETTING
 from pricetrail.plans import daily
+from pricetrail.schemas import LISTING, SEARCH
 from pricetrail.sources.files import PLAIN_JSON_SETTING
 from pricetrail.sources.product_files import ProductExport
+from pricetrail.sources.snapshots import flatten_snapshots, nest_listings
 from pricetrail.streaming.figures import LiveAlerts
 from tests.building import data_files, day, entry, figure, json_lines, raw, rule, stored
 from tests.comparing import assert_same_rows, column
@@ -141,3 +143,17 @@ def test_a_large_batch_of_live_alerts_is_spread_over_small_tasks(spark, frames,
     monkeypatch.setattr(job.alerts, "upsert", counting_upsert)
     job.process(rising_figures(spark, products=2000, days=5), 0)
     assert job.read().count() == sum(tasks) == 40_000 and max(tasks) < 2400
+
+
+def test_large_snapshots_leave_their_one_shuffle_as_few_compressed_files(spark, workspace, configure):
+    configure(PLAIN_JSON_SETTING, 1000)
+    configure(TASK_ROWS_SETTING, 500)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    listings, entries = searches(spark, count=100, days=10, results=10)
+    records = nest_listings(listings, entries)
+    workspace.snapshots.replace(records, clustered=True)
+    tasks = rows_per_task(records)
+    assert max(tasks) < 100 and len(data_files(workspace.snapshots.root)) <= len(tasks) + 10
+    assert_compressed(workspace.snapshots)
+    columns = [*SEARCH, *LISTING.names]
+    assert_same_rows(flatten_snapshots(workspace.snapshots.read()).select(columns), listings.select(columns))
