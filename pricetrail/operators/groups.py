@@ -96,14 +96,16 @@ def number_rows(
     """
     step = F.col(weight) if weight else F.lit(1)
     group = Window.partitionBy(*keys)
-    if in_oversized_group(rows, keys) is None:
+    count, oversized = count_and_find_oversized(rows, keys)
+    if oversized is None:
         so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumns({position: F.sum(step).over(so_far), size: F.sum(step).over(group)})
+        numbers = {position: F.sum(step).over(so_far), size: F.sum(step).over(group)}
+        return shuffle_for(rows, keys, count).withColumns(numbers)
 
     # Ids drawn from a written table come out the same when a task is retried. They spread equal rows.
     copies = materialise(rows, "unnumbered").withColumn("_copy", F.monotonically_increasing_id())
-    sliced = copies.repartitionByRange(*keys, *order, "_copy").withColumn("_slice", F.spark_partition_id())
-    sliced = materialise(sliced.drop("_copy"), "sliced")
+    sliced = shuffle_for(copies, [*keys, *order, "_copy"], count, by_range=True)
+    sliced = materialise(sliced.withColumn("_slice", F.spark_partition_id()).drop("_copy"), "sliced")
     sizes = sliced.groupBy(*keys, "_slice").agg(F.sum(step).alias("_rows"))
     before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
     starts = sizes.select(*keys, "_slice", before.alias("_before"), F.sum("_rows").over(group).alias(size))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.analytics import alert_tuning
-from pricetrail.operators.alerts import evaluate_rules
+from pricetrail.operators.alerts import digest_blocks, evaluate_rules
 from pricetrail.operators.groups import TASK_ROWS_SETTING
 from pricetrail.plans import daily
 from pricetrail.schemas import LISTING, SEARCH
@@ -157,3 +157,10 @@ def test_large_snapshots_leave_their_one_shuffle_as_few_compressed_files(spark,
     assert_compressed(workspace.snapshots)
     columns = [*SEARCH, *LISTING.names]
     assert_same_rows(flatten_snapshots(workspace.snapshots.read()).select(columns), listings.select(columns))
+
+
+def test_the_blocks_of_many_dates_are_numbered_in_small_tasks(spark, frames, configure):
+    configure(TASK_ROWS_SETTING, 1000)
+    blocks = digest_blocks(evaluate_rules(rising_figures(spark, products=20, days=301), five_rules(frames)))
+    tasks = rows_per_task(blocks.where(F.col("block_no") <= F.col("block_count")))
+    assert sum(tasks) == 30_000 and max(tasks) < 2500
