@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import by_date, calendar_window, date_literal, latest_date, value_on_date
 from pricetrail.functions.prices import exceeds, metric_value, variation
 from pricetrail.operators.figures import daily_totals, with_history
-from pricetrail.operators.groups import join_totals
+from pricetrail.operators.groups import count_and_find_oversized, join_totals, shuffle_for
 from pricetrail.operators.medians import aggregate_with_median
 from pricetrail.operators.rules import SCOPE, scoped, with_scopes
 from pricetrail.schemas import METRICS, PRODUCT, PRODUCT_DAY
@@ -71,7 +71,8 @@ def alert_outcomes(alerts: DataFrame, figures: DataFrame, days: int = 7) -> Data
     alerts = alerts.withColumnRenamed("search_date", "alert_date")
     following = F.sequence(F.date_add("alert_date", 1), F.date_add("alert_date", days))
     wanted = alerts.select(subject).distinct().withColumn("search_date", F.explode(following))
-    values = wanted.join(figures, PRODUCT_DAY).select(*subject, metric_value(F.col("alert_type")).alias("value"))
+    values = _join_figures(wanted, days * alerts.count(), figures)
+    values = values.select(*subject, metric_value(F.col("alert_type")).alias("value"))
     medians = aggregate_with_median(values, subject, "value", "later", superset=figures)
 
     later, old, new = F.col("later"), F.col("old_value"), F.col("new_value")
@@ -143,6 +144,19 @@ def threshold_backtest(
     return trials.join(outcomes, "trial", "left").drop("trial").fillna(0)
 
 
+def _join_figures(wanted: DataFrame, wanted_rows: int, figures: DataFrame) -> DataFrame:
+    """Join by product and date in tasks of a bounded size. Oversized products take a join that Spark can split."""
+    stored_rows, oversized = count_and_find_oversized(figures, PRODUCT)
+    left, right = (
+        shuffle_for(side if oversized is None else side.where(~oversized), PRODUCT_DAY, wanted_rows + stored_rows)
+        for side in (wanted, figures)
+    )
+    joined = left.join(right, PRODUCT_DAY)
+    if oversized is None:
+        return joined
+    return joined.unionByName(wanted.where(oversized).join(figures.where(oversized), PRODUCT_DAY))
+
+
 def _with_averages(totals: DataFrame, periods: Sequence[int]) -> DataFrame:
     """The totals with a list of their product's trailing ``averages``, in the order of ``periods``."""
 

@@ -164,3 +164,18 @@ def test_the_blocks_of_many_dates_are_numbered_in_small_tasks(spark, frames, con
     blocks = digest_blocks(evaluate_rules(rising_figures(spark, products=20, days=301), five_rules(frames)))
     tasks = rows_per_task(blocks.where(F.col("block_no") <= F.col("block_count")))
     assert sum(tasks) == 30_000 and max(tasks) < 2500
+
+
+def test_the_days_after_many_alerts_are_looked_up_in_small_tasks(spark, frames, configure, monkeypatch):
+    configure(TASK_ROWS_SETTING, 2000)
+    aggregate, tasks = alert_tuning.aggregate_with_median, []
+
+    def counting_aggregate(rows, *others, **options):
+        tasks.extend(rows_per_task(rows))
+        return aggregate(rows, *others, **options)
+
+    monkeypatch.setattr(alert_tuning, "aggregate_with_median", counting_aggregate)
+    figures = rising_figures(spark, products=2000, days=5)
+    outcomes = alert_tuning.alert_outcomes(evaluate_rules(figures, frames.rules(rule())), figures)
+    assert_same_rows(outcomes, [(1, "up", 8000, 2000, 6000, 0, 2000, 1.0)])
+    assert sum(tasks) == 20_000 and max(tasks) < 1200
