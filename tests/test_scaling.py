@@ -179,3 +179,18 @@ def test_the_days_after_many_alerts_are_looked_up_in_small_tasks(spark, frames,
     outcomes = alert_tuning.alert_outcomes(evaluate_rules(figures, frames.rules(rule())), figures)
     assert_same_rows(outcomes, [(1, "up", 8000, 2000, 6000, 0, 2000, 1.0)])
     assert sum(tasks) == 20_000 and max(tasks) < 1200
+
+
+def test_a_backfill_of_alerts_is_spread_over_small_tasks(spark, frames, workspace, configure, monkeypatch):
+    configure(TASK_ROWS_SETTING, 2000)
+    replace, tasks = workspace.alerts.replace, []
+
+    def counting_replace(rows, *others, **options):
+        tasks.extend(rows_per_task(rows))
+        replace(rows, *others, **options)
+
+    monkeypatch.setattr(workspace.alerts, "replace", counting_replace)
+    workspace.figures.append(rising_figures(spark, products=2000, days=5))
+    alerts = daily.backfill(workspace, rules=five_rules(frames), steps=["alert"])
+    assert alerts.count() == sum(tasks) == 40_000 and max(tasks) < 2400
+    assert len(data_files(workspace.alerts.root)) == 5
