@@ -11,6 +11,7 @@ from pricetrail.operators.alerts import digest_blocks, evaluate_rules
 from pricetrail.operators.groups import TASK_ROWS_SETTING
 from pricetrail.plans import daily
 from pricetrail.schemas import LISTING, SEARCH
+from pricetrail.session import materialise
 from pricetrail.sources.files import PLAIN_JSON_SETTING
 from pricetrail.sources.product_files import ProductExport
 from pricetrail.sources.snapshots import flatten_snapshots, nest_listings
@@ -21,7 +22,8 @@ from tests.comparing import assert_same_rows, column
 
 def many(spark, count, row, **varying):
     fixed = {name: F.lit(value) for name, value in row.items()}
-    return spark.range(count).withColumns(fixed | varying).drop("id")
+    # Written down, as Spark would fold a constant key out of a join.
+    return materialise(spark.range(count).withColumns(fixed | varying).drop("id"))
 
 
 def numbered(prefix, number):
@@ -178,7 +180,7 @@ def test_the_days_after_many_alerts_are_looked_up_in_small_tasks(spark, frames,
     figures = rising_figures(spark, products=2000, days=5)
     outcomes = alert_tuning.alert_outcomes(evaluate_rules(figures, frames.rules(rule())), figures)
     assert_same_rows(outcomes, [(1, "up", 8000, 2000, 6000, 0, 2000, 1.0)])
-    assert sum(tasks) == 20_000 and max(tasks) < 1200
+    assert sum(tasks) == 2000 * (3 + 2 + 1) and max(tasks) < 1200
 
 
 def test_a_backfill_of_alerts_is_spread_over_small_tasks(spark, frames, workspace, configure, monkeypatch):
@@ -194,3 +196,11 @@ def test_a_backfill_of_alerts_is_spread_over_small_tasks(spark, frames, workspac
     alerts = daily.backfill(workspace, rules=five_rules(frames), steps=["alert"])
     assert alerts.count() == sum(tasks) == 40_000 and max(tasks) < 2400
     assert len(data_files(workspace.alerts.root)) == 5
+
+
+def test_tasks_that_compare_with_earlier_days_do_not_grow_with_the_products(spark, frames, configure):
+    configure(TASK_ROWS_SETTING, 2000)
+    for products in (1000, 4000):
+        figures = rising_figures(spark, products, days=5)
+        tasks = rows_per_task(evaluate_rules(figures, five_rules(frames), include_today=False))
+        assert sum(tasks) == 20 * products and max(tasks) < 2400
