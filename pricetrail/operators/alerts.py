@@ -1,15 +1,16 @@
 """Alerts: daily figures that differ from their trailing average by more than a rule allows."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.dates import calendar_window, date_literal, period_window, shift_date, within_dates
+from pricetrail.functions.dates import calendar_window, date_literal, on_dates, period_window, shift_date, within_dates
 from pricetrail.functions.logic import holds
 from pricetrail.functions.prices import exceeds, fixed_point, metric_value, variation
 from pricetrail.operators.figures import with_history
-from pricetrail.operators.groups import number_rows
+from pricetrail.operators.groups import number_rows, task_rows
 from pricetrail.operators.rules import RuleProfile, attach_rules, profile_rules, usable_rules
 from pricetrail.schemas import ALERTS, PRODUCT
 
@@ -32,6 +33,13 @@ def evaluate_rules(
     return _comparisons(figures, rules, start, end, include_today, profile or profile_rules(rules)).where(_fires())
 
 
+def may_raise_many(figures: DataFrame, dates: Sequence[date], profile: RuleProfile) -> bool:
+    """Whether the alerts of ``dates`` could overfill a write that only shares the dates out among the cores."""
+    spark = figures.sparkSession
+    comparisons = figures.where(on_dates(dates)).count() * profile.rules_per_product
+    return comparisons > task_rows(spark) * min(len(dates), spark.sparkContext.defaultParallelism)
+
+
 def rule_variations(figures: DataFrame, rules: DataFrame, day: date | None) -> DataFrame:
     """Every comparison that the usable rules make on ``day``, with whether it ``fires``.
 

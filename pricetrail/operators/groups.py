@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricetrail.functions.dates import value_on_date
 from pricetrail.session import materialise
 
 GROUP_LIMIT_SETTING = "spark.pricetrail.maxGroupRows"
@@ -30,6 +31,11 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows a task should hold at once."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def shuffle_for(rows: DataFrame, keys: Sequence[str], load: float, *, by_range: bool = False) -> DataFrame:
     """``rows`` shuffled by ``keys`` into enough tasks for the ``load`` of rows that these will hold together.
 
@@ -37,11 +43,34 @@ def shuffle_for(rows: DataFrame, keys: Sequence[str], load: float, *, by_range:
     shuffle partitions. That is left to it only if the whole load would fit into one task.
     """
     spark, shuffle = rows.sparkSession, rows.repartitionByRange if by_range else rows.repartition
-    tasks = load / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    tasks = load / task_rows(spark)
     cores = spark.sparkContext.defaultParallelism
     return shuffle(*keys) if tasks <= 1 else shuffle(cores * math.ceil(tasks / cores), *keys)
 
 
+def shuffle_by_date(written: DataFrame, column: str = "search_date") -> DataFrame:
+    """The rows of a ``written`` table in tasks of up to about `task_rows`, however well they compress.
+
+    Small dates share a task. A date is cut only if it is too large for a task and for a group.
+    The calendar bounds the number of counts that are collected.
+    """
+    spark, dates = written.sparkSession, F.col(column)
+    sizes = dict(written.groupBy(column).count().dropna().collect())
+    room = min(task_rows(spark), sum(sizes.values()) / spark.sparkContext.defaultParallelism)
+    largest_part = max(task_rows(spark), group_limit(spark))
+    parts = {day: math.ceil(size / largest_part) for day, size in sizes.items()}
+    first_task, tasks, filled = {}, 0, math.inf
+    for day, size in sorted(sizes.items()):
+        if filled + size > room:
+            tasks, filled = tasks + parts[day], 0
+        first_task[day], filled = tasks - parts[day], filled + size
+
+    # Ids drawn from a written table come out the same when a task is retried. They spread equal rows.
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), value_on_date(parts, dates))
+    task = (value_on_date(first_task, dates) + part).cast("int")
+    return written.withColumn("_task", task).repartitionById(max(1, tasks), "_task").drop("_task")
+
+
 def in_oversized_group(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
     """A test that holds for the rows of every group above ``limit``, or None if there is no such group.
 

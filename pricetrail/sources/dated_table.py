@@ -24,6 +24,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pricetrail.operators.groups import shuffle_by_date
+from pricetrail.session import materialise, temporary_results
 from pricetrail.sources.files import Location, gzip_if_large, no_rows, staged_writer
 
 # What Spark calls the folder of a null partition value.
@@ -125,17 +127,19 @@ class DatedTable:
         keep_empty: bool = False,
         once: str | None = None,
         clustered: bool = False,
+        counted: bool = False,
         complete: Callable[[dict[date, Location]], None] | None = None,
     ) -> None:
         """Make ``rows`` the whole content of their dates and of ``dates``; leave all others alone.
 
         A date left without rows disappears from the table, or gets an empty file with
         ``keep_empty``, which suits the line-based formats only. ``rows`` may come from this table.
-        ``complete`` may add files to the written folders before they appear.
+        ``complete`` may add files to the written folders before they appear. Rows that are ``counted``
+        go through a temporary copy, so that their number rather than their compressed size decides the tasks.
         """
         if self._has_applied(once):
             return
-        write = self._stage(rows, clustered)
+        write = self._stage_counted(rows) if counted else self._stage(rows, clustered)
         written, asked_for = set(self._dates_in(write / "new")), set(dates)
         if keep_empty:
             for day in asked_for - written:
@@ -148,13 +152,21 @@ class DatedTable:
         """Take dates out of the table, all or none."""
         self._commit(self.root / "_writes" / uuid.uuid4().hex, sorted(set(dates).intersection(self.dates())), None)
 
-    def upsert(self, rows: DataFrame, stale: DataFrame, dates: Sequence[date], *, once: str | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        stale: DataFrame,
+        dates: Sequence[date],
+        *,
+        once: str | None = None,
+        counted: bool = False,
+    ) -> None:
         """Within ``dates``, swap the rows whose keys are in ``stale`` for ``rows``.
 
         The columns of ``stale`` are the key. ``dates`` must include every stored date that ``rows`` has.
         """
         kept = self.read(dates).join(stale, stale.columns, "left_anti")
-        self.replace(kept.unionByName(rows.select(self.schema.names)), dates, once=once)
+        self.replace(kept.unionByName(rows.select(self.schema.names)), dates, once=once, counted=counted)
 
     def finish_pending_writes(self) -> None:
         """Carry out the renames of complete writes, date by date. Safe to repeat after dying at any point."""
@@ -185,6 +197,10 @@ class DatedTable:
             raise ValueError(f"rows for {self.root.path} have no {self.date_column}")
         return write
 
+    def _stage_counted(self, rows: DataFrame) -> Location:
+        with temporary_results(self.spark):
+            return self._stage(shuffle_by_date(materialise(rows, "uncounted"), self.date_column), clustered=True)
+
     def _save(self, ordered: DataFrame, target: Location) -> None:
         writer = staged_writer(ordered).options(**(gzip_if_large(ordered) if self.compress else {}))
         writer.format(self.file_format).partitionBy(*self.folder_columns).save(target.path)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import distinct_dates, on_dates, shift_date
-from pricetrail.operators.alerts import evaluate_rules
-from pricetrail.operators.groups import join_totals
+from pricetrail.operators.alerts import evaluate_rules, may_raise_many
+from pricetrail.operators.groups import join_totals, shuffle_by_date
 from pricetrail.operators.medians import aggregate_with_median
 from pricetrail.operators.rules import profile_rules
 from pricetrail.schemas import (
@@ -84,14 +84,14 @@ class LiveAlerts(TableJob):
         if not arrived:
             return
         is_late = bool(self.figures.dates(arrived[0]))
-        self.figures.append(batch, once=batch_name(number))
+        self.figures.append(shuffle_by_date(batch), once=batch_name(number), clustered=True)
         revised = [day for day in self.figures.dates() if any(0 <= (day - new).days <= self.reach for new in arrived)]
         products = batch.select(*PRODUCT).distinct()
         history = self.figures.read(self.figures.dates(shift_date(revised[0], -self.reach), revised[-1]))
         touched = join_totals(history, products, PRODUCT, "left_semi") if is_late else history
         alerts = evaluate_rules(touched, self.rules, revised[0], revised[-1], profile=self.profile)
-        stale = products.hint("rebalance")
-        self.alerts.upsert(alerts.where(on_dates(revised)), stale, revised, once=batch_name(number))
+        stale, is_large = products.hint("rebalance"), may_raise_many(history, revised, self.profile)
+        self.alerts.upsert(alerts.where(on_dates(revised)), stale, revised, once=batch_name(number), counted=is_large)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.analytics import alert_tuning
 from pricetrail.operators.alerts import digest_blocks, evaluate_rules
-from pricetrail.operators.groups import TASK_ROWS_SETTING
+from pricetrail.operators.groups import GROUP_LIMIT_SETTING, TASK_ROWS_SETTING
 from pricetrail.plans import daily
 from pricetrail.schemas import LISTING, SEARCH
 from pricetrail.session import materialise
@@ -52,6 +52,18 @@ def rows_per_task(rows):
     return column(rows.groupBy(F.spark_partition_id()).count(), "count")
 
 
+def watch_writes(table, monkeypatch):
+    """A list that gets the number of rows of each task that writes to ``table``."""
+    save, tasks = table._save, []
+
+    def counting_save(rows, *others):
+        tasks.extend(rows_per_task(rows))
+        save(rows, *others)
+
+    monkeypatch.setattr(table, "_save", counting_save)
+    return tasks
+
+
 def assert_compressed(table):
     packed = [path.read_bytes() for path in data_files(table.root)]
     assert 3 * sum(map(len, packed)) < sum(len(gzip.decompress(content)) for content in packed)
@@ -204,3 +216,17 @@ def test_tasks_that_compare_with_earlier_days_do_not_grow_with_the_products(spar
         figures = rising_figures(spark, products, days=5)
         tasks = rows_per_task(evaluate_rules(figures, five_rules(frames), include_today=False))
         assert sum(tasks) == 20 * products and max(tasks) < 2400
+
+
+def test_live_alerts_and_their_figures_are_written_in_small_tasks(spark, frames, tmp_path, configure, monkeypatch):
+    configure(TASK_ROWS_SETTING, 2000)
+    configure(GROUP_LIMIT_SETTING, 2000)
+    job = LiveAlerts(spark, str(tmp_path), frames.rules(rule()))
+    figure_tasks, alert_tasks = watch_writes(job.figures, monkeypatch), watch_writes(job.alerts, monkeypatch)
+    job.process(rising_figures(spark, products=3000, days=3), 0)
+    job.process(frames.figures(figure(0, 3.0, product_name="p7")), 1)
+    assert sum(figure_tasks) == 9001 and max(figure_tasks) < 2000
+    assert sum(alert_tasks) == 6000 + 3001 and max(alert_tasks) < 2000
+    revised = job.read().where(F.col("product_name") == "p7").select("search_date", "new_value", "old_value")
+    assert_same_rows(revised, [(day(0), 1.0, 2.0), (day(0), 3.0, 2.0), (day(2), 3.0, 2.5)])
+    assert job.read().count() == 6001
