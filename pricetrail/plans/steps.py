@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import distinct_dates, on_dates, shift_date
 from pricetrail.operators import extraction, filters
-from pricetrail.operators.alerts import digest_blocks, evaluate_rules
+from pricetrail.operators.alerts import digest_blocks, evaluate_rules, may_raise_many
 from pricetrail.operators.figures import daily_figures
 from pricetrail.operators.rules import RuleProfile, profile_rules, skipped_rules
 from pricetrail.operators.validation import good_rows
@@ -138,8 +138,10 @@ def write_alerts(
 
     def save_alerts() -> None:
         if dates:
-            alerts = evaluate_rules(figures, rules, min(dates), max(dates), include_today, profile)
-            workspace.alerts.replace(alerts.where(on_dates(dates)), dates, keep_empty=True)
+            known = profile or profile_rules(rules)
+            alerts = evaluate_rules(figures, rules, min(dates), max(dates), include_today, known)
+            is_large = may_raise_many(figures, dates, known)
+            workspace.alerts.replace(alerts.where(on_dates(dates)), dates, keep_empty=True, counted=is_large)
 
     concurrently(workspace.spark, save_alerts, lambda: workspace.report_rows("skipped_rules", skipped_rules(rules)))
     return workspace.alerts.read(dates)

@@ -230,3 +230,14 @@ def test_live_alerts_and_their_figures_are_written_in_small_tasks(spark, frames,
     revised = job.read().where(F.col("product_name") == "p7").select("search_date", "new_value", "old_value")
     assert_same_rows(revised, [(day(0), 1.0, 2.0), (day(0), 3.0, 2.0), (day(2), 3.0, 2.5)])
     assert job.read().count() == 6001
+
+
+def test_a_long_backfill_is_written_in_small_tasks_of_whole_dates(spark, frames, workspace, configure, monkeypatch):
+    configure(TASK_ROWS_SETTING, 1000)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1MB")
+    workspace.figures.append(rising_figures(spark, products=400, days=12))
+    tasks = watch_writes(workspace.alerts, monkeypatch)
+    rules = frames.rules(rule(), *(rule(rule_id=rule_id, alert_threshold=9.0) for rule_id in (2, 3)))
+    alerts = daily.backfill(workspace, rules=rules, steps=["alert"])
+    assert alerts.count() == sum(tasks) == 4400 and max(tasks) <= 1000
+    assert len(data_files(workspace.alerts.root)) == len(workspace.alerts.dates()) == 12
