@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators.groups import group_limit, shuffle_for
 from pricetrail.schemas import ALERT_CONFIG, METRICS, PRODUCT
+from pricetrail.session import materialise
 
 # Stands for any category or any name in a rule. It is compared exactly: "ALL" is an ordinary text.
 WILDCARD = "all"
@@ -18,8 +19,8 @@ SCOPE = ["scope_category", "scope_name"]
 
 _WILDCARD_SPREAD = 256
 
-# Each rule brings a copy of its product's history, which is taken to be about this long.
-_DAYS_PER_RULE = 250
+# Each rule brings a copy of its product's history, which counts as at least this long.
+_LEAST_ROWS_PER_RULE = 250
 
 
 def rule_fault() -> Column:
@@ -99,17 +100,31 @@ def attach_rules(history: DataFrame, products: DataFrame, rules: DataFrame, prof
     """The ``history`` of each of ``products``, once for every metric and period that its ``rules`` average.
 
     Both sides grow with the products, so they are merged. That shuffles the history before it is
-    multiplied, and a window by product and ``lot`` needs no other shuffle. If a scope has too many
-    rules for one task, they are cut into lots by their ids and each lot gets a copy of the history.
+    multiplied, and a window by product and ``lot`` needs no other shuffle. If a product's history times
+    its rules is too much for one task, these rules are dealt into lots and each lot gets a copy of the history.
     The number of tasks follows the multiplied history, which is what the window has to sort.
     """
-    per_lot = max(1, group_limit(rules.sparkSession) // _DAYS_PER_RULE)
-    is_crowded = profile.largest_scope > per_lot
-    keys = [*PRODUCT, "lot"] if is_crowded else PRODUCT
-    lot = F.expr(f"rule_id div {per_lot}") if is_crowded else F.lit(0)
-    covering = covering_rules(products, rules).withColumn("lot", lot)
-    load = history.count() * max(1, profile.rules_per_product)
+    sizes = history.groupBy(*PRODUCT).agg(F.count("*").alias("rows"))
+    rows, longest = (value or 0 for value in sizes.agg(F.sum("rows"), F.max("rows")).first())
+    per_lot = max(1, group_limit(rules.sparkSession) // max(longest, _LEAST_ROWS_PER_RULE))
+    covering, load = covering_rules(products, rules), rows * max(1, profile.rules_per_product)
+    if profile.largest_scope > per_lot:
+        keys, crowded, lots = [*PRODUCT, "lot"], _crowded_products(covering, sizes), F.coalesce("lots", F.lit(1))
+        load = max(load, crowded.agg(F.sum("load")).first()[0] or 0)
+        copies, covering = (side.join(crowded.drop("load"), PRODUCT, "left") for side in (history, covering))
+        copies = copies.withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1))).drop("lots")
+        covering = covering.withColumn("lot", F.pmod(F.hash("rule_id"), lots))
+    else:
+        keys, copies, covering = PRODUCT, history, covering.withColumn("lot", F.lit(0))
     averages = shuffle_for(covering, keys, load).groupBy(*PRODUCT, "lot", "alert_type", "alert_period")
     averages = averages.agg(F.collect_list(F.struct("rule_id", "alert_threshold")).alias("rules"))
-    copies = history.join(covering.select(*keys).distinct(), PRODUCT) if is_crowded else history
     return shuffle_for(copies, keys, load).join(averages.hint("merge"), keys)
+
+
+def _crowded_products(covering: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The products whose ``load`` needs several ``lots``, written down so that Spark sees how few they are."""
+    counts = covering.groupBy(*PRODUCT).agg(F.count("*").alias("rules")).join(sizes, PRODUCT)
+    weight = F.col("rules") * F.greatest("rows", F.lit(_LEAST_ROWS_PER_RULE))
+    lots = F.least("rules", F.ceil(weight / group_limit(covering.sparkSession))).cast("int")
+    crowded = counts.select(*PRODUCT, lots.alias("lots"), (F.col("rules") * F.col("rows")).alias("load"))
+    return materialise(crowded.where(F.col("lots") > 1), "crowded-products")

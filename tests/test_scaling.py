@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricetrail.analytics import alert_tuning
 from pricetrail.operators.alerts import digest_blocks, evaluate_rules
 from pricetrail.operators.groups import GROUP_LIMIT_SETTING, TASK_ROWS_SETTING
+from pricetrail.operators.rules import attach_rules, profile_rules
 from pricetrail.plans import daily
 from pricetrail.schemas import LISTING, SEARCH
 from pricetrail.session import materialise
@@ -241,3 +242,23 @@ def test_a_long_backfill_is_written_in_small_tasks_of_whole_dates(spark, frames,
     alerts = daily.backfill(workspace, rules=rules, steps=["alert"])
     assert alerts.count() == sum(tasks) == 4400 and max(tasks) <= 1000
     assert len(data_files(workspace.alerts.root)) == len(workspace.alerts.dates()) == 12
+
+
+def test_a_long_history_with_many_rules_is_spread_over_tasks(spark, frames, configure):
+    configure(TASK_ROWS_SETTING, 10_000)
+    configure(GROUP_LIMIT_SETTING, 10_000)
+    rules = frames.rules(*(rule(rule_id=days, alert_period=days, product_name="p0") for days in range(1, 41)))
+    alerts = evaluate_rules(rising_figures(spark, products=1, days=3001), rules, include_today=False)
+    average = (F.greatest(F.col("new_value") - F.col("alert_period"), F.lit(1)) + F.col("new_value") - 1) / 2
+    tasks = rows_per_task(alerts.where(F.col("old_value") == average))
+    assert sum(tasks) == 120_000 and max(tasks) < 60_000
+
+
+def test_a_crowd_of_rules_copies_no_history_of_other_products(spark, frames, configure):
+    configure(GROUP_LIMIT_SETTING, 2500)
+    crowd = [rule(rule_id=rule_id, product_name="p0") for rule_id in range(40)]
+    rules = frames.rules(*crowd, *(rule(rule_id=rule_id) for rule_id in (100, 200, 300)))
+    figures = rising_figures(spark, products=11, days=5)
+    series = attach_rules(figures, figures, rules, profile_rules(rules))
+    assert series.where(F.col("product_name") != "p0").count() == 50
+    assert series.select(F.explode("rules")).count() == 5 * (40 + 3 * 11)
