@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import calendar_window, date_literal, on_dates, period_window, shift_date, within_dates
 from pricetrail.functions.logic import holds
 from pricetrail.functions.prices import exceeds, fixed_point, metric_value, variation
-from pricetrail.operators.figures import with_history
+from pricetrail.operators.figures import HistorySizes, measure_history, with_history
 from pricetrail.operators.groups import number_rows, task_rows
 from pricetrail.operators.rules import RuleProfile, attach_rules, profile_rules, usable_rules
 from pricetrail.schemas import ALERTS, PRODUCT
@@ -22,21 +22,31 @@ def evaluate_rules(
     end: date | None = None,
     include_today: bool = True,
     profile: RuleProfile | None = None,
+    sizes: HistorySizes | None = None,
 ) -> DataFrame:
     """The alerts of all usable rules from ``start`` through ``end``, in one plan.
 
     A rule's average covers the product's rows from ``alert_period`` calendar days earlier through
     the day itself; gaps shrink it and never extend it. Without ``include_today`` the day is left out
     of its own average. A row stored twice counts twice and alerts twice. A caller that has the
-    ``profile`` of the rules can give it.
+    ``profile`` of the rules, or the `history_sizes` for the dates that it keeps, can give them.
     """
-    return _comparisons(figures, rules, start, end, include_today, profile or profile_rules(rules)).where(_fires())
+    profile = profile or profile_rules(rules)
+    return _comparisons(figures, rules, start, end, include_today, profile, sizes).where(_fires())
 
 
-def may_raise_many(figures: DataFrame, dates: Sequence[date], profile: RuleProfile) -> bool:
+def history_sizes(figures: DataFrame, dates: Sequence[date], profile: RuleProfile) -> HistorySizes:
+    """The sizes of the history that the alerts of ``dates`` rest on."""
+    return measure_history(_needed_history(figures, min(dates), max(dates), profile), on_dates(dates))
+
+
+def may_raise_many(
+    figures: DataFrame, dates: Sequence[date], profile: RuleProfile, sizes: HistorySizes | None = None
+) -> bool:
     """Whether the alerts of ``dates`` could overfill a write that only shares the dates out among the cores."""
     spark = figures.sparkSession
-    comparisons = figures.where(on_dates(dates)).count() * profile.rules_per_product
+    rows = sizes.compared_rows if sizes else figures.where(on_dates(dates)).count()
+    comparisons = rows * profile.rules_per_product
     return comparisons > task_rows(spark) * min(len(dates), spark.sparkContext.defaultParallelism)
 
 
@@ -49,8 +59,11 @@ def rule_variations(figures: DataFrame, rules: DataFrame, day: date | None) -> D
     return comparisons.withColumn("fires", holds(_fires()))
 
 
-def digest_blocks(alerts: DataFrame) -> DataFrame:
-    """Each date's message as rows: its subject, and one numbered block of text per alert, in rule order."""
+def digest_blocks(alerts: DataFrame, counted: tuple[int, Column | None] | None = None) -> DataFrame:
+    """Each date's message as rows: its subject, and one numbered block of text per alert, in rule order.
+
+    ``counted`` is as in `number_rows`, with the dates as groups.
+    """
     block = F.concat_ws(
         " | ",
         "category_and_name",
@@ -61,7 +74,8 @@ def digest_blocks(alerts: DataFrame) -> DataFrame:
         fixed_point(F.col("variation"), 3),
         fixed_point(F.col("alert_threshold"), 3),
     )
-    numbered = number_rows(alerts, ["search_date"], ["rule_id", *PRODUCT, "new_value"], "block_no", "block_count")
+    order = ["rule_id", *PRODUCT, "new_value"]
+    numbered = number_rows(alerts, ["search_date"], order, "block_no", "block_count", counted=counted)
     return numbered.select(
         "search_date",
         "block_no",
@@ -76,6 +90,10 @@ def _fires() -> Column:
     return exceeds(F.col("variation"), F.col("alert_threshold"))
 
 
+def _needed_history(figures: DataFrame, start: date | None, end: date | None, profile: RuleProfile) -> DataFrame:
+    return figures.where(within_dates(start and shift_date(start, -profile.longest_period), end))
+
+
 def _comparisons(
     figures: DataFrame,
     rules: DataFrame,
@@ -83,6 +101,7 @@ def _comparisons(
     end: date | None,
     include_today: bool,
     profile: RuleProfile,
+    sizes: HistorySizes | None = None,
 ) -> DataFrame:
     """One row per usable rule and covered figure row of the range, with its old and new value."""
     metric, subject = F.col("alert_type"), [*PRODUCT, "lot", "alert_type"]
@@ -92,16 +111,19 @@ def _comparisons(
     else:
         window = period_window(subject, "alert_period", include_today)
 
+    needed = _needed_history(figures, start, end, profile)
+    sizes = sizes or measure_history(needed, within_dates(start, end))
+    products = sizes.products.where(F.col("compared_rows") > 0)
+
     def add_baselines(history: DataFrame) -> DataFrame:
-        series = attach_rules(history, history.where(within_dates(start, end)), usable_rules(rules), profile)
+        series = attach_rules(history, products, usable_rules(rules), profile, sizes)
         if start is not None:
             series = series.where(F.datediff(date_literal(start), "search_date") <= F.col("alert_period"))
         total, rows = F.sum(metric_value(metric, "total_")).over(window), F.sum("figure_rows").over(window)
         return series.withColumn("old_value", total / rows).where(within_dates(start, end))
 
-    earliest = start and shift_date(start, -profile.longest_period)
     return (
-        with_history(figures.where(within_dates(earliest, end)), add_baselines)
+        with_history(needed, add_baselines, sizes)
         .withColumn("new_value", metric_value(metric))
         .withColumn("variation", variation(F.col("old_value"), F.col("new_value")))
         .withColumn("category_and_name", F.concat("product_category", F.lit(" "), "product_name"))

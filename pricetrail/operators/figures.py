@@ -1,11 +1,12 @@
 """The four daily figures of a product: count, mean, median and lowest price."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.groups import in_oversized_group
+from pricetrail.operators.groups import group_limit, in_oversized_group
 from pricetrail.operators.medians import aggregate_with_median
 from pricetrail.schemas import DAILY_FIGURES, METRICS, PRODUCT, PRODUCT_DAY
 from pricetrail.session import materialise
@@ -36,14 +37,43 @@ def daily_totals(figures: DataFrame) -> DataFrame:
     )
 
 
-def with_history(figures: DataFrame, add_windows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+class HistorySizes(NamedTuple):
+    """How many rows the windows of `with_history` get at most: in all, and of the ``longest`` product."""
+
+    # A written table with each product's ``rows`` and ``compared_rows``.
+    products: DataFrame
+    rows: int
+    longest: int
+    compared_rows: int
+    oversized_products: int
+
+
+def measure_history(figures: DataFrame, is_compared: Column) -> HistorySizes:
+    """All the counts that lay out an evaluation of the figures, from one scan."""
+    is_oversized = F.count("*") > group_limit(figures.sparkSession)
+    days = F.datediff(F.max("search_date"), F.min("search_date")) + 1
+    products = figures.groupBy(*PRODUCT).agg(
+        F.least(F.count("*"), F.when(is_oversized, days)).alias("rows"),
+        F.count_if(is_compared).alias("compared_rows"),
+        is_oversized.alias("is_oversized"),
+    )
+    products = materialise(products, "product-sizes")
+    totals = products.agg(F.sum("rows"), F.max("rows"), F.sum("compared_rows"), F.count_if("is_oversized")).first()
+    return HistorySizes(products, *(value or 0 for value in totals))
+
+
+def with_history(
+    figures: DataFrame, add_windows: Callable[[DataFrame], DataFrame], sizes: HistorySizes | None = None
+) -> DataFrame:
     """The figure rows with the columns that ``add_windows`` derives from the totals of their product.
 
     Ordinarily each row is a total of its own, and one shuffle by product is enough. A product with too
     many rows for a task is reduced to its `daily_totals` first, and its rows are joined back afterwards.
+    The scan for such products is spared if the given ``sizes`` show that there are none.
     """
     as_totals = {"figure_rows": F.lit(1), **{f"total_{name}": F.col(f"price_{name}") for name in METRICS}}
-    oversized = in_oversized_group(figures, PRODUCT)
+    suspects = figures if sizes is None or sizes.oversized_products else figures.limit(0)
+    oversized = in_oversized_group(suspects, PRODUCT)
     if oversized is None:
         return add_windows(figures.withColumns(as_totals))
     heavy = figures.where(oversized)

@@ -6,12 +6,13 @@ with the same result. Keys must not be null.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.dates import value_on_date
+from pricetrail.functions.dates import on_dates, value_on_date
 from pricetrail.session import materialise
 
 GROUP_LIMIT_SETTING = "spark.pricetrail.maxGroupRows"
@@ -48,14 +49,21 @@ def shuffle_for(rows: DataFrame, keys: Sequence[str], load: float, *, by_range:
     return shuffle(*keys) if tasks <= 1 else shuffle(cores * math.ceil(tasks / cores), *keys)
 
 
-def shuffle_by_date(written: DataFrame, column: str = "search_date") -> DataFrame:
+def rows_by_date(rows: DataFrame, column: str = "search_date") -> dict[date, int]:
+    """The number of rows of each date. The calendar bounds the number of counts that are collected."""
+    return dict(rows.groupBy(column).count().dropna().collect())
+
+
+def shuffle_by_date(
+    written: DataFrame, column: str = "search_date", sizes: Mapping[date, int] | None = None
+) -> DataFrame:
     """The rows of a ``written`` table in tasks of up to about `task_rows`, however well they compress.
 
     Small dates share a task. A date is cut only if it is too large for a task and for a group.
-    The calendar bounds the number of counts that are collected.
+    A caller that has the `rows_by_date` can give them as ``sizes``.
     """
     spark, dates = written.sparkSession, F.col(column)
-    sizes = dict(written.groupBy(column).count().dropna().collect())
+    sizes = rows_by_date(written, column) if sizes is None else sizes
     room = min(task_rows(spark), sum(sizes.values()) / spark.sparkContext.defaultParallelism)
     largest_part = max(task_rows(spark), group_limit(spark))
     parts = {day: math.ceil(size / largest_part) for day, size in sizes.items()}
@@ -96,6 +104,12 @@ def count_and_find_oversized(
     return totals.pop(None, 0), _is_listed(group, list(totals))
 
 
+def sum_and_find_oversized(sizes: Mapping[date, int], limit: int) -> tuple[int, Column | None]:
+    """What `count_and_find_oversized` gives for groups by date, from their known `rows_by_date`."""
+    oversized = [day for day, size in sizes.items() if size > limit]
+    return sum(sizes.values()), on_dates(oversized) if oversized else None
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate on its own keys, in a way that lets Spark split a hot key.
 
@@ -116,16 +130,24 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], oversized: Column |
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], position: str, size: str, weight: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    position: str,
+    size: str,
+    weight: str | None = None,
+    counted: tuple[int, Column | None] | None = None,
 ) -> DataFrame:
     """Add ``position``, counting from 1 in ascending ``order`` within a group, and the group's ``size``.
 
     A row with a ``weight`` takes up that many positions and gets the last. With an oversized group
     the rows are cut into sorted slices, and each slice is numbered on from the slices before it.
+    Without one, each group comes out of a single task, in order. A caller that has ``counted`` the
+    rows with `count_and_find_oversized` can give its result.
     """
     step = F.col(weight) if weight else F.lit(1)
     group = Window.partitionBy(*keys)
-    count, oversized = count_and_find_oversized(rows, keys)
+    count, oversized = counted or count_and_find_oversized(rows, keys)
     if oversized is None:
         so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         numbers = {position: F.sum(step).over(so_far), size: F.sum(step).over(group)}

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.operators.figures import HistorySizes, measure_history
 from pricetrail.operators.groups import group_limit, shuffle_for
 from pricetrail.schemas import ALERT_CONFIG, METRICS, PRODUCT
 from pricetrail.session import materialise
@@ -96,20 +97,23 @@ def covering_rules(products: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def attach_rules(history: DataFrame, products: DataFrame, rules: DataFrame, profile: RuleProfile) -> DataFrame:
+def attach_rules(
+    history: DataFrame, products: DataFrame, rules: DataFrame, profile: RuleProfile, sizes: HistorySizes | None = None
+) -> DataFrame:
     """The ``history`` of each of ``products``, once for every metric and period that its ``rules`` average.
 
     Both sides grow with the products, so they are merged. That shuffles the history before it is
     multiplied, and a window by product and ``lot`` needs no other shuffle. If a product's history times
     its rules is too much for one task, these rules are dealt into lots and each lot gets a copy of the history.
     The number of tasks follows the multiplied history, which is what the window has to sort.
+    A caller that has the ``sizes`` of this history, or of one that includes it, can give them.
     """
-    sizes = history.groupBy(*PRODUCT).agg(F.count("*").alias("rows"))
-    rows, longest = (value or 0 for value in sizes.agg(F.sum("rows"), F.max("rows")).first())
-    per_lot = max(1, group_limit(rules.sparkSession) // max(longest, _LEAST_ROWS_PER_RULE))
-    covering, load = covering_rules(products, rules), rows * max(1, profile.rules_per_product)
+    sizes = sizes or measure_history(history, F.lit(True))
+    per_lot = max(1, group_limit(rules.sparkSession) // max(sizes.longest, _LEAST_ROWS_PER_RULE))
+    covering, load = covering_rules(products, rules), sizes.rows * max(1, profile.rules_per_product)
     if profile.largest_scope > per_lot:
-        keys, crowded, lots = [*PRODUCT, "lot"], _crowded_products(covering, sizes), F.coalesce("lots", F.lit(1))
+        keys, lots = [*PRODUCT, "lot"], F.coalesce("lots", F.lit(1))
+        crowded = _crowded_products(covering, sizes.products)
         load = max(load, crowded.agg(F.sum("load")).first()[0] or 0)
         copies, covering = (side.join(crowded.drop("load"), PRODUCT, "left") for side in (history, covering))
         copies = copies.withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1))).drop("lots")

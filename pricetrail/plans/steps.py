@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import distinct_dates, on_dates, shift_date
 from pricetrail.operators import extraction, filters
-from pricetrail.operators.alerts import digest_blocks, evaluate_rules, may_raise_many
+from pricetrail.operators.alerts import digest_blocks, evaluate_rules, history_sizes, may_raise_many
 from pricetrail.operators.figures import daily_figures
+from pricetrail.operators.groups import count_and_find_oversized, group_limit, sum_and_find_oversized
 from pricetrail.operators.rules import RuleProfile, profile_rules, skipped_rules
 from pricetrail.operators.validation import good_rows
 from pricetrail.plans import loading
@@ -116,7 +117,13 @@ def raise_alerts(run: Run) -> None:
 
 def write_messages(run: Run) -> None:
     """Write a message for each date with alerts, and withdraw an earlier one from a date without."""
-    run.workspace.messages.write(digest_blocks(run.workspace.alerts.read(run.dates)), run.dates)
+    workspace = run.workspace
+    alerts = workspace.alerts.read(run.dates)
+    if sizes := workspace.alerts.counted_rows(run.dates):
+        count, oversized = sum_and_find_oversized(sizes, group_limit(workspace.spark))
+    else:
+        count, oversized = count_and_find_oversized(alerts, ["search_date"])
+    workspace.messages.write(digest_blocks(alerts, (count, oversized)), run.dates, in_order=oversized is None)
 
 
 def write_figures(workspace: Workspace, listings: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
@@ -139,8 +146,9 @@ def write_alerts(
     def save_alerts() -> None:
         if dates:
             known = profile or profile_rules(rules)
-            alerts = evaluate_rules(figures, rules, min(dates), max(dates), include_today, known)
-            is_large = may_raise_many(figures, dates, known)
+            sizes = history_sizes(figures, dates, known)
+            alerts = evaluate_rules(figures, rules, min(dates), max(dates), include_today, known, sizes)
+            is_large = may_raise_many(figures, dates, known, sizes)
             workspace.alerts.replace(alerts.where(on_dates(dates)), dates, keep_empty=True, counted=is_large)
 
     concurrently(workspace.spark, save_alerts, lambda: workspace.report_rows("skipped_rules", skipped_rules(rules)))

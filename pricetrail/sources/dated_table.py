@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pricetrail.operators.groups import shuffle_by_date
+from pricetrail.operators.groups import rows_by_date, shuffle_by_date
 from pricetrail.session import materialise, temporary_results
 from pricetrail.sources.files import Location, gzip_if_large, no_rows, staged_writer
 
@@ -66,6 +66,7 @@ class DatedTable:
         self.compress = compress
         self._own_jobs: set[str] = set()
         self._own_copies: list[Location] = []
+        self._counted_rows: dict[date, int] = {}
 
     def dates(self, start: date | None = None, end: date | None = None) -> list[date]:
         """The dates that the table holds, oldest first, found without reading any data."""
@@ -75,6 +76,10 @@ class DatedTable:
         """The dates that a load must refuse."""
         return sorted({*self.dates(), *(self.archive.dates() if self.archive else ())})
 
+    def counted_rows(self, dates: Sequence[date]) -> dict[date, int] | None:
+        """The number of rows of each of ``dates`` if this handle's last write has counted them all, else None."""
+        return {day: self._counted_rows[day] for day in dates} if self._counted_rows.keys() >= set(dates) else None
+
     def folder(self, day: date) -> Location:
         return self.root / self._folder_name(day)
 
@@ -127,6 +132,7 @@ class DatedTable:
         keep_empty: bool = False,
         once: str | None = None,
         clustered: bool = False,
+        in_order: bool = False,
         counted: bool = False,
         complete: Callable[[dict[date, Location]], None] | None = None,
     ) -> None:
@@ -136,10 +142,11 @@ class DatedTable:
         ``keep_empty``, which suits the line-based formats only. ``rows`` may come from this table.
         ``complete`` may add files to the written folders before they appear. Rows that are ``counted``
         go through a temporary copy, so that their number rather than their compressed size decides the tasks.
+        Clustered rows are ``in_order`` if their plan has already sorted each task's rows as the files need them.
         """
         if self._has_applied(once):
             return
-        write = self._stage_counted(rows) if counted else self._stage(rows, clustered)
+        write, sizes = self._stage_counted(rows) if counted else (self._stage(rows, clustered, in_order), {})
         written, asked_for = set(self._dates_in(write / "new")), set(dates)
         if keep_empty:
             for day in asked_for - written:
@@ -147,6 +154,8 @@ class DatedTable:
         if complete:
             complete({day: write / "new" / self._folder_name(day) for day in written})
         self._commit(write, sorted((written | asked_for).intersection(self.dates())), once)
+        if counted:
+            self._counted_rows = dict.fromkeys(asked_for, 0) | sizes
 
     def drop_dates(self, dates: Iterable[date]) -> None:
         """Take dates out of the table, all or none."""
@@ -187,25 +196,28 @@ class DatedTable:
             self.finish_pending_writes()
         return bool(name) and (self.root / "_applied" / name).exists()
 
-    def _stage(self, rows: DataFrame, clustered: bool) -> Location:
+    def _stage(self, rows: DataFrame, clustered: bool, in_order: bool = False) -> Location:
         # Rebalancing brings the rows of a folder together, and splits a large folder over many tasks.
         placed = rows if clustered else rows.hint("rebalance", *self.folder_columns)
-        ordered = placed.sortWithinPartitions(*self.folder_columns, *self.sort_by).select(self.schema.names)
+        ordered = placed if clustered and in_order else placed.sortWithinPartitions(*self.folder_columns, *self.sort_by)
         write = self.root / "_writes" / uuid.uuid4().hex
-        self._save(ordered, write / "new")
+        self._save(ordered.select(self.schema.names), write / "new")
         if (write / "new" / f"{self.date_column}={NULL_FOLDER}").exists():
             raise ValueError(f"rows for {self.root.path} have no {self.date_column}")
         return write
 
-    def _stage_counted(self, rows: DataFrame) -> Location:
+    def _stage_counted(self, rows: DataFrame) -> tuple[Location, dict[date, int]]:
         with temporary_results(self.spark):
-            return self._stage(shuffle_by_date(materialise(rows, "uncounted"), self.date_column), clustered=True)
+            copy = materialise(rows, "uncounted")
+            sizes = rows_by_date(copy, self.date_column)
+            return self._stage(shuffle_by_date(copy, self.date_column, sizes), clustered=True), sizes
 
     def _save(self, ordered: DataFrame, target: Location) -> None:
         writer = staged_writer(ordered).options(**(gzip_if_large(ordered) if self.compress else {}))
         writer.format(self.file_format).partitionBy(*self.folder_columns).save(target.path)
 
     def _commit(self, write: Location, replaced: Sequence[date], name: str | None) -> None:
+        self._counted_rows = {}
         # Not before staging, as the rows may have come from where a pending write still had them.
         self.finish_pending_writes()
         write_id, note = write.path.rsplit("/", 1)[1], write / "note"

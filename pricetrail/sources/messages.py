@@ -25,12 +25,17 @@ class MessageFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.table = DatedTable(spark, path, record(value=TEXT, search_date=DATE), "text", sort_by=["block_no"])
 
-    def write(self, blocks: DataFrame, dates: Iterable[date] = ()) -> None:
-        """Replace the messages of the blocks' dates, and withdraw those of other ``dates``."""
+    def write(self, blocks: DataFrame, dates: Iterable[date] = (), *, in_order: bool = False) -> None:
+        """Replace the messages of the blocks' dates, and withdraw those of other ``dates``.
+
+        Blocks are ``in_order`` if they come straight from a window that has numbered each date in one task.
+        Others are shuffled into ranges, for which Spark computes them twice.
+        """
         is_first, written = F.col("block_no") == 1, Observation()
         firsts = F.collect_set(F.when(is_first, F.struct("search_date", "subject", "block_count")))
         ordered = blocks.select("search_date", "block_no", "block_count", "subject", "block_text")
-        ordered = ordered.repartitionByRange("search_date", "block_no")
+        if not in_order:
+            ordered = ordered.repartitionByRange("search_date", "block_no")
         ordered = ordered.observe(written, F.to_json(firsts).alias("heads"))
 
         def add_manifests(folders: dict[date, Location]) -> None:
@@ -41,7 +46,7 @@ class MessageFolder:
 
         heading = F.when(is_first, F.concat(F.lit("Subject: "), "subject", F.lit("\n\n")))
         lines = ordered.withColumn("value", F.concat_ws("", heading, "block_text"))
-        self.table.replace(lines, dates, clustered=True, complete=add_manifests)
+        self.table.replace(lines, dates, clustered=True, in_order=in_order, complete=add_manifests)
 
     def manifests(self) -> dict[date, dict]:
         """The manifest of each date that has a message."""
