@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricetrail.operators.groups import group_limit, in_oversized_group
@@ -57,9 +57,16 @@ def measure_history(figures: DataFrame, is_compared: Column) -> HistorySizes:
         F.count_if(is_compared).alias("compared_rows"),
         is_oversized.alias("is_oversized"),
     )
+    totals = Observation()
+    products = products.observe(
+        totals,
+        F.sum("rows").alias("rows"),
+        F.max("rows").alias("longest"),
+        F.sum("compared_rows").alias("compared_rows"),
+        F.count_if("is_oversized").alias("oversized_products"),
+    )
     products = materialise(products, "product-sizes")
-    totals = products.agg(F.sum("rows"), F.max("rows"), F.sum("compared_rows"), F.count_if("is_oversized")).first()
-    return HistorySizes(products, *(value or 0 for value in totals))
+    return HistorySizes(products, **{name: value or 0 for name, value in totals.get.items()})
 
 
 def with_history(

@@ -5,11 +5,12 @@ function here first looks for groups above `group_limit` and gives only those a
 with the same result. Keys must not be null.
 """
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import on_dates, value_on_date
@@ -23,6 +24,9 @@ DEFAULT_TASK_ROWS = 500_000
 
 _MOST_LISTED_GROUPS = 10_000
 
+# A tally has a counter of its own for each of this many values, and so counts them exactly.
+_TALLY_COUNTERS = 10_000
+
 # A value with its count takes a fraction of the room of a row, so a task can hold this many times more.
 _VALUES_PER_ROW = 8
 
@@ -49,8 +53,21 @@ def shuffle_for(rows: DataFrame, keys: Sequence[str], load: float, *, by_range:
     return shuffle(*keys) if tasks <= 1 else shuffle(cores * math.ceil(tasks / cores), *keys)
 
 
-def rows_by_date(rows: DataFrame, column: str = "search_date") -> dict[date, int]:
-    """The number of rows of each date. The calendar bounds the number of counts that are collected."""
+def tally_dates(rows: DataFrame, column: str = "search_date") -> tuple[DataFrame, Observation]:
+    """``rows``, and a tally for `rows_by_date` that writing them fills, unless they span too many dates for it."""
+    tally, counters = Observation(), F.lit(_TALLY_COUNTERS)
+    counts = F.call_function("approx_top_k", F.col(column), counters, counters)
+    is_exact = F.datediff(F.max(column), F.min(column)) + 1 < counters
+    return rows.observe(tally, F.when(is_exact, F.to_json(counts)).alias("counts")), tally
+
+
+def rows_by_date(rows: DataFrame, column: str = "search_date", tally: Observation | None = None) -> dict[date, int]:
+    """The number of rows of each date. The calendar bounds the number of counts that are collected.
+
+    A caller that has written the rows through `tally_dates` spares the scan by giving the ``tally``.
+    """
+    if tally and (counts := tally.get["counts"]):
+        return {date.fromisoformat(found["item"]): found["count"] for found in json.loads(counts) if found.get("item")}
     return dict(rows.groupBy(column).count().dropna().collect())
 
 

@@ -10,7 +10,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from pricetrail.functions.dates import within_dates
+from pricetrail.operators.figures import HistorySizes
 from pricetrail.operators.filters import FREE_SHIPPING_LIMIT, largest_searches
+from pricetrail.operators.rules import RuleProfile
 from pricetrail.plans.steps import STEPS, Run
 from pricetrail.plans.workspace import Workspace
 from pricetrail.session import temporary_results
@@ -65,19 +67,26 @@ def backfill(
     free_shipping_limit: float = FREE_SHIPPING_LIMIT,
     retry: Retry = Retry(),
     include_today: bool = True,
+    profile: RuleProfile | None = None,
+    sizes: HistorySizes | None = None,
 ) -> DataFrame:
     """Run ``steps`` for the saved dates from ``start`` through ``end``, and return their alerts.
 
     The dates are those for which the first chosen step has input. The filter reads the workspace's
     snapshots, or flat ``raw_listings`` with their ``entries``. A past day can't be fetched again,
     so the extraction is never part of a backfill. ``include_today`` is as in `run_day`.
+    Backfills of the same rules, dates and stored figures can share the ``profile`` of the rules and
+    the `history_sizes` of the figures, which don't depend on the comparison.
     """
     if "extract" in steps:
         raise ValueError("a backfill never runs the extraction")
     if "alert" in steps and rules is None:
         raise ValueError("the alert step needs rules")
+    if "load_figures" in steps and sizes:
+        raise ValueError("loading figures would outdate the given sizes")
     run = Run(workspace, [], load_date or date.today(), free_shipping_limit, None, entries, rules, raw_listings)
-    run = _on_saved_dates(replace(run, include_today=include_today), _in_order(steps)[0], start, end)
+    run = replace(run, include_today=include_today, profile=profile, sizes=sizes)
+    run = _on_saved_dates(run, _in_order(steps)[0], start, end)
     run_steps(run, steps, retry=retry)
     return workspace.alerts.read(run.dates)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import distinct_dates, on_dates, shift_date
 from pricetrail.operators import extraction, filters
 from pricetrail.operators.alerts import digest_blocks, evaluate_rules, history_sizes, may_raise_many
-from pricetrail.operators.figures import daily_figures
+from pricetrail.operators.figures import HistorySizes, daily_figures
 from pricetrail.operators.groups import count_and_find_oversized, group_limit, sum_and_find_oversized
 from pricetrail.operators.rules import RuleProfile, profile_rules, skipped_rules
 from pricetrail.operators.validation import good_rows
@@ -43,6 +43,9 @@ class Run:
     largest_searches: Mapping[date, int] | None = None
     # Whether a day is part of the average that it is compared with.
     include_today: bool = True
+    # The `profile_rules` of ``rules`` and the `history_sizes` of the stored figures, if they have been measured.
+    profile: RuleProfile | None = None
+    sizes: HistorySizes | None = None
 
     def need(self, name: str) -> DataFrame:
         rows = getattr(self, name)
@@ -110,9 +113,9 @@ def load_figures(run: Run) -> None:
 def raise_alerts(run: Run) -> None:
     """Evaluate the rules on the figures table, listing only the dates that they reach back to."""
     rules, table = run.need("rules"), run.workspace.figures
-    profile = profile_rules(rules)
+    profile = run.profile or profile_rules(rules)
     history = table.dates(shift_date(min(run.dates), -profile.longest_period), max(run.dates))
-    write_alerts(run.workspace, table.read(history), rules, run.dates, run.include_today, profile)
+    write_alerts(run.workspace, table.read(history), rules, run.dates, run.include_today, profile, run.sizes)
 
 
 def write_messages(run: Run) -> None:
@@ -140,15 +143,16 @@ def write_alerts(
     dates: Sequence[date],
     include_today: bool = True,
     profile: RuleProfile | None = None,
+    sizes: HistorySizes | None = None,
 ) -> DataFrame:
     """Replace the alert file of each date, also if it comes out empty, and return the saved alerts."""
 
     def save_alerts() -> None:
         if dates:
             known = profile or profile_rules(rules)
-            sizes = history_sizes(figures, dates, known)
-            alerts = evaluate_rules(figures, rules, min(dates), max(dates), include_today, known, sizes)
-            is_large = may_raise_many(figures, dates, known, sizes)
+            measured = sizes or history_sizes(figures, dates, known)
+            alerts = evaluate_rules(figures, rules, min(dates), max(dates), include_today, known, measured)
+            is_large = may_raise_many(figures, dates, known, measured)
             workspace.alerts.replace(alerts.where(on_dates(dates)), dates, keep_empty=True, counted=is_large)
 
     concurrently(workspace.spark, save_alerts, lambda: workspace.report_rows("skipped_rules", skipped_rules(rules)))

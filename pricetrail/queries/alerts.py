@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.analytics import alert_tuning, blind_spots
 from pricetrail.functions.dates import distinct_dates, latest_date
 from pricetrail.operators import alerts
+from pricetrail.operators.rules import profile_rules
 from pricetrail.plans.daily import backfill
 from pricetrail.plans.steps import write_alerts
 from pricetrail.plans.workspace import Workspace
@@ -44,7 +45,11 @@ def reissue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue all alert files and messages again, comparing with earlier days only; returns what appears or vanishes."""
     workspace = workspace_with_copies(spark, data_dir, "price_analysis")
     rules = open_table(spark, data_dir, "alert_config")
-    issue = partial(backfill, workspace, rules=rules, steps=["alert", "message"], retry=RETRY)
+    dates, profile = workspace.figures.dates(), profile_rules(rules)
+    sizes = alerts.history_sizes(workspace.figures.read(), dates, profile) if dates else None
+    issue = partial(
+        backfill, workspace, rules=rules, steps=["alert", "message"], retry=RETRY, profile=profile, sizes=sizes
+    )
     compared = ["rule_id", *PRODUCT_DAY, "variation"]
     before, after = materialise(issue().select(compared), "first-alerts"), issue(include_today=False).select(compared)
     blocks = {day: manifest["blocks"] for day, manifest in workspace.messages.manifests().items()}

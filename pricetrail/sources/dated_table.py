@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pricetrail.operators.groups import rows_by_date, shuffle_by_date
+from pricetrail.operators.groups import rows_by_date, shuffle_by_date, tally_dates
 from pricetrail.session import materialise, temporary_results
 from pricetrail.sources.files import Location, gzip_if_large, no_rows, staged_writer
 
@@ -208,8 +208,9 @@ class DatedTable:
 
     def _stage_counted(self, rows: DataFrame) -> tuple[Location, dict[date, int]]:
         with temporary_results(self.spark):
-            copy = materialise(rows, "uncounted")
-            sizes = rows_by_date(copy, self.date_column)
+            tallied, tally = tally_dates(rows, self.date_column)
+            copy = materialise(tallied, "uncounted")
+            sizes = rows_by_date(copy, self.date_column, tally)
             return self._stage(shuffle_by_date(copy, self.date_column, sizes), clustered=True), sizes
 
     def _save(self, ordered: DataFrame, target: Location) -> None:
