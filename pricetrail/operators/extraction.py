daily_run_restart: hand group sizes on instead of recounting them

Symptom: The filter, the figures and the export each read a day's listings twice, the first time only to look for groups too large for a task.
Evidence: On 35,239 pages these six searches read 907,288 rows in 12 stages and found nothing; the unchanged rules were also profiled once per run.
Fix: The extraction notes an upper bound on a search's rows while it writes. Later steps take it over, also from the step marks after a restart, and scan only dates above the limit or with a refused load. The runs share one rule profile.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1168 -> 899 s, shuffle 4.23 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.95 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4979 -> 3298 s, shuffle 25.44 -> 25.29 GB, spill 0.00 -> 0.00 GB, read 19.42 -> 18.73 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 951 -> 851 s, shuffle 4.23 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.79 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -65,6 +65,13 @@ def extract_snapshots(parsed: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def most_listings_per_search() -> Column:
+    """An aggregate of parsed pages that no search's snapshot exceeds: the longest page at every possible offset."""
+    offset = F.col("page_offset")
+    offsets = F.floor(F.max(offset) / PAGE_LIMIT) + 1 + F.count_if(offset % PAGE_LIMIT != 0)
+    return F.coalesce(offsets * F.max(F.array_size("listings")), F.lit(0))
+
+
 def latest_fetches(pages: DataFrame, *columns: str) -> DataFrame:
     """Per search and offset the ``columns`` of the last fetch, and the number of ``fetches``."""
     last = F.max(F.struct("fetched_at", "page_id", *columns))

@@ -1,27 +1,34 @@
 """The four daily figures of a product: count, mean, median and lowest price."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from pricetrail.functions.dates import on_dates
 from pricetrail.operators.groups import group_limit, in_oversized_group
 from pricetrail.operators.medians import aggregate_with_median
 from pricetrail.schemas import DAILY_FIGURES, METRICS, PRODUCT, PRODUCT_DAY
 from pricetrail.session import materialise
 
 
-def daily_figures(listings: DataFrame) -> DataFrame:
-    """One row per product and date. Repeated listings and all of a product's searches are pooled."""
+def daily_figures(listings: DataFrame, crowded: Sequence[date] | None = None) -> DataFrame:
+    """One row per product and date. Repeated listings and all of a product's searches are pooled.
+
+    Only the ``crowded`` dates, by default all, are scanned for very large products.
+    """
+    priced = listings.dropna(subset=[*PRODUCT_DAY, "price"])
     figures = aggregate_with_median(
-        listings.dropna(subset=[*PRODUCT_DAY, "price"]),
+        priced,
         PRODUCT_DAY,
         "price",
         "price_median",
         F.count("*").cast("int").alias("price_count"),
         F.avg("price").alias("price_mean"),
         F.min("price").alias("price_min"),
+        superset=None if crowded is None else priced.where(on_dates(crowded)),
     )
     return figures.select(DAILY_FIGURES.names)
 

@@ -4,7 +4,7 @@ Four tests look at each listing alone. The fifth drops price outliers among what
 A test that meets a null drops nothing; only an unknown condition counts against a listing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pricetrail.functions.logic import holds
 from pricetrail.functions.prices import is_outlier
 from pricetrail.operators.groups import group_limit
 from pricetrail.operators.medians import with_group_median
-from pricetrail.schemas import ENTRY_LABELS, FILTERED_LISTINGS, LISTING, SEARCH
+from pricetrail.schemas import ENTRY_LABELS, FILTERED_LISTINGS, LISTING, PRODUCT, SEARCH
 from pricetrail.session import materialise, spread
 from pricetrail.sources.snapshots import flatten_snapshots
 
@@ -93,14 +93,23 @@ def largest_searches(listings: DataFrame) -> dict[date, int]:
     return dict(sorted(listings.groupBy(*SEARCH).count().groupBy("search_date").max("count").collect()))
 
 
-def filter_snapshots(snapshots: DataFrame, free_shipping_limit: float = FREE_SHIPPING_LIMIT) -> DataFrame:
+def count_entries(entries: DataFrame) -> tuple[int, int]:
+    """The number of entries, and the most that stand for one product."""
+    count, most = entries.groupBy(*PRODUCT).count().agg(F.sum("count"), F.max("count")).first()
+    return count or 0, most or 0
+
+
+def filter_snapshots(
+    snapshots: DataFrame, free_shipping_limit: float = FREE_SHIPPING_LIMIT, crowded: Sequence[date] | None = None
+) -> DataFrame:
     """The same for snapshot records, which bring their own entry and so need no join.
 
     What passes the per-listing tests is saved, as that costs less than parsing the snapshots again.
+    Only the ``crowded`` dates, by default all, are scanned for very large searches.
     """
     labelled = flatten_snapshots(with_exclusions(snapshots))
     candidates = materialise(_candidates(labelled, free_shipping_limit), "candidates")
-    return _without_outliers(candidates, candidates)
+    return _without_outliers(candidates, candidates if crowded is None else candidates.where(on_dates(crowded)))
 
 
 def judged_listings(

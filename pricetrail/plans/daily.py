@@ -1,8 +1,9 @@
 """The daily job and its backfill."""
 
+import json
 import logging
 import time
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -16,6 +17,7 @@ from pricetrail.operators.rules import RuleProfile
 from pricetrail.plans.steps import STEPS, Run
 from pricetrail.plans.workspace import Workspace
 from pricetrail.session import temporary_results
+from pricetrail.sources.files import Location
 
 log = logging.getLogger(__name__)
 
@@ -95,23 +97,37 @@ def run_steps(run: Run, steps: Collection[str], run_id: str | None = None, retry
     """Run the named steps in the job's order and return those that ran.
 
     With a ``run_id`` each finished step leaves a mark, and a restart for the same dates skips it.
+    The mark keeps the step's `Run.bounds`, so the steps after it need not count its output.
     """
     due = _in_order(steps)
     if not run.dates:
         return []
     span = f"{min(run.dates)}_{max(run.dates)}"
     marks = run.workspace.root / "runs" / run_id / span if run_id else None
-    if marks:
-        due = [name for name in due if not (marks / name).exists()]
+    finished = [name for name in due if marks and (marks / name).exists()]
+    due = [name for name in due if name not in finished]
+    run = replace(run, bounds={name: _read_mark(marks / name) for name in finished})
     for name in due:
         log.info("step %s for %s", name, span)
         with temporary_results(run.workspace.spark):
             _attempt(name, run, retry)
         if marks:
-            (marks / name).write_text("")
+            _write_mark(marks / name, run.bounds.get(name, {}))
     return due
 
 
+def _write_mark(mark: Location, bounds: Mapping[date, int]) -> None:
+    mark.write_text(json.dumps({day.isoformat(): rows for day, rows in bounds.items()}))
+
+
+def _read_mark(mark: Location) -> dict[date, int]:
+    """A mark that is empty or was cut off still ends its step, but bounds nothing."""
+    try:
+        return {date.fromisoformat(day): rows for day, rows in json.loads(mark.read_text()).items()}
+    except json.JSONDecodeError:
+        return {}
+
+
 def _attempt(name: str, run: Run, retry: Retry) -> None:
     for retries_left in range(retry.times, -1, -1):
         try:

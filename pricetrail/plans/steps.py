@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import distinct_dates, on_dates, shift_date
@@ -46,6 +46,8 @@ class Run:
     # The `profile_rules` of ``rules`` and the `history_sizes` of the stored figures, if they have been measured.
     profile: RuleProfile | None = None
     sizes: HistorySizes | None = None
+    # By finished step and date, the most rows that a search (``extract``) or a product can have in what it has saved.
+    bounds: dict[str, dict[date, int]] = field(default_factory=dict)
 
     def need(self, name: str) -> DataFrame:
         rows = getattr(self, name)
@@ -53,13 +55,19 @@ class Run:
             raise ValueError(f"this step needs the run's {name}")
         return rows
 
+    def crowded_dates(self, step: str) -> list[date]:
+        """The dates on which the output of ``step`` is not known to be free of groups too large for a task."""
+        known, limit = self.bounds.get(step, {}), group_limit(self.workspace.spark)
+        return [day for day in self.dates if day not in known or known[day] > limit]
+
 
 def extract(run: Run) -> None:
     """Turn the landed pages into raw snapshots, and set the unreadable ones aside.
 
     A past day can't be fetched again, so a date whose pages have been cleared away keeps its snapshot.
     """
-    parsed = materialise(extraction.parse_listings(run.need("pages").where(on_dates(run.dates))), "parsed-pages")
+    parsed, bound = extraction.parse_listings(run.need("pages").where(on_dates(run.dates))), Observation()
+    parsed = materialise(parsed.observe(bound, extraction.most_listings_per_search().alias("rows")), "parsed-pages")
     workspace, snapshots = run.workspace, extraction.extract_snapshots(parsed, run.need("entries"))
     dates = set(run.dates).difference(workspace.snapshots.dates())
     if len(dates) < len(run.dates):
@@ -69,24 +77,31 @@ def extract(run: Run) -> None:
         lambda: workspace.unreadable_pages.replace(extraction.unreadable_pages(parsed), dates),
         lambda: workspace.snapshots.replace(snapshots, dates, keep_empty=True, clustered=len(dates) <= _FEW_DATES),
     )
+    run.bounds["extract"] = dict.fromkeys(dates, bound.get["rows"])
 
 
 def filter_listings(run: Run) -> None:
     """Filter the raw listings and hand the survivors over to the load."""
     if run.raw_listings is None:
         snapshots = run.workspace.snapshots.read(run.dates)
-        survivors = filters.filter_snapshots(snapshots, run.free_shipping_limit)
+        survivors = filters.filter_snapshots(snapshots, run.free_shipping_limit, run.crowded_dates("extract"))
         entries = snapshots.select("item_id").distinct() if run.entries is None else run.entries
+        largest = run.bounds.get("extract")
     else:
-        entries = run.need("entries")
+        entries, largest = run.need("entries"), None
         listings = run.raw_listings.where(on_dates(run.dates))
         survivors = filters.filter_listings(listings, entries, run.free_shipping_limit, run.largest_searches)
-    run.workspace.filtered.write(survivors, entries.count(), run.dates)
+    if largest and run.entries is not None:
+        count, per_product = filters.count_entries(entries)
+        run.bounds["filter"] = {day: rows * per_product for day, rows in largest.items()}
+    else:
+        count = entries.count()
+    run.workspace.filtered.write(survivors, count, run.dates)
 
 
 def export_products(run: Run) -> None:
     """Write the survivors once more, in a folder for each product."""
-    run.workspace.product_export.write(run.workspace.filtered.read(run.dates), run.dates)
+    run.workspace.product_export.write(run.workspace.filtered.read(run.dates), run.dates, run.crowded_dates("filter"))
 
 
 def load_listings(run: Run) -> None:
@@ -94,13 +109,15 @@ def load_listings(run: Run) -> None:
     workspace = run.workspace
     with parsed_once(workspace.filtered.read(run.dates).withColumn("batch_id", F.lit(None).cast("long"))) as survivors:
         loadable = loading.stamped(good_rows(survivors), run.load_date)
-        loading.load_dates(workspace, workspace.listings, loadable, run.dates, clustered=True)
+        report = loading.load_dates(workspace, workspace.listings, loadable, run.dates, clustered=True)
         loading.quarantine(workspace, survivors, run.dates)
+    offered = run.bounds.get("filter", {})
+    run.bounds["load_listings"] = {day: offered[day] for day in report.accepted if day in offered}
 
 
 def analyse(run: Run) -> None:
     """Compute the figures from the listing table, which after a refused load holds the earlier rows."""
-    write_figures(run.workspace, run.workspace.listings.read(run.dates), run.dates)
+    write_figures(run.workspace, run.workspace.listings.read(run.dates), run.dates, run.crowded_dates("load_listings"))
 
 
 def load_figures(run: Run) -> None:
@@ -129,10 +146,15 @@ def write_messages(run: Run) -> None:
     workspace.messages.write(digest_blocks(alerts, (count, oversized)), run.dates, in_order=oversized is None)
 
 
-def write_figures(workspace: Workspace, listings: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
+def write_figures(
+    workspace: Workspace,
+    listings: DataFrame,
+    dates: Sequence[date] | None = None,
+    crowded: Sequence[date] | None = None,
+) -> DataFrame:
     """Hand the figures of ``dates``, by default all of the listings', over to the load and return them."""
     chosen = listings if dates is None else listings.where(on_dates(dates))
-    workspace.figure_batches.replace(daily_figures(chosen), dates or ())
+    workspace.figure_batches.replace(daily_figures(chosen, crowded), dates or ())
     return workspace.figure_batches.read(dates)
 
 

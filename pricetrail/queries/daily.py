@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import distinct_dates, latest_date
+from pricetrail.operators.rules import profile_rules
 from pricetrail.plans import daily, steps
 from pricetrail.plans.steps import STEPS, Run
 from pricetrail.plans.workspace import Workspace
@@ -32,8 +33,10 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, entries, rules = open_tables(spark, data_dir, "search_pages", "search_config", "alert_config")
     workspace = workspace_with_copies(spark, data_dir, *_WAREHOUSE)
     dates = distinct_dates(pages)
+    profile = profile_rules(rules)
     earlier, last = (
-        Run(workspace, days, LOAD_DATE, pages=pages, entries=entries, rules=rules) for days in (dates[:-1], dates[-1:])
+        Run(workspace, days, LOAD_DATE, pages=pages, entries=entries, rules=rules, profile=profile)
+        for days in (dates[:-1], dates[-1:])
     )
     daily.run_steps(earlier, STEPS, retry=RETRY)
     daily.run_steps(last, ["extract", "filter", "load_listings"], run_id="last-date", retry=RETRY)

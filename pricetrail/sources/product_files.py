@@ -1,12 +1,13 @@
 """Filtered listings as JSON Lines, laid out so that one product of one date can be read alone."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.functions.dates import on_dates
 from pricetrail.functions.text import folder_name
 from pricetrail.operators.groups import in_oversized_group
 from pricetrail.schemas import FILTERED_LISTINGS, LOADABLE_LISTINGS, PRODUCT, PRODUCT_DAY, TEXT, extended
@@ -25,9 +26,12 @@ class ProductExport:
         schema = extended(LOADABLE_LISTINGS, category=TEXT, name=TEXT)
         self.table = SmallFolderTable(spark, path, schema, subfolders=["category", "name"])
 
-    def write(self, listings: DataFrame, dates: Iterable[date] = ()) -> None:
-        """Replace the folders of the listings' dates and of ``dates``."""
-        placed = _deal_out_products(listings.select(LOADABLE_LISTINGS.names))
+    def write(self, listings: DataFrame, dates: Iterable[date] = (), crowded: Sequence[date] | None = None) -> None:
+        """Replace the folders of the listings' dates and of ``dates``.
+
+        Only the ``crowded`` dates, by default all, are scanned for very large products.
+        """
+        placed = _deal_out_products(listings.select(LOADABLE_LISTINGS.names), crowded)
         folders = {"category": folder_name(F.col("product_category")), "name": folder_name(F.col("product_name"))}
         self.table.replace(placed.withColumns(folders), dates, clustered=True)
 
@@ -78,13 +82,13 @@ def _folders_of(table: DatedTable, day: date) -> list[Location]:
     return [folder for held, folder in table.live_folders() if held == day]
 
 
-def _deal_out_products(listings: DataFrame) -> DataFrame:
+def _deal_out_products(listings: DataFrame, crowded: Sequence[date] | None) -> DataFrame:
     """Give every task about as many products, and leave the rows of a very large one where they are.
 
     The time goes into making folders rather than into bytes, so Spark must not merge small tasks.
     """
     tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    oversized = in_oversized_group(listings, PRODUCT_DAY)
+    oversized = in_oversized_group(listings if crowded is None else listings.where(on_dates(crowded)), PRODUCT_DAY)
     if oversized is None:
         return listings.repartition(tasks, *PRODUCT_DAY)
     return listings.where(~oversized).repartition(tasks, *PRODUCT_DAY).unionByName(listings.where(oversized))
