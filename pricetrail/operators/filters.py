@@ -94,9 +94,10 @@ def largest_searches(listings: DataFrame) -> dict[date, int]:
 
 
 def count_entries(entries: DataFrame) -> tuple[int, int]:
-    """The number of entries, and the most that stand for one product."""
-    count, most = entries.groupBy(*PRODUCT).count().agg(F.sum("count"), F.max("count")).first()
-    return count or 0, most or 0
+    """The number of entries and the most that stand for one product: the two greatest counts of a rollup."""
+    counts = entries.select(F.xxhash64(*PRODUCT).alias("product")).rollup("product").count()
+    count, most = [row["count"] for row in counts.orderBy(F.desc("count")).take(2)] or (0, 0)
+    return count, most
 
 
 def filter_snapshots(

@@ -88,9 +88,9 @@ def filter_listings(run: Run) -> None:
         entries = snapshots.select("item_id").distinct() if run.entries is None else run.entries
         largest = run.bounds.get("extract")
     else:
-        entries, largest = run.need("entries"), None
+        entries, largest = run.need("entries"), run.largest_searches
         listings = run.raw_listings.where(on_dates(run.dates))
-        survivors = filters.filter_listings(listings, entries, run.free_shipping_limit, run.largest_searches)
+        survivors = filters.filter_listings(listings, entries, run.free_shipping_limit, largest)
     if largest and run.entries is not None:
         count, per_product = filters.count_entries(entries)
         run.bounds["filter"] = {day: rows * per_product for day, rows in largest.items()}
